@@ -1,0 +1,36 @@
+"""New instants, added to the stored time dimension."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from claimdesk.operators.frames import not_yet_stored
+from claimdesk.operators.quality import enforce, unique_key
+from claimdesk.plans.tables import TIME
+from claimdesk.plans.time_dimension import time_dimension
+from claimdesk.scratch import materialize
+from claimdesk.sinks.warehouse import Mode, Table, Warehouse
+from claimdesk.sources.landing import Landing
+
+
+def add_instants(table: Table, *feeds: DataFrame) -> DataFrame:
+    """Append the feeds' instants that the time table lacks, and return just those rows.
+
+    An instant can only lie in its own month, so only the months that the feeds touch are read and checked.
+    """
+    offered = materialize(time_dimension(*feeds))
+    stored = table.read().where(table.in_partitions_of(offered)).select(TIME.key)
+    added = materialize(not_yet_stored(offered, stored, [TIME.key]))
+    enforce(stored.unionByName(added.select(TIME.key)), table.name, [unique_key(TIME.key)])
+    table.write(added, Mode.APPEND)
+    return added
+
+
+def extend_time_dim(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Add the instants that found-object updates bring to ``time``, and return the added rows.
+
+    A warehouse without a time table first gets one from the loss and found feeds.
+    """
+    landing = Landing(spark, data_dir)
+    table = TIME.within(Warehouse(spark, warehouse_dir))
+    if not table.exists():
+        table.write(time_dimension(landing["loss_reports"], landing["found_objects"]))
+    return add_instants(table, landing["found_updates"])

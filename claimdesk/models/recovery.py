@@ -1,0 +1,168 @@
+"""Whether a found object goes back to its owner, and after how long.
+
+Both are regularised linear models on hashed categories, so null and unseen values are scored like any
+other. Objects are counted per combination of categories before fitting. That loses nothing, and the
+optimiser then iterates over those combinations instead of over all objects.
+"""
+
+import logging
+
+from pyspark.ml import PipelineModel, Predictor
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimdesk.domain import OBJECT_KEY, READING_KEY
+from claimdesk.functions.clock import local_date, local_year
+from claimdesk.functions.numbers import is_finite
+from claimdesk.functions.recovery import delay_hours, has_delay
+from claimdesk.models.evaluation import Backtest
+from claimdesk.operators.frames import join_null_safe, literal_frame, overall, union_all
+from claimdesk.plans.weather import station_counties
+from claimdesk.scratch import checkpoint, materialize, unique_name
+from claimdesk.sinks.warehouse import Warehouse
+from claimdesk.sources.landing import Landing
+
+log = logging.getLogger(__name__)
+
+HOLDOUT_FROM_YEAR = 2019
+
+FEATURES = ("station_id", "station_class", "property_type", "nature", "day_kind", "temperature_band")
+_HASHED_FEATURES = 2**14
+_DEGREES_PER_BAND = 10
+_MAX_ITERATIONS = 40
+
+# The ridge penalties, in objects: about how many a category needs before its own effect is half believed.
+_CHANCE_PENALTY = 3.0
+_WAIT_PENALTY = 10.0
+
+# Weak priors as (label, weight), which keep a fit defined on empty or one-sided data: an even chance, and
+# a wait of about two days on the scale log(1 + hours).
+_CHANCE_PRIOR = [(0.0, 0.5), (1.0, 0.5)]
+_WAIT_PRIOR = [(3.0, 0.5), (5.0, 0.5)]
+
+
+def with_features(objects: DataFrame, stations: DataFrame, readings: DataFrame | None = None) -> DataFrame:
+    """Add the ``FEATURES``, which never depend on a recovery. Without readings the weather is unknown."""
+    described = with_occasion(objects, stations, readings)
+    return with_desk_and_object(described, stations)
+
+
+def with_occasion(rows: DataFrame, stations: DataFrame, readings: DataFrame | None) -> DataFrame:
+    """Add the features of the day: weekend or weekday, and the temperature in the station's county."""
+    dated = rows.withColumn("reading_date", local_date("date_and_time"))
+    band = F.lit(None)
+    if readings is not None:
+        dated = dated.join(station_counties(stations), "station_id", "left")
+        dated = dated.join(readings.select(*READING_KEY, "avg_temperature"), list(READING_KEY), "left")
+        band = F.when(is_finite("avg_temperature"), F.floor(F.col("avg_temperature") / _DEGREES_PER_BAND))
+    weekday = F.weekday("reading_date")
+    day_kind = F.when(weekday < 5, "weekday").when(weekday >= 5, "weekend")
+    return dated.select(*rows.columns, day_kind.alias("day_kind"), band.cast("string").alias("temperature_band"))
+
+
+def with_desk_and_object(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Add the station's category and size, and the object's nature regardless of case and outer spaces."""
+    classes = stations.select("station_id", F.concat_ws("/", "station_category", "platforms").alias("station_class"))
+    nature = F.lower(F.trim("property_nature"))
+    return rows.join(classes, "station_id", "left").select(*rows.columns, "station_class", nature.alias("nature"))
+
+
+def fit_recovery_chance(objects: DataFrame) -> PipelineModel:
+    """Fit a logistic regression of having a ``recovery_date`` on the features."""
+    label = F.isnotnull("recovery_date").cast("double").alias("label")
+    cells = objects.groupBy(*FEATURES, label).agg(F.count("*").alias("weight"))
+    return _fit(LogisticRegression(family="binomial"), cells, _CHANCE_PRIOR, _CHANCE_PENALTY)
+
+
+def fit_recovery_wait(objects: DataFrame) -> PipelineModel:
+    """Fit a ridge regression of log(1 + hours waited) on the features, for the objects that were recovered."""
+    cells = (
+        objects.where(has_delay())
+        .groupBy(*FEATURES)
+        .agg(F.avg(F.log1p(delay_hours())).alias("label"), F.count("*").alias("weight"))
+    )
+    return _fit(LinearRegression(solver="l-bfgs"), cells, _WAIT_PRIOR, _WAIT_PENALTY)
+
+
+def with_recovery_chance(objects: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add the ``probability`` that each object is recovered."""
+    return model.transform(objects).select(*objects.columns, vector_to_array("probability")[1].alias("probability"))
+
+
+def with_recovery_wait(objects: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``predicted_hours``, the typical wait if the object is recovered."""
+    hours = F.expm1(F.greatest("prediction", F.lit(0.0)))
+    return model.transform(objects).select(*objects.columns, hours.alias("predicted_hours"))
+
+
+def backtest_recovery_chance(objects: DataFrame, model_dir: str, from_year: int = HOLDOUT_FROM_YEAR) -> Backtest:
+    """Fit on the years before ``from_year``, save the model, and score the later objects with the saved one.
+
+    The baseline predicts each object type's recovered share in training.
+    """
+    labelled = objects.withColumn("recovered", F.isnotnull("recovery_date"))
+    training, held_out = _split(labelled, from_year)
+    model = _saved(fit_recovery_chance(training), model_dir)
+    scored = materialize(with_recovery_chance(held_out, model).select(*OBJECT_KEY, "recovered", "probability"))
+
+    label = F.col("recovered").cast("double")
+    types = checkpoint(training.groupBy("property_type").agg(F.avg(label).alias("share"), F.count("*").alias("n")))
+    overall_share = overall(types, F.sum(F.col("share") * F.col("n")) / F.sum("n"))
+    compared = join_null_safe(scored, types, ["property_type"], "left").withColumn("share", F.coalesce("share", overall_share))
+    errors = compared.agg(*(F.avg((label - F.col(guess)) ** 2) for guess in ("probability", "share"))).first()
+    return Backtest("recovery chance", "the mean squared error", scored, *errors)
+
+
+def backtest_recovery_wait(objects: DataFrame, model_dir: str, from_year: int = HOLDOUT_FROM_YEAR) -> Backtest:
+    """Like ``backtest_recovery_chance``, for the wait. The baseline predicts the median wait in training."""
+    training, held_out = _split(objects.where(has_delay()).withColumn("delay_hours", delay_hours()), from_year)
+    model = _saved(fit_recovery_wait(training), model_dir)
+    scored = materialize(with_recovery_wait(held_out, model).select(*OBJECT_KEY, "delay_hours", "predicted_hours"))
+
+    def log_error(guess: str) -> Column:
+        return F.avg(F.abs(F.log1p(guess) - F.log1p("delay_hours")))
+
+    compared = scored.withColumn("median", overall(training, F.percentile_approx("delay_hours", 0.5)))
+    errors = compared.agg(log_error("predicted_hours"), log_error("median")).first()
+    return Backtest("recovery wait", "the mean absolute error of log(1 + hours)", scored, *errors)
+
+
+def predict_recovery(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Learn the chance of recovery from the objects found before 2019, and score all later ones."""
+    landing = Landing(spark, data_dir)
+    objects = with_features(landing["found_objects"], landing.stations(), landing["county_temperatures"])
+    return backtest_recovery_chance(objects, _new_model_dir(spark, warehouse_dir, "recovery_chance")).reported()
+
+
+def predict_recovery_delay(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Learn the owners' waits from the objects found before 2019, and score all later recovered ones."""
+    landing = Landing(spark, data_dir)
+    objects = with_features(landing["found_objects"], landing.stations())
+    return backtest_recovery_wait(objects, _new_model_dir(spark, warehouse_dir, "recovery_wait")).reported()
+
+
+def _fit(estimator: Predictor, cells: DataFrame, prior: list[tuple[float, float]], penalty: float) -> PipelineModel:
+    cells = checkpoint(union_all([cells, literal_frame(cells.sparkSession, prior, "label double, weight double")]))
+    n_objects = cells.agg(F.sum("weight")).first()[0]
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
+    estimator.setParams(weightCol="weight", regParam=penalty / n_objects, standardization=False, maxIter=_MAX_ITERATIONS)
+    return PipelineModel([hasher, estimator.fit(hasher.transform(cells))])
+
+
+def _split(objects: DataFrame, from_year: int) -> tuple[DataFrame, DataFrame]:
+    year = local_year("date_and_time")
+    return objects.where(year < from_year), objects.where(year >= from_year)
+
+
+def _saved(model: PipelineModel, model_dir: str) -> PipelineModel:
+    model.save(model_dir)
+    log.info("saved the model in %s", model_dir)
+    return PipelineModel.load(model_dir)
+
+
+def _new_model_dir(spark: SparkSession, warehouse_dir: str | None, name: str) -> str:
+    return f"{Warehouse(spark, warehouse_dir).folder}/models/{name}/{unique_name()}"

@@ -1,0 +1,139 @@
+"""How losses go with temperature."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from claimdesk.domain import READING_KEY
+from claimdesk.functions.numbers import is_finite, sum_or_zero
+from claimdesk.plans.weather import county_day_losses, repaired_readings
+from claimdesk.sources.landing import Landing
+
+BAND_DEGREES = 5
+PLAUSIBLE_DEGREES = (-100, 100)
+
+HOT_DEGREES = 30
+SPELL_MIN_DAYS = 3
+SPELL_BASELINE_DAYS = 28
+
+LONGEST_FILLED_GAP = 7
+
+
+def temperature_bands(losses: DataFrame, stations: DataFrame, readings: DataFrame) -> DataFrame:
+    """Losses per five-degree band and object type, also per county-day so that rare bands compare fairly."""
+    degrees = F.floor("avg_temperature")
+    banded = readings.where(F.col("avg_temperature").between(*PLAUSIBLE_DEGREES)).select(
+        *READING_KEY, (degrees - F.pmod(degrees, BAND_DEGREES)).cast("int").alias("band_start")
+    )
+    exposure = banded.groupBy("band_start").agg(F.count("*").alias("county_days"))
+    counts = (
+        county_day_losses(losses, stations, "property_type")
+        .join(banded, list(READING_KEY))
+        .groupBy("band_start", "property_type")
+        .agg(F.sum("losses").alias("losses"))
+    )
+    return counts.join(exposure, "band_start").withColumns(
+        {
+            "losses_per_county_day": F.col("losses") / F.col("county_days"),
+            "share_of_band": F.col("losses") / F.sum("losses").over(Window.partitionBy("band_start")),
+        }
+    )
+
+
+def county_correlations(losses: DataFrame, stations: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per county, the correlation and least-squares slope of daily losses on the day's mean temperature."""
+    days = (
+        readings.where(is_finite("avg_temperature"))
+        .join(county_day_losses(losses, stations), list(READING_KEY), "left")
+        .fillna({"losses": 0})
+    )
+    degrees_vary = F.min("avg_temperature") < F.max("avg_temperature")
+    losses_vary = F.min("losses") < F.max("losses")
+    covariance = F.covar_pop("avg_temperature", "losses")
+    correlation = F.try_divide(covariance, F.stddev_pop("avg_temperature") * F.stddev_pop("losses"))
+    slope = F.when(losses_vary, F.try_divide(covariance, F.var_pop("avg_temperature"))).otherwise(0.0)
+    return days.groupBy("county_code").agg(
+        F.count("*").alias("n_days"),
+        F.sum("losses").alias("losses"),
+        F.when(degrees_vary & losses_vary, correlation).alias("correlation"),
+        F.when(degrees_vary, slope).alias("losses_per_degree"),
+    )
+
+
+def heat_spells(readings: DataFrame) -> DataFrame:
+    """Each county's longest runs of at least three consecutive days that reach 30 degrees."""
+    hot = repaired_readings(readings).where(is_finite("max_temperature") & (F.col("max_temperature") >= HOT_DEGREES))
+    # Along consecutive days the date and the row number rise together, so their difference names the run.
+    run = F.unix_date("reading_date") - F.row_number().over(Window.partitionBy("county_code").orderBy("reading_date"))
+    spells = hot.withColumn("run", run).groupBy("county_code", "run").agg(
+        F.min("reading_date").alias("first_day"),
+        F.max("reading_date").alias("last_day"),
+        F.count("*").cast("int").alias("n_days"),
+        F.max("max_temperature").alias("peak_temperature"),
+    )
+    return spells.where(F.col("n_days") >= SPELL_MIN_DAYS).drop("run")
+
+
+def spell_losses(losses: DataFrame, stations: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each heat spell with its losses, those of the 28 days before it, and the ratio of their daily means."""
+    spells = heat_spells(readings)
+    # Listing a spell's days turns the range join into a join on county and day.
+    days = F.sequence(F.date_sub("first_day", SPELL_BASELINE_DAYS), "last_day")
+    during = F.col("reading_date") >= F.col("first_day")
+    counted = (
+        spells.withColumn("reading_date", F.explode(days))
+        .join(county_day_losses(losses, stations), list(READING_KEY), "left")
+        .groupBy(*spells.columns)
+        .agg(
+            sum_or_zero(F.when(during, F.col("losses"))).alias("losses"),
+            sum_or_zero(F.when(~during, F.col("losses"))).alias("losses_before"),
+        )
+    )
+    ratio = F.try_divide(F.col("losses") / F.col("n_days"), F.col("losses_before") / SPELL_BASELINE_DAYS)
+    return counted.withColumn("daily_ratio", ratio)
+
+
+def interpolated_temperatures(readings: DataFrame, longest_gap: int = LONGEST_FILLED_GAP) -> DataFrame:
+    """Each county's known daily means, plus straight-line estimates for the days of short gaps."""
+    known = readings.where(is_finite("avg_temperature")).select(
+        "county_code", "reading_date", F.col("avg_temperature").cast("double").alias("degrees")
+    )
+    by_day = Window.partitionBy("county_code").orderBy("reading_date")
+    stretches = known.withColumns(
+        {
+            "days": F.datediff(F.lead("reading_date").over(by_day), "reading_date"),
+            "rise": F.lead("degrees").over(by_day) - F.col("degrees"),
+        }
+    )
+    gap, step = F.col("days") - 1, F.col("step")
+    steps = F.sequence(F.lit(0), F.when(gap.between(1, longest_gap), gap).otherwise(0))
+    climbed = F.when(step > 0, F.col("rise") * step / F.col("days")).otherwise(0.0)
+    return stretches.withColumn("step", F.explode(steps)).select(
+        "county_code",
+        F.date_add("reading_date", step).alias("reading_date"),
+        (F.col("degrees") + climbed).alias("avg_temperature"),
+        (step > 0).alias("estimated"),
+    )
+
+
+def losses_by_temperature_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which objects get lost in cold and in warm weather."""
+    return temperature_bands(*_inputs(Landing(spark, data_dir)))
+
+
+def temperature_loss_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test per county whether more is declared lost on warmer days."""
+    return county_correlations(*_inputs(Landing(spark, data_dir)))
+
+
+def heat_spell_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the losses during each county's hot spells with the four weeks before."""
+    return spell_losses(*_inputs(Landing(spark, data_dir)))
+
+
+def fill_temperature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close gaps of up to a week in each county's daily mean temperature."""
+    return interpolated_temperatures(Landing(spark, data_dir)["county_temperatures"])
+
+
+def _inputs(landing: Landing) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return landing["loss_reports"], landing.stations(), landing["county_temperatures"]

@@ -1,0 +1,49 @@
+"""The few file operations that publishing needs, on any file system that Spark can reach."""
+
+import json
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds a path. It can create and move, but deliberately not delete."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._streams = spark._jvm.org.apache.hadoop.io.IOUtils
+        self._hadoop = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._hadoop.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The names directly inside a folder; none if there is no such folder."""
+        if not self.exists(folder):
+            return []
+        return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that is still free."""
+        destination = self._path(target)
+        if self._hadoop.exists(destination):
+            raise FileExistsError(target)
+        self._hadoop.mkdirs(destination.getParent())
+        if not self._hadoop.rename(self._path(source), destination):
+            raise OSError(f"Could not move {source} to {target}")
+
+    def read_json(self, path: str) -> dict:
+        """Read a small JSON document."""
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return json.loads(bytes(self._streams.readFullyToByteArray(stream)))
+        finally:
+            stream.close()
+
+    def write_json(self, path: str, document: dict) -> None:
+        """Write a small JSON document to a new file."""
+        stream = self._hadoop.create(self._path(path), False)
+        try:
+            stream.write(json.dumps(document).encode())
+        finally:
+            stream.close()
