@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType, FloatType, TimestampType
 from claimdesk.functions.parsing import field_text, parse_date, parse_float, parse_instant, split_fields
 from claimdesk.ingest.headers import data_lines, per_feed, refused_files
 from claimdesk.ingest.refusals import report_refused
-from claimdesk.operators.frames import union_all
+from claimdesk.operators.frames import union_all, with_computed
 from claimdesk.operators.quality import enforce, row_count
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.feeds import FEEDS, FOUND_FEED, LOSS_FEED, TEMPERATURE_FEED, Feed
@@ -44,8 +44,8 @@ def quarantine_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     covered = data_lines(lines, refused)
     split = _split(covered)
 
-    offending = split.select(*lines.columns, per_feed(_fault).alias("reason")).dropna(subset=["reason"])
-    outputs = {QUARANTINE_TABLE: offending}
+    offending = with_computed(split, {"reason": per_feed(_fault)}).where(F.isnotnull("reason"))
+    outputs = {QUARANTINE_TABLE: offending.select(*lines.columns, "reason")}
     for feed in FEEDS:
         sound = split.where((F.col("feed") == feed.name) & _fault(feed).isNull())
         outputs[f"accepted_{feed.name}"] = _typed(sound, feed, "file_id", "line_no")
@@ -79,8 +79,8 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def _split(lines: DataFrame) -> DataFrame:
     """Add each line's ``_fields`` and the unquoted text at each position."""
-    fields = lines.withColumn("_fields", split_fields("line_text", SEPARATOR))
-    return fields.withColumns({text: field_text("_fields", position) for position, text in enumerate(_TEXTS)})
+    fields = with_computed(lines, {"_fields": split_fields("line_text", SEPARATOR)})
+    return with_computed(fields, {text: field_text("_fields", position) for position, text in enumerate(_TEXTS)})
 
 
 def _typed(split: DataFrame, feed: Feed, *keep: str) -> DataFrame:

@@ -14,14 +14,14 @@ from claimdesk.sources.landing import Landing
 log = logging.getLogger(__name__)
 
 
-def load_exports(table: Table, losses: DataFrame, stations: DataFrame, readings: DataFrame) -> list[date]:
+def load_exports(table: Table, losses: DataFrame, stations: DataFrame, readings: DataFrame) -> list[str]:
     """Append those exports among ``losses`` that the table lacks, and return their dates.
 
     An export is all rows of one ``export_date``, late rows and repeats included. The dates are committed
     together with the rows, so an export is in the table whole or not at all, and a retry adds nothing.
+    A table that was loaded from a CSV snapshot knows no exports: offer it only those after the snapshot.
     """
-    loaded = {date.fromisoformat(day) for day in table.notes().get("export_dates", [])}
-    offered = {day for (day,) in losses.select("export_date").distinct().collect()}
+    loaded, offered = set(table.notes().get("export_dates", [])), set(export_dates(losses))
     new = sorted(offered - loaded)
     if not new:
         log.info("table %s: no new export among the %d offered", table.name, len(offered))
@@ -30,7 +30,7 @@ def load_exports(table: Table, losses: DataFrame, stations: DataFrame, readings:
     export_date = F.col("export_date")
     already_there = [day for day in offered & loaded if new[0] < day < new[-1]]
     rows = losses.where(export_date.between(new[0], new[-1]) & ~export_date.isin(already_there))
-    notes = {"export_dates": [day.isoformat() for day in sorted(loaded | offered)]}
+    notes = {"export_dates": sorted(loaded | offered)}
     append_loss_facts(table, rows, stations, readings, notes, keep=["export_date"])
     log.info("table %s: appended %d export(s), %s to %s", table.name, len(new), new[0], new[-1])
     return new

@@ -76,7 +76,7 @@ def station_versions(editions: DataFrame) -> DataFrame:
     ``valid_to`` is the edition after the run, and null for a run that reaches the latest one.
     """
     years = overall(editions, F.sort_array(F.collect_set("edition_year")))
-    listings = listed_stations(editions, "edition_year").withColumn("years", years)
+    listings = listed_stations(editions, "edition_year").withColumns({"station_name": F.col("published_name"), "years": years})
     listings = listings.withColumn("next_edition", F.get("years", F.array_position("years", F.col("edition_year")).cast("int")))
 
     by_year = Window.partitionBy("station_id").orderBy("edition_year")

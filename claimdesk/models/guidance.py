@@ -7,7 +7,7 @@ from claimdesk.domain import OBJECT_KEY
 from claimdesk.functions.clock import SECONDS_PER_HOUR, local_hour
 from claimdesk.functions.geo import distance_km, is_position
 from claimdesk.matching.candidates import FOUND_AFTER
-from claimdesk.models.recovery import (
+from claimdesk.models.recovery_outlook import (
     fit_recovery_chance,
     fit_recovery_wait,
     with_desk_and_object,
@@ -19,6 +19,7 @@ from claimdesk.models.recovery import (
 from claimdesk.operators.frames import join_null_safe, overall, top_per_key
 from claimdesk.operators.spatial import nearest_targets
 from claimdesk.scratch import materialize
+from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.landing import Landing
 
 STEPS = 3
@@ -33,7 +34,9 @@ _PULL_KM = 2.0
 _OTHER_TYPES_WEIGHT = 0.01
 
 
-def search_plans(losses: DataFrame, found: DataFrame, stations: DataFrame, readings: DataFrame) -> DataFrame:
+def search_plans(
+    losses: DataFrame, found: DataFrame, stations: DataFrame, readings: DataFrame, warehouse: Warehouse
+) -> DataFrame:
     """Up to three numbered steps per loss, each naming a desk to ask.
 
     Where: the desks nearest to the loss's station and the busiest of the network are considered. A desk's
@@ -48,7 +51,7 @@ def search_plans(losses: DataFrame, found: DataFrame, stations: DataFrame, readi
     If no listed desk has ever taken anything in, a loss gets one row without a step.
     """
     history = with_features(found, stations, readings)
-    chance_model, wait_model = fit_recovery_chance(history), fit_recovery_wait(history)
+    chance_model, wait_model = fit_recovery_chance(history, warehouse), fit_recovery_wait(history, warehouse)
 
     declared = with_occasion(losses.select(*OBJECT_KEY), stations, readings)
     options = _desk_options(declared.select(_SITUATION).distinct(), found, stations)
@@ -76,11 +79,11 @@ def search_plans(losses: DataFrame, found: DataFrame, stations: DataFrame, readi
     return steps.withColumns({"ask_at": ask_at, "ask_again_at": ask_again_at}).drop("predicted_hours")
 
 
-def guide_owner_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def guide_owner_search(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Advise the owner of every declared loss where and when to look, from what past finds teach."""
     landing = Landing(spark, data_dir)
-    stations = materialize(landing.stations())
-    return search_plans(landing["loss_reports"], landing["found_objects"], stations, landing["county_temperatures"])
+    losses, found, readings = landing["loss_reports"], landing["found_objects"], landing["county_temperatures"]
+    return search_plans(losses, found, materialize(landing.stations()), readings, Warehouse(spark, warehouse_dir))
 
 
 def _desk_options(situations: DataFrame, found: DataFrame, stations: DataFrame) -> DataFrame:

@@ -71,21 +71,23 @@ def with_desk_and_object(rows: DataFrame, stations: DataFrame) -> DataFrame:
     return rows.join(classes, "station_id", "left").select(*rows.columns, "station_class", nature.alias("nature"))
 
 
-def fit_recovery_chance(objects: DataFrame) -> PipelineModel:
-    """Fit a logistic regression of having a ``recovery_date`` on the features."""
+def fit_recovery_chance(objects: DataFrame, warehouse: Warehouse) -> PipelineModel:
+    """Fit and save a logistic regression of having a ``recovery_date`` on the features."""
     label = F.isnotnull("recovery_date").cast("double").alias("label")
     cells = objects.groupBy(*FEATURES, label).agg(F.count("*").alias("weight"))
-    return _fit(LogisticRegression(family="binomial"), cells, _CHANCE_PRIOR, _CHANCE_PENALTY)
+    model = _fit(LogisticRegression(family="binomial"), cells, _CHANCE_PRIOR, _CHANCE_PENALTY)
+    return _saved(model, warehouse, "recovery_chance")
 
 
-def fit_recovery_wait(objects: DataFrame) -> PipelineModel:
-    """Fit a ridge regression of log(1 + hours waited) on the features, for the objects that were recovered."""
+def fit_recovery_wait(objects: DataFrame, warehouse: Warehouse) -> PipelineModel:
+    """Fit and save a ridge regression of log(1 + hours waited) on the features of the recovered objects."""
     cells = (
         objects.where(has_delay())
         .groupBy(*FEATURES)
         .agg(F.avg(F.log1p(delay_hours())).alias("label"), F.count("*").alias("weight"))
     )
-    return _fit(LinearRegression(solver="l-bfgs"), cells, _WAIT_PRIOR, _WAIT_PENALTY)
+    model = _fit(LinearRegression(solver="l-bfgs"), cells, _WAIT_PRIOR, _WAIT_PENALTY)
+    return _saved(model, warehouse, "recovery_wait")
 
 
 def with_recovery_chance(objects: DataFrame, model: PipelineModel) -> DataFrame:
@@ -99,14 +101,14 @@ def with_recovery_wait(objects: DataFrame, model: PipelineModel) -> DataFrame:
     return model.transform(objects).select(*objects.columns, hours.alias("predicted_hours"))
 
 
-def backtest_recovery_chance(objects: DataFrame, model_dir: str, from_year: int = HOLDOUT_FROM_YEAR) -> Backtest:
+def backtest_recovery_chance(objects: DataFrame, warehouse: Warehouse, from_year: int = HOLDOUT_FROM_YEAR) -> Backtest:
     """Fit on the years before ``from_year``, save the model, and score the later objects with the saved one.
 
     The baseline predicts each object type's recovered share in training.
     """
     labelled = objects.withColumn("recovered", F.isnotnull("recovery_date"))
     training, held_out = _split(labelled, from_year)
-    model = _saved(fit_recovery_chance(training), model_dir)
+    model = fit_recovery_chance(training, warehouse)
     scored = materialize(with_recovery_chance(held_out, model).select(*OBJECT_KEY, "recovered", "probability"))
 
     label = F.col("recovered").cast("double")
@@ -117,10 +119,10 @@ def backtest_recovery_chance(objects: DataFrame, model_dir: str, from_year: int
     return Backtest("recovery chance", "the mean squared error", scored, *errors)
 
 
-def backtest_recovery_wait(objects: DataFrame, model_dir: str, from_year: int = HOLDOUT_FROM_YEAR) -> Backtest:
+def backtest_recovery_wait(objects: DataFrame, warehouse: Warehouse, from_year: int = HOLDOUT_FROM_YEAR) -> Backtest:
     """Like ``backtest_recovery_chance``, for the wait. The baseline predicts the median wait in training."""
     training, held_out = _split(objects.where(has_delay()).withColumn("delay_hours", delay_hours()), from_year)
-    model = _saved(fit_recovery_wait(training), model_dir)
+    model = fit_recovery_wait(training, warehouse)
     scored = materialize(with_recovery_wait(held_out, model).select(*OBJECT_KEY, "delay_hours", "predicted_hours"))
 
     def log_error(guess: str) -> Column:
@@ -135,14 +137,14 @@ def predict_recovery(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     """Learn the chance of recovery from the objects found before 2019, and score all later ones."""
     landing = Landing(spark, data_dir)
     objects = with_features(landing["found_objects"], landing.stations(), landing["county_temperatures"])
-    return backtest_recovery_chance(objects, _new_model_dir(spark, warehouse_dir, "recovery_chance")).reported()
+    return backtest_recovery_chance(objects, Warehouse(spark, warehouse_dir)).reported()
 
 
 def predict_recovery_delay(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Learn the owners' waits from the objects found before 2019, and score all later recovered ones."""
     landing = Landing(spark, data_dir)
     objects = with_features(landing["found_objects"], landing.stations())
-    return backtest_recovery_wait(objects, _new_model_dir(spark, warehouse_dir, "recovery_wait")).reported()
+    return backtest_recovery_wait(objects, Warehouse(spark, warehouse_dir)).reported()
 
 
 def _fit(estimator: Predictor, cells: DataFrame, prior: list[tuple[float, float]], penalty: float) -> PipelineModel:
@@ -158,11 +160,9 @@ def _split(objects: DataFrame, from_year: int) -> tuple[DataFrame, DataFrame]:
     return objects.where(year < from_year), objects.where(year >= from_year)
 
 
-def _saved(model: PipelineModel, model_dir: str) -> PipelineModel:
-    model.save(model_dir)
-    log.info("saved the model in %s", model_dir)
-    return PipelineModel.load(model_dir)
-
-
-def _new_model_dir(spark: SparkSession, warehouse_dir: str | None, name: str) -> str:
-    return f"{Warehouse(spark, warehouse_dir).folder}/models/{name}/{unique_name()}"
+def _saved(model: PipelineModel, warehouse: Warehouse, name: str) -> PipelineModel:
+    """Save a new version of a model and load it again, so that scores always come from what was stored."""
+    folder = f"{warehouse.folder}/models/{name}/{unique_name()}"
+    model.save(folder)
+    log.info("saved the model in %s", folder)
+    return PipelineModel.load(folder)

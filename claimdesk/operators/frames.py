@@ -29,6 +29,15 @@ def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructT
     return frame if rows else frame.limit(0)
 
 
+def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
+
+    After ``withColumns``, Spark would copy the expressions into every later filter that uses them. It
+    doesn't do so across a generator.
+    """
+    return rows.select("*", F.inline_outer(F.array(F.struct(*(c.alias(name) for name, c in columns.items())))))
+
+
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """Keep the first ``k`` rows of each key, numbered from 1 in ``rank``.
 

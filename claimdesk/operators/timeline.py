@@ -60,7 +60,8 @@ def nearest_in_window(
     since, until = at - F.col("earlier.at"), F.col("later.at") - at
     earlier, later = F.when(since <= back, F.col("earlier")), F.when(until <= ahead, F.col("later"))
     nearest = F.when(until < since, F.coalesce(later, earlier)).otherwise(F.coalesce(earlier, later))
-    return scanned.where("probe").select(
+    in_own_block = F.col("block") == floor_divide(at, block_length)
+    return scanned.where(F.col("probe") & in_own_block).select(
         *key,
         F.timestamp_micros(at).alias(time),
         "candidates",

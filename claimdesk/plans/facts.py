@@ -50,13 +50,24 @@ def recovery_check() -> Check:
     return ordered_range("date_and_time", "recovery_date")
 
 
+def export_dates(losses: DataFrame) -> list[str]:
+    """The dates of the exports that declarations came in, in ISO form and order. A snapshot has none."""
+    if "export_date" not in losses.columns:
+        return []
+    return sorted(day.isoformat() for (day,) in losses.select("export_date").distinct().collect())
+
+
 def publish_loss_facts(
     table: Table, losses: DataFrame, stations: DataFrame, readings: DataFrame, notes: Mapping | None = None
 ) -> dict:
-    """Overwrite the loss fact table if the new files pass the checks. Returns what these observed."""
+    """Overwrite the loss fact table if the new files pass the checks. Returns what these observed.
+
+    The table notes its greatest id and the exports that it holds, for later appends to go on from.
+    """
     staged = table.stage(loss_facts(losses, stations, readings))
     observed = enforce(staged.rows, table.name, [*LOSS_FACT.checks(), _room_for_ids()])
-    table.commit(staged, Mode.OVERWRITE, {**(notes or {}), "last_id": observed["max"]})
+    contents = {"last_id": observed["max"], "export_dates": export_dates(losses)}
+    table.commit(staged, Mode.OVERWRITE, {**(notes or {}), **contents})
     return observed
 
 

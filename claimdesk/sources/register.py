@@ -22,6 +22,7 @@ STATION_ATTRIBUTES = {
     "station_category": "segmentdrg_libelle",
 }
 CODE = "fields.uic_code"
+NAME = "fields.alias_libelle_noncontraint"
 PLATFORMS = "fields.gare_nbpltf"
 POSITION = "fields.wgs_84"
 
@@ -56,10 +57,11 @@ def listed_stations(records: DataFrame, *per: str) -> DataFrame:
 
     The publisher doesn't guarantee filled or unique codes: records without one are skipped, and of
     several with the same code the smallest ``recordid`` counts. Beside the station attributes, a row
-    holds ``platforms`` and ``position`` (latitude, longitude) as published.
+    holds ``published_name``, ``platforms`` and ``position`` (latitude, longitude) as they were published.
     """
+    as_published = {"published_name": NAME, "platforms": PLATFORMS, "position": POSITION}
     stations = records.where(F.isnotnull(CODE)).select(
-        *per, *station_columns(), F.col(PLATFORMS).alias("platforms"), F.col(POSITION).alias("position"), "recordid"
+        *per, *station_columns(), *(F.col(member).alias(name) for name, member in as_published.items()), "recordid"
     )
     return first_per_key(stations, [*per, "station_id"], ["recordid"]).drop("recordid")
 

@@ -37,10 +37,15 @@ class Batch:
 
     def is_in(self, table: Table) -> bool:
         """Whether the table took this batch in before the stream was stopped."""
+        if not table.exists():
+            return False
         notes = table.notes()
-        if notes.get("stream_id", self.stream_id) != self.stream_id:
-            raise RuntimeError(f"Table {table.name} was fed from another checkpoint; reading anew would double rows.")
-        return notes.get("batch", -1) >= self.number
+        if notes.get("stream_id") != self.stream_id:
+            raise RuntimeError(
+                f"Table {table.name} was filled by a batch job or from another checkpoint. "
+                "This stream would read the same rows again and double them."
+            )
+        return notes["batch"] >= self.number
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Append rows of this batch to a table."""
