@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimdesk.plans.facts import append_loss_facts
+from claimdesk.plans.facts import append_loss_facts, export_dates
 from claimdesk.plans.tables import LOSS_FACT
 from claimdesk.sinks.warehouse import Table, Warehouse
 from claimdesk.sources.landing import Landing
