@@ -1,22 +1,20 @@
 """Step-by-step advice to the owner of a declared loss: which desks to ask, in what order, and when."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.domain import OBJECT_KEY
-from claimdesk.functions.clock import SECONDS_PER_HOUR, local_hour
+from claimdesk.functions.clock import SECONDS_PER_HOUR
 from claimdesk.functions.geo import distance_km, is_position
 from claimdesk.matching.candidates import FOUND_AFTER
+from claimdesk.models.features import SITUATION, situation_outcomes, with_desk_and_object, with_occasion
 from claimdesk.models.recovery_outlook import (
     fit_recovery_chance,
     fit_recovery_wait,
-    with_desk_and_object,
-    with_features,
-    with_occasion,
     with_recovery_chance,
     with_recovery_wait,
 )
-from claimdesk.operators.frames import join_null_safe, overall, top_per_key
+from claimdesk.operators.frames import first_per_key, join_null_safe, overall, top_per_key, union_all
 from claimdesk.operators.spatial import nearest_targets
 from claimdesk.scratch import materialize
 from claimdesk.sinks.warehouse import Warehouse
@@ -24,59 +22,84 @@ from claimdesk.sources.landing import Landing
 
 STEPS = 3
 
-# Losses that agree in these columns get the same advice, so it is worked out once for all of them.
-_SITUATION = ["station_id", "property_nature", "property_type", "day_kind", "temperature_band"]
+_ROUTE = ("station_id", "property_type")
 
-# At this distance from where a loss was declared, a desk's pull has fallen to a quarter.
-_PULL_KM = 2.0
 
-# The weight of a desk's objects of other types, which lets rare and unseen types follow overall volume.
-_OTHER_TYPES_WEIGHT = 0.01
+def search_routes(sought: DataFrame, intake: DataFrame, stations: DataFrame) -> DataFrame:
+    """For each station and object type in ``sought``, the desk to ask at each ``step``, and the ``reason``.
+
+    ``intake`` counts the objects ``found`` per station and type; a listed station with any is a desk. The
+    search widens as it goes, skips desks that it has named already, and ends after three steps:
+
+    1. ``nearest_desk``: the desk closest to the station.
+    2. ``county_leader``: the desk that takes in most objects of the type in the station's county.
+    3. ``network_leader``: the desks that take in most objects of the type anywhere.
+    4. ``busiest_desk``: the desks that take in most objects of all, for a type that few have ever seen.
+
+    A loss on board has no station, so its search starts with the network. Ties go to the smaller code.
+    """
+    position = F.when(is_position("position"), F.col("position"))
+    places = stations.select("station_id", "station_name", "station_county_code", position.alias("position"))
+    desk_types = materialize(
+        intake.groupBy(*_ROUTE)
+        .agg(F.sum("found").alias("found"))
+        .join(places, "station_id")
+        .withColumnsRenamed({"station_id": "desk_id", "station_name": "desk_name"})
+    )
+    desks = desk_types.groupBy("desk_id", "desk_name", "position").agg(F.sum("found").alias("found"))
+    origins = materialize(sought.select(*_ROUTE).distinct().join(places, "station_id", "left"))
+
+    proposals = union_all(
+        proposed.select(
+            *_ROUTE,
+            "desk_id",
+            F.col("position").alias("origin"),
+            F.lit(reason).alias("reason"),
+            F.lit(turn).alias("turn"),
+            F.col("rank").alias("place"),
+        )
+        for turn, (reason, proposed) in enumerate(_proposals(origins, desks, desk_types).items())
+    )
+    first_mentions = first_per_key(proposals, [*_ROUTE, "desk_id"], ["turn"])
+    steps = top_per_key(first_mentions, _ROUTE, ["turn", "place"], STEPS).withColumnRenamed("rank", "step")
+    return steps.join(desks, "desk_id").select(
+        *_ROUTE, "step", "desk_id", "desk_name", "reason", distance_km("origin", "position").alias("distance_km")
+    )
 
 
 def search_plans(
     losses: DataFrame, found: DataFrame, stations: DataFrame, readings: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
-    """Up to three numbered steps per loss, each naming a desk to ask.
-
-    Where: the desks nearest to the loss's station and the busiest of the network are considered. A desk's
-    pull is its past intake of the object's type, fading with distance, and ``likelihood`` is its share of the
-    pull. ``chance_returned`` is the recovery model's chance for this object at this desk on such a day.
-    Steps go by the product of the two.
+    """One row per loss and step of its route from ``search_routes``, with what to expect at that desk.
 
-    When: ``ask_at`` follows the loss by the wait that the delay model expects, and ``ask_again_at`` allows
-    for an object that is handed in three days late. ``best_hour`` is the local hour at which the desk hands
-    most objects back.
+    ``chance_returned`` is the recovery model's chance for this object at this desk on such a day. ``ask_at``
+    follows the loss by the wait that the delay model expects, and ``ask_again_at`` allows for an object that
+    is handed in three days late.
 
-    If no listed desk has ever taken anything in, a loss gets one row without a step.
+    If no listed station has ever taken anything in, a loss gets one row without a step.
     """
-    history = with_features(found, stations, readings)
+    history = situation_outcomes(with_occasion(found, stations, readings), stations)
     chance_model, wait_model = fit_recovery_chance(history, warehouse), fit_recovery_wait(history, warehouse)
 
     declared = with_occasion(losses.select(*OBJECT_KEY), stations, readings)
-    options = _desk_options(declared.select(_SITUATION).distinct(), found, stations)
-    at_desk = options.withColumnsRenamed({"station_id": "origin_id"}).withColumn("station_id", F.col("desk_id"))
-    scored = with_recovery_wait(with_recovery_chance(with_desk_and_object(at_desk, stations), chance_model), wait_model)
-    scored = scored.withColumn("station_id", F.col("origin_id"))
-
-    best_first = [(F.col("likelihood") * F.col("probability")).desc(), "desk_id"]
-    step = F.struct(
-        F.col("rank").alias("step"),
-        "desk_id",
-        "desk_name",
-        "distance_km",
-        "likelihood",
-        F.col("probability").alias("chance_returned"),
-        "best_hour",
-        "predicted_hours",
+    situations = materialize(declared.select(*SITUATION).distinct())
+    routes = materialize(search_routes(situations, history, stations))
+
+    # The models are asked about the object as if it lay at the desk, not where it was declared.
+    visits = join_null_safe(situations, routes, _ROUTE).withColumnRenamed("station_id", "origin_id")
+    at_desk = with_desk_and_object(visits.withColumn("station_id", F.col("desk_id")), stations)
+    scored = with_recovery_wait(with_recovery_chance(at_desk, chance_model), wait_model)
+
+    step = F.struct(*routes.drop(*_ROUTE).columns, F.col("probability").alias("chance_returned"), "predicted_hours")
+    plans = materialize(
+        scored.withColumn("station_id", F.col("origin_id")).groupBy(*SITUATION).agg(F.collect_list(step).alias("steps"))
     )
-    plans = top_per_key(scored, _SITUATION, best_first, STEPS).groupBy(_SITUATION).agg(F.collect_list(step).alias("steps"))
-    steps = join_null_safe(declared, materialize(plans), _SITUATION, "left").select(*OBJECT_KEY, F.inline_outer("steps"))
+    advice = join_null_safe(declared, plans, SITUATION, "left").select(*OBJECT_KEY, F.inline_outer("steps"))
 
     wait = (F.col("predicted_hours") * SECONDS_PER_HOUR).cast("bigint")
     ask_at = F.timestamp_seconds(F.unix_seconds("date_and_time") + wait)
     ask_again_at = F.timestamp_seconds(F.unix_seconds(ask_at) + int(FOUND_AFTER.total_seconds()))
-    return steps.withColumns({"ask_at": ask_at, "ask_again_at": ask_again_at}).drop("predicted_hours")
+    return advice.withColumns({"ask_at": ask_at, "ask_again_at": ask_again_at}).drop("predicted_hours")
 
 
 def guide_owner_search(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -86,37 +109,23 @@ def guide_owner_search(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return search_plans(losses, found, materialize(landing.stations()), readings, Warehouse(spark, warehouse_dir))
 
 
-def _desk_options(situations: DataFrame, found: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each situation with every desk that is worth considering for it, and that desk's ``likelihood``."""
-    places = stations.select("station_id", "station_name", F.when(is_position("position"), F.col("position")).alias("position"))
-    handed_in = found.withColumnRenamed("station_id", "desk_id")
-    intake = materialize(handed_in.groupBy("desk_id", "property_type").agg(F.count("*").alias("of_type")))
-    desks = materialize(
-        handed_in.groupBy("desk_id")
-        .agg(F.count("*").alias("of_all_types"), F.mode(local_hour("recovery_date"), deterministic=True).alias("best_hour"))
-        .join(places.toDF("desk_id", "desk_name", "position"), "desk_id")
+def _proposals(origins: DataFrame, desks: DataFrame, desk_types: DataFrame) -> dict[str, DataFrame]:
+    """By reason, in the order of the search: the origins with each ``desk_id`` it proposes, and its ``rank``."""
+    located, most_found = F.isnotnull("position"), [F.desc("found"), "desk_id"]
+    points = origins.where(located).select("station_id", "position").distinct()
+    nearest = nearest_targets(points, "station_id", desks.where(located), "desk_id", k=1)
+    busiest = overall(
+        desks.orderBy(*most_found).limit(STEPS),
+        F.sort_array(F.collect_list(F.struct(-F.col("found"), "desk_id")))["desk_id"],
     )
 
-    located = F.isnotnull("position")
-    nearest = nearest_targets(places.where(located), "station_id", desks.where(located), "desk_id", STEPS)
-    nearest = nearest.groupBy("station_id").agg(F.collect_list("desk_id").alias("nearest"))
-    busiest = overall(desks.orderBy(F.desc("of_all_types"), "desk_id").limit(STEPS), F.collect_list("desk_id"))
-    considered = (
-        situations.join(nearest, "station_id", "left")
-        .join(places.select("station_id", F.col("position").alias("origin")), "station_id", "left")
-        .withColumn("considered", F.array_union(F.coalesce("nearest", F.array()), busiest))
-        .withColumn("desk_id", F.explode("considered"))
-        .join(desks, "desk_id")
-        .withColumn("distance_km", distance_km("origin", "position"))
-    )
+    def leaders(within: list[str], k: int) -> DataFrame:
+        best = top_per_key(desk_types, within, most_found, k).select(*within, "desk_id", "rank")
+        return join_null_safe(origins, best, within)
 
-    volume = F.coalesce("of_type", F.lit(0)) + F.col("of_all_types") * _OTHER_TYPES_WEIGHT
-    pull = volume / (1 + F.coalesce("distance_km", F.lit(0.0)) / _PULL_KM) ** 2
-    return join_null_safe(considered, intake, ["desk_id", "property_type"], "left").select(
-        *_SITUATION,
-        "desk_id",
-        "desk_name",
-        "distance_km",
-        "best_hour",
-        (pull / F.sum(pull).over(Window.partitionBy(_SITUATION))).alias("likelihood"),
-    )
+    return {
+        "nearest_desk": origins.join(nearest, "station_id"),
+        "county_leader": leaders(["station_county_code", "property_type"], 1).dropna(subset="station_county_code"),
+        "network_leader": leaders(["property_type"], STEPS),
+        "busiest_desk": origins.withColumn("ids", busiest).select("*", F.posexplode("ids").alias("rank", "desk_id")),
+    }

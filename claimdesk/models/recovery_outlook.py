@@ -1,8 +1,8 @@
 """Whether a found object goes back to its owner, and after how long.
 
 Both are regularised linear models on hashed categories, so null and unseen values are scored like any
-other. Objects are counted per combination of categories before fitting. That loses nothing, and the
-optimiser then iterates over those combinations instead of over all objects.
+other. They are fitted on, and applied to, situations rather than single objects. That loses nothing, and
+the optimiser's passes then cost the same however many objects share a situation.
 """
 
 import logging
@@ -15,14 +15,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimdesk.domain import OBJECT_KEY, READING_KEY
-from claimdesk.functions.clock import local_date, local_year
-from claimdesk.functions.numbers import is_finite
+from claimdesk.domain import OBJECT_KEY
+from claimdesk.functions.clock import local_year
 from claimdesk.functions.recovery import delay_hours, has_delay
 from claimdesk.models.evaluation import Backtest
+from claimdesk.models.features import FEATURES, SITUATION, situation_outcomes, with_occasion
 from claimdesk.operators.frames import join_null_safe, literal_frame, overall, union_all
-from claimdesk.plans.weather import station_counties
-from claimdesk.scratch import checkpoint, materialize, unique_name
+from claimdesk.scratch import materialize, unique_name
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.landing import Landing
 
@@ -30,10 +29,9 @@ log = logging.getLogger(__name__)
 
 HOLDOUT_FROM_YEAR = 2019
 
-FEATURES = ("station_id", "station_class", "property_type", "nature", "day_kind", "temperature_band")
 _HASHED_FEATURES = 2**14
-_DEGREES_PER_BAND = 10
 _MAX_ITERATIONS = 40
+_EXAMPLES_PER_TASK = 200_000
 
 # The ridge penalties, in objects: about how many a category needs before its own effect is half believed.
 _CHANCE_PENALTY = 3.0
@@ -45,119 +43,112 @@ _CHANCE_PRIOR = [(0.0, 0.5), (1.0, 0.5)]
 _WAIT_PRIOR = [(3.0, 0.5), (5.0, 0.5)]
 
 
-def with_features(objects: DataFrame, stations: DataFrame, readings: DataFrame | None = None) -> DataFrame:
-    """Add the ``FEATURES``, which never depend on a recovery. Without readings the weather is unknown."""
-    described = with_occasion(objects, stations, readings)
-    return with_desk_and_object(described, stations)
-
-
-def with_occasion(rows: DataFrame, stations: DataFrame, readings: DataFrame | None) -> DataFrame:
-    """Add the features of the day: weekend or weekday, and the temperature in the station's county."""
-    dated = rows.withColumn("reading_date", local_date("date_and_time"))
-    band = F.lit(None)
-    if readings is not None:
-        dated = dated.join(station_counties(stations), "station_id", "left")
-        dated = dated.join(readings.select(*READING_KEY, "avg_temperature"), list(READING_KEY), "left")
-        band = F.when(is_finite("avg_temperature"), F.floor(F.col("avg_temperature") / _DEGREES_PER_BAND))
-    weekday = F.weekday("reading_date")
-    day_kind = F.when(weekday < 5, "weekday").when(weekday >= 5, "weekend")
-    return dated.select(*rows.columns, day_kind.alias("day_kind"), band.cast("string").alias("temperature_band"))
-
-
-def with_desk_and_object(rows: DataFrame, stations: DataFrame) -> DataFrame:
-    """Add the station's category and size, and the object's nature regardless of case and outer spaces."""
-    classes = stations.select("station_id", F.concat_ws("/", "station_category", "platforms").alias("station_class"))
-    nature = F.lower(F.trim("property_nature"))
-    return rows.join(classes, "station_id", "left").select(*rows.columns, "station_class", nature.alias("nature"))
-
-
-def fit_recovery_chance(objects: DataFrame, warehouse: Warehouse) -> PipelineModel:
-    """Fit and save a logistic regression of having a ``recovery_date`` on the features."""
-    label = F.isnotnull("recovery_date").cast("double").alias("label")
-    cells = objects.groupBy(*FEATURES, label).agg(F.count("*").alias("weight"))
-    model = _fit(LogisticRegression(family="binomial"), cells, _CHANCE_PRIOR, _CHANCE_PENALTY)
+def fit_recovery_chance(situations: DataFrame, warehouse: Warehouse) -> PipelineModel:
+    """Fit and save a logistic regression of being recovered, from ``situation_outcomes``."""
+    examples = situations.selectExpr(*FEATURES, "stack(2, 1D, recovered, 0D, found - recovered) AS (label, weight)")
+    model = _fit(LogisticRegression(family="binomial"), examples, _CHANCE_PRIOR, _CHANCE_PENALTY)
     return _saved(model, warehouse, "recovery_chance")
 
 
-def fit_recovery_wait(objects: DataFrame, warehouse: Warehouse) -> PipelineModel:
-    """Fit and save a ridge regression of log(1 + hours waited) on the features of the recovered objects."""
-    cells = (
-        objects.where(has_delay())
-        .groupBy(*FEATURES)
-        .agg(F.avg(F.log1p(delay_hours())).alias("label"), F.count("*").alias("weight"))
-    )
-    model = _fit(LinearRegression(solver="l-bfgs"), cells, _WAIT_PRIOR, _WAIT_PENALTY)
+def fit_recovery_wait(situations: DataFrame, warehouse: Warehouse) -> PipelineModel:
+    """Fit and save a ridge regression of log(1 + hours waited), from ``situation_outcomes``."""
+    examples = situations.selectExpr(*FEATURES, "mean_log_wait AS label", "waits AS weight")
+    model = _fit(LinearRegression(solver="l-bfgs"), examples, _WAIT_PRIOR, _WAIT_PENALTY)
     return _saved(model, warehouse, "recovery_wait")
 
 
-def with_recovery_chance(objects: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the ``probability`` that each object is recovered."""
-    return model.transform(objects).select(*objects.columns, vector_to_array("probability")[1].alias("probability"))
+def with_recovery_chance(situations: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add the ``probability`` that an object is recovered."""
+    probability = vector_to_array("probability")[1]
+    return model.transform(situations).select(*situations.columns, probability.alias("probability"))
 
 
-def with_recovery_wait(objects: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``predicted_hours``, the typical wait if the object is recovered."""
+def with_recovery_wait(situations: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``predicted_hours``, the typical wait if an object is recovered."""
     hours = F.expm1(F.greatest("prediction", F.lit(0.0)))
-    return model.transform(objects).select(*objects.columns, hours.alias("predicted_hours"))
+    return model.transform(situations).select(*situations.columns, hours.alias("predicted_hours"))
 
 
-def backtest_recovery_chance(objects: DataFrame, warehouse: Warehouse, from_year: int = HOLDOUT_FROM_YEAR) -> Backtest:
+def backtest_recovery_chance(
+    found: DataFrame, stations: DataFrame, readings: DataFrame, warehouse: Warehouse, from_year: int
+) -> Backtest:
     """Fit on the years before ``from_year``, save the model, and score the later objects with the saved one.
 
     The baseline predicts each object type's recovered share in training.
     """
-    labelled = objects.withColumn("recovered", F.isnotnull("recovery_date"))
-    training, held_out = _split(labelled, from_year)
-    model = fit_recovery_chance(training, warehouse)
-    scored = materialize(with_recovery_chance(held_out, model).select(*OBJECT_KEY, "recovered", "probability"))
+    objects = _with_holdout(with_occasion(found, stations, readings), from_year)
+    situations = situation_outcomes(objects, stations, "held_out")
+    training = situations.where("NOT held_out")
+    scores = materialize(with_recovery_chance(situations.where("held_out"), fit_recovery_chance(training, warehouse)))
 
-    label = F.col("recovered").cast("double")
-    types = checkpoint(training.groupBy("property_type").agg(F.avg(label).alias("share"), F.count("*").alias("n")))
-    overall_share = overall(types, F.sum(F.col("share") * F.col("n")) / F.sum("n"))
-    compared = join_null_safe(scored, types, ["property_type"], "left").withColumn("share", F.coalesce("share", overall_share))
-    errors = compared.agg(*(F.avg((label - F.col(guess)) ** 2) for guess in ("probability", "share"))).first()
-    return Backtest("recovery chance", "the mean squared error", scored, *errors)
+    def squared_error(guess: Column) -> Column:
+        recovered, unclaimed = F.col("recovered"), F.col("found") - F.col("recovered")
+        return F.sum(recovered * (1 - guess) ** 2 + unclaimed * guess**2) / F.sum("found")
 
+    share = F.sum("recovered") / F.sum("found")
+    types = training.groupBy("property_type").agg(share.alias("baseline"))
+    compared = join_null_safe(scores, types, ["property_type"], "left")
+    compared = compared.withColumn("baseline", F.coalesce("baseline", overall(training, share)))
+    errors = compared.agg(squared_error(F.col("probability")), squared_error(F.col("baseline"))).first()
 
-def backtest_recovery_wait(objects: DataFrame, warehouse: Warehouse, from_year: int = HOLDOUT_FROM_YEAR) -> Backtest:
+    scored = _held_out_with(objects, scores, "probability").withColumn("recovered", F.isnotnull("recovery_date"))
+    predictions = scored.select(*OBJECT_KEY, "recovered", "probability")
+    return Backtest("recovery chance", "the mean squared error", predictions, *errors)
+
+
+def backtest_recovery_wait(found: DataFrame, stations: DataFrame, warehouse: Warehouse, from_year: int) -> Backtest:
     """Like ``backtest_recovery_chance``, for the wait. The baseline predicts the median wait in training."""
-    training, held_out = _split(objects.where(has_delay()).withColumn("delay_hours", delay_hours()), from_year)
-    model = fit_recovery_wait(training, warehouse)
-    scored = materialize(with_recovery_wait(held_out, model).select(*OBJECT_KEY, "delay_hours", "predicted_hours"))
+    waits = found.where(has_delay()).withColumn("delay_hours", delay_hours())
+    objects = _with_holdout(with_occasion(waits, stations), from_year)
+    situations = situation_outcomes(objects, stations, "held_out")
+    model = fit_recovery_wait(situations.where("NOT held_out"), warehouse)
+    scores = materialize(with_recovery_wait(situations.where("held_out"), model))
+    scored = _held_out_with(objects, scores, "predicted_hours").select(*OBJECT_KEY, "delay_hours", "predicted_hours")
 
     def log_error(guess: str) -> Column:
         return F.avg(F.abs(F.log1p(guess) - F.log1p("delay_hours")))
 
-    compared = scored.withColumn("median", overall(training, F.percentile_approx("delay_hours", 0.5)))
-    errors = compared.agg(log_error("predicted_hours"), log_error("median")).first()
+    median = overall(objects.where("NOT held_out"), F.percentile_approx("delay_hours", 0.5))
+    errors = scored.withColumn("median", median).agg(log_error("predicted_hours"), log_error("median")).first()
     return Backtest("recovery wait", "the mean absolute error of log(1 + hours)", scored, *errors)
 
 
-def predict_recovery(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Learn the chance of recovery from the objects found before 2019, and score all later ones."""
-    landing = Landing(spark, data_dir)
-    objects = with_features(landing["found_objects"], landing.stations(), landing["county_temperatures"])
-    return backtest_recovery_chance(objects, Warehouse(spark, warehouse_dir)).reported()
+def predict_recovery(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, from_year: int = HOLDOUT_FROM_YEAR
+) -> DataFrame:
+    """Learn the chance of recovery from the objects found before a given year, and score all later ones."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
+    stations, readings = materialize(landing.stations()), landing["county_temperatures"]
+    return backtest_recovery_chance(landing["found_objects"], stations, readings, warehouse, from_year).reported()
 
 
-def predict_recovery_delay(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Learn the owners' waits from the objects found before 2019, and score all later recovered ones."""
-    landing = Landing(spark, data_dir)
-    objects = with_features(landing["found_objects"], landing.stations())
-    return backtest_recovery_wait(objects, Warehouse(spark, warehouse_dir)).reported()
+def predict_recovery_delay(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, from_year: int = HOLDOUT_FROM_YEAR
+) -> DataFrame:
+    """Learn the owners' waits from the objects found before a given year, and score all later recovered ones."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
+    return backtest_recovery_wait(landing["found_objects"], landing.stations(), warehouse, from_year).reported()
 
 
-def _fit(estimator: Predictor, cells: DataFrame, prior: list[tuple[float, float]], penalty: float) -> PipelineModel:
-    cells = checkpoint(union_all([cells, literal_frame(cells.sparkSession, prior, "label double, weight double")]))
-    n_objects = cells.agg(F.sum("weight")).first()[0]
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
-    estimator.setParams(weightCol="weight", regParam=penalty / n_objects, standardization=False, maxIter=_MAX_ITERATIONS)
-    return PipelineModel([hasher, estimator.fit(hasher.transform(cells))])
+def _with_holdout(objects: DataFrame, from_year: int) -> DataFrame:
+    """Add ``held_out``. It is null for an undated object, which is thus neither learned from nor scored."""
+    return objects.withColumn("held_out", local_year("date_and_time") >= from_year)
+
 
+def _held_out_with(objects: DataFrame, scores: DataFrame, score: str) -> DataFrame:
+    return join_null_safe(objects.where("held_out"), scores.select(*SITUATION, score), SITUATION, "left")
 
-def _split(objects: DataFrame, from_year: int) -> tuple[DataFrame, DataFrame]:
-    year = local_year("date_and_time")
-    return objects.where(year < from_year), objects.where(year >= from_year)
+
+def _fit(estimator: Predictor, examples: DataFrame, prior: list[tuple[float, float]], penalty: float) -> PipelineModel:
+    prior_examples = literal_frame(examples.sparkSession, prior, "label double, weight double")
+    examples = union_all([examples.where("weight > 0"), prior_examples])
+    n_examples, n_objects = examples.agg(F.count("*"), F.sum("weight")).first()
+    examples = examples.coalesce(1 + n_examples // _EXAMPLES_PER_TASK)
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
+    estimator.setParams(
+        weightCol="weight", regParam=penalty / n_objects, standardization=False, maxIter=_MAX_ITERATIONS
+    )
+    return PipelineModel([hasher, estimator.fit(hasher.transform(examples))])
 
 
 def _saved(model: PipelineModel, warehouse: Warehouse, name: str) -> PipelineModel:

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.functions.clock import local_weekday
@@ -29,11 +29,14 @@ def station_profiles(found: DataFrame, min_objects: int = MIN_OBJECTS) -> DataFr
         F.sum(F.when(F.col("trait").startswith("weekday"), F.col("n"))).alias("found"),
         F.map_from_entries(F.collect_list(F.struct("trait", "n"))).alias("counts"),
     )
-    shares = F.transform("traits", lambda trait: F.coalesce(F.try_element_at("counts", trait), F.lit(0)) / F.col("found"))
+
+    def share(trait: Column) -> Column:
+        return F.coalesce(F.try_element_at("counts", trait), F.lit(0)) / F.col("found")
+
     return (
         stations.where(F.col("found") >= min_objects)
         .withColumn("traits", overall(per_trait, F.sort_array(F.collect_set("trait"))))
-        .select("station_id", "found", shares.alias("profile"))
+        .select("station_id", "found", F.transform("traits", share).alias("profile"))
     )
 
 
@@ -49,8 +52,9 @@ def segments(profiles: DataFrame, k: int = SEGMENTS) -> DataFrame:
         return profiles.select("station_id", "found", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     points = profiles.withColumn("features", array_to_vector("profile"))
+    k_means = KMeans(k=k, initSteps=k, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="segment")
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=k, seed=seed, initSteps=k, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="segment").fit(points)
+        model = k_means.setSeed(seed).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             break
     else:

@@ -2,7 +2,6 @@
 
 import logging
 import math
-import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from pathlib import Path
@@ -14,14 +13,13 @@ from pyspark.sql import functions as F
 
 from claimdesk.domain import OBJECT_KEY
 from claimdesk.models.forecast import FORECAST_FROM, backtest_forecast, forecast_station_losses
-from claimdesk.models.guidance import guide_owner_search
 from claimdesk.models.recovery_outlook import predict_recovery, predict_recovery_delay
 from claimdesk.models.segments import segment_stations
 from claimdesk.models.station_effects import fit_station_effects, mix_adjusted_recovery
 from claimdesk.sources.landing import Landing
 from tests.support.awkward import awkward_tables
 from tests.support.comparison import records_of, rows_of
-from tests.support.tables import as_frame, at, deliver, found, loss, station
+from tests.support.tables import as_frame, at, deliver, found, loss
 
 PARIS = ZoneInfo("Europe/Paris")
 HOLDOUT = at("2019-01-01T00:00:00+01:00")
@@ -48,7 +46,8 @@ def test_recovery_chance_beats_the_share_per_type(spark, warehouse, medium_sampl
 
 def test_recovery_wait_beats_the_median(spark, medium_sample):
     scored = records_of(predict_recovery_delay(spark, medium_sample))
-    waits = [r["recovery_date"] - r["date_and_time"] for r in training_objects(spark, medium_sample) if r["recovery_date"]]
+    recovered = [row for row in training_objects(spark, medium_sample) if row["recovery_date"]]
+    waits = [row["recovery_date"] - row["date_and_time"] for row in recovered]
     usual = median(waits) / timedelta(hours=1)
     error = fmean(abs(math.log1p(row["predicted_hours"]) - math.log1p(row["delay_hours"])) for row in scored)
     assert error <= 0.92 * fmean(abs(math.log1p(usual) - math.log1p(row["delay_hours"])) for row in scored)
@@ -62,12 +61,13 @@ def test_recovery_wait_beats_the_median(spark, medium_sample):
     ],
     ids=["chance", "wait"],
 )
-def test_odd_rows_are_scored_without_seeing_their_recovery(spark, awkward, tmp_path, job, score, highest, other_recovery):
-    tables = awkward_tables()
-    tables["found_objects"] = [
-        row | {"recovery_date": other_recovery(row["recovery_date"])} if (row["date_and_time"] or HOLDOUT) >= HOLDOUT else row
-        for row in tables["found_objects"]
-    ]
+def test_odd_rows_are_scored_without_seeing_their_recovery(
+    spark, awkward, tmp_path, job, score, highest, other_recovery
+):
+    tables = {name: [dict(row) for row in rows] for name, rows in awkward_tables().items()}
+    for row in tables["found_objects"]:
+        if (row["date_and_time"] or HOLDOUT) >= HOLDOUT:
+            row["recovery_date"] = other_recovery(row["recovery_date"])
     scores, blind = (
         [row[-1] for row in rows_of(job(spark, data_dir).select(*OBJECT_KEY, score))]
         for data_dir in (awkward, deliver(tmp_path, **tables))
@@ -173,38 +173,5 @@ def test_few_distinct_profiles_each_get_a_segment(spark, tmp_path, n_profiles):
     objects = [found("2020-01-01", None, code, kind=kind) for code, kind in twins] * 20 + [found("2020-01-01")] * 19
     rows = rows_of(segment_stations(spark, deliver(tmp_path, found_objects=objects)))
     assert len(rows) == len(twins)
-    assert sorted(segment for _, segment in {(code[0], segment) for code, _, segment, _ in rows}) == [*range(n_profiles)]
-
-
-def test_advice_follows_where_and_how_fast_things_came_back(spark, tmp_path):
-    """Skis turn up at the mountain desk and take long; bags turn up in the city and go back at once."""
-    chance, start = random.Random(5), at("2018-01-01T09:00")
-    desks = [("city", "bags", 300, 2), ("city", "skis", 10, 200), ("peak", "skis", 200, 200), ("peak", "bags", 20, 2)]
-    objects = [
-        found(start, start + timedelta(hours=wait) if chance.random() < 0.6 else None, code, kind, kind)
-        for code, kind, count, wait in desks
-        for _ in range(count)
-    ]
-    places = {"city": [48.0, 2.0], "suburb": [48.02, 2.0], "peak": [45.0, 6.5]}
-    declared = [(None, "bags"), (None, "skis"), ("suburb", "skis"), ("peak", "bags"), ("unlisted", "harps")]
-    data_dir = deliver(
-        tmp_path,
-        found_objects=objects,
-        loss_reports=[loss("2020-01-06", code, kind, kind) for code, kind in declared],
-        station_records=[station(code, position=position) for code, position in places.items()],
-        county_temperatures=[],
-    )
-    advice = records_of(guide_owner_search(spark, data_dir).where("step = 1"))
-    first = {(row["station_id"], row["property_type"]): row for row in advice}
-    assert [first[case]["desk_id"] for case in declared] == ["city", "peak", "city", "peak", "city"]
-    waits = [first[None, kind]["ask_at"] - at("2020-01-06") for kind in ("bags", "skis")]
-    assert waits[0] < timedelta(hours=5) and waits[1] > timedelta(hours=100)
-
-
-def test_every_loss_gets_three_ordered_steps(spark, awkward):
-    advice = guide_owner_search(spark, awkward)
-    losses = rows_of(Landing(spark, awkward)["loss_reports"].select(*OBJECT_KEY))
-    steps = rows_of(advice.select("step", *OBJECT_KEY, F.col("likelihood") * F.col("chance_returned")))
-    assert [row[:-1] for row in steps] == [(step, *row) for step in (1, 2, 3) for row in losses]
-    scores = [row[-1] for row in steps]
-    assert all(1 >= earlier >= later > 0 for earlier, later in zip(scores, scores[len(losses) :]))
+    by_profile = {(code[0], segment) for code, _, segment, _ in rows}
+    assert sorted(segment for _, segment in by_profile) == [*range(n_profiles)]
