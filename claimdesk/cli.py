@@ -1,4 +1,4 @@
-"""The command line. Every command ends with status 1 if a quality check fails, for a scheduler to see."""
+"""The command line. A command ends with status 1 if a quality check fails, and 2 on any other error."""
 
 import argparse
 import inspect
@@ -10,22 +10,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimdesk.ingest.deliveries import land_raw_downloads, land_sources
 from claimdesk.jobs import JOBS
 from claimdesk.maintenance.compaction import compact
 from claimdesk.operators.quality import QualityError, enforce, log_report, maximum, raise_on_failure
 from claimdesk.plans.audit import star_check_report, verify_star
-from claimdesk.plans.star import SOURCE_FILES, Sources, load_star
+from claimdesk.plans.star import Sources, load_star
 from claimdesk.plans.tables import LOSS_FACT
 from claimdesk.reports.headline import print_ranking, stored_rankings
 from claimdesk.session import create_session
 from claimdesk.sinks.console import printed
 from claimdesk.sinks.warehouse import Warehouse
+from claimdesk.sources.feeds import SOURCE_FILES
 from claimdesk.sources.landing import Landing
 
 log = logging.getLogger("claimdesk")
 
 _DATA_HELP = "folder of the landing tables"
 _WAREHOUSE_HELP = "folder of the stored tables"
+_DEFAULT_HELP = "default: %(default)s"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -45,12 +48,22 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn the four source files into the four checked tables of the star schema."""
-    sources = Sources.from_files(spark, options.input, {name: getattr(options, name) for name in SOURCE_FILES})
+    sources = Sources.from_files(spark, options.input, _source_names(options))
     result = load_star(sources, Warehouse(spark, options.output), options.load_id)
     result.to_frame(spark).show(truncate=False)
     result.raise_on_failure()
 
 
+def land(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take the four source files into a landing folder, which the profiles, reports and models read."""
+    land_sources(Landing(spark, options.data), options.input, options.export_date, _source_names(options))
+
+
+def land_downloads(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take unparsed downloads, in one subfolder per source, into a landing folder."""
+    land_raw_downloads(Landing(spark, options.data), options.input)
+
+
 def check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all checks of the load on the landing tables, without writing anything."""
     raise_on_failure(log_report(star_check_report(Sources.from_landing(Landing(spark, options.data)))))
@@ -95,24 +108,41 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     command = add(load)
-    command.add_argument("--input", required=True, help="folder of the source files")
+    _add_source_options(command)
     command.add_argument("--output", required=True, help=_WAREHOUSE_HELP)
     command.add_argument("--load-id", help="give the id of a stopped load to resume it")
-    for source, name in SOURCE_FILES.items():
-        command.add_argument(f"--{source}", default=name, help="name within the input folder (default: %(default)s)")
+
+    command = add(land)
+    _add_source_options(command)
+    command.add_argument("--data", required=True, help=_DATA_HELP)
+    command.add_argument("--export-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+
+    command = add(land_downloads)
+    command.add_argument("--input", required=True, help="folder of the downloads")
+    command.add_argument("--data", required=True, help=_DATA_HELP)
 
     add(check).add_argument("--data", required=True, help=_DATA_HELP)
     add(verify).add_argument("--warehouse", required=True, help=_WAREHOUSE_HELP)
     add(rankings).add_argument("--warehouse", required=True, help=_WAREHOUSE_HELP)
     command = add(compact_table)
     command.add_argument("--warehouse", required=True, help=_WAREHOUSE_HELP)
-    command.add_argument("--table", default=LOSS_FACT.name, help="default: %(default)s")
+    command.add_argument("--table", default=LOSS_FACT.name, help=_DEFAULT_HELP)
 
     for job in JOBS:
         _add_job_options(add(job, _run_job), job)
     return parser
 
 
+def _add_source_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--input", required=True, help="folder of the source files")
+    for source, name in SOURCE_FILES.items():
+        command.add_argument(f"--{source}", default=name, help="name within the input folder (default: %(default)s)")
+
+
+def _source_names(options: argparse.Namespace) -> dict[str, str]:
+    return {source: getattr(options, source) for source in SOURCE_FILES}
+
+
 def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     """Give each parameter of a job an option."""
     command.set_defaults(job=job)
@@ -123,6 +153,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
             command.add_argument(flag, dest=parameter.name, required=True, help=text)
         elif parameter.annotation is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+        elif parameter.annotation in (int, float):
+            command.add_argument(flag, type=parameter.annotation, default=parameter.default, help=_DEFAULT_HELP)
         else:
             command.add_argument(flag, type=date.fromisoformat, default=parameter.default, metavar="YYYY-MM-DD")
     command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")

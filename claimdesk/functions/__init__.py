@@ -1 +1 @@
-"""Column expressions: local time, strict parsing, geometry and safe arithmetic."""
+"""Column expressions: local time, strict parsing, spelling, geometry and safe arithmetic."""

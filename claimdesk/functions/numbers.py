@@ -41,6 +41,16 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def sum_if(condition: Column, value: Column | str) -> Column:
+    """The sum of ``value`` over the rows that meet a condition; 0 if there are none."""
+    return sum_or_zero(F.when(condition, as_column(value)))
+
+
+def row_hash(*columns: str) -> Column:
+    """A 64-bit hash of several columns. Unlike a bare ``xxhash64``, it tells which of them are null."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def bigint_array(values: Iterable[int]) -> Column:
     """A literal array of any length, passed to Spark as one expression instead of element by element."""
     return F.expr(f"array({', '.join(f'{value:d}L' for value in values)})")

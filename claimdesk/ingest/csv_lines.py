@@ -51,7 +51,8 @@ def quarantine_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         outputs[f"accepted_{feed.name}"] = _typed(sound, feed, "file_id", "line_no")
 
     staged = {name: warehouse.table(name).stage(rows) for name, rows in outputs.items()}
-    enforce(union_all(part.rows.select("file_id") for part in staged.values()), "export_lines", [row_count(covered.count())])
+    stored_lines = union_all(part.rows.select("file_id") for part in staged.values())
+    enforce(stored_lines, "export_lines", [row_count(covered.count())])
     for name, part in staged.items():
         warehouse.table(name).commit(part)
     return warehouse.table(QUARANTINE_TABLE).read()

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.functions.clock import local_clock
+from claimdesk.functions.numbers import sum_if
 from claimdesk.functions.parsing import (
     field_text,
     has_shape,
@@ -37,7 +38,7 @@ def column_types(lines: DataFrame) -> DataFrame:
     values = cells.select("feed", "column_name", field_text("fields", F.col("position")).alias("value"))
     per_kind = values.groupBy("feed", "column_name", _value_kind("value").alias("kind")).count()
     columns = per_kind.groupBy("feed", "column_name").agg(
-        *(F.sum(F.when(F.col("kind") == k, F.col("count")).otherwise(0)).alias(f"n_{k}") for k in _VALUE_KINDS)
+        *(sum_if(F.col("kind") == kind, "count").alias(f"n_{kind}") for kind in _VALUE_KINDS)
     )
 
     most = F.greatest(*(f"n_{kind}" for kind in _TYPES_BY_PREFERENCE))
@@ -121,6 +122,8 @@ def discover_station_json_fields(spark: SparkSession, data_dir: str) -> DataFram
 def _value_kind(value: str) -> Column:
     return (
         F.when(F.isnull(value), "empty")
+        # Most values start with a letter, and are spared the patterns below.
+        .when(F.left(value, F.lit(1)) > "9", "text")
         .when(has_shape(value, r"-?\d+"), "integer")
         .when(has_shape(value, r"-?\d+\.\d+"), "decimal")
         .when(parse_date(value).isNotNull(), "date")

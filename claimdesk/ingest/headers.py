@@ -14,6 +14,7 @@ from claimdesk.sources.files import SEPARATOR
 from claimdesk.sources.landing import Landing
 
 FILE = ["file_id", "feed"]
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def per_feed(expression: Callable[[Feed], Column]) -> Column:
@@ -72,7 +73,7 @@ def audit_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _header() -> Column:
     """The text of a first line without its byte-order mark; null on any other line."""
-    return F.when(F.col("line_no") == 1, F.regexp_replace("line_text", "^﻿", ""))
+    return F.when(F.col("line_no") == 1, F.regexp_replace("line_text", f"^{_BYTE_ORDER_MARK}", ""))
 
 
 def _is_data_line() -> Column:

@@ -1,12 +1,14 @@
 -- A verdict on the header of every downloaded CSV file.
 WITH headers (feed, header) AS (
     VALUES ('losses', 'Date;Gare;Code UIC;Nature d''objets;Type d''objets;Type d''enregistrement'),
-           ('found', 'Date;Date et heure de restitution;Gare;Code UIC;Nature d''objets;Type d''objets;Type d''enregistrement'),
+           ('found',
+            'Date;Date et heure de restitution;Gare;Code UIC;Nature d''objets;Type d''objets;Type d''enregistrement'),
            ('temperatures', 'Date;Code INSEE département;Département;TMin (°C);TMax (°C);TMoy (°C)')
 ),
 files AS (
     SELECT file_id, feed,
-           coalesce(string_split(max(regexp_replace(line_text, '^\x{FEFF}', '')) FILTER (line_no = 1), ';'), []) AS given,
+           coalesce(string_split(max(regexp_replace(line_text, '^\x{FEFF}', '')) FILTER (line_no = 1), ';'), [])
+               AS given,
            coalesce(string_split(any_value(header), ';'), []) AS expected,
            count(*) FILTER (line_no > 1 AND trim(line_text, ' ') <> '') AS data_lines
     FROM export_lines LEFT JOIN headers USING (feed)

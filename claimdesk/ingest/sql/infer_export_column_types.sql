@@ -1,7 +1,8 @@
 -- The values of each CSV column counted by kind, and the column's likely type.
 WITH headers (feed, header) AS (
     VALUES ('losses', 'Date;Gare;Code UIC;Nature d''objets;Type d''objets;Type d''enregistrement'),
-           ('found', 'Date;Date et heure de restitution;Gare;Code UIC;Nature d''objets;Type d''objets;Type d''enregistrement'),
+           ('found',
+            'Date;Date et heure de restitution;Gare;Code UIC;Nature d''objets;Type d''objets;Type d''enregistrement'),
            ('temperatures', 'Date;Code INSEE département;Département;TMin (°C);TMax (°C);TMoy (°C)')
 ),
 accepted AS (
@@ -24,7 +25,8 @@ cells AS (
 typed AS (
     SELECT feed, column_name, cell,
            CASE WHEN regexp_full_match(cell, '\d{4}-\d\d-\d\d') THEN TRY_CAST(cell AS DATE) END AS as_date,
-           CASE WHEN regexp_full_match(cell, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-](0\d|1[0-7]):[0-5]\d)')
+           CASE WHEN regexp_full_match(cell,
+                                       '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-](0\d|1[0-7]):[0-5]\d)')
                 THEN TRY_CAST(cell AS TIMESTAMPTZ) END AS as_time
     FROM cells
 ),

@@ -17,9 +17,11 @@ members AS (
 SELECT download_id,
        coalesce(f ->> 'uic_code', 'NOT_A_STATION') AS station_id,
        coalesce(f ->> 'alias_libelle_noncontraint', 'NOT_A_STATION') AS station_name,
-       CASE WHEN regexp_full_match(f ->> 'latitude_entreeprincipale_wgs84', '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+       CASE WHEN regexp_full_match(f ->> 'latitude_entreeprincipale_wgs84',
+                                   '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
             THEN TRY_CAST(f ->> 'latitude_entreeprincipale_wgs84' AS FLOAT) END AS station_latitude,
-       CASE WHEN regexp_full_match(f ->> 'longitude_entreeprincipale_wgs84', '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+       CASE WHEN regexp_full_match(f ->> 'longitude_entreeprincipale_wgs84',
+                                   '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
             THEN TRY_CAST(f ->> 'longitude_entreeprincipale_wgs84' AS FLOAT) END AS station_longitude,
        f ->> 'commune_code' AS station_city_code,
        f ->> 'commune_libellemin' AS station_city_name,

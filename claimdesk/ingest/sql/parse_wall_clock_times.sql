@@ -1,6 +1,7 @@
 -- Every distinct time text, read as a wall clock and as an instant.
 WITH texts AS (
-    SELECT split_part(line_text, ';', 1) AS time_text FROM export_lines WHERE line_no > 1 AND feed IN ('losses', 'found')
+    SELECT split_part(line_text, ';', 1) AS time_text
+    FROM export_lines WHERE line_no > 1 AND feed IN ('losses', 'found')
     UNION
     SELECT split_part(line_text, ';', 2) FROM export_lines WHERE line_no > 1 AND feed = 'found'
 ),

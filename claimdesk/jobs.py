@@ -4,13 +4,22 @@ Jobs that store tables or models also take ``warehouse_dir``. Without it they wo
 scratch storage, which makes a harmless trial run.
 """
 
+from claimdesk.cleaning import borrowed_weather, standard_records, station_codes
 from claimdesk.ingest import csv_lines, discovery, headers, json_files
-from claimdesk.maintenance import daily_losses, dashboard, found_updates, new_instants, station_editions, temperatures
-from claimdesk.matching import candidates, linking, neighbourhoods
+from claimdesk.maintenance import (
+    daily_losses,
+    dashboard,
+    found_updates,
+    new_instants,
+    reconciliation,
+    station_editions,
+    temperatures,
+)
+from claimdesk.matching import candidates, funnel, linking, neighbourhoods
 from claimdesk.models import forecast, guidance, recovery_outlook, segments, station_effects
 from claimdesk.plans import audit, facts, numbering, stations, time_dimension, weather
-from claimdesk.profiling import joins, raw_sources, records
-from claimdesk.reports import headline, loss_timing, places, recovery, temperature_effects
+from claimdesk.profiling import feed_health, joins, raw_sources, records
+from claimdesk.reports import desk_policy, headline, loss_timing, places, recovery, temperature_effects
 from claimdesk.streaming import alerts, losses, recoveries
 
 JOBS = (
@@ -41,14 +50,23 @@ JOBS = (
     joins.unknown_station_audit,
     joins.temperature_coverage,
     joins.check_temperature_keys,
+    feed_health.audit_resent_losses,
+    feed_health.desk_outages,
+    feed_health.property_mix_drift,
+    station_codes.resolve_station_codes,
+    standard_records.standardize_records,
+    borrowed_weather.borrow_county_temperatures,
     daily_losses.append_loss_exports,
     found_updates.merge_found_updates,
+    found_updates.recovery_history,
     new_instants.extend_time_dim,
     temperatures.upsert_temperatures,
     temperatures.backfill_fact_temperatures,
+    reconciliation.reconcile_loss_fact,
     station_editions.gate_station_editions,
     station_editions.upsert_station_editions,
     station_editions.station_history,
+    station_editions.diff_station_editions,
     dashboard.refresh_daily_dashboard,
     headline.top_stations_by_losses,
     headline.top_years_by_losses,
@@ -56,6 +74,7 @@ JOBS = (
     loss_timing.losses_by_weekday_hour,
     loss_timing.monthly_loss_trend,
     loss_timing.loss_spike_days,
+    loss_timing.nowcast_daily_losses,
     places.loss_rollup_by_place,
     places.top_natures_per_station,
     places.frequent_station_natures,
@@ -72,8 +91,11 @@ JOBS = (
     recovery.recovery_cohorts,
     recovery.recovery_survival_curve,
     recovery.unclaimed_backlog_daily,
+    desk_policy.holding_period_tradeoff,
+    desk_policy.recovery_rate_intervals,
     candidates.loss_match_candidates,
     linking.link_losses_to_found,
+    funnel.loss_outcome_funnel,
     neighbourhoods.nearest_active_stations,
     neighbourhoods.station_catchment_clusters,
     losses.stream_loss_fact,

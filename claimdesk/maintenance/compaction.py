@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimdesk.operators.frames import join_null_safe
-from claimdesk.operators.quality import enforce, row_count
+from claimdesk.operators.quality import row_count
 from claimdesk.scratch import materialize
 from claimdesk.session import session_settings
 from claimdesk.sinks.warehouse import Mode, Table
@@ -51,7 +51,7 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     with session_settings(table.spark, {"spark.sql.files.maxRecordsPerFile": "0"}):
         staged = table.stage(arranged, rebalance=False)
 
-    enforce(staged.rows, table.name, [row_count(rows.count())])
+    staged.check([row_count(rows.count())])
     table.commit(staged, Mode.REPLACE_PARTITIONS)
     log.info("table %s: rewrote the %d files of %d partitions", table.name, old_files, partitions)
     return before

@@ -1,6 +1,6 @@
-"""Re-sent found-object records, merged into a table of the objects' present state."""
+"""Re-sent found-object records: merged into the objects' present state, or kept as dated versions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimdesk.domain import OBJECT_KEY
@@ -12,6 +12,7 @@ from claimdesk.sinks.warehouse import Mode, Table, Warehouse
 from claimdesk.sources.feeds import FOUND_FEED
 from claimdesk.sources.landing import Landing
 
+HISTORY_TABLE = "recovery_history"
 _VERSION_TYPE = "struct<published_at: timestamp_ltz, update_id: bigint>"
 
 
@@ -47,6 +48,33 @@ def merge_updates(table: Table, updates: DataFrame, snapshot: DataFrame) -> None
     table.write(merged.withColumns(derived), Mode.REPLACE_PARTITIONS)
 
 
+def recovery_versions(updates: DataFrame) -> DataFrame:
+    """One row per object and period in which the publications gave it the same recovery time, or none.
+
+    ``change`` tells how a version begins: ``held`` (first seen, without a recovery), ``entered``, ``corrected``
+    or ``withdrawn``. ``valid_to`` is the publication that ends it, if any has. Of several updates in one
+    publication the last counts, so the window sees an object at most once per publication.
+    """
+    published = first_per_key(updates, [*OBJECT_KEY, "published_at"], [F.desc("update_id")])
+    in_order = Window.partitionBy(*OBJECT_KEY).orderBy("published_at")
+    recovery, earlier = F.col("recovery_date"), F.lag("recovery_date").over(in_order)
+    change = (
+        F.when(recovery.isNotNull() & earlier.isNull(), "entered")
+        .when(recovery.isNull() & earlier.isNotNull(), "withdrawn")
+        .when(recovery != earlier, "corrected")
+        .when(F.row_number().over(in_order) == 1, "held")
+    )
+    changes = published.withColumn("change", change).where(F.isnotnull("change"))
+    return changes.select(
+        *OBJECT_KEY,
+        F.row_number().over(in_order).alias("version"),
+        F.col("published_at").alias("valid_from"),
+        F.lead("published_at").over(in_order).alias("valid_to"),
+        recovery,
+        "change",
+    )
+
+
 def merge_found_updates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Enter, correct or withdraw recoveries and insert new objects, and return the merged table."""
     landing = Landing(spark, data_dir)
@@ -55,8 +83,16 @@ def merge_found_updates(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return table.read().select(*OBJECT_KEY, "recovery_date", "delay_before_recovery", "change")
 
 
+def recovery_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Publish and return ``recovery_history``, which tells what was known of each recovery at any time."""
+    table = Warehouse(spark, warehouse_dir).table(HISTORY_TABLE)
+    table.write(recovery_versions(Landing(spark, data_dir)["found_updates"]))
+    return table.read()
+
+
 def _updated(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    sent = latest.select(*OBJECT_KEY, F.col("version").alias("new_version"), F.col("recovery_date").alias("new_recovery"))
+    """The stored rows, each with its key's update applied if that is newer than the one it has."""
+    sent = latest.selectExpr(*OBJECT_KEY, "version AS new_version", "recovery_date AS new_recovery")
     new_version, new_recovery = F.col("new_version"), F.col("new_recovery")
     applies = new_version.isNotNull() & (F.isnull("version") | (new_version > F.col("version")))
     effect = F.when(new_recovery.eqNullSafe(F.col("recovery_date")), "unchanged").otherwise("updated")

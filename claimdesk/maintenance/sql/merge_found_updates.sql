@@ -2,13 +2,15 @@
 WITH latest AS (
     SELECT * FROM found_updates
     QUALIFY row_number() OVER (
-        PARTITION BY date_and_time, station_id, property_nature, property_type ORDER BY published_at DESC, update_id DESC
+        PARTITION BY date_and_time, station_id, property_nature, property_type
+        ORDER BY published_at DESC, update_id DESC
     ) = 1
 ),
 merged AS (
     SELECT s.date_and_time, s.station_id, s.property_nature, s.property_type,
            if(u.update_id IS NULL, s.recovery_date, u.recovery_date) AS recovery_date,
-           if(u.update_id IS NOT NULL AND u.recovery_date IS DISTINCT FROM s.recovery_date, 'updated', 'unchanged') AS change
+           if(u.update_id IS NOT NULL AND u.recovery_date IS DISTINCT FROM s.recovery_date,
+              'updated', 'unchanged') AS change
     FROM found_objects s LEFT JOIN latest u
         ON s.date_and_time IS NOT DISTINCT FROM u.date_and_time
         AND s.station_id IS NOT DISTINCT FROM u.station_id
@@ -23,7 +25,9 @@ merged AS (
         AND s.property_type IS NOT DISTINCT FROM u.property_type
 ),
 repaired AS (
-    SELECT * REPLACE (CASE WHEN recovery_date < date_and_time THEN date_and_time ELSE recovery_date END AS recovery_date)
+    SELECT * REPLACE (
+        CASE WHEN recovery_date < date_and_time THEN date_and_time ELSE recovery_date END AS recovery_date
+    )
     FROM merged
 )
 SELECT date_and_time, station_id, property_nature, property_type, recovery_date,

@@ -1,9 +1,11 @@
 -- Every station ever listed, with its values from the latest edition that lists it.
 SELECT coalesce(fields.uic_code, 'NOT_A_STATION') AS station_id,
        coalesce(fields.alias_libelle_noncontraint, 'NOT_A_STATION') AS station_name,
-       CASE WHEN regexp_full_match(fields.latitude_entreeprincipale_wgs84, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+       CASE WHEN regexp_full_match(fields.latitude_entreeprincipale_wgs84,
+                                   '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
             THEN TRY_CAST(fields.latitude_entreeprincipale_wgs84 AS FLOAT) END AS station_latitude,
-       CASE WHEN regexp_full_match(fields.longitude_entreeprincipale_wgs84, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+       CASE WHEN regexp_full_match(fields.longitude_entreeprincipale_wgs84,
+                                   '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
             THEN TRY_CAST(fields.longitude_entreeprincipale_wgs84 AS FLOAT) END AS station_longitude,
        fields.commune_code AS station_city_code,
        fields.commune_libellemin AS station_city_name,

@@ -1,9 +1,9 @@
-"""Three ways to keep stations across the register's yearly editions: gate, upsert, or version them."""
+"""Stations across the register's yearly editions: gate them, upsert them, version them or list what changed."""
 
 import logging
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimdesk.domain import NO_STATION
@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 ALL_STATIONS_TABLE = "all_stations"
 HISTORY_TABLE = "station_history"
 _TRACKED = ("station_name", "station_category", "platforms")
+_COMPARED = (*_TRACKED, "station_county_code", "station_city_code", "station_postal_code")
 _GATE_SCHEMA = "edition_year int, n_rows bigint, n_keys bigint, min_platforms bigint, outcome string, live_edition int"
 
 
@@ -56,7 +57,10 @@ def merge_edition(table: Table, records: DataFrame, year: int) -> None:
     editions are applied. It is ``active`` if that is the latest edition of all.
     """
     candidates = listed_stations(records).select(
-        *STATION_ATTRIBUTES, F.lit(year).alias("first_edition"), F.lit(year).alias("last_edition"), F.lit(True).alias("new")
+        *STATION_ATTRIBUTES,
+        F.lit(year).alias("first_edition"),
+        F.lit(year).alias("last_edition"),
+        F.lit(True).alias("new"),
     )
     if table.exists():
         candidates = union_all([candidates, table.read()])
@@ -66,19 +70,28 @@ def merge_edition(table: Table, records: DataFrame, year: int) -> None:
         F.min("first_edition").alias("first_edition"),
         F.max("last_edition").alias("last_edition"),
     )
-    stations = merged.select("station.*", "first_edition", "last_edition", (F.col("last_edition") == latest).alias("active"))
+    active = F.col("last_edition") == latest
+    stations = merged.select("station.*", "first_edition", "last_edition", active.alias("active"))
     table.write(stations, checks=[unique_key("station_id")], notes={"latest_edition": latest})
 
 
+def edition_listings(editions: DataFrame) -> DataFrame:
+    """One row per edition and station, with the register's ``previous_edition`` and ``next_edition``, if any."""
+    listings = listed_stations(editions, "edition_year")
+    years, year = overall(editions, F.collect_set("edition_year")), F.col("edition_year")
+    return listings.withColumn("years", years).select(
+        *listings.columns,
+        F.array_max(F.filter("years", lambda other: other < year)).alias("previous_edition"),
+        F.array_min(F.filter("years", lambda other: other > year)).alias("next_edition"),
+    )
+
+
 def station_versions(editions: DataFrame) -> DataFrame:
     """One row per run of successive editions that list a station with the same name, category and platforms.
 
     ``valid_to`` is the edition after the run, and null for a run that reaches the latest one.
     """
-    years = overall(editions, F.sort_array(F.collect_set("edition_year")))
-    listings = listed_stations(editions, "edition_year").withColumns({"station_name": F.col("published_name"), "years": years})
-    listings = listings.withColumn("next_edition", F.get("years", F.array_position("years", F.col("edition_year")).cast("int")))
-
+    listings = edition_listings(editions).withColumn("station_name", F.col("published_name"))
     by_year = Window.partitionBy("station_id").orderBy("edition_year")
     tracked = F.struct(*_TRACKED)
     goes_on = (F.lag("next_edition").over(by_year) == F.col("edition_year")) & (F.lag(tracked).over(by_year) == tracked)
@@ -91,6 +104,32 @@ def station_versions(editions: DataFrame) -> DataFrame:
     )
 
 
+def edition_changes(editions: DataFrame) -> DataFrame:
+    """What each edition does to a station: ``opened``, ``reopened``, ``closed``, or ``changed`` an attribute.
+
+    A change gives one row per ``attribute``, with its old and new value as text.
+    """
+    listings = edition_listings(editions).withColumn("station_name", F.col("published_name"))
+    by_year = Window.partitionBy("station_id").orderBy("edition_year")
+    last_listed, next_listed = F.lag("edition_year").over(by_year), F.lead("edition_year").over(by_year)
+
+    def event(applies: Column, change: Column | str, year: str = "edition_year", detail=(None, None, None)) -> Column:
+        texts = zip(("change", "attribute", "old_value", "new_value"), (change, *detail))
+        columns = [F.lit(value).cast("string").alias(name) for name, value in texts]
+        return F.when(applies, F.struct(F.col(year).alias("edition_year"), *columns))
+
+    opening = F.when(last_listed.isNull(), "opened").otherwise("reopened")
+    events = [
+        event(~last_listed.eqNullSafe(F.col("previous_edition")), opening),
+        event(~next_listed.eqNullSafe(F.col("next_edition")), "closed", year="next_edition"),
+    ]
+    stayed = last_listed == F.col("previous_edition")
+    for name in _COMPARED:
+        old, new = F.lag(name).over(by_year), F.col(name)
+        events.append(event(stayed & ~old.eqNullSafe(new), "changed", detail=(name, old, new)))
+    return listings.withColumn("events", F.array(*events)).select("station_id", F.inline(F.array_compact("events")))
+
+
 def gate_station_editions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish each yearly edition as ``stations`` only if it passes the checks, and return the verdicts."""
     table = STATIONS.within(Warehouse(spark, warehouse_dir))
@@ -113,5 +152,10 @@ def station_history(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     return table.read()
 
 
+def diff_station_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stations that each yearly edition opens, closes or changes, for review before it is published."""
+    return edition_changes(Landing(spark, data_dir)["station_editions"])
+
+
 def _edition(editions: DataFrame, year: int) -> DataFrame:
     return editions.where(F.col("edition_year") == year)

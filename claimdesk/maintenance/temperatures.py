@@ -22,16 +22,17 @@ log = logging.getLogger(__name__)
 _VERSION = ("published_on", "revision_id")
 
 
-def merge_revisions(table: Table, revisions: DataFrame, readings: DataFrame) -> None:
-    """Apply revisions to the table, which starts out as ``readings`` if it doesn't exist yet.
+def revised_readings(readings: DataFrame, revisions: DataFrame) -> DataFrame:
+    """One repaired row per county and day, from original or already revised readings and further revisions.
 
     The winning revision supplies every value, nulls included. Rows keep its version, so revisions may come
     again or out of order. ``change`` relates a row to the original readings: kept, replaced or inserted.
     """
-    stored = table.read() if table.exists() else readings.withColumn("change", F.lit("kept"))
+    if "change" not in readings.columns:
+        readings = readings.withColumn("change", F.lit("kept"))
     values = ("county_name", *TEMPERATURES, "revision_id", "published_on")
     winners = (
-        union_all([stored, revisions])
+        union_all([readings, revisions])
         .groupBy(*READING_KEY)
         .agg(
             F.max_by(F.struct(*values), F.struct(*_VERSION)).alias("winner"),
@@ -39,8 +40,13 @@ def merge_revisions(table: Table, revisions: DataFrame, readings: DataFrame) ->
         )
     )
     change = F.when(F.isnull("winner.revision_id"), "kept").when(F.col("was_read"), "replaced").otherwise("inserted")
-    merged = winners.select(*READING_KEY, "winner.*", change.alias("change"))
-    table.write(repaired_readings(merged), checks=[unique_key(*READING_KEY)])
+    return repaired_readings(winners.select(*READING_KEY, "winner.*", change.alias("change")))
+
+
+def merge_revisions(table: Table, revisions: DataFrame, readings: DataFrame) -> None:
+    """Apply revisions to the table, which starts out as ``readings`` if it doesn't exist yet."""
+    stored = table.read() if table.exists() else readings
+    table.write(revised_readings(stored, revisions), checks=[unique_key(*READING_KEY)])
 
 
 def backfill_temperatures(table: Table, stations: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -89,7 +95,7 @@ def backfill_fact_temperatures(spark: SparkSession, data_dir: str, warehouse_dir
     A warehouse without that table first gets one from the original readings.
     """
     landing = Landing(spark, data_dir)
-    stations = landing.stations()
+    stations = materialize(landing.stations())
     table = LOSS_FACT.within(Warehouse(spark, warehouse_dir))
     if not table.exists():
         publish_loss_facts(table, landing["loss_reports"], stations, landing["county_temperatures"])

@@ -39,18 +39,25 @@ _WINDOW = micros(FOUND_BEFORE + FOUND_AFTER)
 _START = Window.unboundedPreceding
 
 
+def counted_links(losses: DataFrame, found: DataFrame) -> DataFrame:
+    """The losses that have a time, station and nature, with ``found_at`` and ``recovery_date`` of their object.
+
+    Equal losses that take equal objects, or none, share a row that counts their ``copies``.
+    """
+    blocks = _with_bounds(_blocks(losses, found))
+    entered = blocks.join(_entries(blocks), _BLOCK, "left").fillna({"entry": 0})
+    pairs = _pairs(_with_ranges(entered)).where("copies > 0")
+    return pairs.withColumn("recovery_date", raised_to("recovery_date", "found_at"))
+
+
 def link(losses: DataFrame, found: DataFrame) -> DataFrame:
     """One row per loss, with the time and recovery of the object that it takes, and an ``outcome``.
 
     The outcome is ``unlinkable`` (no time, station or nature), ``not_found``, ``found`` or ``recovered``.
     Among objects of equal time, the one that was recovered first is taken first.
     """
-    blocks = _with_bounds(_blocks(losses, found))
-    pairs = _pairs(_with_ranges(blocks.join(_entries(blocks), _BLOCK, "left").fillna({"entry": 0})))
     outcome = F.when(F.isnull("found_at"), "not_found").when(F.isnull("recovery_date"), "found").otherwise("recovered")
-    linked = repeat_rows(pairs, "copies").select(
-        *LOSS_KEY, "found_at", raised_to("recovery_date", "found_at").alias("recovery_date"), outcome.alias("outcome")
-    )
+    linked = repeat_rows(counted_links(losses, found), "copies").withColumn("outcome", outcome)
     incomplete = losses.where(" OR ".join(f"{name} IS NULL" for name in LOSS_KEY))
     return union_all([linked, incomplete.select(*LOSS_KEY, F.lit("unlinkable").alias("outcome"))])
 
@@ -130,8 +137,8 @@ def _entries(blocks: DataFrame) -> DataFrame:
         last = F.try_element_at(entries, F.lit(-1))
         entry = F.when(last["block"] == block["block"], last["entry"]).otherwise(0)
         new_objects_taken = _pointer(block["served"], entry, block["floor"], block["ceiling"]) - block["carried_in"]
-        following = F.struct((block["block"] + 1).alias("block"), F.greatest(new_objects_taken, F.lit(0)).alias("entry"))
-        return F.concat(entries, F.array(following))
+        next_block, next_entry = block["block"] + 1, F.greatest(new_objects_taken, F.lit(0))
+        return F.concat(entries, F.array(F.struct(next_block.alias("block"), next_entry.alias("entry"))))
 
     no_entries = F.array().cast("array<struct<block: bigint, entry: bigint>>")
     keys = summaries.where(may_take_new_objects).groupBy(*_KEY).agg(in_order.alias("blocks"))
@@ -141,7 +148,8 @@ def _entries(blocks: DataFrame) -> DataFrame:
 def _with_ranges(blocks: DataFrame) -> DataFrame:
     """Give each row a range ``[start, end)`` of object numbers: those it takes, or those it is."""
     is_loss = F.col("losses") > 0
-    pointed = blocks.withColumn("pointer", F.when(is_loss, _pointer(*map(F.col, ("served", "entry", "floor", "ceiling")))))
+    pointer = _pointer(F.col("served"), F.col("entry"), F.col("floor"), F.col("ceiling"))
+    pointed = blocks.withColumn("pointer", F.when(is_loss, pointer))
     pointer_before = F.max("pointer").over(Window.partitionBy(*_BLOCK).orderBy("at").rangeBetween(_START, -1))
     first_free = F.greatest(pointer_before, "entry", "expired")
     return pointed.withColumns(

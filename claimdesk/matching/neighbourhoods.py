@@ -38,10 +38,11 @@ def search_areas(stations: DataFrame, losses: DataFrame, radius_km: float = NEIG
     """
     clusters = with_cluster(_located(stations), radius_km).select("station_id", "cluster")
     area = ["cluster", "lone_station"]
+    lone_station = F.when(F.isnull("cluster"), F.col("station_id"))
     members = materialize(
         stations.join(clusters, "station_id", "left")
         .join(losses.groupBy("station_id").count(), "station_id", "left")
-        .select("station_id", "cluster", F.when(F.isnull("cluster"), F.col("station_id")).alias("lone_station"), "count")
+        .select("station_id", "cluster", lone_station.alias("lone_station"), "count")
     )
     areas = members.groupBy(*area).agg(
         F.min("station_id").alias("area_id"),

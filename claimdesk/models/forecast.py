@@ -2,11 +2,11 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.functions.clock import local_date
-from claimdesk.functions.numbers import as_column, sum_or_zero
+from claimdesk.functions.numbers import sum_if
 from claimdesk.models.evaluation import Backtest
 from claimdesk.scratch import checkpoint
 from claimdesk.sources.landing import Landing
@@ -44,8 +44,8 @@ def forecast(days: DataFrame, start: date) -> DataFrame:
     history = days.where(F.col("day") < start).withColumn("age", F.datediff(F.lit(start), "day"))
     age = F.col("age")
     weighted = F.col("losses") * F.pow(F.lit(0.5), age / _HALF_LIFE_DAYS)
-    by_weekday = F.array(*(_sum_if(F.weekday("day") == weekday, weighted) for weekday in _WEEKDAYS))
-    network_week, recent, oldest = history.agg(by_weekday, _sum_if(age <= HORIZON_DAYS), F.max(age)).first()
+    by_weekday = F.array(*(sum_if(F.weekday("day") == weekday, weighted) for weekday in _WEEKDAYS))
+    network_week, recent, oldest = history.agg(by_weekday, sum_if(age <= HORIZON_DAYS, "losses"), F.max(age)).first()
 
     network_weight = sum(network_week) or 1.0
     weekly_total = recent * _seasonal_change(history, oldest or 0) * 7 / HORIZON_DAYS
@@ -55,7 +55,8 @@ def forecast(days: DataFrame, start: date) -> DataFrame:
     weekday, weight = F.weekday("day"), F.col("weight")
     usual_pattern = F.get(F.lit(network_week), weekday) / network_weight
     pattern = (F.get("week", weekday) + _PATTERN_PRIOR * usual_pattern) / (weight + _PATTERN_PRIOR)
-    return grid.select("station_id", "day", (weight / network_weight * pattern * weekly_total).alias("predicted_losses"))
+    predicted = weight / network_weight * pattern * weekly_total
+    return grid.select("station_id", "day", predicted.alias("predicted_losses"))
 
 
 def backtest_forecast(losses: DataFrame, start: date = FORECAST_FROM) -> Backtest:
@@ -88,10 +89,6 @@ def _seasonal_change(history: DataFrame, oldest_age: int) -> float:
     back = F.col("age") + HORIZON_DAYS - 1
     period = F.floor(back % _DAYS_PER_YEAR / HORIZON_DAYS)
     earlier_years = history.where(F.floor(back / _DAYS_PER_YEAR).between(1, full_years))
-    after, before = earlier_years.agg(_sum_if(period == 0), _sum_if(period == 1)).first()
+    after, before = earlier_years.agg(sum_if(period == 0, "losses"), sum_if(period == 1, "losses")).first()
     lowest, highest = _SEASON_LIMITS
     return min(max((after + _SEASON_PRIOR) / (before + _SEASON_PRIOR), lowest), highest)
-
-
-def _sum_if(condition: Column, value: Column | str = "losses") -> Column:
-    return sum_or_zero(F.when(condition, as_column(value)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
-from claimdesk.functions.numbers import sum_or_zero
+from claimdesk.functions.numbers import sum_if, sum_or_zero
 
 _ENDS = {"first": F.min, "last": F.max}
 
@@ -54,7 +54,7 @@ def key_collisions(rows: DataFrame, key: Sequence[str], **conditions: Column) ->
     Each named condition adds a count of the key's rows that meet it.
     """
     variants = rows.groupBy(*map(_quoted, rows.columns)).agg(F.count("*").alias("_copies"))
-    counts = [F.sum(F.when(met, F.col("_copies")).otherwise(0)).alias(name) for name, met in conditions.items()]
+    counts = [sum_if(met, "_copies").alias(name) for name, met in conditions.items()]
     keys = variants.groupBy(*map(_quoted, key))
     return keys.agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_variants"), *counts).where("n_rows > 1")
 

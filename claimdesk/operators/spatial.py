@@ -27,19 +27,20 @@ def nearest_targets(points: DataFrame, point_id: str, targets: DataFrame, target
     """
     level, side = F.col("level"), F.pow(F.lit(2), "level")
     all_levels = F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL)))
+    cell = grid_cell("position", side)
     distance = distance_km("position", "target_position")
 
     # Of several targets at the very same position, only the first k can ever win a tie.
     contenders = top_per_key(targets, ["position"], [target_id], k).withColumn("level", all_levels)
     gridded = materialize(
-        contenders.select(target_id, level, grid_cell("position", side).alias("cell"), F.col("position").alias("target_position"))
+        contenders.select(target_id, level, cell.alias("cell"), F.col("position").alias("target_position"))
     )
 
     witnesses = top_per_key(gridded, ["level", "cell"], [target_id], k).drop("rank")
     nearest_witnesses = F.slice(F.sort_array(F.collect_set(F.struct(distance.alias("km"), target_id))), 1, k)
     bounded = (
         points.select(point_id, "position", all_levels.alias("level"))
-        .withColumn("cell", grid_cell("position", side))
+        .withColumn("cell", cell)
         .join(witnesses, ["level", "cell"])
         .groupBy(point_id, "position")
         .agg(F.array_max(nearest_witnesses)["km"].alias("radius"))
@@ -48,7 +49,7 @@ def nearest_targets(points: DataFrame, point_id: str, targets: DataFrame, target
     covering_level = F.ceil(F.log2(F.greatest(F.col("radius") * _SLACK, F.lit(1.0))))
     candidates = (
         bounded.withColumn("level", F.least(covering_level.cast("int"), F.lit(_TOP_LEVEL)))
-        .withColumn("home", grid_cell("position", side))
+        .withColumn("home", cell)
         .withColumn("step", F.explode(bigint_array(cell_steps(1))))
         .withColumn("cell", F.col("home") + F.col("step"))
         .join(gridded, ["level", "cell"])

@@ -32,7 +32,10 @@ def nearest_in_window(
     label = ["label"] if "label" in events.columns else []
     at = F.unix_micros(time).alias("at")
     points = union_all(
-        [probes.select(at, *key, F.lit(True).alias("probe")), events.select(at, *key, F.lit(True).alias("event"), *label)]
+        [
+            probes.select(at, *key, F.lit(True).alias("probe")),
+            events.select(at, *key, F.lit(True).alias("event"), *label),
+        ]
     )
     instants = (
         points.where(F.isnotnull("at"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.domain import NO_NUMBER, NO_STATION
-from claimdesk.functions.numbers import sum_or_zero
+from claimdesk.functions.numbers import sum_if, sum_or_zero
 from claimdesk.operators.dimensions import with_default_member
 from claimdesk.operators.frames import union_all, union_labelled
 from claimdesk.operators.keys import with_unique_id
@@ -93,11 +93,11 @@ def _fact_summary(spec: TableSpec, facts: DataFrame, stations: DataFrame, time:
     per_partition = (
         per_instant.join(known_times, TIME.key, "left")
         .groupBy(*spec.partition_by)
-        .agg(F.sum("n").alias("n"), F.sum(F.when(F.isnull("has_time"), F.col("n"))).alias("n_without_time"))
+        .agg(F.sum("n").alias("n"), sum_if(F.isnull("has_time"), "n").alias("n_without_time"))
     )
     return per_partition.join(known_stations, STATIONS.key, "left").agg(
         sum_or_zero("n").alias("row_count"),
         F.count("*").alias("n_partitions"),
-        sum_or_zero(F.when(F.isnull("has_station"), F.col("n"))).alias("rows_without_station"),
+        sum_if(F.isnull("has_station"), "n").alias("rows_without_station"),
         sum_or_zero("n_without_time").alias("rows_without_time"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from claimdesk.domain import OBJECT_KEY, TEMPERATURES
 from claimdesk.functions.recovery import delay_hours, repaired_recovery
 from claimdesk.operators.keys import GREATEST_SAFE_ID, with_unique_id
-from claimdesk.operators.quality import Check, enforce, log_observed, maximum, minimum, observe, ordered_range
+from claimdesk.operators.quality import Check, log_observed, maximum, minimum, observe, ordered_range
 from claimdesk.plans.tables import FOUND_FACT, LOSS_FACT
 from claimdesk.plans.weather import with_weather
 from claimdesk.sinks.warehouse import Mode, Table, Warehouse
@@ -65,7 +65,7 @@ def publish_loss_facts(
     The table notes its greatest id and the exports that it holds, for later appends to go on from.
     """
     staged = table.stage(loss_facts(losses, stations, readings))
-    observed = enforce(staged.rows, table.name, [*LOSS_FACT.checks(), _room_for_ids()])
+    observed = staged.check([*LOSS_FACT.checks(), _room_for_ids()])
     contents = {"last_id": observed["max"], "export_dates": export_dates(losses)}
     table.commit(staged, Mode.OVERWRITE, {**(notes or {}), **contents})
     return observed
@@ -88,7 +88,7 @@ def append_loss_facts(
     staged = table.stage(loss_facts(losses, stations, readings, last_id + 1, keep))
     if not staged.rows.isEmpty():
         checks = [*LOSS_FACT.checks(), minimum(LOSS_FACT.key, above=last_id), _room_for_ids()]
-        last_id = enforce(staged.rows, table.name, checks)["max"]
+        last_id = staged.check(checks)["max"]
     table.commit(staged, Mode.APPEND, {**(notes or {}), "last_id": last_id})
 
 

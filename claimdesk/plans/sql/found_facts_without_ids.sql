@@ -11,7 +11,9 @@ readings AS (
     FROM county_temperatures
 ),
 repaired AS (
-    SELECT * REPLACE (CASE WHEN recovery_date < date_and_time THEN date_and_time ELSE recovery_date END AS recovery_date)
+    SELECT * REPLACE (
+        CASE WHEN recovery_date < date_and_time THEN date_and_time ELSE recovery_date END AS recovery_date
+    )
     FROM found_objects
 )
 SELECT f.date_and_time, coalesce(f.station_id, 'NOT_A_STATION') AS station_id, f.property_nature,
@@ -20,5 +22,6 @@ SELECT f.date_and_time, coalesce(f.station_id, 'NOT_A_STATION') AS station_id, f
        r.min_temperature, r.max_temperature, r.avg_temperature
 FROM repaired f
 LEFT JOIN stations s ON s.station_id = f.station_id AND s.station_id <> 'NOT_A_STATION'
-LEFT JOIN readings r ON r.county_code = s.county_code AND r.reading_date = timezone('Europe/Paris', f.date_and_time)::DATE
+LEFT JOIN readings r ON r.county_code = s.county_code
+      AND r.reading_date = timezone('Europe/Paris', f.date_and_time)::DATE
 WHERE s.station_id IS NOT NULL OR coalesce(f.station_id, 'NOT_A_STATION') = 'NOT_A_STATION'

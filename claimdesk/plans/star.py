@@ -15,23 +15,15 @@ from claimdesk.plans.tables import FOUND_FACT, STAR, STATIONS, TIME, TableSpec
 from claimdesk.plans.time_dimension import time_dimension
 from claimdesk.plans.weather import TEMPERATURE_TABLE, temperature_checks
 from claimdesk.scratch import materialize, unique_name
-from claimdesk.session import session_settings
 from claimdesk.sinks.filesystem import FileSystem
 from claimdesk.sinks.warehouse import Warehouse
-from claimdesk.sources.feeds import FOUND_FEED, LOSS_FEED, TEMPERATURE_FEED
-from claimdesk.sources.files import read_json
+from claimdesk.sources.feeds import FOUND_FEED, LOSS_FEED, TEMPERATURE_FEED, source_paths
+from claimdesk.sources.files import exact_headers, read_json
 from claimdesk.sources.landing import Landing
 from claimdesk.sources.register import RECORD_SCHEMA
 
 log = logging.getLogger(__name__)
 
-# Where each source lies in the input folder unless told otherwise. Each may be a file or a folder.
-SOURCE_FILES = {
-    "losses": "losses.csv",
-    "found": "found.csv",
-    "temperatures": "temperatures.csv",
-    "stations": "stations.json",
-}
 WRITTEN, FAILED, SKIPPED = "written", "failed", "skipped"
 
 
@@ -52,14 +44,14 @@ class Sources:
 
     @classmethod
     def from_files(cls, spark: SparkSession, input_dir: str, names: Mapping[str, str] | None = None) -> "Sources":
-        """Parse the three CSV feeds and the JSON register. ``names`` overrides ``SOURCE_FILES``.
+        """Parse the three CSV feeds and the JSON register. ``names`` overrides the usual file names.
 
         Each source is parsed once, into Parquet. Later steps then read only the columns they need, and a
         wrong header in any file stops the load before a table has changed.
         """
-        paths = {source: f"{input_dir}/{name}" for source, name in {**SOURCE_FILES, **(names or {})}.items()}
+        paths = source_paths(input_dir, names)
         parsed = []
-        with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
+        with exact_headers(spark):
             for feed in (LOSS_FEED, FOUND_FEED, TEMPERATURE_FEED):
                 log.info("reading %s", paths[feed.name])
                 parsed.append(materialize(feed.read(spark, paths[feed.name])))

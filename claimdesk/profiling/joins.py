@@ -10,10 +10,9 @@ from claimdesk.plans.stations import at_unknown_stations, is_real_station
 from claimdesk.plans.weather import county_day_losses, station_counties
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.landing import Landing
-from claimdesk.sources.register import CODE, station_codes
+from claimdesk.sources.register import CODE, restored_code, station_codes
 
 UNKNOWN_STATION_TABLE = "unknown_station_records"
-_CODE_LENGTH = 10
 
 
 def explain_unknown_codes(dropped: DataFrame, register: DataFrame, editions: DataFrame) -> DataFrame:
@@ -27,12 +26,10 @@ def explain_unknown_codes(dropped: DataFrame, register: DataFrame, editions: Dat
         F.min("date_and_time").alias("first_seen"),
         F.max("date_and_time").alias("last_seen"),
     )
-    trimmed = F.trim("station_id")
-    restored = F.lpad(trimmed, F.greatest(F.length(trimmed), F.lit(_CODE_LENGTH)), "0")
     listed = register.select(F.col(CODE).alias("likely_code")).distinct()
     last_listed = editions.groupBy(F.col(CODE).alias("station_id")).agg(F.max("edition_year").alias("last_edition"))
     return (
-        codes.join(listed, restored == F.col("likely_code"), "left")
+        codes.join(listed, restored_code() == F.col("likely_code"), "left")
         .join(last_listed, "station_id", "left")
         .select(*codes.columns, "likely_code", "last_edition")
     )

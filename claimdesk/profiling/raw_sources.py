@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimdesk.domain import LOSS_KEY, OBJECT_KEY, READING_KEY
 from claimdesk.functions.clock import local_date, local_year
+from claimdesk.functions.numbers import row_hash
 from claimdesk.operators.frames import union_labelled
 from claimdesk.operators.profile import missing_values, repeats
 from claimdesk.sinks.console import printed
@@ -45,8 +46,7 @@ def distinct_estimates(records: DataFrame) -> DataFrame:
     """
     columns = {"instants": "date_and_time", "stations": "station_id", "natures": "property_nature"}
     hashes = {name: F.when(F.isnotnull(column), F.xxhash64(column)) for name, column in columns.items()}
-    # A hash skips nulls; without the flags, keys that differ only in where their null is would collide.
-    hashes["keys"] = F.xxhash64(*OBJECT_KEY, *map(F.isnull, OBJECT_KEY))
+    hashes["keys"] = row_hash(*OBJECT_KEY)
 
     years = records.groupBy("source", local_year("date_and_time").alias("year")).agg(
         F.count("*").alias("n_rows"),

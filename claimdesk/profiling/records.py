@@ -1,11 +1,11 @@
 """Doubtful records in the feeds: repeated keys, reversed times and spelling variants."""
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.domain import OBJECT_KEY
 from claimdesk.functions.clock import hours_between
+from claimdesk.functions.text import spelling_key
 from claimdesk.operators.profile import key_collisions
 from claimdesk.operators.quality import is_reversed
 from claimdesk.sources.landing import Landing, feed_counts
@@ -28,7 +28,7 @@ def nature_catalog(records: DataFrame) -> DataFrame:
     """Gather natures that differ only in case, outer spaces or Unicode form, under their commonest spelling."""
     described = records.where(F.isnotnull("property_nature"))
     spellings = described.groupBy("property_type", "property_nature").agg(*feed_counts())
-    keyed = spellings.withColumn("nature_key", F.lower(F.trim(_composed("property_nature"))))
+    keyed = spellings.withColumn("nature_key", spelling_key("property_nature"))
     commonest_first = F.struct(-(F.col("losses") + F.col("found")), "property_nature")
     return keyed.groupBy("property_type", "nature_key").agg(
         F.min_by("property_nature", commonest_first).alias("label"),
@@ -41,13 +41,3 @@ def nature_catalog(records: DataFrame) -> DataFrame:
 def property_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the object types and natures that the loss and found feeds use, with their spelling variants."""
     return nature_catalog(Landing(spark, data_dir).losses_and_finds())
-
-
-def _composed(text: str) -> Column:
-    """Unicode form NFC, which Spark has no function for. It runs once per spelling, not per record."""
-
-    @F.pandas_udf("string")
-    def nfc(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFC")
-
-    return nfc(text)

@@ -6,7 +6,8 @@ WITH records AS (
     SELECT 'found_objects', date_and_time, station_id, property_nature, property_type, recovery_date FROM found_objects
 ),
 periods AS (
-    SELECT *, unnest([coalesce(year(timezone('Europe/Paris', date_and_time))::INT::VARCHAR, 'undated'), 'all']) AS period
+    SELECT *, unnest([coalesce(year(timezone('Europe/Paris', date_and_time))::INT::VARCHAR, 'undated'), 'all'])
+        AS period
     FROM records
 )
 SELECT source, period, count(*) AS n_rows, count(DISTINCT date_and_time) AS distinct_instants,

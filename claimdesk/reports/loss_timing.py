@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimdesk.functions.clock import local_date, local_hour, local_month, local_weekday
 from claimdesk.functions.numbers import percent
 from claimdesk.operators.frames import overall
+from claimdesk.plans.stations import is_real_station
 from claimdesk.scratch import checkpoint
 from claimdesk.sources.landing import Landing
 from claimdesk.sources.register import or_no_station
@@ -73,6 +74,37 @@ def spike_days(losses: DataFrame) -> DataFrame:
     )
 
 
+def nowcast(losses: DataFrame) -> DataFrame:
+    """Per day, on board and at stations: the losses ``reported`` so far, and the total to expect in the end.
+
+    Recent days look quiet because their late rows are still to come. This is the chain ladder: for each lag,
+    the days that are old enough to show it tell what part of the rows known by then had come sooner. A day's
+    ``share_reported`` is the product of those parts over all lags beyond its age.
+    """
+    cells = _dated(losses).groupBy(
+        (~is_real_station()).alias("on_board"), local_date("date_and_time").alias("day"), "export_date"
+    )
+    cells = checkpoint(cells.count())
+    # Every row is entered twice on an axis of days: at the lag with which it arrived, and at its day's age.
+    entries = cells.withColumn("today", overall(cells, F.max("export_date"))).selectExpr(
+        "on_board",
+        "today",
+        "stack(2, datediff(export_date, day), count, 0L, datediff(today, day), 0L, count) AS (days, arrived, reported)",
+    )
+    axis = entries.groupBy("on_board", "today", "days").agg(*(F.sum(n).alias(n) for n in ("arrived", "reported")))
+
+    channel, reported = Window.partitionBy("on_board"), F.col("reported")
+    known_by_then = F.sum(F.col("arrived") - reported).over(channel.orderBy("days")) + reported
+    longer_lags = channel.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        axis.withColumn("came_sooner", 1 - F.col("arrived") / known_by_then)
+        .withColumn("share_reported", F.coalesce(F.product("came_sooner").over(longer_lags), F.lit(1.0)))
+        .where(reported > 0)
+        .select(F.date_sub("today", F.col("days")).alias("day"), "on_board", reported, "share_reported")
+        .withColumn("expected_losses", F.try_divide(reported, "share_reported"))
+    )
+
+
 def losses_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when in the week each type of object is declared lost."""
     return weekly_grid(Landing(spark, data_dir)["loss_reports"])
@@ -88,6 +120,11 @@ def loss_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return spike_days(Landing(spark, data_dir)["loss_reports"])
 
 
+def nowcast_daily_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate each day's final number of losses, allowing for the rows that later exports will bring."""
+    return nowcast(Landing(spark, data_dir)["loss_reports"])
+
+
 def _dated(losses: DataFrame) -> DataFrame:
     return losses.where(F.isnotnull("date_and_time"))
 

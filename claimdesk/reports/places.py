@@ -79,7 +79,11 @@ def categories_as_of(losses: DataFrame, editions: DataFrame, stations: DataFrame
         "edition_year",
         next_edition.alias("next_edition"),
     )
-    in_force = F.expr("station_id = listed_id AND edition_year <= year AND (next_edition IS NULL OR year < next_edition)")
+    in_force = [
+        F.col("station_id") == F.col("listed_id"),
+        F.col("edition_year") <= F.col("year"),
+        F.isnull("next_edition") | (F.col("year") < F.col("next_edition")),
+    ]
     return (
         counts.join(periods, in_force, "left")
         .join(stations.select("station_id", F.col("station_category").alias("category_now")), "station_id", "left")

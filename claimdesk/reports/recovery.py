@@ -89,7 +89,8 @@ def survival_curves(found: DataFrame) -> DataFrame:
     drag the curve up.
     """
     end_of_data = overall(found, F.max(F.greatest("date_and_time", "recovery_date")))
-    observed = found.where(F.isnotnull("date_and_time")).withColumn("until", F.coalesce(repaired_recovery(), end_of_data))
+    dated = found.where(F.isnotnull("date_and_time"))
+    observed = dated.withColumn("until", F.coalesce(repaired_recovery(), end_of_data))
     age = floor_divide(micros_between("date_and_time", "until"), MICROS_PER_DAY).cast("int")
     ages = observed.groupBy("property_type", age.alias("age_days")).agg(*recovery_counts())
 

@@ -1,7 +1,8 @@
 -- Known daily means, and straight-line estimates across gaps of up to seven days.
 WITH known AS (
     SELECT county_code, reading_date, avg_temperature::DOUBLE AS degrees,
-           lead(reading_date) OVER by_day - reading_date AS days, lead(avg_temperature::DOUBLE) OVER by_day AS next_degrees
+           lead(reading_date) OVER by_day - reading_date AS days,
+           lead(avg_temperature::DOUBLE) OVER by_day AS next_degrees
     FROM county_temperatures
     WHERE isfinite(avg_temperature)
     WINDOW by_day AS (PARTITION BY county_code ORDER BY reading_date)

@@ -4,7 +4,8 @@ WITH ending AS (
 ),
 ages AS (
     SELECT property_type,
-           greatest(epoch_us(coalesce(recovery_date, (FROM ending))) - epoch_us(date_and_time), 0) // 86400000000 AS age,
+           greatest(epoch_us(coalesce(recovery_date, (FROM ending))) - epoch_us(date_and_time), 0) // 86400000000
+               AS age,
            count(*) AS objects, count(recovery_date) AS recovered
     FROM found_objects
     WHERE date_and_time IS NOT NULL

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimdesk.domain import READING_KEY
-from claimdesk.functions.numbers import is_finite, sum_or_zero
+from claimdesk.functions.numbers import is_finite, sum_if
 from claimdesk.plans.weather import county_day_losses, repaired_readings
 from claimdesk.sources.landing import Landing
 
@@ -84,8 +84,8 @@ def spell_losses(losses: DataFrame, stations: DataFrame, readings: DataFrame) ->
         .join(county_day_losses(losses, stations), list(READING_KEY), "left")
         .groupBy(*spells.columns)
         .agg(
-            sum_or_zero(F.when(during, F.col("losses"))).alias("losses"),
-            sum_or_zero(F.when(~during, F.col("losses"))).alias("losses_before"),
+            sum_if(during, "losses").alias("losses"),
+            sum_if(~during, "losses").alias("losses_before"),
         )
     )
     ratio = F.try_divide(F.col("losses") / F.col("n_days"), F.col("losses_before") / SPELL_BASELINE_DAYS)

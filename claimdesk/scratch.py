@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimdesk.session import SMALL_FILE_SETTINGS, session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,7 +30,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    with session_settings(spark, SMALL_FILE_SETTINGS):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

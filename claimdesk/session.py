@@ -7,11 +7,21 @@ from pyspark.sql import SparkSession
 
 from claimdesk.domain import NETWORK_ZONE
 
-# No result depends on these. They make ad hoc work in the same session agree with the jobs (local
-# clock times, station codes kept as text) and make plans quicker to build.
+# A table partitioned by station has a few large files and thousands of tiny ones. Spark reckons each tiny
+# one as 4 MB by default, sizes its tasks to match, and then packs all the large files into the first.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
+
+# No result depends on these, so the jobs also run in a session that someone else has made.
 DEFAULT_SETTINGS = {
+    # Ad hoc work in the same session agrees with the jobs: local clock times, and codes kept as text.
     "spark.sql.session.timeZone": NETWORK_ZONE,
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    # A hot key is split even at the price of another shuffle, and stays visible beyond 2000 partitions,
+    # where Spark would otherwise record only the average size of shuffle blocks.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    **SMALL_FILE_SETTINGS,
+    # Plans build faster when Python doesn't record a call site for every expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

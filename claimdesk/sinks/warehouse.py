@@ -8,7 +8,8 @@ A table is an ordinary folder that any Parquet reader can open. A change goes th
    during the moves, ``Table.read`` still gives the complete table and the next writer finishes them.
 
 Replaced files are kept under ``_commits``; nothing is ever deleted. A table takes one writer at a time
-and needs a file system whose renames are atomic.
+and needs a file system whose renames are atomic. A reader that is under way while files move fails on the
+missing file, and has to start again.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,17 +23,20 @@ from pyspark.sql.types import StructType
 
 from claimdesk.operators.quality import Check, enforce
 from claimdesk.scratch import scratch_folder, unique_name
-from claimdesk.session import session_settings
+from claimdesk.session import SMALL_FILE_SETTINGS, session_settings
 from claimdesk.sinks.filesystem import FileSystem
 from claimdesk.sources.files import read_parquet
 
 _DESCRIPTION = "_table.json"
-_WRITE_SETTINGS = {
-    # Spark's default INT96 timestamps carry no statistics, so filters on time could not skip data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A small write costs per file rather than per byte, so it should still be spread over the cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
+
+# Spark's default INT96 timestamps carry no statistics, so filters on time could not skip data.
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS", **SMALL_FILE_SETTINGS}
+
+# A small write into many partitions costs per file rather than per byte, so it should still use all cores.
+_PARTITIONED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k", **_WRITE_SETTINGS}
+
+# On local disks Hadoop would put a checksum file beside each data file. Parquet pages carry their own.
+_WRITE_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 class Mode(Enum):
@@ -48,6 +52,7 @@ class Staged:
     """Rows that are written but not yet part of a table."""
 
     spark: SparkSession
+    table_name: str
     folder: str
     schema: StructType
 
@@ -56,6 +61,13 @@ class Staged:
         """The rows as read back from the staged files."""
         return read_parquet(self.spark, f"{self.folder}/new", self.schema)
 
+    def check(self, checks: Sequence[Check]) -> dict:
+        """Enforce checks on the staged files. Returns what they observed, by check name."""
+        if not checks:
+            return {}
+        with session_settings(self.spark, SMALL_FILE_SETTINGS):
+            return enforce(self.rows, self.table_name, checks)
+
 
 class Table:
     """One Parquet table of a warehouse. Without ``partition_by`` it keeps the layout it was written with."""
@@ -96,7 +108,10 @@ class Table:
         return in_place.unionByName(waiting)
 
     def in_partitions_of(self, rows: DataFrame) -> Column:
-        """A condition that prunes a scan of the table to the partitions that ``rows`` fall in."""
+        """A condition that prunes a scan of the table to the partitions that ``rows`` fall in.
+
+        It lists one digest per partition, which needs no quoting and tells null from any text.
+        """
         if not self.partition_by:
             return F.lit(True)
         folder_names = ", ".join(f"nullif(string({name}), '')" for name in self.partition_by)
@@ -114,7 +129,7 @@ class Table:
     ) -> dict:
         """Stage, check and commit rows. Returns what the checks observed, by check name."""
         staged = self.stage(rows)
-        observed = enforce(staged.rows, self.name, checks) if checks else {}
+        observed = staged.check(checks)
         self.commit(staged, mode, notes)
         return observed
 
@@ -125,22 +140,22 @@ class Table:
         over many tasks. Turn it off if the rows are already distributed as the files should be.
         """
         folder = f"{self._commits}/{unique_name()}"
-        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
-            arranged = rows.hint("rebalance", *self.partition_by) if rebalance and self.partition_by else rows
-            arranged.write.partitionBy(*self.partition_by).parquet(f"{folder}/new")
-        return Staged(self.spark, folder, rows.schema)
+        arranged = rows.hint("rebalance", *self.partition_by) if rebalance and self.partition_by else rows
+        with session_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if self.partition_by else _WRITE_SETTINGS):
+            arranged.write.options(**_WRITE_OPTIONS).partitionBy(*self.partition_by).parquet(f"{folder}/new")
+        return Staged(self.spark, self.name, folder, rows.schema)
 
     def commit(self, staged: Staged, mode: Mode = Mode.OVERWRITE, notes: Mapping | None = None) -> None:
         """Make staged rows part of the table. Only an overwrite drops earlier columns and notes."""
         self.finish_pending()
-        fields, notes = list(staged.schema), dict(notes or {})
+        schema, notes = staged.schema, dict(notes or {})
         if mode is not Mode.OVERWRITE and (earlier := self._description()):
             if tuple(earlier["partition_by"]) != self.partition_by:
                 raise ValueError(f"Table {self.name} is partitioned by {earlier['partition_by']}")
-            fields = list({f.name: f for f in [*StructType.fromJson(earlier["schema"]), *fields]}.values())
+            schema = self._widened(StructType.fromJson(earlier["schema"]), schema)
             notes = earlier["notes"] | notes
 
-        description = {"schema": StructType(fields).jsonValue(), "partition_by": self.partition_by, "notes": notes}
+        description = {"schema": schema.jsonValue(), "partition_by": self.partition_by, "notes": notes}
         commit = {"name": staged.folder.rpartition("/")[2], "mode": mode.value, "levels": len(self.partition_by)}
         self._files.write_json(f"{staged.folder}/new/{_DESCRIPTION}", description)
         self._files.write_json(f"{staged.folder}/commit.json", commit)
@@ -158,6 +173,13 @@ class Table:
             self._move_in("", depths[Mode(commit["mode"])])
         self._files.move(self._pending, f"{self._commits}/{commit['name']}")
 
+    def _widened(self, stored: StructType, new: StructType) -> StructType:
+        """The stored columns followed by any new ones. A changed type would make the old files unreadable."""
+        for field in new:
+            if field.name in stored.names and field.simpleString() != stored[field.name].simpleString():
+                raise ValueError(f"Table {self.name} holds the column {stored[field.name].simpleString()}")
+        return StructType([*stored, *(field for field in new if field.name not in stored.names)])
+
     def _move_in(self, part: str, depth: int) -> None:
         """Merge ``depth`` levels of pending folders into the table; below them, new replaces old."""
         new, current, old = f"{self._pending}/new{part}", self.folder + part, f"{self._pending}/old{part}"

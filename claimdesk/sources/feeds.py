@@ -1,5 +1,6 @@
-"""The layouts of the three CSV feeds."""
+"""The layouts of the three CSV feeds, and the names of the source files."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,10 +48,10 @@ class Feed:
         """The values that stand in for empty fields, by model name."""
         return {field.name: field.default for field in self.fields if field.default is not None}
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read the feed's files as typed rows under model names, with defaults filled in."""
+    def read(self, spark: SparkSession, path: str, fill: bool = True) -> DataFrame:
+        """Read the feed's files as typed rows under model names, with defaults filled in unless told not to."""
         schema = StructType([StructField(field.label, field.data_type) for field in self.fields])
-        return read_csv(spark, path, schema, dict(zip(self.labels, self.columns)), self.defaults)
+        return read_csv(spark, path, schema, dict(zip(self.labels, self.columns)), self.defaults if fill else None)
 
 
 # The labels are the publisher's header texts and must match the files exactly.
@@ -78,3 +79,16 @@ TEMPERATURE_FEED = Feed(
     ),
 )
 FEEDS = (LOSS_FEED, FOUND_FEED, TEMPERATURE_FEED)
+
+# Where each source lies in an input folder unless told otherwise. Each may be a file or a folder.
+SOURCE_FILES = {
+    "losses": "losses.csv",
+    "found": "found.csv",
+    "temperatures": "temperatures.csv",
+    "stations": "stations.json",
+}
+
+
+def source_paths(input_dir: str, names: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The path of each of the four sources. ``names`` overrides ``SOURCE_FILES``."""
+    return {source: f"{input_dir}/{name}" for source, name in {**SOURCE_FILES, **(names or {})}.items()}

@@ -1,17 +1,27 @@
-"""Readers for CSV, JSON and Parquet files."""
+"""Readers for CSV, JSON, text and Parquet files."""
 
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from claimdesk.domain import NETWORK_ZONE
+from claimdesk.scratch import materialize
 from claimdesk.session import session_settings
 
-# The CSV dialect of the feeds: semicolons, a header line, and quotes doubled inside quoted fields.
+# The CSV dialect of the feeds: semicolons, a header line, and quotes doubled inside quoted fields. A time
+# without an offset is one of the network's zone.
 SEPARATOR = ";"
-CSV_DIALECT = {"sep": SEPARATOR, "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+CSV_DIALECT = {
+    "sep": SEPARATOR,
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "encoding": "UTF-8",
+    "timeZone": NETWORK_ZONE,
+}
 
 
 def read_csv(
@@ -31,6 +41,11 @@ def read_csv(
     return _filled(rows.withColumnsRenamed(dict(rename or {})), fill)
 
 
+def exact_headers(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, a CSV header that differs from its schema only in case fails the read too."""
+    return session_settings(spark, {"spark.sql.caseSensitive": "true"})
+
+
 def explore_csv(spark: SparkSession, path: str, text_columns: Sequence[str] = ()) -> DataFrame:
     """Read CSV files with inferred types, except for codes that must keep their leading zeros."""
     inferred = spark.read.options(**CSV_DIALECT).csv(path, inferSchema=True).schema
@@ -59,6 +74,27 @@ def read_json(
     return _filled(records.select(*(F.expr(c) if isinstance(c, str) else c for c in select)), fill)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files as rows of ``file_path``, ``line_no`` (from 1) and ``line_text``.
+
+    Spark cuts a large file into splits, and each task numbers the lines of its own. Adding the sizes of
+    the file's earlier splits gives the line number, so no file has to pass through a single task.
+    """
+    split = ["file_path", "file_block_start"]
+    lines = materialize(
+        spark.read.text(path).select(
+            *(f"_metadata.{name}" for name in split),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    splits = lines.groupBy(*split).agg(F.min("place").alias("first_place"), F.count("*").alias("size"))
+    lines_before = F.sum("size").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("size")
+    shifts = materialize(splits.select(*split, (lines_before + 1 - F.col("first_place")).alias("shift")))
+    line_no = F.col("place") + F.col("shift")
+    return lines.join(shifts, split).select("file_path", line_no.alias("line_no"), "line_text")
+
+
 def read_parquet(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet folder. Partition values follow ``schema``, or else stay text: 0087 is not 87."""
     with _partition_discovery(spark):

@@ -29,6 +29,9 @@ SCHEMAS = {
     "station_files": "download_id bigint, fetched_on date, file_text string",
 }
 
+# A stream works off a backlog in batches of this size, so that a stop never costs more than one of them.
+_BATCH_LIMIT = {"maxBytesPerTrigger": str(256 * 2**30)}
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -38,7 +41,7 @@ class Landing:
     folder: str
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{folder_name(table)}")
 
     def stations(self) -> DataFrame:
         """The present register, with one row per station code."""
@@ -52,8 +55,14 @@ class Landing:
         """A table as a stream of the files that arrive in it. ``options`` go to Spark's file source."""
         # The file source wants a folder or a pattern. This pattern matches the table's own name and
         # nothing else, whether the table is one file or many.
-        pattern = f"{self.folder}/{{{table}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(pattern)
+        pattern = f"{self.folder}/{{{folder_name(table)}}}"
+        limit = {} if "maxFilesPerTrigger" in options else _BATCH_LIMIT
+        return self.spark.readStream.schema(SCHEMAS[table]).options(**(limit | options)).parquet(pattern)
+
+
+def folder_name(table: str) -> str:
+    """The name under which a table lies in the landing folder."""
+    return f"{table}.parquet"
 
 
 def feed_counts() -> list[Column]:

@@ -26,6 +26,8 @@ NAME = "fields.alias_libelle_noncontraint"
 PLATFORMS = "fields.gare_nbpltf"
 POSITION = "fields.wgs_84"
 
+_CODE_LENGTH = 10
+
 # The part of a record that the jobs read. Other members are never parsed.
 _TEXT_MEMBERS = ", ".join(f"{member}: string" for member in STATION_ATTRIBUTES.values() if member != "gare_nbpltf")
 RECORD_SCHEMA = f"recordid string, fields struct<{_TEXT_MEMBERS}, gare_nbpltf: bigint, wgs_84: array<double>>"
@@ -36,6 +38,12 @@ def or_no_station(text: Column | str = "station_id") -> Column:
     return F.coalesce(text, F.lit(NO_STATION))
 
 
+def restored_code(code: Column | str = "station_id") -> Column:
+    """A station code without stray spaces, and with the leading zeros that a spreadsheet may have dropped."""
+    trimmed = F.trim(code)
+    return F.lpad(trimmed, F.greatest(F.length(trimmed), F.lit(_CODE_LENGTH)), "0")
+
+
 def station_columns() -> list[Column]:
     """The typed station attributes of a record. An unreadable number is null and the record stays."""
     conversions = {

@@ -36,9 +36,10 @@ class Batch:
         return {"stream_id": self.stream_id, "batch": self.number}
 
     def is_in(self, table: Table) -> bool:
-        """Whether the table took this batch in before the stream was stopped."""
+        """Whether the table took this batch in before a stop. A commit that the stop cut short is finished."""
         if not table.exists():
             return False
+        table.finish_pending()
         notes = table.notes()
         if notes.get("stream_id") != self.stream_id:
             raise RuntimeError(

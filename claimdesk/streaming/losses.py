@@ -68,7 +68,9 @@ def start_hourly_counts(losses: DataFrame, warehouse: Warehouse, every: str | No
 
     def apply(batch: Batch) -> None:
         hours = batch.rows.where(in_time).select(
-            or_no_station().alias("station_id"), hour_start("date_and_time").alias("hour_start"), F.lit(1).alias("losses")
+            or_no_station().alias("station_id"),
+            hour_start("date_and_time").alias("hour_start"),
+            F.lit(1).alias("losses"),
         )
         batch.merge(counts, hours, add_up)
         batch.append(set_aside, batch.rows.where(~in_time))

@@ -14,7 +14,7 @@ from tests.support.tables import at, export_file, found, loss, reading, revision
 
 CODES = ["0000000001", "0000000002", "0000000003", "0000000004", "0000000005", "0000000006"]
 STRAY_CODES = [None, None, None, NO_STATION, "1", "0000000002 ", "0000000099", "00000000011"]
-NATURES = ["écharpe"] * 6 + ["bag"] * 4 + ["écharpe", "ÉCHARPE", " bag ", 'wheel; 26"', "", "long " * 900, None]
+NATURES = ["écharpe"] * 6 + ["bag"] * 4 + ["e\u0301charpe", "ÉCHARPE", " bag ", 'wheel; 26"', "", "long " * 900, None]
 KINDS = ["a/b: c, d=1%", "a/b: c, d=1%", "l'été", "007", "", None]
 
 # Both clock changes, the turn of a year and of a month, a hot week, and the turn of the epoch.
@@ -49,7 +49,8 @@ TIME_TEXTS = [
 ]
 DATE_TEXTS = [*["2019-07-04"] * 6, "2019-02-29", "2019-7-4", "04/07/2019", "2019-07-04T00:00:00Z", ""]
 NUMBER_TEXTS = [*["12.5"] * 8, "-0.25", "7", "1e2", "12,5", "1.5f", "warm", '"3.5"', ""]
-PLAIN_TEXTS = [*["bag"] * 8, "0087", " padded ", '"a;b"', '"say ""hi""; twice"', '""', "", "back\\slash", '"' + "x;" * 3000 + '"']
+QUOTED_TEXTS = ['"a;b"', '"say ""hi""; twice"', '""']
+PLAIN_TEXTS = [*["bag"] * 8, "0087", " padded ", *QUOTED_TEXTS, "", "back\\slash", '"' + "x;" * 3000 + '"']
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -156,7 +157,7 @@ def _export_lines(chance: random.Random) -> list[dict]:
             length = len(pools) + chance.choice([0] * 10 + [-3, -1, 1])
             body.append(";".join(chance.choice(pool) for pool in [*pools, PLAIN_TEXTS][:length]))
         reordered, renamed = ";".join(reversed(feed.labels)), feed.header.replace("Date", "date", 1)
-        headers = [feed.header, f"﻿{feed.header}", reordered, renamed, f"{feed.header};Date", "", body[-1]]
+        headers = [feed.header, f"\ufeff{feed.header}", reordered, renamed, f"{feed.header};Date", "", body[-1]]
         files += [(feed.name, [header, *body], 1) for header in headers]
         files += [(feed.name, [feed.header], 1), (feed.name, [feed.header, *body], 2)]
     files.append(("parcels", [FEEDS[0].header, "a;b"], 1))

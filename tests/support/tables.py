@@ -23,12 +23,12 @@ def at(time: Time) -> datetime | None:
     return instant if instant.tzinfo else datetime.fromisoformat(f"{instant.isoformat()}Z")
 
 
-def loss(time: Time, station: str | None = "001", nature="scarf", kind="clothes", exported="2020-12-01", **more) -> dict:
+def loss(time: Time, station="001", nature="scarf", kind="clothes", exported="2020-12-01", **more) -> dict:
     """A row of ``loss_reports``."""
     return _record(time, station, nature, kind, "declared") | {"export_date": date.fromisoformat(exported)} | more
 
 
-def found(time: Time, recovered: Time = None, station: str | None = "001", nature="scarf", kind="clothes", **more) -> dict:
+def found(time: Time, recovered: Time = None, station="001", nature="scarf", kind="clothes", **more) -> dict:
     """A row of ``found_objects``."""
     return _record(time, station, nature, kind, "handed in") | {"recovery_date": at(recovered)} | more
 

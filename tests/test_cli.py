@@ -34,7 +34,8 @@ def test_check_fails_on_failures_but_not_on_repairs(run, small_sample, awkward,
 
 def test_a_daily_schedule(spark, run, warehouse, tmp_path):
     losses = [loss("2020-01-01", exported="2020-01-02"), loss("2020-01-02", exported="2020-01-03")]
-    data = deliver(tmp_path, loss_reports=losses, found_objects=[], station_records=[station("001")], county_temperatures=[])
+    dimensions = {"station_records": [station("001")], "county_temperatures": []}
+    data = deliver(tmp_path, loss_reports=losses, found_objects=[], **dimensions)
     folders, facts = ["--data", data, "--warehouse", warehouse.folder], LOSS_FACT.within(warehouse)
 
     assert run("append-loss-exports", *folders, "--export-date", "2020-01-02") == 0

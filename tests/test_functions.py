@@ -19,12 +19,13 @@ from tests.support.tables import at
 
 
 def evaluate(spark, expression, **columns) -> list:
-    return [row["result"] for row in records_of(spark.createDataFrame(pa.table(columns)).select(expression.alias("result")))]
+    results = spark.createDataFrame(pa.table(columns)).select(expression.alias("result"))
+    return [row["result"] for row in records_of(results)]
 
 
 @pytest.mark.parametrize("session_zone", ["UTC", "Europe/Paris", "America/New_York", "Asia/Kathmandu"])
 def test_local_time_does_not_depend_on_the_session_zone(spark, session_zone):
-    turns = ["2019-03-31T01:00:00", "2019-10-27T01:00:00", "2019-11-03T06:00:00", "2019-12-31T23:00:00", "1969-12-31T23:00:00"]
+    turns = ["2019-03-31T01:00", "2019-10-27T01:00", "2019-11-03T06:00", "2019-12-31T23:00", "1969-12-31T23:00"]
     instants = [at(turn) + timedelta(minutes=30 * step, seconds=-1) for turn in turns for step in range(-3, 4)]
     local = [instant.astimezone(ZoneInfo("Europe/Paris")) for instant in instants]
     parts = F.struct(
@@ -37,7 +38,9 @@ def test_local_time_does_not_depend_on_the_session_zone(spark, session_zone):
     )
     with session_settings(spark, {"spark.sql.session.timeZone": session_zone}):
         got = [tuple(row.values()) for row in evaluate(spark, parts, t=instants)]
-    assert got == [(t.replace(tzinfo=None), t.date(), t.hour, t.weekday(), t.date().replace(day=1), t.year) for t in local]
+    assert got == [
+        (t.replace(tzinfo=None), t.date(), t.hour, t.weekday(), t.date().replace(day=1), t.year) for t in local
+    ]
 
 
 def test_hours_are_elapsed_time_in_whole_seconds(spark):
@@ -52,11 +55,20 @@ def test_hours_are_elapsed_time_in_whole_seconds(spark):
         (
             parsing.parse_instant,
             {"2019-07-04T08:15:00+02:00": at("2019-07-04T06:15:00"), "2019-07-04T06:15:00Z": at("2019-07-04T06:15:00")},
-            ["2019-02-30T10:00:00Z", "2019-07-04T08:15:00", "2019-07-04T08:15:00Z\n", "2019-07-04T08:15:00+25:00", "2019"],
+            [
+                "2019-02-30T10:00:00Z",
+                "2019-07-04T08:15:00",
+                "2019-07-04T08:15:00Z\n",
+                "2019-07-04T08:15:00+25:00",
+                "2019",
+            ],
         ),
         (
             parsing.parse_wall_clock,
-            {"2019-03-31T02:30:00+01:00": datetime(2019, 3, 31, 2, 30), "2019-07-04T08:15:00?": datetime(2019, 7, 4, 8, 15)},
+            {
+                "2019-03-31T02:30:00+01:00": datetime(2019, 3, 31, 2, 30),
+                "2019-07-04T08:15:00?": datetime(2019, 7, 4, 8, 15),
+            },
             ["2019-07-04T08:15", "2019-07-04T24:00:00Z"],
         ),
         (parsing.parse_date, {"2020-02-29": date(2020, 2, 29)}, ["2019-02-29", "2019-7-4", "2019-07-04T00:00:00Z"]),

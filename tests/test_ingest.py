@@ -27,8 +27,9 @@ def test_files_with_a_wrong_header_are_refused_whole_and_reported(spark, warehou
 
 
 def test_each_line_is_accepted_or_quarantined_for_its_first_fault(spark, warehouse, tmp_path):
+    faulty = [f"{GOOD_LINE};", "soon;;;;bags;x", "soon;;;bag;bags;x"]
     lines = [
-        *export_file(1, "losses", [LOSS_FEED.header, GOOD_LINE, f"{GOOD_LINE};", "soon;;;;bags;x", "soon;;;bag;bags;x", " "]),
+        *export_file(1, "losses", [LOSS_FEED.header, GOOD_LINE, *faulty, " "]),
         *export_file(2, "temperatures", [TEMPERATURE_FEED.header, "2019-07-04;07;;1.5;;", "2019-07-04;07;;1,5;;"]),
     ]
     quarantine = quarantine_bad_lines(spark, deliver(tmp_path, export_lines=lines), warehouse.folder)

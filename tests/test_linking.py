@@ -1,12 +1,14 @@
 """Parallel linking against the plain loop that defines it."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
+from zoneinfo import ZoneInfo
 
 import pytest
 
-from claimdesk.domain import LOSS_KEY
+from claimdesk.domain import LOSS_KEY, NETWORK_ZONE
+from claimdesk.matching.funnel import loss_outcome_funnel
 from claimdesk.matching.linking import LINKED_TABLE, link, link_losses_to_found
 from claimdesk.sources.landing import Landing
 from tests.support.comparison import in_order, records_of, rows_of
@@ -15,7 +17,8 @@ from tests.support.tables import as_frame, at, found, loss
 
 def linked_one_by_one(losses: list[dict], objects: list[dict]) -> list[tuple]:
     shelves = defaultdict(list)
-    for time, recovery, *key in in_order((o["date_and_time"], o["recovery_date"], *map(o.get, LOSS_KEY[1:])) for o in objects):
+    columns = ("date_and_time", "recovery_date", "station_id", "property_nature")
+    for time, recovery, *key in in_order(tuple(map(row.get, columns)) for row in objects):
         if time is not None:
             shelves[tuple(key)].append((time, recovery))
 
@@ -42,6 +45,20 @@ def test_the_linked_table_matches_the_loop(spark, warehouse, data_dir):
     assert rows_of(warehouse.table(LINKED_TABLE).read()) == expected
 
 
+def test_the_funnel_adds_up_the_loops_outcomes(spark, awkward):
+    landing, outcomes = Landing(spark, awkward), defaultdict(Counter)
+    links = linked_one_by_one(records_of(landing["loss_reports"]), records_of(landing["found_objects"]))
+    for time, code, *_, outcome in links:
+        if outcome != "unlinkable":
+            outcomes[code, time.astimezone(ZoneInfo(NETWORK_ZONE)).year][outcome] += 1
+
+    expected = []
+    for group, counts in outcomes.items():
+        declared, taken, recovered = counts.total(), counts["found"] + counts["recovered"], counts["recovered"]
+        expected.append((*group, declared, taken, recovered, 100 * taken / declared, 100 * recovered / declared))
+    assert rows_of(loss_outcome_funnel(spark, awkward)) == in_order(expected)
+
+
 @pytest.mark.parametrize("step_hours", [1, 24])
 def test_queues_that_carry_over_many_blocks(spark, step_hours):
     """Each nature has its own balance of losses and finds. Whole days put many on the window's very ends."""

@@ -11,6 +11,7 @@ from claimdesk.maintenance.daily_losses import append_loss_exports
 from claimdesk.maintenance.dashboard import DASHBOARD_TABLE, refresh_daily_dashboard
 from claimdesk.maintenance.found_updates import merge_found_updates, merge_updates, merged_objects_table
 from claimdesk.maintenance.new_instants import extend_time_dim
+from claimdesk.maintenance.reconciliation import reconcile_loss_fact
 from claimdesk.maintenance.station_editions import gate_station_editions, merge_edition
 from claimdesk.maintenance.temperatures import backfill_fact_temperatures, merge_revisions
 from claimdesk.operators.quality import QualityError
@@ -22,7 +23,10 @@ from tests.support.comparison import assert_same_rows, in_order, rows_of, stated
 from tests.support.faults import Stopped, stop_at_move
 from tests.support.tables import as_frame, at, data_files, deliver, found, loss, reading, revision, station, update
 
-DIMENSIONS = {"station_records": [station("001"), station("002", county="4X")], "county_temperatures": [reading("2020-01-01")]}
+DIMENSIONS = {
+    "station_records": [station("001"), station("002", county="4X")],
+    "county_temperatures": [reading("2020-01-01")],
+}
 
 
 def test_exports_in_any_order_add_up_to_the_full_fact_table(spark, warehouse, awkward):
@@ -39,7 +43,8 @@ def test_exports_in_any_order_add_up_to_the_full_fact_table(spark, warehouse, aw
 
 @pytest.mark.parametrize("moves", [0, 1, 3])
 def test_a_restarted_daily_load_adds_each_row_once(spark, warehouse, tmp_path, moves):
-    losses = [loss("2020-01-01", code, exported=day) for code in ("001", "001", "002") for day in ("2020-01-02", "2020-01-03")]
+    exports = ("2020-01-02", "2020-01-03")
+    losses = [loss("2020-01-01", code, exported=day) for code in ("001", "001", "002") for day in exports]
     data_dir = deliver(tmp_path, loss_reports=losses, **DIMENSIONS)
     append_loss_exports(spark, data_dir, warehouse.folder, date(2020, 1, 2))
     with stop_at_move(moves), pytest.raises(Stopped):
@@ -103,7 +108,7 @@ def test_revisions_may_come_out_of_order_and_again(spark, warehouse, awkward):
 
 
 def test_a_backfill_changes_only_temperatures_and_only_once(spark, warehouse, tmp_path):
-    losses = [loss("2020-01-01"), loss("2020-01-01"), loss("2020-01-02"), loss("2020-01-01", "002"), loss("2020-01-01", None)]
+    losses = [loss("2020-01-02"), *(loss("2020-01-01", code) for code in ("001", "001", "002", None))]
     revisions = [revision(1, "2020-02-01", reading("2020-01-01", low=3.0, high=2.0, mean=None))]
     data_dir = deliver(tmp_path, loss_reports=losses, temperature_revisions=revisions, **DIMENSIONS)
     table = LOSS_FACT.within(warehouse)
@@ -120,6 +125,19 @@ def test_a_backfill_changes_only_temperatures_and_only_once(spark, warehouse, tm
     assert data_files(table.folder) == files
 
 
+def test_reconciliation_is_clean_only_once_the_table_has_caught_up(spark, warehouse, awkward):
+    def verdicts() -> set[str]:
+        return {row[-1] for row in rows_of(reconcile_loss_fact(spark, awkward, warehouse.folder))}
+
+    append_loss_exports(spark, awkward, warehouse.folder, date(2019, 7, 7))
+    assert "rows_missing" in verdicts()
+    append_loss_exports(spark, awkward, warehouse.folder)
+    assert verdicts() == {"same", "values_differ"}
+    backfill_fact_temperatures(spark, awkward, warehouse.folder)
+    compact(LOSS_FACT.within(warehouse))
+    assert verdicts() == {"same"}
+
+
 def test_the_stations_table_holds_the_last_edition_that_passed(spark, warehouse, tmp_path, caplog):
     editions = [station("1", "Old", year=2014), station("1", "New", year=2015), station("1", platforms=0, year=2016)]
     verdicts = gate_station_editions(spark, deliver(tmp_path, station_editions=editions), warehouse.folder)

@@ -15,6 +15,7 @@ from claimdesk.operators.dimensions import with_default_member
 from claimdesk.operators.frames import literal_frame, not_yet_stored, repeat_rows
 from claimdesk.operators.keys import with_row_number
 from claimdesk.operators.quantiles import exact_percentiles
+from claimdesk.operators.reconcile import compare_groups
 from claimdesk.operators.spatial import nearest_targets, with_cluster
 from claimdesk.operators.timeline import nearest_in_window
 from claimdesk.session import session_settings
@@ -84,7 +85,8 @@ def test_nearest_in_window_agrees_with_all_pairs(spark, before, after):
     events = [(*probe, chance.choice(["x", "y", None])) for probe in chance.choices(probes, k=90)]
     expected = []
     for key, time in set(probes):
-        near = [(abs(t - time), t, label) for k, t, label in events if k == key and -before <= (t - time) / hour <= after]
+        start, end = time - before * hour, time + after * hour
+        near = [(abs(t - time), t, label) for k, t, label in events if k == key and start <= t <= end]
         expected.append((key, time, len(near), *(in_order(near)[0][1:] if near else (None, None))))
 
     frames = frame(spark, probes, "key", "t"), frame(spark, events, "key", "t", "label")
@@ -108,7 +110,8 @@ def test_nearest_targets_agree_with_all_distances(spark, n_targets):
         for point, here in points
         for rank, (distance, target) in enumerate(sorted((km(here, there), t) for t, there in targets)[:3], 1)
     ]
-    nearest = nearest_targets(frame(spark, points, "p", "position"), "p", frame(spark, targets, "t", "position"), "t", 3)
+    point_rows, target_rows = frame(spark, points, "p", "position"), frame(spark, targets, "t", "position")
+    nearest = nearest_targets(point_rows, "p", target_rows, "t", 3)
     assert [tuple(row) for row in nearest.orderBy("p", "rank").collect()] == expected
 
 
@@ -135,6 +138,22 @@ def test_stored_keys_match_null_safely(spark):
     assert rows_of(not_yet_stored(arrivals, stored, ["a", "b"])) == [(2, 2), (2, 2), (None, 1)]
 
 
+def test_fingerprints_ignore_order_but_not_repeats_or_the_place_of_a_null(spark):
+    groups = {
+        "reordered": ([(1, 2), (3, 4)], [(3, 4), (1, 2)], "same"),
+        "other pair of copies": ([(1, 2)] * 2, [(3, 4)] * 2, "values_differ"),
+        "moved null": ([(1, None)], [(None, 1)], "values_differ"),
+        "doubled": ([(1, 2)], [(1, 2)] * 2, "rows_surplus"),
+        None: ([(1, 2)], [], "rows_missing"),
+    }
+    expected, actual = (
+        frame(spark, [(name, *row) for name, group in groups.items() for row in group[side]], "group", "a", "b")
+        for side in (0, 1)
+    )
+    verdicts = [(name, len(wanted), len(got), verdict) for name, (wanted, got, verdict) in groups.items()]
+    assert rows_of(compare_groups(expected, actual, ["group"])) == in_order(verdicts)
+
+
 def test_the_default_member_keeps_the_dimensions_types(spark):
     dimension = literal_frame(spark, [], "code string, latitude float, platforms int, opened date")
     completed = with_default_member(dimension, "none", -1)

@@ -2,18 +2,22 @@
 
 import math
 from collections import Counter
+from datetime import date, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimdesk.operators.frames import literal_frame
 from claimdesk.operators.profile import missing_values, repeats
+from claimdesk.profiling.feed_health import mix_drift, silences
 from claimdesk.profiling.joins import UNKNOWN_STATION_TABLE, unknown_station_audit
 from claimdesk.profiling.raw_sources import approx_distinct_profile, preview_found_objects
 from claimdesk.reports.headline import station_recovery_rate, top_stations_by_losses
+from claimdesk.reports.loss_timing import nowcast
 from claimdesk.reports.recovery import PERCENTS, approx_delay_quantiles
 from claimdesk.sources.landing import Landing
 from tests.support.comparison import rows_of, stated_rows
-from tests.support.tables import deliver, found, loss, station
+from tests.support.tables import as_frame, deliver, found, loss, station
 
 
 def test_distinct_estimates_are_within_five_percent(spark, awkward, samples):
@@ -36,7 +40,8 @@ def test_estimated_quantiles_are_within_half_a_percent_in_rank(spark, awkward, s
 
 
 def test_profiles_work_on_any_frame(spark):
-    rows = literal_frame(spark, [(1, math.nan), (1, math.nan), (1, 2.0), (None, None), (None, 3.0)], "`a.b` int, x double")
+    values = [(1, math.nan), (1, math.nan), (1, 2.0), (None, None), (None, 3.0)]
+    rows = literal_frame(spark, values, "`a.b` int, x double")
     assert rows_of(missing_values(rows)) == [("a.b", 5, 2), ("x", 5, 3)]
     assert rows_of(repeats(rows, ["a.b"], {"key": F.col("`a.b`")})) == [(5, 1, 3, 1, 1)]
     assert rows_of(repeats(rows.limit(0), ["a.b"])) == [(0, 0, 0)]
@@ -49,7 +54,8 @@ def test_a_preview_is_five_rows_of_the_table(spark, data_dir):
 
 
 def test_a_preview_cuts_only_what_it_prints(spark, tmp_path, capsys):
-    preview = preview_found_objects(spark, deliver(tmp_path, found_objects=[found("2020-01-01T12:00", nature="x" * 50)]))
+    data_dir = deliver(tmp_path, found_objects=[found("2020-01-01T12:00", nature="x" * 50)])
+    preview = preview_found_objects(spark, data_dir)
     output = capsys.readouterr().out
     assert "|" + "x" * 17 + "...|" in output
     assert "date_and_time of the first row: 2020-01-01T04:00:00-08:00" in output
@@ -79,3 +85,34 @@ def test_rankings_are_printed_greatest_first_with_names_uncut(spark, tmp_path, c
     assert printed_names() == [names[-1], *names[:9]]
     assert station_recovery_rate(spark, data_dir).count() == 25
     assert printed_names() == names[1:21]
+
+
+def test_the_nowcast_restores_days_whose_late_rows_are_still_out(spark):
+    """Every day has ten losses: six come the next day, three a day later and one after five days."""
+    days = [date(2020, 3, 1) + timedelta(n) for n in range(20)]
+    lags = [1] * 6 + [2] * 3 + [5]
+    exports = [(day, day + timedelta(lag)) for day in days for lag in lags]
+    losses = [loss(f"{day}T12:00", exported=str(exported)) for day, exported in exports if exported <= days[-1]]
+    rows = rows_of(nowcast(as_frame(spark, "loss_reports", losses)).select("day", "reported", "expected_losses"))
+    assert [reported for _, reported, _ in rows[-5:]] == [10, 9, 9, 9, 6]
+    assert [expected for *_, expected in rows] == pytest.approx([10] * 19)
+
+
+def test_only_a_busy_desks_silence_is_an_outage(spark):
+    days = [date(2020, 1, 1) + timedelta(n) for n in range(200)]
+    active = {"busy": days[:100] + days[105:], "closed": days[:190], "quiet": days[::30]}
+    objects = [found(f"{day}T12:00", station=code) for code in active for day in active[code]]
+    outages = silences(as_frame(spark, "found_objects", objects))
+    assert rows_of(outages.select("station_id", "first_day", "n_days", "ongoing")) == [
+        ("busy", days[100], 5, False),
+        ("closed", days[190], 10, True),
+    ]
+
+
+def test_a_renamed_type_shows_as_drift(spark):
+    kinds = {"2019-05-10": ["bags", "bags", "bags", "keys"], "2020-05-10": ["luggage", "luggage", None, "keys"]}
+    losses = as_frame(spark, "loss_reports", [loss(day, kind=kind) for day in kinds for kind in kinds[day]])
+    assert rows_of(mix_drift(losses.withColumn("source", F.lit("losses")))) == [
+        ("losses", date(2019, 5, 1), 4, 0, None, None, None),
+        ("losses", date(2020, 5, 1), 4, 4, 0.75, "bags", -0.75),
+    ]

@@ -7,8 +7,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from claimdesk.domain import NO_STATION
+from claimdesk.session import session_settings
 from claimdesk.sources.feeds import LOSS_FEED
-from claimdesk.sources.files import explore_csv, read_csv, read_json
+from claimdesk.sources.files import explore_csv, read_csv, read_json, read_lines
 from claimdesk.sources.register import listed_stations
 from tests.support.comparison import rows_of
 from tests.support.tables import as_frame, at, station
@@ -19,7 +20,7 @@ RECORDS = [{"fields": {"code": "007", "size": 2}}, {"fields": {"size": 3}}]
 
 def test_a_feed_is_typed_renamed_and_filled(spark, tmp_path):
     lines = [
-        f"﻿{LOSS_FEED.header}",
+        f"\ufeff{LOSS_FEED.header}",
         '2019-12-31T23:30:00+01:00;Halt ;0087;"wheel; 26""";a\\b;declared',
         "yesterday;;;bag;;declared",
         "2019-07-04T06:15:00Z;Halt",
@@ -60,7 +61,8 @@ def test_exploring_infers_types_but_keeps_codes_as_text(spark, tmp_path):
 )
 def test_json_is_read_in_any_layout(spark, tmp_path, text, schema):
     (tmp_path / "records.json").write_text(text)
-    rows = read_json(spark, str(tmp_path), schema, ["fields.code AS code", "fields.size * 2 AS twice"], {"code": "none"})
+    columns = ["fields.code AS code", "fields.size * 2 AS twice"]
+    rows = read_json(spark, str(tmp_path), schema, columns, fill={"code": "none"})
     assert rows_of(rows) == [("007", 4), ("none", 6)]
 
 
@@ -70,6 +72,21 @@ def test_json_that_is_cut_off_fails_the_read(spark, tmp_path):
         read_json(spark, str(tmp_path), "fields struct<size: bigint>").collect()
 
 
+def test_a_time_without_an_offset_is_one_of_the_networks_zone(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("t\n2019-07-04T08:15:00\n")
+    assert rows_of(read_csv(spark, str(tmp_path), "t timestamp")) == [(at("2019-07-04T06:15:00"),)]
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    files = {"long": [f"line {n}" if n % 7 else "" for n in range(1, 3000)], "short": ["only"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        numbered = rows_of(read_lines(spark, str(tmp_path)))
+    expected = [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, 1)]
+    assert [(path.rpartition("/")[2], number, text) for path, number, text in numbered] == expected
+
+
 def test_each_code_is_listed_once(spark):
     records = [station("1", "Second", recordid="b"), station("1", None, recordid="a"), station(None)]
     stations = listed_stations(as_frame(spark, "station_records", records))

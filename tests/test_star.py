@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pytest
 
-from claimdesk.cli import main
 from claimdesk.domain import NO_STATION
 from claimdesk.operators.quality import QualityError
 from claimdesk.plans.audit import count_keys, verify_star
@@ -16,47 +15,13 @@ from claimdesk.plans.stations import build_stations_dim
 from claimdesk.plans.tables import FOUND_FACT, LOSS_FACT, STAR, STATIONS, TIME
 from claimdesk.plans.time_dimension import time_dimension
 from claimdesk.reports.headline import stored_rankings
-from claimdesk.sources.feeds import FOUND_FEED, LOSS_FEED, TEMPERATURE_FEED
+from claimdesk.sources.feeds import FOUND_FEED, LOSS_FEED
 from claimdesk.sources.landing import Landing
 from tests.support.comparison import assert_same_rows, rows_of, stated_rows
 from tests.support.faults import Stopped, stop_at_move
+from tests.support.source_files import FILES, REGISTER, run, source_files
 from tests.support.tables import as_frame, at, data_files, deliver, found, loss, station
 
-REGISTER = [
-    station("0087", "Central", latitude_entreeprincipale_wgs84="48.5", longitude_entreeprincipale_wgs84="unknown"),
-    station("0088", "Central", "4X"),
-]
-FILES = {
-    "losses.csv": [
-        LOSS_FEED.header,
-        "2019-12-31T23:30:00Z;Central;0087;bag;a/b: c;declared",
-        "2019-12-31T23:30:00Z;Central;0087;bag;a/b: c;declared",
-        "2016-01-01T12:00:00+01:00;;;bag;a/b: c;declared",
-        "never;Central;0088;bag;;declared",
-        "2016-01-01T12:00:00+01:00;Closed;0099;bag;a/b: c;declared",
-    ],
-    "found.csv": [
-        FOUND_FEED.header,
-        "2019-03-30T12:00:00+01:00;2019-03-31T12:00:00+02:00;Central;0087;bag;bags;handed in",
-        "2019-03-31T12:00:00+02:00;2019-03-30T12:00:00+01:00;Central;0087;bag;bags;handed in",
-        "2019-03-30T12:00:00+01:00;;Central;0088;bag;bags;handed in",
-        "2019-03-30T12:00:00+01:00;;Central;0088;bag;bags;handed in",
-    ],
-    "temperatures.csv": [TEMPERATURE_FEED.header, "2020-01-01;07;Seven;4.5;2.0;3.25", "2019-12-31;07;Seven;0;1;0.5"],
-    "stations.json": [json.dumps(REGISTER)],
-}
-
-
-def source_files(folder: Path, changes: dict[str, list[str]] | None = None) -> str:
-    folder.mkdir()
-    for name, lines in (FILES | (changes or {})).items():
-        (folder / name).write_text("\n".join(lines), encoding="utf-8")
-    return str(folder)
-
-
-def run(tmp_path: Path, *arguments: str) -> int:
-    return main([*arguments, "--log-file", str(tmp_path / "run.log")])
-
 
 def table_files(warehouse) -> list[set[Path]]:
     return [data_files(spec.within(warehouse).folder) for spec in STAR]
@@ -107,7 +72,10 @@ def test_the_load_builds_the_star_and_the_rankings_read_it(spark, warehouse, tmp
     [
         ({"stations.json": ["[]"]}, ["failed", "skipped", "skipped", "skipped"]),
         ({"losses.csv": [LOSS_FEED.header]}, ["written", "written", "failed", "skipped"]),
-        ({"temperatures.csv": [*FILES["temperatures.csv"], "2020-01-01;07;;;;"]}, ["written", "written", "failed", "skipped"]),
+        (
+            {"temperatures.csv": [*FILES["temperatures.csv"], "2020-01-01;07;;;;"]},
+            ["written", "written", "failed", "skipped"],
+        ),
         ({"found.csv": [FOUND_FEED.header]}, ["written", "written", "written", "failed"]),
     ],
     ids=["no stations", "no losses", "a reading twice", "no finds"],

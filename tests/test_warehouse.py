@@ -4,6 +4,7 @@ from itertools import count
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from claimdesk.operators.frames import literal_frame
@@ -74,6 +75,18 @@ def test_a_stop_at_any_rename_leaves_the_old_or_the_new_table(spark, warehouse,
     assert rows_of(table.read()) == AFTER[mode]
 
 
+def test_tasks_that_die_half_way_leave_no_rows_behind(spark, warehouse):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("The task is lost.")
+
+    rows = spark.range(100_000, numPartitions=2)
+    table = warehouse.table("t")
+    table.write(rows.mapInArrow(dying_once, rows.schema), checks=[unique_key("id")])
+    assert table.read().count() == 100_000
+
+
 def test_a_table_can_be_rewritten_from_itself_after_a_stop(spark, warehouse):
     table = warehouse.table("t", ["code"])
     table.write(literal_frame(spark, BEFORE, SCHEMA))
@@ -91,17 +104,20 @@ def test_replaced_files_are_kept(spark, warehouse):
     assert replaced < {file.name for file in data_files(warehouse.folder)}
 
 
-def test_an_append_may_add_columns_but_not_change_the_layout(spark, warehouse):
+def test_an_append_may_add_columns_but_not_change_the_layout_or_a_type(spark, warehouse):
     table = warehouse.table("t", ["code"])
     table.write(literal_frame(spark, [("01", 1)], "code string, n int"), notes={"a": 1})
     table.write(literal_frame(spark, [("01", "x", 2)], SCHEMA), Mode.APPEND, notes={"b": 2})
     assert (rows_of(table.read()), table.notes()) == ([("01", 1, None), ("01", 2, "x")], {"a": 1, "b": 2})
     with pytest.raises(ValueError, match="partitioned by"):
         warehouse.table("t", ["kind"]).write(literal_frame(spark, CHANGE, SCHEMA), Mode.APPEND)
+    with pytest.raises(ValueError, match="holds the column n:int"):
+        table.write(literal_frame(spark, [("01", "many")], "code string, n string"), Mode.APPEND)
 
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, warehouse):
-    rows = spark.range(200_000, numPartitions=8).withColumn("code", F.when(F.col("id") % 3 > 0, "hot").otherwise("cold"))
+    code = F.when(F.col("id") % 3 > 0, "hot").otherwise("cold")
+    rows = spark.range(200_000, numPartitions=8).withColumn("code", code)
     table = warehouse.table("t", ["code"])
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
         table.write(rows)
