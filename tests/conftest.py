@@ -16,10 +16,9 @@ from tests.support.tables import deliver
 def spark() -> SparkSession:
     """A session that is set up against the jobs: a foreign time zone, and partition types inferred."""
     settings = {
-        # Tasks get a second attempt. Queries are many and tiny, which suits the quick compiler.
+        # As on a cluster, a task that fails is tried again.
         "spark.master": "local[*, 2]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -1,5 +1,7 @@
 """The command line, apart from the commands on the star, which are tested with it."""
 
+from pathlib import Path
+
 import pytest
 
 from claimdesk.cli import main
@@ -21,6 +23,11 @@ def test_every_job_is_a_command(capsys):
     assert all(job.__name__.replace("_", "-") in listing for job in JOBS)
 
 
+def test_every_job_is_documented():
+    catalog = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [job for job in JOBS if f"`{job.__name__.replace('_', '-')}`" not in catalog] == []
+
+
 def test_a_result_can_be_saved(spark, run, small_sample, tmp_path):
     assert run("recovery-by-property", "--data", small_sample, "--save", str(tmp_path / "result")) == 0
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), stated_rows("recovery_by_property", small_sample))
