@@ -20,6 +20,8 @@ TARGET_FILE_BYTES = 128 * 2**20
 def partition_files(table: Table) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` per partition, from the listing alone."""
     files = list_data_files(table.spark, table.folder)
+    # An empty table has no folders to take the partition columns from.
+    files = files.withColumns({c: F.lit(None).cast("string") for c in table.partition_by if c not in files.columns})
     return files.groupBy(*table.partition_by).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 

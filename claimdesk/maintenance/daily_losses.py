@@ -26,6 +26,8 @@ def load_exports(table: Table, losses: DataFrame, stations: DataFrame, readings:
     new = sorted(offered - loaded)
     if not new:
         log.info("table %s: no new export among the %d offered", table.name, len(offered))
+        if not table.exists():
+            append_loss_facts(table, losses, stations, readings, keep=["export_date"])
         return []
 
     export_date = F.col("export_date")

@@ -1,22 +1,19 @@
 """Proof that appends, backfills and compactions have left the loss facts as a rebuild would make them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimdesk.maintenance.temperatures import revised_readings
 from claimdesk.operators.reconcile import compare_groups
-from claimdesk.plans.facts import loss_facts, publish_loss_facts
+from claimdesk.plans.facts import existing_loss_facts, loss_facts
 from claimdesk.plans.tables import LOSS_FACT
-from claimdesk.sinks.warehouse import Warehouse
+from claimdesk.sinks.warehouse import Warehouse, as_partitioned
 from claimdesk.sources.landing import Landing
 
 
 def fact_differences(stored: DataFrame, losses: DataFrame, stations: DataFrame, readings: DataFrame) -> DataFrame:
     """Compare each partition of the stored facts, ids aside, with the facts that the sources give now."""
     rebuilt = loss_facts(losses, stations, readings).drop(LOSS_FACT.key)
-    # A folder name cannot tell empty text from null.
-    as_stored = rebuilt.withColumns({name: F.nullif(name, F.lit("")) for name in LOSS_FACT.partition_by})
-    return compare_groups(as_stored, stored, LOSS_FACT.partition_by)
+    return compare_groups(as_partitioned(rebuilt, LOSS_FACT.partition_by), stored, LOSS_FACT.partition_by)
 
 
 def reconcile_loss_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -25,9 +22,6 @@ def reconcile_loss_fact(spark: SparkSession, data_dir: str, warehouse_dir: str |
     A warehouse without that table first gets one from the original readings.
     """
     landing = Landing(spark, data_dir)
-    losses, stations, readings = landing["loss_reports"], landing.stations(), landing["county_temperatures"]
-    table = LOSS_FACT.within(Warehouse(spark, warehouse_dir))
-    if not table.exists():
-        publish_loss_facts(table, losses, stations, readings)
-    present_readings = revised_readings(readings, landing["temperature_revisions"])
-    return fact_differences(table.read(), losses, stations, present_readings)
+    table = existing_loss_facts(landing, Warehouse(spark, warehouse_dir))
+    readings = revised_readings(landing["county_temperatures"], landing["temperature_revisions"])
+    return fact_differences(table.read(), landing["loss_reports"], landing.stations(), readings)

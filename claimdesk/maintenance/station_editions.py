@@ -142,6 +142,9 @@ def upsert_station_editions(spark: SparkSession, data_dir: str, warehouse_dir: s
     table = Warehouse(spark, warehouse_dir).table(ALL_STATIONS_TABLE)
     for (year,) in sorted(editions.select("edition_year").distinct().collect()):
         merge_edition(table, _edition(editions, year), year)
+    if not table.exists():
+        # No edition has come yet. Merging an empty one gives the table its columns.
+        merge_edition(table, editions, year=0)
     return table.read()
 
 

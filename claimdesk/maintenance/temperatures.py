@@ -9,8 +9,7 @@ from claimdesk.domain import NO_STATION, OBJECT_KEY, READING_KEY, TEMPERATURES
 from claimdesk.functions.clock import local_date
 from claimdesk.operators.frames import first_per_key, union_all
 from claimdesk.operators.quality import row_count, unique_key
-from claimdesk.plans.facts import publish_loss_facts
-from claimdesk.plans.tables import LOSS_FACT
+from claimdesk.plans.facts import existing_loss_facts
 from claimdesk.plans.weather import TEMPERATURE_TABLE, repaired_readings, station_counties
 from claimdesk.scratch import materialize
 from claimdesk.sinks.warehouse import Mode, Table, Warehouse
@@ -95,9 +94,6 @@ def backfill_fact_temperatures(spark: SparkSession, data_dir: str, warehouse_dir
     A warehouse without that table first gets one from the original readings.
     """
     landing = Landing(spark, data_dir)
-    stations = materialize(landing.stations())
-    table = LOSS_FACT.within(Warehouse(spark, warehouse_dir))
-    if not table.exists():
-        publish_loss_facts(table, landing["loss_reports"], stations, landing["county_temperatures"])
-    changed = backfill_temperatures(table, stations, landing["temperature_revisions"])
+    table = existing_loss_facts(landing, Warehouse(spark, warehouse_dir))
+    changed = backfill_temperatures(table, materialize(landing.stations()), landing["temperature_revisions"])
     return changed.select(*OBJECT_KEY, *TEMPERATURES, "old_avg_temperature")

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from claimdesk.domain import LOSS_KEY
 from claimdesk.functions.clock import micros
-from claimdesk.functions.numbers import floor_divide, raised_to, sum_or_zero
+from claimdesk.functions.numbers import floor_divide, raised_to, sum_if
 from claimdesk.matching.candidates import FOUND_AFTER, FOUND_BEFORE
-from claimdesk.operators.frames import repeat_rows, union_all
+from claimdesk.operators.frames import repeat_rows, union_all, where_filled
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.landing import Landing
 
@@ -74,7 +74,7 @@ def _blocks(losses: DataFrame, found: DataFrame) -> DataFrame:
     """Count equal ``losses`` and equal ``finds``, and place them in blocks.
 
     ``at`` is the time of a loss, or the earliest time of a loss that may take the object. An object stays
-    available for one window from then, so it belongs to its own block and, as ``carried``, to the next.
+    available for one window from then, so it belongs to its own block and is carried into the next.
     """
     records = union_all(
         [
@@ -83,15 +83,17 @@ def _blocks(losses: DataFrame, found: DataFrame) -> DataFrame:
         ]
     )
     is_loss, count = F.col("is_loss"), F.col("count")
-    groups = records.dropna(subset=list(LOSS_KEY)).groupBy(*records.columns).count()
-    return groups.select(
-        *LOSS_KEY,
+    groups = where_filled(records, *LOSS_KEY).groupBy(*records.columns).count()
+    timed = groups.select(
+        *_KEY,
         "recovery_date",
         F.when(is_loss, count).otherwise(0).alias("losses"),
         F.when(is_loss, 0).otherwise(count).alias("finds"),
         (F.unix_micros("date_and_time") - F.when(is_loss, 0).otherwise(micros(FOUND_AFTER))).alias("at"),
-        F.explode(F.when(is_loss, F.lit([0])).otherwise(F.lit([0, 1]))).alias("carried"),
-    ).withColumn("block", floor_divide("at", _WINDOW) + F.col("carried"))
+    )
+    own = floor_divide("at", _WINDOW)
+    blocks = F.when(F.col("losses") > 0, F.array(own)).otherwise(F.array(own, own + 1))
+    return timed.withColumn("block", F.explode(blocks))
 
 
 def _with_bounds(blocks: DataFrame) -> DataFrame:
@@ -128,7 +130,7 @@ def _entries(blocks: DataFrame) -> DataFrame:
         F.max("served").alias("served"),
         F.max("floor").alias("floor"),
         F.min("ceiling").alias("ceiling"),
-        sum_or_zero(F.col("finds") * F.col("carried")).alias("carried_in"),
+        sum_if(F.col("at") < F.col("block") * _WINDOW, "finds").alias("carried_in"),
     )
     may_take_new_objects = F.col("served") + F.col("ceiling") > F.col("carried_in")
     in_order = F.sort_array(F.collect_list(F.struct("block", "served", "floor", "ceiling", "carried_in")))
@@ -167,7 +169,7 @@ def _pairs(ranges: DataFrame) -> DataFrame:
     """
     is_loss, start, end = F.col("losses") > 0, F.col("start"), F.col("end")
     so_far = Window.partitionBy(*_BLOCK).orderBy(start, is_loss, "at").rowsBetween(_START, 0)
-    record = F.struct("date_and_time", "recovery_date", "end")
+    record = F.struct("at", "recovery_date", "end")
     met = ranges.select(
         *_KEY,
         start,
@@ -176,8 +178,11 @@ def _pairs(ranges: DataFrame) -> DataFrame:
         F.last(F.when(~is_loss, record), ignorenulls=True).over(so_far).alias("object"),
     )
     overlap = F.when(F.isnotnull("object"), F.least("loss.end", "object.end") - start)
-    taken = (F.col("object.date_and_time"), F.col("object.recovery_date"), overlap)
+    found_at = F.timestamp_micros(F.col("object.at") + micros(FOUND_AFTER))
+    taken = (found_at, F.col("object.recovery_date"), overlap)
     not_taken = (F.lit(None), F.lit(None), F.col("unserved"))
     return met.where(F.isnotnull("loss")).select(
-        "loss.date_and_time", *_KEY, F.stack(F.lit(2), *taken, *not_taken).alias("found_at", "recovery_date", "copies")
+        F.timestamp_micros("loss.at").alias("date_and_time"),
+        *_KEY,
+        F.stack(F.lit(2), *taken, *not_taken).alias("found_at", "recovery_date", "copies"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimdesk.functions.clock import local_date
 from claimdesk.functions.numbers import sum_if
 from claimdesk.models.evaluation import Backtest
+from claimdesk.operators.frames import where_filled
 from claimdesk.scratch import checkpoint
 from claimdesk.sources.landing import Landing
 
@@ -30,7 +31,7 @@ _SEASON_LIMITS = (0.6, 1.6)
 
 def daily_counts(losses: DataFrame) -> DataFrame:
     """The ``losses`` per station and local ``day``, for the days that have any."""
-    located = losses.dropna(subset=["date_and_time", "station_id"])
+    located = where_filled(losses, "date_and_time", "station_id")
     return located.groupBy("station_id", local_date("date_and_time").alias("day")).agg(F.count("*").alias("losses"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.functions.clock import local_weekday
-from claimdesk.operators.frames import overall
+from claimdesk.operators.frames import overall, where_filled
 from claimdesk.scratch import checkpoint
 from claimdesk.sources.landing import Landing
 
@@ -19,7 +19,7 @@ _MAX_STARTS = 20
 
 def station_profiles(found: DataFrame, min_objects: int = MIN_OBJECTS) -> DataFrame:
     """Per station with enough objects, a ``profile``: its share of each type, then of each weekday."""
-    complete = found.dropna(subset=["date_and_time", "station_id", "property_type"])
+    complete = where_filled(found, "date_and_time", "station_id", "property_type")
     counts = complete.groupBy("station_id", "property_type", local_weekday("date_and_time").alias("weekday")).count()
     traits = F.array(F.concat(F.lit("type "), "property_type"), F.concat(F.lit("weekday "), "weekday"))
     per_trait = checkpoint(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimdesk.functions.recovery import recovery_counts
+from claimdesk.operators.frames import where_filled
 from claimdesk.scratch import materialize
 from claimdesk.sources.landing import Landing
 
@@ -25,7 +26,7 @@ def fit_station_effects(found: DataFrame) -> DataFrame:
     1 over all objects. The objects are read once; the sweeps run on their counts.
     """
     pair = ["station_id", "property_type"]
-    cells = materialize(found.dropna(subset=pair).groupBy(*pair).agg(*recovery_counts()))
+    cells = materialize(where_filled(found, *pair).groupBy(*pair).agg(*recovery_counts()))
     rates = cells.groupBy("property_type").agg((F.sum("recovered") / F.sum("found")).alias("type_rate"))
     rates = rates.withColumn("settled_rate", F.col("type_rate"))
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,11 @@ def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructT
     return frame if rows else frame.limit(0)
 
 
+def where_filled(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep the rows in which none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
+    return rows.where(reduce(and_, map(F.isnotnull, columns)))
+
+
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

@@ -102,6 +102,15 @@ def publish_found_facts(
     return observed
 
 
+def existing_loss_facts(landing: Landing, warehouse: Warehouse) -> Table:
+    """The warehouse's loss fact table, which is first built from the landing tables if there is none."""
+    table, losses = LOSS_FACT.within(warehouse), landing["loss_reports"]
+    if not table.exists():
+        notes = {"export_dates": export_dates(losses)}
+        append_loss_facts(table, losses, landing.stations(), landing["county_temperatures"], notes)
+    return table
+
+
 def build_loss_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build, check and publish the ``loss_declaration`` table, and return it."""
     landing = Landing(spark, data_dir)

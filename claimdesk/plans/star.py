@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from claimdesk.domain import READING_KEY
-from claimdesk.operators.frames import literal_frame
+from claimdesk.operators.frames import literal_frame, where_filled
 from claimdesk.operators.quality import QualityError, enforce, unique_key
 from claimdesk.plans.facts import publish_found_facts, publish_loss_facts
 from claimdesk.plans.stations import station_checks, stations_dimension
@@ -136,7 +136,7 @@ def _publish(spec: TableSpec, sources: Sources, warehouse: Warehouse, notes: dic
     if spec is FOUND_FACT:
         return publish_found_facts(table, sources.found, stations, sources.readings, notes)
     # A county and day that came twice would double every fact that joins to it.
-    joinable = sources.readings.dropna(subset=list(READING_KEY))
+    joinable = where_filled(sources.readings, *READING_KEY)
     enforce(joinable, TEMPERATURE_TABLE, [*temperature_checks(), unique_key(*READING_KEY)])
     return publish_loss_facts(table, sources.losses, stations, sources.readings, notes)
 

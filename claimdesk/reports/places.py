@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimdesk.functions.clock import local_year
 from claimdesk.functions.numbers import percent, sum_or_zero
-from claimdesk.operators.frames import overall, rollup_levels, top_per_key
+from claimdesk.operators.frames import overall, rollup_levels, top_per_key, where_filled
 from claimdesk.plans.stations import at_known_stations
 from claimdesk.scratch import checkpoint
 from claimdesk.sources.landing import Landing, feed_counts
@@ -63,14 +63,14 @@ def frequent_pairs(losses: DataFrame, per_mille: int = FREQUENT_PER_MILLE) -> Da
     would save nothing.
     """
     pair = ["station_id", "property_nature"]
-    counts = checkpoint(losses.dropna(subset=pair).groupBy(*pair).agg(F.count("*").alias("estimated_losses")))
+    counts = checkpoint(where_filled(losses, *pair).groupBy(*pair).agg(F.count("*").alias("estimated_losses")))
     with_total = counts.withColumn("total_losses", overall(counts, F.sum("estimated_losses")))
     return with_total.where(F.col("estimated_losses") * 1000 >= F.col("total_losses") * per_mille)
 
 
 def categories_as_of(losses: DataFrame, editions: DataFrame, stations: DataFrame) -> DataFrame:
     """Losses per year, the station's category in the last edition up to that year, and its category now."""
-    located = losses.dropna(subset=["date_and_time", "station_id"])
+    located = where_filled(losses, "date_and_time", "station_id")
     counts = located.groupBy("station_id", local_year("date_and_time").alias("year")).count()
     next_edition = F.lead("edition_year").over(Window.partitionBy("station_id").orderBy("edition_year"))
     periods = listed_stations(editions, "edition_year").select(

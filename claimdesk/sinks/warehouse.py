@@ -12,14 +12,15 @@ and needs a file system whose renames are atomic. A reader that is under way whi
 missing file, and has to start again.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from enum import Enum
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from claimdesk.operators.quality import Check, enforce
 from claimdesk.scratch import scratch_folder, unique_name
@@ -28,6 +29,7 @@ from claimdesk.sinks.filesystem import FileSystem
 from claimdesk.sources.files import read_parquet
 
 _DESCRIPTION = "_table.json"
+_PARALLEL_MOVES = 8
 
 # Spark's default INT96 timestamps carry no statistics, so filters on time could not skip data.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS", **SMALL_FILE_SETTINGS}
@@ -114,7 +116,7 @@ class Table:
         """
         if not self.partition_by:
             return F.lit(True)
-        folder_names = ", ".join(f"nullif(string({name}), '')" for name in self.partition_by)
+        folder_names = ", ".join(f"nullif(string(`{name}`), '')" for name in self.partition_by)
         partition = f"md5(to_json(array({folder_names})))"
         touched = rows.select(*self.partition_by).distinct().selectExpr(partition).collect()
         digests = ", ".join(f"'{digest}'" for (digest,) in touched)
@@ -140,7 +142,9 @@ class Table:
         over many tasks. Turn it off if the rows are already distributed as the files should be.
         """
         folder = f"{self._commits}/{unique_name()}"
-        arranged = rows.hint("rebalance", *self.partition_by) if rebalance and self.partition_by else rows
+        arranged = rows
+        if rebalance and self.partition_by:
+            arranged = as_partitioned(rows, self.partition_by).hint("rebalance", *self.partition_by)
         with session_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if self.partition_by else _WRITE_SETTINGS):
             arranged.write.options(**_WRITE_OPTIONS).partitionBy(*self.partition_by).parquet(f"{folder}/new")
         return Staged(self.spark, self.name, folder, rows.schema)
@@ -170,7 +174,8 @@ class Table:
         if self._files.exists(f"{self._pending}/new"):
             levels = commit["levels"]
             depths = {Mode.OVERWRITE: 0, Mode.REPLACE_PARTITIONS: levels, Mode.APPEND: levels + 1}
-            self._move_in("", depths[Mode(commit["mode"])])
+            with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+                self._move_in("", depths[Mode(commit["mode"])], pool.map)
         self._files.move(self._pending, f"{self._commits}/{commit['name']}")
 
     def _widened(self, stored: StructType, new: StructType) -> StructType:
@@ -180,7 +185,7 @@ class Table:
                 raise ValueError(f"Table {self.name} holds the column {stored[field.name].simpleString()}")
         return StructType([*stored, *(field for field in new if field.name not in stored.names)])
 
-    def _move_in(self, part: str, depth: int) -> None:
+    def _move_in(self, part: str, depth: int, for_each: Callable = map) -> None:
         """Merge ``depth`` levels of pending folders into the table; below them, new replaces old."""
         new, current, old = f"{self._pending}/new{part}", self.folder + part, f"{self._pending}/old{part}"
         if not self._files.exists(current):
@@ -189,9 +194,9 @@ class Table:
             self._files.move(current, old)
             self._files.move(new, current)
         else:
-            for name in self._files.names(new):
-                is_partition = "=" in name
-                self._move_in(f"{part}/{name}", depth - 1 if is_partition else 0)
+            names = self._files.names(new)
+            depths = [depth - 1 if _is_partition(name) else 0 for name in names]
+            list(for_each(self._move_in, [f"{part}/{name}" for name in names], depths))
 
     def _pending_commit(self) -> dict:
         return self._files.read_json(f"{self._pending}/commit.json")
@@ -213,3 +218,13 @@ class Warehouse:
     def table(self, name: str, partition_by: Sequence[str] | None = None) -> Table:
         """A handle on one table, which need not exist yet."""
         return Table(self.spark, self.folder, name, partition_by)
+
+
+def as_partitioned(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows as a partitioned table gives them back: a folder name cannot tell empty text from null."""
+    texts = [name for name in partition_by if isinstance(rows.schema[name].dataType, StringType)]
+    return rows.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
+
+
+def _is_partition(name: str) -> bool:
+    return "=" in name

@@ -76,4 +76,4 @@ def listed_stations(records: DataFrame, *per: str) -> DataFrame:
 
 def station_codes(records: DataFrame) -> DataFrame:
     """The codes that the register lists, as ``station_id``, for semi and anti joins. Codes may repeat."""
-    return records.select(F.col(CODE).alias("station_id")).dropna()
+    return records.where(F.isnotnull(CODE)).select(F.col(CODE).alias("station_id"))

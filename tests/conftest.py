@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from claimdesk.session import create_session
 from claimdesk.sinks.warehouse import Warehouse
+from claimdesk.sources.landing import SCHEMAS
 from tests.support.awkward import awkward_tables
 from tests.support.tables import deliver
 
@@ -52,6 +53,11 @@ def awkward(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
     return deliver(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return deliver(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+
+
 @pytest.fixture(params=["awkward", "small_sample"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Runs a test on both the awkward tables and the small sample."""

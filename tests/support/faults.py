@@ -14,11 +14,11 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_at_move(number: int = 0, when: Callable[[str], bool] = lambda target: True) -> Iterator[None]:
-    """Let ``number`` renames to matching targets succeed, and raise ``Stopped`` instead of the next."""
+    """Let ``number`` renames to matching targets succeed, and raise ``Stopped`` instead of all later ones."""
     move, calls = FileSystem.move, count()
 
     def stopping_move(files: FileSystem, source: str, target: str) -> None:
-        if when(target) and next(calls) == number:
+        if when(target) and next(calls) >= number:
             raise Stopped(target)
         move(files, source, target)
 

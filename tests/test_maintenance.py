@@ -12,7 +12,7 @@ from claimdesk.maintenance.dashboard import DASHBOARD_TABLE, refresh_daily_dashb
 from claimdesk.maintenance.found_updates import merge_found_updates, merge_updates, merged_objects_table
 from claimdesk.maintenance.new_instants import extend_time_dim
 from claimdesk.maintenance.reconciliation import reconcile_loss_fact
-from claimdesk.maintenance.station_editions import gate_station_editions, merge_edition
+from claimdesk.maintenance.station_editions import gate_station_editions, merge_edition, upsert_station_editions
 from claimdesk.maintenance.temperatures import backfill_fact_temperatures, merge_revisions
 from claimdesk.operators.quality import QualityError
 from claimdesk.plans.facts import build_loss_fact
@@ -63,6 +63,13 @@ def test_daily_loads_continue_a_full_build(spark, warehouse, tmp_path):
     assert facts.count() == facts.select(LOSS_FACT.key).distinct().count() == 3
 
 
+def test_tables_can_be_maintained_before_any_row_has_come(spark, warehouse, empty):
+    for job in (append_loss_exports, backfill_fact_temperatures, reconcile_loss_fact, upsert_station_editions):
+        result = job(spark, empty, warehouse.folder)
+        assert result.isEmpty() and "station_id" in result.columns
+    assert compact_facts(LOSS_FACT.within(warehouse)).isEmpty()
+
+
 def test_merging_updates_again_changes_nothing(spark, warehouse, awkward):
     first = merge_found_updates(spark, awkward, warehouse.folder).toArrow()
     assert_same_rows(merge_found_updates(spark, awkward, warehouse.folder), first)
