@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, FloatType, TimestampType
 
+from claimdesk.functions.numbers import sum_if
 from claimdesk.functions.parsing import field_text, parse_date, parse_float, parse_instant, split_fields
-from claimdesk.ingest.headers import data_lines, per_feed, refused_files
+from claimdesk.ingest.headers import data_lines, file_inventory, per_feed, refused_files
 from claimdesk.ingest.refusals import report_refused
 from claimdesk.operators.frames import union_all, with_computed
 from claimdesk.operators.quality import enforce, row_count
+from claimdesk.scratch import checkpoint
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.feeds import FEEDS, FOUND_FEED, LOSS_FEED, TEMPERATURE_FEED, Feed
 from claimdesk.sources.files import SEPARATOR
@@ -30,7 +32,8 @@ def typed_rows(lines: DataFrame, feed: Feed) -> DataFrame:
 def ingest_feed(lines: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
     """The typed rows of one feed's downloads. Files with a wrong header go to ``refused_<feed>_files``."""
     lines = lines.where(F.col("feed") == feed.name)
-    refused = report_refused(refused_files(lines), "file_id", warehouse.table(f"refused_{feed.name}_files"))
+    refusals = warehouse.table(f"refused_{feed.name}_files")
+    refused = report_refused(refused_files(file_inventory(lines)), "file_id", refusals)
     return typed_rows(data_lines(lines, refused), feed)
 
 
@@ -40,9 +43,10 @@ def quarantine_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     Nothing is published unless the staged tables together hold exactly as many rows as there were data
     lines. Returns the quarantine.
     """
-    refused = report_refused(refused_files(lines), "file_id", warehouse.table("refused_files"))
-    covered = data_lines(lines, refused)
-    split = _split(covered)
+    files = checkpoint(file_inventory(lines))
+    n_covered = files.agg(sum_if(F.col("accepted"), "data_lines")).first()[0]
+    refused = report_refused(refused_files(files), "file_id", warehouse.table("refused_files"))
+    split = _split(data_lines(lines, refused))
 
     offending = with_computed(split, {"reason": per_feed(_fault)}).where(F.isnotnull("reason"))
     outputs = {QUARANTINE_TABLE: offending.select(*lines.columns, "reason")}
@@ -52,7 +56,7 @@ def quarantine_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     staged = {name: warehouse.table(name).stage(rows) for name, rows in outputs.items()}
     stored_lines = union_all(part.rows.select("file_id") for part in staged.values())
-    enforce(stored_lines, "export_lines", [row_count(covered.count())])
+    enforce(stored_lines, "export_lines", [row_count(n_covered)])
     for name, part in staged.items():
         warehouse.table(name).commit(part)
     return warehouse.table(QUARANTINE_TABLE).read()

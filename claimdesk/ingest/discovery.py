@@ -13,7 +13,7 @@ from claimdesk.functions.parsing import (
     parse_wall_clock,
     split_fields,
 )
-from claimdesk.ingest.headers import data_lines, expected_labels, refused_files
+from claimdesk.ingest.headers import data_lines, expected_labels, file_inventory, refused_files
 from claimdesk.ingest.json_files import with_records
 from claimdesk.operators.frames import union_all
 from claimdesk.scratch import materialize
@@ -106,7 +106,7 @@ def json_members(files: DataFrame) -> DataFrame:
 def infer_export_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the likely type of each column of the CSV downloads that have the right header."""
     lines = Landing(spark, data_dir)["export_lines"]
-    return column_types(data_lines(lines, materialize(refused_files(lines))))
+    return column_types(data_lines(lines, materialize(refused_files(file_inventory(lines)))))
 
 
 def parse_wall_clock_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,11 +27,20 @@ def expected_labels() -> Column:
     return F.coalesce(per_feed(lambda feed: F.lit(feed.labels)), F.array().cast("array<string>"))
 
 
-def refused_files(lines: DataFrame) -> DataFrame:
-    """The files whose first line is absent or, a byte-order mark aside, not exactly their feed's header."""
+def file_inventory(lines: DataFrame) -> DataFrame:
+    """Per file, its ``data_lines`` and whether it is ``accepted``.
+
+    It is if its first line, a byte-order mark aside, is exactly its feed's header.
+    """
     is_right_header = _header() == per_feed(lambda feed: F.lit(feed.header))
-    files = lines.groupBy(*FILE).agg(F.count_if(is_right_header).alias("right_headers"))
-    return files.where("right_headers = 0").select(*FILE)
+    return lines.groupBy(*FILE).agg(
+        (F.count_if(is_right_header) > 0).alias("accepted"), F.count_if(_is_data_line()).alias("data_lines")
+    )
+
+
+def refused_files(inventory: DataFrame) -> DataFrame:
+    """The files of a ``file_inventory`` that are not accepted."""
+    return inventory.where(~F.col("accepted")).select(*FILE)
 
 
 def data_lines(lines: DataFrame, refused: DataFrame) -> DataFrame:

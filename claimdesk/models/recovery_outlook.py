@@ -5,8 +5,6 @@ other. They are fitted on, and applied to, situations rather than single objects
 the optimiser's passes then cost the same however many objects share a situation.
 """
 
-import logging
-
 from pyspark.ml import PipelineModel, Predictor
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -20,13 +18,13 @@ from claimdesk.functions.clock import local_year
 from claimdesk.functions.recovery import delay_hours, has_delay
 from claimdesk.models.evaluation import Backtest
 from claimdesk.models.features import FEATURES, SITUATION, situation_outcomes, with_occasion
+from claimdesk.models.store import ModelStore
 from claimdesk.operators.frames import join_null_safe, literal_frame, overall, union_all
-from claimdesk.scratch import materialize, unique_name
+from claimdesk.scratch import materialize
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.landing import Landing
 
-log = logging.getLogger(__name__)
-
+CHANCE_MODEL, WAIT_MODEL = "recovery_chance", "recovery_wait"
 HOLDOUT_FROM_YEAR = 2019
 
 _HASHED_FEATURES = 2**14
@@ -47,14 +45,14 @@ def fit_recovery_chance(situations: DataFrame, warehouse: Warehouse) -> Pipeline
     """Fit and save a logistic regression of being recovered, from ``situation_outcomes``."""
     examples = situations.selectExpr(*FEATURES, "stack(2, 1D, recovered, 0D, found - recovered) AS (label, weight)")
     model = _fit(LogisticRegression(family="binomial"), examples, _CHANCE_PRIOR, _CHANCE_PENALTY)
-    return _saved(model, warehouse, "recovery_chance")
+    return _saved(model, warehouse, CHANCE_MODEL)
 
 
 def fit_recovery_wait(situations: DataFrame, warehouse: Warehouse) -> PipelineModel:
     """Fit and save a ridge regression of log(1 + hours waited), from ``situation_outcomes``."""
     examples = situations.selectExpr(*FEATURES, "mean_log_wait AS label", "waits AS weight")
     model = _fit(LinearRegression(solver="l-bfgs"), examples, _WAIT_PRIOR, _WAIT_PENALTY)
-    return _saved(model, warehouse, "recovery_wait")
+    return _saved(model, warehouse, WAIT_MODEL)
 
 
 def with_recovery_chance(situations: DataFrame, model: PipelineModel) -> DataFrame:
@@ -153,7 +151,5 @@ def _fit(estimator: Predictor, examples: DataFrame, prior: list[tuple[float, flo
 
 def _saved(model: PipelineModel, warehouse: Warehouse, name: str) -> PipelineModel:
     """Save a new version of a model and load it again, so that scores always come from what was stored."""
-    folder = f"{warehouse.folder}/models/{name}/{unique_name()}"
-    model.save(folder)
-    log.info("saved the model in %s", folder)
-    return PipelineModel.load(folder)
+    store = ModelStore(warehouse, name)
+    return store.load(store.save(model))

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimdesk.functions.clock import hour_start, local_date
+from claimdesk.functions.numbers import sum_if
 from claimdesk.operators.frames import not_yet_stored
 from claimdesk.plans.facts import append_loss_facts
 from claimdesk.plans.stations import at_unknown_stations, is_real_station
 from claimdesk.plans.tables import LOSS_FACT
 from claimdesk.scratch import materialize
+from claimdesk.session import session_settings
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.feeds import LOSS_FEED
 from claimdesk.sources.landing import Landing
@@ -25,6 +27,8 @@ MONITOR_TABLE = "export_quality"
 USUAL_LAG_DAYS = 1
 ALLOWED_LAG_DAYS = 30
 
+_MONITOR_STATE_PARTITIONS = 8
+
 
 def start_loss_facts(
     losses: DataFrame, stations: DataFrame, readings: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -78,32 +82,33 @@ def start_hourly_counts(losses: DataFrame, warehouse: Warehouse, every: str | No
     return start_stream(losses, warehouse, counts.name, apply, every)
 
 
-def export_measures(losses: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per export: its rows, and those with missing fields, with no or an unlisted station, or late."""
+def start_export_monitor(
+    losses: DataFrame, stations: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Keep per export its rows, and those with missing fields, with no or an unlisted station, or late.
+
+    Spark's state store holds running counts per export and station code, which are few however many rows
+    arrive. Only these counts meet the register.
+    """
+    table = warehouse.table(MONITOR_TABLE)
     incomplete = F.expr(" OR ".join(f"{field.name} IS NULL" for field in LOSS_FEED.fields if field.required))
-    listed = stations.select("station_id", F.lit(True).alias("listed"))
-    return (
-        losses.join(listed, "station_id", "left")
-        .withColumn("lag", _lag_days())
-        .groupBy("export_date")
+    counts = (
+        losses.withColumn("lag", _lag_days())
+        .groupBy("export_date", "station_id")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(incomplete).alias("n_missing_required"),
-            F.count_if(~is_real_station()).alias("n_no_station"),
-            F.count_if(is_real_station() & F.isnull("listed")).alias("n_unknown_station"),
             F.count_if(F.col("lag") > USUAL_LAG_DAYS).alias("n_late"),
             F.max("lag").alias("max_lag_days"),
         )
     )
 
+    def apply(batch: Batch) -> None:
+        table.write(_per_export(batch.rows, stations))
 
-def start_export_monitor(
-    losses: DataFrame, stations: DataFrame, warehouse: Warehouse, every: str | None = None
-) -> StreamingQuery:
-    """Keep ``export_measures`` stored. With one row per day, Spark's own state store can hold them all."""
-    table = warehouse.table(MONITOR_TABLE)
-    measures = export_measures(losses, stations)
-    return start_stream(measures, warehouse, table.name, lambda batch: table.write(batch.rows), every, "complete")
+    # A stream keeps its first number of state partitions for good, and writes to each of them in every batch.
+    with session_settings(warehouse.spark, {"spark.sql.shuffle.partitions": str(_MONITOR_STATE_PARTITIONS)}):
+        return start_stream(counts, warehouse, table.name, apply, every, "complete")
 
 
 def stream_loss_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -135,6 +140,22 @@ def stream_export_monitor(spark: SparkSession, data_dir: str, warehouse_dir: str
     return warehouse.table(MONITOR_TABLE).read()
 
 
+def _per_export(counts: DataFrame, stations: DataFrame) -> DataFrame:
+    listed = stations.select("station_id", F.lit(True).alias("listed"))
+    return (
+        counts.join(listed, "station_id", "left")
+        .groupBy("export_date")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_missing_required").alias("n_missing_required"),
+            sum_if(~is_real_station(), "n_rows").alias("n_no_station"),
+            sum_if(is_real_station() & F.isnull("listed"), "n_rows").alias("n_unknown_station"),
+            F.sum("n_late").alias("n_late"),
+            F.max("max_lag_days").alias("max_lag_days"),
+        )
+    )
+
+
 def _lag_days() -> Column:
     """Calendar days from a declaration to the export that brought it; null if it is undated."""
     return F.datediff("export_date", local_date("date_and_time"))

@@ -4,21 +4,24 @@ import logging
 import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from pathlib import Path
 from statistics import fmean, median
 from zoneinfo import ZoneInfo
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Binarizer
 from pyspark.sql import functions as F
 
 from claimdesk.domain import OBJECT_KEY
 from claimdesk.models.forecast import FORECAST_FROM, backtest_forecast, forecast_station_losses
-from claimdesk.models.recovery_outlook import predict_recovery, predict_recovery_delay
+from claimdesk.models.recovery_outlook import CHANCE_MODEL, predict_recovery, predict_recovery_delay
 from claimdesk.models.segments import segment_stations
 from claimdesk.models.station_effects import fit_station_effects, mix_adjusted_recovery
+from claimdesk.models.store import ModelStore
 from claimdesk.sources.landing import Landing
 from tests.support.awkward import awkward_tables
 from tests.support.comparison import records_of, rows_of
+from tests.support.faults import Stopped, stop_at_move
 from tests.support.tables import as_frame, at, deliver, found, loss
 
 PARIS = ZoneInfo("Europe/Paris")
@@ -41,7 +44,18 @@ def test_recovery_chance_beats_the_share_per_type(spark, warehouse, medium_sampl
     baseline = fmean((shares[row["property_type"]] - row["recovered"]) ** 2 for row in scored)
     assert error <= 0.95 * baseline
     assert caplog.records[-1].args[2:] == pytest.approx((error, baseline))
-    assert any(Path(warehouse.folder, "models", "recovery_chance").iterdir())
+    assert ModelStore(warehouse, CHANCE_MODEL).latest_version() == 1
+
+
+def test_the_newest_complete_version_of_a_model_is_loaded(warehouse):
+    store = ModelStore(warehouse, "threshold")
+    first, second, third = (PipelineModel([Binarizer(threshold=threshold)]) for threshold in (1.0, 2.0, 3.0))
+    with pytest.raises(FileNotFoundError):
+        store.load()
+    assert [store.save(first), store.save(second)] == [1, 2]
+    with stop_at_move(), pytest.raises(Stopped):
+        store.save(third)
+    assert [store.load(version).stages[0].getThreshold() for version in (1, None)] == [1.0, 2.0]
 
 
 def test_recovery_wait_beats_the_median(spark, medium_sample):
