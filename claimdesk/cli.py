@@ -10,18 +10,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimdesk.ingest.deliveries import land_raw_downloads, land_sources
+from claimdesk.ingest.deliveries import PUBLISHED_TABLES, add_publication, land_raw_downloads, land_sources
 from claimdesk.jobs import JOBS
 from claimdesk.maintenance.compaction import compact
+from claimdesk.operators.profile import missing_values, repeats
 from claimdesk.operators.quality import QualityError, enforce, log_report, maximum, raise_on_failure
 from claimdesk.plans.audit import star_check_report, verify_star
 from claimdesk.plans.star import Sources, load_star
 from claimdesk.plans.tables import LOSS_FACT
+from claimdesk.profiling.raw_sources import PREVIEW_ROWS
 from claimdesk.reports.headline import print_ranking, stored_rankings
 from claimdesk.session import create_session
 from claimdesk.sinks.console import printed
 from claimdesk.sinks.warehouse import Warehouse
-from claimdesk.sources.feeds import SOURCE_FILES
+from claimdesk.sources.feeds import CODE_LABELS, SOURCE_FILES
+from claimdesk.sources.files import explore_csv, read_json
 from claimdesk.sources.landing import Landing
 
 log = logging.getLogger("claimdesk")
@@ -29,6 +32,7 @@ log = logging.getLogger("claimdesk")
 _DATA_HELP = "folder of the landing tables"
 _WAREHOUSE_HELP = "folder of the stored tables"
 _DEFAULT_HELP = "default: %(default)s"
+_DATE_OPTION = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -59,11 +63,28 @@ def land(spark: SparkSession, options: argparse.Namespace) -> None:
     land_sources(Landing(spark, options.data), options.input, options.export_date, _source_names(options))
 
 
+def land_publication(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add a loss export, found-object updates, temperature revisions or a register edition to a landing folder."""
+    add_publication(Landing(spark, options.data), options.table, options.file, options.published)
+
+
 def land_downloads(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take unparsed downloads, in one subfolder per source, into a landing folder."""
     land_raw_downloads(Landing(spark, options.data), options.input)
 
 
+def explore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take a first look at any CSV or JSON file: inferred types, first rows, missing values and repeats."""
+    if options.file.endswith(".json"):
+        rows = read_json(spark, options.file, select=options.select)
+    else:
+        rows = explore_csv(spark, options.file, CODE_LABELS).selectExpr(*options.select)
+    rows.printSchema()
+    rows.show(PREVIEW_ROWS)
+    missing_values(rows).show(len(rows.columns), truncate=False)
+    repeats(rows, options.key or rows.columns).show()
+
+
 def check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all checks of the load on the landing tables, without writing anything."""
     raise_on_failure(log_report(star_check_report(Sources.from_landing(Landing(spark, options.data)))))
@@ -115,12 +136,23 @@ def _parser() -> argparse.ArgumentParser:
     command = add(land)
     _add_source_options(command)
     command.add_argument("--data", required=True, help=_DATA_HELP)
-    command.add_argument("--export-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+    command.add_argument("--export-date", required=True, **_DATE_OPTION)
+
+    command = add(land_publication)
+    command.add_argument("--file", required=True, help="in the layout of the table's source file")
+    command.add_argument("--table", required=True, choices=PUBLISHED_TABLES)
+    command.add_argument("--data", required=True, help=_DATA_HELP)
+    command.add_argument("--published", required=True, **_DATE_OPTION)
 
     command = add(land_downloads)
     command.add_argument("--input", required=True, help="folder of the downloads")
     command.add_argument("--data", required=True, help=_DATA_HELP)
 
+    command = add(explore)
+    command.add_argument("--file", required=True, help="read as JSON if its name ends in .json, else as CSV")
+    command.add_argument("--select", nargs="+", default=["*"], metavar="EXPRESSION", help="such as 'fields.*'")
+    command.add_argument("--key", nargs="+", metavar="COLUMN", help="columns that should identify a row")
+
     add(check).add_argument("--data", required=True, help=_DATA_HELP)
     add(verify).add_argument("--warehouse", required=True, help=_WAREHOUSE_HELP)
     add(rankings).add_argument("--warehouse", required=True, help=_WAREHOUSE_HELP)
@@ -156,7 +188,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
         elif parameter.annotation in (int, float):
             command.add_argument(flag, type=parameter.annotation, default=parameter.default, help=_DEFAULT_HELP)
         else:
-            command.add_argument(flag, type=date.fromisoformat, default=parameter.default, metavar="YYYY-MM-DD")
+            command.add_argument(flag, default=parameter.default, **_DATE_OPTION)
     command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: %(default)s)")
 

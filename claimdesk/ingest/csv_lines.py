@@ -1,6 +1,6 @@
 """Typed rows from CSV downloads that are stored as lines, leniently or with a quarantine."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from claimdesk.ingest.refusals import report_refused
 from claimdesk.operators.frames import union_all, with_computed
 from claimdesk.operators.quality import enforce, row_count
 from claimdesk.scratch import checkpoint
+from claimdesk.session import side_by_side
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.feeds import FEEDS, FOUND_FEED, LOSS_FEED, TEMPERATURE_FEED, Feed
 from claimdesk.sources.files import SEPARATOR
@@ -54,7 +55,8 @@ def quarantine_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         sound = split.where((F.col("feed") == feed.name) & _fault(feed).isNull())
         outputs[f"accepted_{feed.name}"] = _typed(sound, feed, "file_id", "line_no")
 
-    staged = {name: warehouse.table(name).stage(rows) for name, rows in outputs.items()}
+    writes = {name: partial(warehouse.table(name).stage, rows) for name, rows in outputs.items()}
+    staged = side_by_side(warehouse.spark, writes)
     stored_lines = union_all(part.rows.select("file_id") for part in staged.values())
     enforce(stored_lines, "export_lines", [row_count(n_covered)])
     for name, part in staged.items():

@@ -2,13 +2,16 @@
 
 import logging
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime, time
+from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimdesk.domain import NETWORK_ZONE
 from claimdesk.functions.clock import local_date
 from claimdesk.operators.frames import union_labelled
+from claimdesk.operators.keys import with_unique_id
 from claimdesk.operators.quality import non_empty, unique_key
 from claimdesk.sinks.filesystem import FileSystem
 from claimdesk.sinks.warehouse import Mode, Table, Warehouse
@@ -19,6 +22,10 @@ from claimdesk.sources.register import RECORD_SCHEMA
 
 log = logging.getLogger(__name__)
 
+PUBLISHED_TABLES = ("loss_reports", "found_updates", "temperature_revisions", "station_editions")
+_ID_COLUMNS = {"found_updates": "update_id", "temperature_revisions": "revision_id"}
+_PARTITIONS = {"loss_reports": ["export_date"]}
+
 
 def land_sources(landing: Landing, input_dir: str, export_date: date, names: Mapping[str, str] | None = None) -> None:
     """Take in the four source files, typed but with nothing filled or repaired.
@@ -35,8 +42,30 @@ def land_sources(landing: Landing, input_dir: str, export_date: date, names: Map
         }
         for name, rows in snapshots.items():
             _table(landing, name).write(rows, checks=[non_empty()])
-        losses = LOSS_FEED.read(spark, paths[LOSS_FEED.name], fill=False)
-        _add_export(_table(landing, "loss_reports"), losses, export_date)
+    add_publication(landing, "loss_reports", paths[LOSS_FEED.name], export_date)
+
+
+def add_publication(landing: Landing, table_name: str, path: str, published: date) -> None:
+    """Append one publication to a table that keeps them all, unless it has landed before.
+
+    There is at most one a day, or for the register one a year. Updates and revisions are numbered on arrival,
+    above all earlier ones.
+    """
+    table = _table(landing, table_name)
+    table.finish_pending()
+    earlier = table.notes()
+    label = str(published.year if table_name == "station_editions" else published)
+    if label in earlier.get("publications", []):
+        log.info("table %s: the publication of %s has landed before", table_name, label)
+        return
+
+    rows, id_column = _stamped(landing.spark, table_name, path, published), _ID_COLUMNS.get(table_name)
+    notes = {"publications": sorted([*earlier.get("publications", []), label])}
+    if id_column:
+        last_id = table.read().agg(F.max(id_column)).first()[0] if table.exists() else None
+        rows = with_unique_id(rows, id_column, first=(last_id or 0) + 1)
+    with exact_headers(landing.spark):
+        table.write(rows, Mode.APPEND, notes=notes)
 
 
 def land_raw_downloads(landing: Landing, input_dir: str) -> None:
@@ -64,15 +93,20 @@ def land_raw_downloads(landing: Landing, input_dir: str) -> None:
         _table(landing, "station_files").write(pages, checks=[unique_key("download_id")])
 
 
-def _add_export(table: Table, losses: DataFrame, export_date: date) -> None:
-    landed = table.notes().get("export_dates", [])
-    if export_date.isoformat() in landed:
-        table.finish_pending()
-        log.info("the export of %s has landed before", export_date)
-        return
-    notes = {"export_dates": sorted([*landed, export_date.isoformat()])}
-    table.write(losses.withColumn("export_date", F.lit(export_date)), Mode.APPEND, notes=notes)
+def _stamped(spark: SparkSession, table_name: str, path: str, published: date) -> DataFrame:
+    """The rows of a publication, with its date in the form that their landing table holds it in."""
+    match table_name:
+        case "loss_reports":
+            return LOSS_FEED.read(spark, path, fill=False).withColumn("export_date", F.lit(published))
+        case "found_updates":
+            midnight = datetime.combine(published, time(), ZoneInfo(NETWORK_ZONE))
+            return FOUND_FEED.read(spark, path, fill=False).withColumn("published_at", F.lit(midnight))
+        case "temperature_revisions":
+            return TEMPERATURE_FEED.read(spark, path).withColumn("published_on", F.lit(published))
+        case "station_editions":
+            return read_json(spark, path, RECORD_SCHEMA).withColumn("edition_year", F.lit(published.year))
+    raise ValueError(f"{table_name} is not one of {', '.join(PUBLISHED_TABLES)}")
 
 
 def _table(landing: Landing, name: str) -> Table:
-    return Warehouse(landing.spark, landing.folder).table(folder_name(name))
+    return Warehouse(landing.spark, landing.folder).table(folder_name(name), _PARTITIONS.get(name))

@@ -19,9 +19,10 @@ def load_exports(table: Table, losses: DataFrame, stations: DataFrame, readings:
 
     An export is all rows of one ``export_date``, late rows and repeats included. The dates are committed
     together with the rows, so an export is in the table whole or not at all, and a retry adds nothing.
-    A table that was loaded from a CSV snapshot knows no exports: offer it only those after the snapshot.
     """
     table.finish_pending()
+    if "stream_id" in table.notes():
+        raise ValueError(f"Table {table.name} is fed by a stream, which takes in the same exports.")
     loaded, offered = set(table.notes().get("export_dates", [])), set(export_dates(losses))
     new = sorted(offered - loaded)
     if not new:
@@ -42,11 +43,19 @@ def load_exports(table: Table, losses: DataFrame, stations: DataFrame, readings:
 def append_loss_exports(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, export_date: date | None = None
 ) -> DataFrame:
-    """Add one daily export, or else all that are missing, to ``loss_declaration``, and return the table."""
+    """Add one daily export, or else all that are missing, to ``loss_declaration``, and return the table.
+
+    A table that was loaded from source files cannot tell which exports they held. Name the first export to
+    add to it; all earlier ones are then taken to be there.
+    """
     landing = Landing(spark, data_dir)
-    losses = landing["loss_reports"]
+    table, losses = LOSS_FACT.within(Warehouse(spark, warehouse_dir)), landing["loss_reports"]
     if export_date is not None:
         losses = losses.where(F.col("export_date") == export_date)
-    table = LOSS_FACT.within(Warehouse(spark, warehouse_dir))
+    elif table.notes().get("snapshot"):
+        appended = table.notes().get("export_dates")
+        if not appended:
+            raise ValueError(f"Table {table.name} holds a snapshot. Name the first export date that it lacks.")
+        losses = losses.where(F.col("export_date") >= appended[0])
     load_exports(table, losses, landing.stations(), landing["county_temperatures"])
     return table.read()

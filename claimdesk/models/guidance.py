@@ -17,6 +17,7 @@ from claimdesk.models.recovery_outlook import (
 from claimdesk.operators.frames import first_per_key, join_null_safe, overall, top_per_key, union_all
 from claimdesk.operators.spatial import nearest_targets
 from claimdesk.scratch import materialize
+from claimdesk.session import side_by_side
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.landing import Landing
 
@@ -79,18 +80,25 @@ def search_plans(
     If no listed station has ever taken anything in, a loss gets one row without a step.
     """
     history = situation_outcomes(with_occasion(found, stations, readings), stations)
-    chance_model, wait_model = fit_recovery_chance(history, warehouse), fit_recovery_wait(history, warehouse)
-
     declared = with_occasion(losses.select(*OBJECT_KEY), stations, readings)
     situations = materialize(declared.select(*SITUATION).distinct())
-    routes = materialize(search_routes(situations, history, stations))
+    learned = side_by_side(
+        warehouse.spark,
+        {
+            "chance": lambda: fit_recovery_chance(history, warehouse),
+            "wait": lambda: fit_recovery_wait(history, warehouse),
+            "routes": lambda: materialize(search_routes(situations, history, stations)),
+        },
+    )
+    routes = learned["routes"]
 
     # The models are asked about the object as if it lay at the desk, not where it was declared.
     visits = join_null_safe(situations, routes, _ROUTE).withColumnRenamed("station_id", "origin_id")
     at_desk = with_desk_and_object(visits.withColumn("station_id", F.col("desk_id")), stations)
-    scored = with_recovery_wait(with_recovery_chance(at_desk, chance_model), wait_model)
+    scored = with_recovery_wait(with_recovery_chance(at_desk, learned["chance"]), learned["wait"])
 
     step = F.struct(*routes.drop(*_ROUTE).columns, F.col("probability").alias("chance_returned"), "predicted_hours")
+    # A situation has at most three steps. Packing them into one row keeps the join with the losses one to one.
     plans = materialize(
         scored.withColumn("station_id", F.col("origin_id")).groupBy(*SITUATION).agg(F.collect_list(step).alias("steps"))
     )

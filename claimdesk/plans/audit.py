@@ -1,5 +1,7 @@
 """Audits of the star schema: its checks before a load, and its stored tables after one."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from claimdesk.plans.tables import FOUND_FACT, LOSS_FACT, STAR, STATIONS, TIME,
 from claimdesk.plans.time_dimension import time_dimension
 from claimdesk.plans.weather import TEMPERATURE_TABLE, temperature_checks
 from claimdesk.scratch import checkpoint
+from claimdesk.session import side_by_side
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.landing import Landing
 from claimdesk.sources.register import listed_stations, station_codes
@@ -77,11 +80,14 @@ def verify_stored_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a load: store the star unchecked in a scratch warehouse, then reopen and verify it."""
     sources = Sources.from_landing(Landing(spark, data_dir))
     stations = listed_stations(sources.register)
+    contents = {
+        STATIONS: stations_dimension(sources.register),
+        TIME: time_dimension(sources.losses, sources.found),
+        LOSS_FACT: loss_facts(sources.losses, stations, sources.readings),
+        FOUND_FACT: found_facts(sources.found, stations, sources.readings),
+    }
     warehouse = Warehouse(spark)
-    STATIONS.within(warehouse).write(stations_dimension(sources.register))
-    TIME.within(warehouse).write(time_dimension(sources.losses, sources.found))
-    LOSS_FACT.within(warehouse).write(loss_facts(sources.losses, stations, sources.readings))
-    FOUND_FACT.within(warehouse).write(found_facts(sources.found, stations, sources.readings))
+    side_by_side(spark, {spec.name: partial(spec.within(warehouse).write, rows) for spec, rows in contents.items()})
     return verify_star(warehouse)
 
 

@@ -51,9 +51,7 @@ def recovery_check() -> Check:
 
 
 def export_dates(losses: DataFrame) -> list[str]:
-    """The dates of the exports that declarations came in, in ISO form and order. A snapshot has none."""
-    if "export_date" not in losses.columns:
-        return []
+    """The dates of the exports that declarations came in, in ISO form and order."""
     return sorted(day.isoformat() for (day,) in losses.select("export_date").distinct().collect())
 
 
@@ -62,12 +60,13 @@ def publish_loss_facts(
 ) -> dict:
     """Overwrite the loss fact table if the new files pass the checks. Returns what these observed.
 
-    The table notes its greatest id and the exports that it holds, for later appends to go on from.
+    For later appends, the table notes its greatest id, and the exports that it holds or that it began as a
+    snapshot without export dates.
     """
     staged = table.stage(loss_facts(losses, stations, readings))
     observed = staged.check([*LOSS_FACT.checks(), _room_for_ids()])
-    contents = {"last_id": observed["max"], "export_dates": export_dates(losses)}
-    table.commit(staged, Mode.OVERWRITE, {**(notes or {}), **contents})
+    origin = {"export_dates": export_dates(losses)} if "export_date" in losses.columns else {"snapshot": True}
+    table.commit(staged, Mode.OVERWRITE, {**(notes or {}), **origin, "last_id": observed["max"]})
     return observed
 
 

@@ -15,6 +15,7 @@ from claimdesk.plans.tables import FOUND_FACT, STAR, STATIONS, TIME, TableSpec
 from claimdesk.plans.time_dimension import time_dimension
 from claimdesk.plans.weather import TEMPERATURE_TABLE, temperature_checks
 from claimdesk.scratch import materialize, unique_name
+from claimdesk.session import side_by_side
 from claimdesk.sinks.filesystem import FileSystem
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.feeds import FOUND_FEED, LOSS_FEED, TEMPERATURE_FEED, source_paths
@@ -50,13 +51,15 @@ class Sources:
         wrong header in any file stops the load before a table has changed.
         """
         paths = source_paths(input_dir, names)
-        parsed = []
+        log.info("reading %s", ", ".join(paths.values()))
+        steps = {
+            "losses": lambda: materialize(LOSS_FEED.read(spark, paths["losses"])),
+            "found": lambda: materialize(FOUND_FEED.read(spark, paths["found"])),
+            "readings": lambda: materialize(TEMPERATURE_FEED.read(spark, paths["temperatures"])),
+            "register": lambda: materialize(read_json(spark, paths["stations"], RECORD_SCHEMA)),
+        }
         with exact_headers(spark):
-            for feed in (LOSS_FEED, FOUND_FEED, TEMPERATURE_FEED):
-                log.info("reading %s", paths[feed.name])
-                parsed.append(materialize(feed.read(spark, paths[feed.name])))
-        log.info("reading %s", paths["stations"])
-        return cls(*parsed, materialize(read_json(spark, paths["stations"], RECORD_SCHEMA)))
+            return cls(**side_by_side(spark, steps))
 
 
 @dataclass(frozen=True)

@@ -27,17 +27,16 @@ def top_stations(losses: DataFrame, stations: DataFrame, k: int = TOP) -> DataFr
     return names.orderBy(F.desc("count"), "station_name").limit(k)
 
 
-def top_years(losses: DataFrame, time: DataFrame | None = None, k: int = TOP) -> DataFrame:
-    """The ``k`` years with the most losses; undated losses form a null year.
-
-    The year comes from the ``time`` dimension if one is given, and otherwise straight from the instant.
-    """
-    if time is None:
-        years = losses.groupBy(local_year("date_and_time").alias("year")).count()
-    else:
-        instants = losses.groupBy(TIME.key).count().join(time.select(TIME.key, "year"), TIME.key, "left")
-        years = instants.groupBy(F.col("year").cast("int").alias("year")).agg(F.sum("count").alias("count"))
-    return years.orderBy(F.desc("count"), F.asc_nulls_last("year")).limit(k)
+def top_years(facts: DataFrame, time: DataFrame, k: int = TOP) -> DataFrame:
+    """The ``k`` years of the time dimension with the most loss facts. Undated facts form a null year."""
+    instants = facts.groupBy(TIME.key).count()
+    return _top_years(instants.join(time.select(TIME.key, F.col("year").cast("int")), TIME.key, "left"), k)
+
+
+def top_years_of_reports(losses: DataFrame, stations: DataFrame, k: int = TOP) -> DataFrame:
+    """The same ranking from raw reports, of which those count that would become facts."""
+    counts = losses.groupBy("station_id", local_year("date_and_time").alias("year")).count()
+    return _top_years(at_known_stations(counts, stations), k)
 
 
 def recovery_rates(found: DataFrame, stations: DataFrame) -> DataFrame:
@@ -72,8 +71,7 @@ def top_stations_by_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_years_by_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print and return the ten years with the most declared losses."""
     landing = Landing(spark, data_dir)
-    losses = at_known_stations(landing["loss_reports"], station_codes(landing["station_records"]))
-    return print_ranking(top_years(losses))
+    return print_ranking(top_years_of_reports(landing["loss_reports"], station_codes(landing["station_records"])))
 
 
 def station_recovery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +82,8 @@ def station_recovery_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _named(counts: DataFrame, stations: DataFrame) -> DataFrame:
     return counts.join(stations.select("station_id", "station_name"), "station_id")
+
+
+def _top_years(counts: DataFrame, k: int) -> DataFrame:
+    years = counts.groupBy("year").agg(F.sum("count").alias("count"))
+    return years.orderBy(F.desc("count"), F.asc_nulls_last("year")).limit(k)

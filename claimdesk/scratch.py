@@ -46,7 +46,10 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="claimdesk-"))
+        if not folder:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
+            # In local mode there is only this machine.
+            folder = tempfile.mkdtemp(prefix="claimdesk-")
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()

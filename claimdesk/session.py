@@ -1,12 +1,21 @@
-"""Spark session set-up."""
+"""Making a Spark session, and sharing one between jobs."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import logging
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from claimdesk.domain import NETWORK_ZONE
 
+log = logging.getLogger(__name__)
+
+T = TypeVar("T")
+
 # A table partitioned by station has a few large files and thousands of tiny ones. Spark reckons each tiny
 # one as 4 MB by default, sizes its tasks to match, and then packs all the large files into the first.
 SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "64k"}
@@ -26,24 +35,57 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Per session and setting: the value to go back to, and the values of the open blocks, newest first.
+_overrides: dict[tuple[int, str], tuple[str | None, list[str]]] = {}
+_overrides_lock = threading.Lock()
+
 
 def create_session(app_name: str = "claimdesk", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and resources are left to ``spark-submit`` or ``settings``."""
     chosen = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    if spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8":
+        log.warning("Partition values with accents need a UTF-8 locale on local disks. Set LANG=C.UTF-8.")
+    return spark
 
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then restore what the session had."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Apply SQL settings for the length of a block, then restore what the session had.
+
+    Blocks of different threads, such as those of two running streams, may overlap and end in any order.
+    """
+    with ExitStack() as stack:
         for name, value in settings.items():
-            spark.conf.set(name, value)
+            stack.enter_context(_setting(spark, name, value))
+        yield
+
+
+def side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Run independent steps at the same time, so that a small one doesn't leave the cluster idle.
+
+    Returns their results by name. An error is raised only once all of them have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+    return {name: future.result() for name, future in running.items()}
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    key = (id(spark), name)
+    with _overrides_lock:
+        original, values = _overrides.get(key) or (spark.conf.get(name, None), [])
+        spark.conf.set(name, value)
+        values.insert(0, value)
+        _overrides[key] = (original, values)
+    try:
         yield
     finally:
-        for name, value in earlier.items():
-            if value is None:
+        with _overrides_lock:
+            values.remove(value)
+            restored = values[0] if values else _overrides.pop(key)[0]
+            if restored is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, restored)

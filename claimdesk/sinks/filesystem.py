@@ -17,6 +17,10 @@ class FileSystem:
         """Whether there is a file or folder at the path."""
         return self._hadoop.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        """Whether the path, which must exist, is a folder."""
+        return self._hadoop.getFileStatus(self._path(path)).isDirectory()
+
     def names(self, folder: str) -> list[str]:
         """The names directly inside a folder; none if there is no such folder."""
         if not self.exists(folder):

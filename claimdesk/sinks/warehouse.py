@@ -95,6 +95,8 @@ class Table:
 
     def read(self) -> DataFrame:
         """The committed rows, with partition values exactly as they were written."""
+        if not self.exists():
+            raise FileNotFoundError(f"Table {self.name} has not been published in {self.folder}")
         described = self._description().get("schema")
         schema = StructType.fromJson(described) if described else None
         if not self._files.exists(f"{self._pending}/new"):

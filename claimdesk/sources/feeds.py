@@ -80,6 +80,9 @@ TEMPERATURE_FEED = Feed(
 )
 FEEDS = (LOSS_FEED, FOUND_FEED, TEMPERATURE_FEED)
 
+# Codes that look like integers, but whose leading zeros matter.
+CODE_LABELS = ("Code UIC", "Code INSEE département")
+
 # Where each source lies in an input folder unless told otherwise. Each may be a file or a folder.
 SOURCE_FILES = {
     "losses": "losses.csv",

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.operators.frames import union_labelled
+from claimdesk.sinks.filesystem import FileSystem
 from claimdesk.sources.register import RECORD_SCHEMA, listed_stations
 
 LOSS_SOURCE, FOUND_SOURCE = "loss_reports", "found_objects"
@@ -35,7 +36,7 @@ _BATCH_LIMIT = {"maxBytesPerTrigger": str(256 * 2**30)}
 
 @dataclass(frozen=True)
 class Landing:
-    """Reads ``<folder>/<table>.parquet``, a file or a folder of files, under its declared schema."""
+    """Reads ``<folder>/<table>.parquet``, a file or a possibly partitioned folder, under its declared schema."""
 
     spark: SparkSession
     folder: str
@@ -53,11 +54,12 @@ class Landing:
 
     def stream(self, table: str, **options: str) -> DataFrame:
         """A table as a stream of the files that arrive in it. ``options`` go to Spark's file source."""
-        # The file source wants a folder or a pattern. This pattern matches the table's own name and
-        # nothing else, whether the table is one file or many.
-        pattern = f"{self.folder}/{{{folder_name(table)}}}"
+        path = f"{self.folder}/{folder_name(table)}"
+        if not FileSystem(self.spark, path).is_folder(path):
+            # The file source takes no single file, but does take a pattern that matches only that file.
+            path = f"{self.folder}/{{{folder_name(table)}}}"
         limit = {} if "maxFilesPerTrigger" in options else _BATCH_LIMIT
-        return self.spark.readStream.schema(SCHEMAS[table]).options(**(limit | options)).parquet(pattern)
+        return self.spark.readStream.schema(SCHEMAS[table]).options(**(limit | options)).parquet(path)
 
 
 def folder_name(table: str) -> str:

@@ -114,8 +114,8 @@ def start_export_monitor(
 def stream_loss_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Feed ``loss_declaration`` with the exports that arrived since the last run, and return the table."""
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
-    readings = landing["county_temperatures"]
-    start_loss_facts(landing.stream("loss_reports"), landing.stations(), readings, warehouse).awaitTermination()
+    stations, readings = materialize(landing.stations()), landing["county_temperatures"]
+    start_loss_facts(landing.stream("loss_reports"), stations, readings, warehouse).awaitTermination()
     return LOSS_FACT.within(warehouse).read()
 
 

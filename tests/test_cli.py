@@ -8,6 +8,7 @@ from claimdesk.cli import main
 from claimdesk.jobs import JOBS
 from claimdesk.plans.tables import LOSS_FACT
 from tests.support.comparison import assert_same_rows, stated_rows
+from tests.support.source_files import source_files
 from tests.support.tables import data_files, deliver, found, loss, station
 
 
@@ -58,3 +59,17 @@ def test_a_preview_can_be_printed_uncut(run, tmp_path, capsys):
     data = deliver(tmp_path, found_objects=[found("2020-01-01", nature="a rather long description of a scarf")])
     assert run("preview-found-objects", "--data", data, "--no-cut-cells") == 0
     assert "a rather long description of a scarf" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("file", "options", "expected"),
+    [
+        ("losses.csv", ["--key", "Date"], ["CodeUIC:string", "|CodeUIC|5|1|", "|5|1|2|"]),
+        ("temperatures.csv", [], ["Date:date", "CodeINSEEdépartement:string", "TMin(°C):double", "|2|0|0|"]),
+        ("stations.json", ["--select", "fields.*", "--key", "gare_nbpltf"], ["|wgs_84|2|2|", "|2|0|1|"]),
+    ],
+)
+def test_a_raw_file_can_be_explored(run, tmp_path, capsys, file, options, expected):
+    assert run("explore", "--file", f"{source_files(tmp_path / 'in')}/{file}", *options) == 0
+    output = capsys.readouterr().out.replace(" ", "")
+    assert [text for text in expected if text not in output] == []

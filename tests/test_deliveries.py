@@ -2,20 +2,34 @@
 
 from datetime import date
 
+import pytest
+
 from claimdesk.ingest.csv_lines import ingest_loss_csv
 from claimdesk.ingest.headers import audit_export_headers
 from claimdesk.ingest.json_files import ingest_station_json
+from claimdesk.maintenance.daily_losses import append_loss_exports
+from claimdesk.maintenance.station_editions import station_history
+from claimdesk.maintenance.temperatures import upsert_temperatures
 from claimdesk.profiling.raw_sources import profile_null_counts, profile_sources
 from claimdesk.sources.landing import Landing
-from claimdesk.streaming.losses import stream_export_monitor
+from claimdesk.streaming.losses import stream_export_monitor, stream_loss_fact
+from claimdesk.streaming.recoveries import stream_recovery_state
 from tests.support.comparison import rows_of
 from tests.support.source_files import FILES, run, source_files
+from tests.support.tables import at
 
 
 def land(tmp_path, input_dir: str, export_date: str) -> int:
     return run(tmp_path, "land", "--input", input_dir, "--data", str(tmp_path / "data"), "--export-date", export_date)
 
 
+def publish(tmp_path, table: str, lines: list[str], published: str) -> None:
+    file = tmp_path / "publication"
+    file.write_text("\n".join(lines), encoding="utf-8")
+    options = ["--file", str(file), "--table", table, "--published", published, "--data", str(tmp_path / "data")]
+    assert run(tmp_path, "land-publication", *options) == 0
+
+
 def test_landed_sources_can_be_profiled_as_delivered(spark, tmp_path):
     assert land(tmp_path, source_files(tmp_path / "in"), "2020-01-02") == 0
     data_dir = str(tmp_path / "data")
@@ -36,6 +50,41 @@ def test_each_export_lands_once_and_reaches_a_stream(spark, warehouse, tmp_path)
     assert rows_of(exports.select("export_date", "n_rows")) == [(date(2020, 1, 2), 5), (date(2020, 1, 3), 5)]
 
 
+def test_appends_do_not_double_a_loaded_snapshot(spark, warehouse, tmp_path):
+    input_dir, data_dir = source_files(tmp_path / "in"), str(tmp_path / "data")
+    assert run(tmp_path, "load", "--input", input_dir, "--output", warehouse.folder) == 0
+    for export_date in ("2020-01-02", "2020-01-03", "2020-01-04"):
+        land(tmp_path, input_dir, export_date)
+
+    with pytest.raises(ValueError, match="Name the first export date"):
+        append_loss_exports(spark, data_dir, warehouse.folder)
+    assert append_loss_exports(spark, data_dir, warehouse.folder, date(2020, 1, 3)).count() == 2 * 4
+    assert append_loss_exports(spark, data_dir, warehouse.folder).count() == 3 * 4
+
+
+def test_appends_do_not_double_a_streamed_table(spark, warehouse, tmp_path):
+    land(tmp_path, source_files(tmp_path / "in"), "2020-01-02")
+    assert stream_loss_fact(spark, str(tmp_path / "data"), warehouse.folder).count() == 4
+    with pytest.raises(ValueError, match="fed by a stream"):
+        append_loss_exports(spark, str(tmp_path / "data"), warehouse.folder)
+
+
+def test_later_publications_are_dated_numbered_and_landed_once(spark, tmp_path):
+    land(tmp_path, source_files(tmp_path / "in"), "2020-01-02")
+    data_dir, header = str(tmp_path / "data"), FILES["temperatures.csv"][0]
+    for published, mean in [("2020-03-01", 8), ("2020-02-01", 7), ("2020-03-01", 9)]:
+        publish(tmp_path, "temperature_revisions", [header, f"2020-01-01;07;Seven;1;9;{mean}"], published)
+        publish(tmp_path, "found_updates", FILES["found.csv"][:2], published)
+        publish(tmp_path, "station_editions", FILES["stations.json"], published)
+
+    readings = upsert_temperatures(spark, data_dir)
+    assert rows_of(readings.select("revision_id", "avg_temperature")) == [(1, 8), (None, 0.5)]
+    assert rows_of(Landing(spark, data_dir)["found_updates"].select("update_id")) == [(1,), (2,)]
+    states = stream_recovery_state(spark, data_dir).select("published_at", "state", "n_updates")
+    assert rows_of(states) == [(at("2020-03-01T00:00+01:00"), "recovered", 2)]
+    assert rows_of(station_history(spark, data_dir).select("valid_from")) == [(2020,)] * 2
+
+
 def test_an_empty_snapshot_does_not_replace_a_full_one(spark, tmp_path):
     land(tmp_path, source_files(tmp_path / "full"), "2020-01-02")
     assert land(tmp_path, source_files(tmp_path / "empty", {"found.csv": FILES["found.csv"][:1]}), "2020-01-03") == 1

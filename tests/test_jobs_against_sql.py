@@ -1,22 +1,46 @@
 """Every job whose result SQL can state gives the same rows as that statement does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimdesk.jobs import JOBS
+from claimdesk.maintenance.dashboard import refresh_daily_dashboard
+from claimdesk.operators.quality import QualityError
 from claimdesk.plans.stations import build_stations_dim
+from claimdesk.plans.time_dimension import build_time_dim
 from tests.support.comparison import STATEMENTS, assert_same_rows, stated_rows
 
 STATED_JOBS = [job for job in JOBS if job.__name__ in STATEMENTS]
 
+# The jobs that must refuse to publish anything from these inputs.
+REFUSING = {
+    "small_sample": [],
+    "awkward": [build_stations_dim],
+    "empty": [build_stations_dim, build_time_dim, refresh_daily_dashboard],
+}
 
-@pytest.mark.parametrize("job", STATED_JOBS)
-def test_on_the_sample(spark, small_sample, job):
-    assert_same_rows(job(spark, small_sample), stated_rows(job.__name__, small_sample))
 
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """Starts the selected cases ahead of their tests, several at a time, as jobs in one session may run."""
+
+    def run(job, data_dir):
+        return job(spark, data_dir).toArrow()
 
-# The awkward register fails the station checks on purpose, so that dimension has tests of its own.
-@pytest.mark.parametrize("job", [job for job in STATED_JOBS if job is not build_stations_dim])
-def test_on_awkward_rows(spark, awkward, job):
-    expected = stated_rows(job.__name__, awkward)
-    assert expected.num_rows > 0
-    assert_same_rows(job(spark, awkward), expected)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["job"], case["data"]) for case in selected]
+    pool = ThreadPoolExecutor(5)
+    yield {(job, data): pool.submit(run, job, request.getfixturevalue(data)) for job, data in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", REFUSING)
+@pytest.mark.parametrize("job", STATED_JOBS)
+def test_a_job_gives_the_rows_of_its_statement(request, runs, job, data):
+    if job in REFUSING[data]:
+        assert isinstance(runs[job, data].exception(), QualityError)
+        return
+    expected = stated_rows(job.__name__, request.getfixturevalue(data))
+    assert expected.num_rows > 0 or data == "empty"
+    assert_same_rows(runs[job, data].result(), expected)

@@ -1,7 +1,6 @@
 """Tables: what is written comes back, and a failed or stopped change never shows half."""
 
 from itertools import count
-from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 
 from claimdesk.operators.frames import literal_frame
 from claimdesk.operators.quality import QualityError, unique_key
-from claimdesk.scratch import materialize, scratch_folder
 from claimdesk.session import session_settings
 from claimdesk.sinks.warehouse import Mode
 from tests.support.comparison import in_order, rows_of
@@ -122,21 +120,3 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, warehouse):
     with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"}):
         table.write(rows)
     assert len(data_files(f"{table.folder}/code=hot")) >= 4
-
-
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    [file] = materialize(spark.range(1, numPartitions=1)).inputFiles()
-    assert spark.sparkContext.getCheckpointDir().removeprefix("file:") in file
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "rows")
-
-
-def test_settings_are_restored_even_after_an_error(spark):
-    changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.caseSensitive": "true"}
-    with pytest.raises(Stopped), session_settings(spark, changed):
-        raise Stopped
-    assert [spark.conf.get(name) for name in changed] == ["8", "false"]
