@@ -92,7 +92,7 @@ def check(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def verify(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reopen a stored star, count its tables, and confirm that every fact has its station."""
-    summary = printed(verify_star(Warehouse(spark, options.warehouse)), cut_cells=False)
+    summary = printed(verify_star(Warehouse(spark, options.warehouse)))
     enforce(summary, "facts without a station", [maximum("rows_without_station", below=1)])
 
 

@@ -1,4 +1,4 @@
-"""The few file operations that publishing needs, on any file system that Spark can reach."""
+"""The few file operations that Spark has no call for, on any file system that it can reach."""
 
 import json
 

@@ -11,6 +11,7 @@ EARTH_RADIUS_KM = 6371.0
 
 # A cell's three indices are the digits of one number in this base, so a step to a neighbour is a sum.
 _CELL_BASE = 2**16
+SMALLEST_CELL_KM = 0.2
 
 
 def is_position(position: Column | str) -> Column:
@@ -30,7 +31,7 @@ def grid_cell(position: Column | str, side_km: Column | float) -> Column:
 
     Cubes, unlike cells of latitude and longitude, need no care at the poles or the date line. A straight
     line is never longer than the arc above it, so positions within one side of each other always lie in
-    the same or in touching cubes. The side must be at least 200 metres.
+    the same or in touching cubes. The side must be at least ``SMALLEST_CELL_KM``.
     """
     lat, lon = _radians(position)
     cell = F.lit(0)

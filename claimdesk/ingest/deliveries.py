@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.domain import NETWORK_ZONE
+from claimdesk.filesystem import FileSystem
 from claimdesk.functions.clock import local_date
 from claimdesk.operators.frames import union_labelled
 from claimdesk.operators.keys import with_unique_id
 from claimdesk.operators.quality import non_empty, unique_key
-from claimdesk.sinks.filesystem import FileSystem
 from claimdesk.sinks.warehouse import Mode, Table, Warehouse
 from claimdesk.sources.feeds import FEEDS, FOUND_FEED, LOSS_FEED, TEMPERATURE_FEED, source_paths
 from claimdesk.sources.files import exact_headers, read_json, read_lines

@@ -5,14 +5,7 @@ from pyspark.sql import functions as F
 
 from claimdesk.functions.clock import local_clock
 from claimdesk.functions.numbers import sum_if
-from claimdesk.functions.parsing import (
-    field_text,
-    has_shape,
-    parse_date,
-    parse_instant,
-    parse_wall_clock,
-    split_fields,
-)
+from claimdesk.functions.parsing import field_text, has_shape, parse_date, parse_instant, parse_wall_clock, split_fields
 from claimdesk.ingest.headers import data_lines, expected_labels, file_inventory, refused_files
 from claimdesk.ingest.json_files import with_records
 from claimdesk.operators.frames import union_all

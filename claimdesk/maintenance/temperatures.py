@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.domain import NO_STATION, OBJECT_KEY, READING_KEY, TEMPERATURES
@@ -70,7 +70,8 @@ def backfill_temperatures(table: Table, stations: DataFrame, revisions: DataFram
         | {name: values[name] for name in TEMPERATURES}
     )
 
-    changed = materialize(revised.where("changed").select(*facts.columns, "old_avg_temperature"))
+    candidates = revised.where(_around_revised_days(revisions))
+    changed = materialize(candidates.where("changed").select(*facts.columns, "old_avg_temperature"))
     n_changed = changed.count()
     log.info("table %s: %d facts get revised temperatures", table.name, n_changed)
     if n_changed:
@@ -97,3 +98,9 @@ def backfill_fact_temperatures(spark: SparkSession, data_dir: str, warehouse_dir
     table = existing_loss_facts(landing, Warehouse(spark, warehouse_dir))
     changed = backfill_temperatures(table, materialize(landing.stations()), landing["temperature_revisions"])
     return changed.select(*OBJECT_KEY, *TEMPERATURES, "old_avg_temperature")
+
+
+def _around_revised_days(revisions: DataFrame) -> Column:
+    """Bounds on a fact's time that let the scan skip other years. The margins cover any time zone."""
+    start, end = revisions.agg(F.date_sub(F.min("reading_date"), 2), F.date_add(F.max("reading_date"), 3)).first()
+    return F.col("date_and_time").between(F.lit(start).cast("timestamp_ltz"), F.lit(end).cast("timestamp_ltz"))

@@ -52,16 +52,16 @@ def search_areas(stations: DataFrame, losses: DataFrame, radius_km: float = NEIG
     return join_null_safe(members, areas, area).select("station_id", "area_id", "area_stations", "area_losses")
 
 
-def nearest_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_active_stations(spark: SparkSession, data_dir: str, top: int = NEAREST_DESKS) -> DataFrame:
     """Name for every station the three nearest that take in found objects, with their recovery rates."""
     landing = Landing(spark, data_dir)
-    return nearest_desks(landing.stations(), landing["found_objects"])
+    return nearest_desks(landing.stations(), landing["found_objects"], top)
 
 
-def station_catchment_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_catchment_clusters(spark: SparkSession, data_dir: str, radius_km: float = NEIGHBOUR_KM) -> DataFrame:
     """Group stations that lie within 5 km of one another into search areas, and count each area's losses."""
     landing = Landing(spark, data_dir)
-    return search_areas(landing.stations(), landing["loss_reports"])
+    return search_areas(landing.stations(), landing["loss_reports"], radius_km)
 
 
 def _located(stations: DataFrame) -> DataFrame:

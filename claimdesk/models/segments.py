@@ -66,6 +66,6 @@ def segments(profiles: DataFrame, k: int = SEGMENTS) -> DataFrame:
     return model.transform(points).select("station_id", "found", "segment", distance.alias("distance"))
 
 
-def segment_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_stations(spark: SparkSession, data_dir: str, n_segments: int = SEGMENTS) -> DataFrame:
     """Group the stations with at least twenty found objects into four market segments."""
-    return segments(station_profiles(Landing(spark, data_dir)["found_objects"]))
+    return segments(station_profiles(Landing(spark, data_dir)["found_objects"]), n_segments)

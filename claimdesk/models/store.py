@@ -4,8 +4,8 @@ import logging
 
 from pyspark.ml import PipelineModel
 
+from claimdesk.filesystem import FileSystem
 from claimdesk.scratch import unique_name
-from claimdesk.sinks.filesystem import FileSystem
 from claimdesk.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -90,7 +90,7 @@ def rollup_levels(rows: DataFrame, path: Sequence[str], levels: Sequence[str], *
     return groups.select("level", *groups.columns[:-1])
 
 
-def repeat_rows(rows: DataFrame, copies: str, chunk: int = 10_000) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str, chunk: int = 100_000) -> DataFrame:
     """Undo a count: emit each row as often as its ``copies`` column says, without that column.
 
     Counts are first cut into chunks and shuffled, so that no task has to expand a very large one alone.

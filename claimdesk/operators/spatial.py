@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimdesk.functions.geo import EARTH_RADIUS_KM, cell_steps, distance_km, grid_cell
+from claimdesk.functions.geo import EARTH_RADIUS_KM, SMALLEST_CELL_KM, cell_steps, distance_km, grid_cell
 from claimdesk.functions.numbers import bigint_array
 from claimdesk.operators.components import connected_components
 from claimdesk.operators.frames import top_per_key
@@ -36,6 +36,7 @@ def nearest_targets(points: DataFrame, point_id: str, targets: DataFrame, target
         contenders.select(target_id, level, cell.alias("cell"), F.col("position").alias("target_position"))
     )
 
+    # A point meets at most k witnesses per level.
     witnesses = top_per_key(gridded, ["level", "cell"], [target_id], k).drop("rank")
     nearest_witnesses = F.slice(F.sort_array(F.collect_set(F.struct(distance.alias("km"), target_id))), 1, k)
     bounded = (
@@ -65,7 +66,10 @@ def with_cluster(points: DataFrame, radius_km: float) -> DataFrame:
     The cubes are so small that all points in one are neighbours. Cubes, not points, are therefore the nodes
     of the graph, and a semi join finds out whether two cubes touch without listing their close pairs.
     """
-    gridded = points.withColumn("cell", grid_cell("position", radius_km / math.sqrt(3) / _SLACK))
+    side = radius_km / math.sqrt(3) / _SLACK
+    if side < SMALLEST_CELL_KM:
+        raise ValueError(f"A radius of {radius_km} km is too small for the grid.")
+    gridded = points.withColumn("cell", grid_cell("position", side))
     spots = materialize(gridded.select("cell", "position").distinct())
     onward_steps = bigint_array(step for step in cell_steps(2) if step > 0)
     probes = spots.withColumn("step", F.explode(onward_steps)).select(

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from claimdesk.domain import READING_KEY
+from claimdesk.filesystem import FileSystem
 from claimdesk.operators.frames import literal_frame, where_filled
 from claimdesk.operators.quality import QualityError, enforce, unique_key
 from claimdesk.plans.facts import publish_found_facts, publish_loss_facts
@@ -16,7 +17,6 @@ from claimdesk.plans.time_dimension import time_dimension
 from claimdesk.plans.weather import TEMPERATURE_TABLE, temperature_checks
 from claimdesk.scratch import materialize, unique_name
 from claimdesk.session import side_by_side
-from claimdesk.sinks.filesystem import FileSystem
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.feeds import FOUND_FEED, LOSS_FEED, TEMPERATURE_FEED, source_paths
 from claimdesk.sources.files import exact_headers, read_json

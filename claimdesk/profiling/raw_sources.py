@@ -8,7 +8,7 @@ from claimdesk.functions.clock import local_date, local_year
 from claimdesk.functions.numbers import row_hash
 from claimdesk.operators.frames import union_labelled
 from claimdesk.operators.profile import missing_values, repeats
-from claimdesk.sinks.console import printed
+from claimdesk.sinks.console import show
 from claimdesk.sources.feeds import LOSS_FEED
 from claimdesk.sources.landing import Landing
 from claimdesk.sources.register import STATION_ATTRIBUTES
@@ -70,7 +70,8 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_found_objects(spark: SparkSession, data_dir: str, cut_cells: bool = True) -> DataFrame:
     """Print a few found objects and the time of the first. The returned rows are never cut."""
-    rows = printed(Landing(spark, data_dir)["found_objects"].limit(PREVIEW_ROWS), cut_cells=cut_cells)
+    rows = Landing(spark, data_dir)["found_objects"].limit(PREVIEW_ROWS)
+    show(rows, cut_cells=cut_cells)
     first = rows.select(F.date_format("date_and_time", "yyyy-MM-dd'T'HH:mm:ssXXX")).first()
     if first is not None:
         print(f"date_and_time of the first row: {first[0]}")

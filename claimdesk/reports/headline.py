@@ -1,7 +1,7 @@
 """The three headline questions: where is most lost, when, and where do owners get things back.
 
-Each ranking takes either the landing tables or the stored star. Facts are counted before they meet a
-dimension, so only counts are ever joined.
+``stored_rankings`` answers them from the stored star, and the three jobs straight from the landing tables.
+Either way, rows are counted before they meet a dimension, so only counts are ever joined.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +49,7 @@ def recovery_rates(found: DataFrame, stations: DataFrame) -> DataFrame:
 def print_ranking(ranking: DataFrame) -> DataFrame:
     """Print the first twenty rows of a (label, value) ranking, greatest value first, and return all rows."""
     label, value = ranking.columns
-    return printed(ranking, F.desc(value), F.asc_nulls_last(label), cut_cells=False)
+    return printed(ranking, F.desc(value), F.asc_nulls_last(label))
 
 
 def stored_rankings(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -62,16 +62,17 @@ def stored_rankings(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def top_stations_by_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_stations_by_losses(spark: SparkSession, data_dir: str, top: int = TOP) -> DataFrame:
     """Print and return the ten stations with the most declared losses."""
     landing = Landing(spark, data_dir)
-    return print_ranking(top_stations(landing["loss_reports"], landing.stations()))
+    return print_ranking(top_stations(landing["loss_reports"], landing.stations(), top))
 
 
-def top_years_by_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_years_by_losses(spark: SparkSession, data_dir: str, top: int = TOP) -> DataFrame:
     """Print and return the ten years with the most declared losses."""
     landing = Landing(spark, data_dir)
-    return print_ranking(top_years_of_reports(landing["loss_reports"], station_codes(landing["station_records"])))
+    stations = station_codes(landing["station_records"])
+    return print_ranking(top_years_of_reports(landing["loss_reports"], stations, top))
 
 
 def station_recovery_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,8 +57,8 @@ def monthly_trend(losses: DataFrame) -> DataFrame:
     )
 
 
-def spike_days(losses: DataFrame) -> DataFrame:
-    """The days on which a station has at least 5 losses, and over 3 times its mean of the 28 days before.
+def spike_days(losses: DataFrame, min_losses: int = SPIKE_MIN_LOSSES, factor: int = SPIKE_FACTOR) -> DataFrame:
+    """The days on which a station has ``min_losses`` or more, and over ``factor`` times its 28-day mean.
 
     The first 28 days of the data have no full baseline and are not reported.
     """
@@ -68,7 +68,7 @@ def spike_days(losses: DataFrame) -> DataFrame:
     scaled, baseline = F.col("losses") * SPIKE_BASELINE_DAYS, F.col("previous_28_days")
     return (
         days.withColumn("previous_28_days", F.coalesce(F.sum("losses").over(before), F.lit(0)))
-        .where((F.col("losses") >= SPIKE_MIN_LOSSES) & (scaled > baseline * SPIKE_FACTOR))
+        .where((F.col("losses") >= min_losses) & (scaled > baseline * factor))
         .where(F.datediff("day", overall(days, F.min("day"))) >= SPIKE_BASELINE_DAYS)
         .withColumn("times_usual", F.try_divide(scaled, baseline))
     )
@@ -115,9 +115,11 @@ def monthly_loss_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_trend(Landing(spark, data_dir)["loss_reports"])
 
 
-def loss_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def loss_spike_days(
+    spark: SparkSession, data_dir: str, min_losses: int = SPIKE_MIN_LOSSES, factor: int = SPIKE_FACTOR
+) -> DataFrame:
     """Flag the days on which a station takes far more declarations than in the weeks before."""
-    return spike_days(Landing(spark, data_dir)["loss_reports"])
+    return spike_days(Landing(spark, data_dir)["loss_reports"], min_losses, factor)
 
 
 def nowcast_daily_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +132,7 @@ def _dated(losses: DataFrame) -> DataFrame:
 
 
 def _counts_by(unit: str) -> Column:
+    """A type's counts as a map, with at most one entry per hour of the week or per month."""
     return F.map_from_entries(F.collect_list(F.struct(unit, "count"))).alias("counts")
 
 

@@ -122,14 +122,14 @@ def loss_rollup_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_rollup(landing["loss_reports"], landing.stations())
 
 
-def top_natures_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_natures_per_station(spark: SparkSession, data_dir: str, top: int = TOP_NATURES) -> DataFrame:
     """Name the five kinds of object most often declared lost at each station."""
-    return top_natures(Landing(spark, data_dir)["loss_reports"])
+    return top_natures(Landing(spark, data_dir)["loss_reports"], top)
 
 
-def frequent_station_natures(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_station_natures(spark: SparkSession, data_dir: str, per_mille: int = FREQUENT_PER_MILLE) -> DataFrame:
     """Find the pairs of station and nature that make up at least half a percent of the losses at stations."""
-    return frequent_pairs(Landing(spark, data_dir)["loss_reports"])
+    return frequent_pairs(Landing(spark, data_dir)["loss_reports"], per_mille)
 
 
 def losses_by_category_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

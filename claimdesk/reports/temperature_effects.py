@@ -59,9 +59,9 @@ def county_correlations(losses: DataFrame, stations: DataFrame, readings: DataFr
     )
 
 
-def heat_spells(readings: DataFrame) -> DataFrame:
-    """Each county's longest runs of at least three consecutive days that reach 30 degrees."""
-    hot = repaired_readings(readings).where(is_finite("max_temperature") & (F.col("max_temperature") >= HOT_DEGREES))
+def heat_spells(readings: DataFrame, hot_degrees: float = HOT_DEGREES) -> DataFrame:
+    """Each county's longest runs of at least three consecutive days that reach ``hot_degrees``."""
+    hot = repaired_readings(readings).where(is_finite("max_temperature") & (F.col("max_temperature") >= hot_degrees))
     # Along consecutive days the date and the row number rise together, so their difference names the run.
     run = F.unix_date("reading_date") - F.row_number().over(Window.partitionBy("county_code").orderBy("reading_date"))
     spells = hot.withColumn("run", run).groupBy("county_code", "run").agg(
@@ -73,9 +73,8 @@ def heat_spells(readings: DataFrame) -> DataFrame:
     return spells.where(F.col("n_days") >= SPELL_MIN_DAYS).drop("run")
 
 
-def spell_losses(losses: DataFrame, stations: DataFrame, readings: DataFrame) -> DataFrame:
+def spell_losses(losses: DataFrame, stations: DataFrame, spells: DataFrame) -> DataFrame:
     """Each heat spell with its losses, those of the 28 days before it, and the ratio of their daily means."""
-    spells = heat_spells(readings)
     # Listing a spell's days turns the range join into a join on county and day.
     days = F.sequence(F.date_sub("first_day", SPELL_BASELINE_DAYS), "last_day")
     during = F.col("reading_date") >= F.col("first_day")
@@ -125,14 +124,15 @@ def temperature_loss_correlation(spark: SparkSession, data_dir: str) -> DataFram
     return county_correlations(*_inputs(Landing(spark, data_dir)))
 
 
-def heat_spell_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def heat_spell_losses(spark: SparkSession, data_dir: str, hot_degrees: float = HOT_DEGREES) -> DataFrame:
     """Compare the losses during each county's hot spells with the four weeks before."""
-    return spell_losses(*_inputs(Landing(spark, data_dir)))
+    losses, stations, readings = _inputs(Landing(spark, data_dir))
+    return spell_losses(losses, stations, heat_spells(readings, hot_degrees))
 
 
-def fill_temperature_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def fill_temperature_gaps(spark: SparkSession, data_dir: str, longest_gap: int = LONGEST_FILLED_GAP) -> DataFrame:
     """Close gaps of up to a week in each county's daily mean temperature."""
-    return interpolated_temperatures(Landing(spark, data_dir)["county_temperatures"])
+    return interpolated_temperatures(Landing(spark, data_dir)["county_temperatures"], longest_gap)
 
 
 def _inputs(landing: Landing) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -5,12 +5,18 @@ from pyspark.sql import Column, DataFrame
 from claimdesk.scratch import checkpoint
 
 CELL_WIDTH = 20
+SHOWN_ROWS = 20
 
 
-def printed(result: DataFrame, *order: Column | str, rows: int = 20, cut_cells: bool = True) -> DataFrame:
-    """Print the first rows of a small result and return all of it, having computed it only once."""
+def show(rows: DataFrame, cut_cells: bool = True) -> None:
+    """Print the first twenty rows. Spark reads no more of a table than it needs for them."""
+    rows.show(SHOWN_ROWS, truncate=CELL_WIDTH if cut_cells else False)
+
+
+def printed(result: DataFrame, *order: Column | str) -> DataFrame:
+    """Print the first rows of a small result uncut and return all of it, having computed it only once."""
     result = checkpoint(result)
     if order:
         result = result.orderBy(*order)
-    result.show(rows, truncate=CELL_WIDTH if cut_cells else False)
+    show(result, cut_cells=False)
     return result

@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from claimdesk.filesystem import FileSystem
 from claimdesk.operators.quality import Check, enforce
 from claimdesk.scratch import scratch_folder, unique_name
 from claimdesk.session import SMALL_FILE_SETTINGS, session_settings
-from claimdesk.sinks.filesystem import FileSystem
 from claimdesk.sources.files import read_parquet
 
 _DESCRIPTION = "_table.json"
@@ -114,7 +114,8 @@ class Table:
     def in_partitions_of(self, rows: DataFrame) -> Column:
         """A condition that prunes a scan of the table to the partitions that ``rows`` fall in.
 
-        It lists one digest per partition, which needs no quoting and tells null from any text.
+        It lists one digest per partition, which needs no quoting and tells null from any text. The list is
+        never longer than the listing of folders that Spark holds for the table anyway.
         """
         if not self.partition_by:
             return F.lit(True)

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimdesk.filesystem import FileSystem
 from claimdesk.operators.frames import union_labelled
-from claimdesk.sinks.filesystem import FileSystem
 from claimdesk.sources.register import RECORD_SCHEMA, listed_stations
 
 LOSS_SOURCE, FOUND_SOURCE = "loss_reports", "found_objects"

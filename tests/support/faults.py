@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from itertools import count
 from unittest import mock
 
-from claimdesk.sinks.filesystem import FileSystem
+from claimdesk.filesystem import FileSystem
 
 
 class Stopped(Exception):

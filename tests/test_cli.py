@@ -34,6 +34,13 @@ def test_a_result_can_be_saved(spark, run, small_sample, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), stated_rows("recovery_by_property", small_sample))
 
 
+def test_a_jobs_parameters_are_options(spark, run, small_sample, tmp_path):
+    assert run("top-stations-by-losses", "--data", small_sample, "--top", "3", "--save", str(tmp_path / "top")) == 0
+    assert spark.read.parquet(str(tmp_path / "top")).count() == 3
+    assert run("station-catchment-clusters", "--data", small_sample, "--radius-km", "0.1") == 2
+    assert "too small for the grid" in (tmp_path / "run.log").read_text()
+
+
 def test_check_fails_on_failures_but_not_on_repairs(run, small_sample, awkward, capsys):
     assert run("check", "--data", small_sample) == 0
     assert capsys.readouterr().out.count(": check ") == 11
