@@ -20,12 +20,12 @@ boils down to three numbers, a short scan over a key's blocks gives every ``entr
 happens per block, in window functions.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from claimdesk.domain import LOSS_KEY
 from claimdesk.functions.clock import micros
-from claimdesk.functions.numbers import floor_divide, raised_to, sum_if
+from claimdesk.functions.numbers import floor_divide, raised_to
 from claimdesk.matching.candidates import FOUND_AFTER, FOUND_BEFORE
 from claimdesk.operators.frames import repeat_rows, union_all, where_filled
 from claimdesk.sinks.warehouse import Warehouse
@@ -36,7 +36,9 @@ LINKED_TABLE = "lost_found_recovered"
 _KEY = ["station_id", "property_nature"]
 _BLOCK = ["block", *_KEY]
 _WINDOW = micros(FOUND_BEFORE + FOUND_AFTER)
-_START = Window.unboundedPreceding
+
+# The kinds of event, in their order within one instant. Both ends of a loss's window are thus included.
+_ARRIVAL, _LOSS, _EXPIRY = 0, 1, 2
 
 
 def counted_links(losses: DataFrame, found: DataFrame) -> DataFrame:
@@ -44,9 +46,9 @@ def counted_links(losses: DataFrame, found: DataFrame) -> DataFrame:
 
     Equal losses that take equal objects, or none, share a row that counts their ``copies``.
     """
-    blocks = _with_bounds(_blocks(losses, found))
-    entered = blocks.join(_entries(blocks), _BLOCK, "left").fillna({"entry": 0})
-    pairs = _pairs(_with_ranges(entered)).where("copies > 0")
+    counted = _with_counts(_events(losses, found))
+    entered = counted.join(_entries(counted), _BLOCK, "left").fillna({"entry": 0})
+    pairs = _pairs(_ranges(entered)).where("copies > 0")
     return pairs.withColumn("recovery_date", raised_to("recovery_date", "found_at"))
 
 
@@ -70,11 +72,11 @@ def link_losses_to_found(spark: SparkSession, data_dir: str, warehouse_dir: str
     return table.read()
 
 
-def _blocks(losses: DataFrame, found: DataFrame) -> DataFrame:
-    """Count equal ``losses`` and equal ``finds``, and place them in blocks.
+def _events(losses: DataFrame, found: DataFrame) -> DataFrame:
+    """One timeline of losses and objects, with ``n`` equal ones per row, cut into blocks.
 
-    ``at`` is the time of a loss, or the earliest time of a loss that may take the object. An object stays
-    available for one window from then, so it belongs to its own block and is carried into the next.
+    An object arrives at the time of the earliest loss that may take it, and expires at that of the latest. The
+    two events are one window apart, so it arrives in one block and is carried into the next, where it expires.
     """
     records = union_all(
         [
@@ -82,37 +84,48 @@ def _blocks(losses: DataFrame, found: DataFrame) -> DataFrame:
             found.select(*LOSS_KEY, F.lit(False).alias("is_loss"), "recovery_date"),
         ]
     )
-    is_loss, count = F.col("is_loss"), F.col("count")
-    groups = where_filled(records, *LOSS_KEY).groupBy(*records.columns).count()
-    timed = groups.select(
-        *_KEY,
-        "recovery_date",
-        F.when(is_loss, count).otherwise(0).alias("losses"),
-        F.when(is_loss, 0).otherwise(count).alias("finds"),
-        (F.unix_micros("date_and_time") - F.when(is_loss, 0).otherwise(micros(FOUND_AFTER))).alias("at"),
+    groups = where_filled(records, *LOSS_KEY).groupBy(*records.columns).agg(F.count("*").alias("n"))
+    kinds = F.when(F.col("is_loss"), F.lit([_LOSS])).otherwise(F.lit([_ARRIVAL, _EXPIRY]))
+    return (
+        groups.withColumn("kind", F.explode(kinds))
+        .select(*_KEY, "kind", "n", "recovery_date", (F.unix_micros("date_and_time") + _shift()).alias("at"))
+        .withColumn("block", floor_divide("at", _WINDOW))
     )
-    own = floor_divide("at", _WINDOW)
-    blocks = F.when(F.col("losses") > 0, F.array(own)).otherwise(F.array(own, own + 1))
-    return timed.withColumn("block", F.explode(blocks))
 
 
-def _with_bounds(blocks: DataFrame) -> DataFrame:
-    """Number each block's objects, and add the running terms of the pointer's closed form."""
-    in_block = Window.partitionBy(*_BLOCK)
-    in_turn = in_block.orderBy("at", F.asc_nulls_last("recovery_date")).rowsBetween(_START, 0)
-    by_time = in_block.orderBy("at")
-    counted = blocks.withColumn("finds_so_far", F.sum("finds").over(in_turn)).withColumns(
+def _shift() -> Column:
+    """The microseconds from a record's own time to its event."""
+    kind = F.col("kind")
+    return F.when(kind == _ARRIVAL, -micros(FOUND_AFTER)).when(kind == _EXPIRY, micros(FOUND_BEFORE)).otherwise(0)
+
+
+def _count_of(kind: int) -> Column:
+    return F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0))
+
+
+def _in_turn(until: int) -> WindowSpec:
+    """A block's events in the order of the loop, from the first up to a row offset."""
+    order = ["at", "kind", F.asc_nulls_last("recovery_date")]
+    return Window.partitionBy(*_BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, until)
+
+
+def _with_counts(events: DataFrame) -> DataFrame:
+    """Add each block's running counts, and what each loss contributes to ``floor`` and ``ceiling``."""
+    so_far = _in_turn(Window.currentRow)
+    carried_in = _count_of(_EXPIRY).over(_in_turn(Window.unboundedFollowing))
+    counted = events.withColumns(
         {
-            "arrived": F.sum("finds").over(by_time),
-            "expired": F.coalesce(F.sum("finds").over(by_time.rangeBetween(_START, -_WINDOW - 1)), F.lit(0)),
-            "served": F.sum("losses").over(by_time),
+            "carried_in": carried_in,
+            "arrived": carried_in + _count_of(_ARRIVAL).over(so_far),
+            "expired": _count_of(_EXPIRY).over(so_far),
+            "served": _count_of(_LOSS).over(so_far),
         }
     )
-    is_loss, served = F.col("losses") > 0, F.col("served")
+    is_loss, served = F.col("kind") == _LOSS, F.col("served")
     return counted.withColumns(
         {
-            "floor": F.max(F.when(is_loss, F.col("expired") - (served - F.col("losses")))).over(by_time),
-            "ceiling": F.min(F.when(is_loss, F.col("arrived") - served)).over(by_time),
+            "floor": F.when(is_loss, F.col("expired") - (served - F.col("n"))),
+            "ceiling": F.when(is_loss, F.col("arrived") - served),
         }
     )
 
@@ -121,16 +134,16 @@ def _pointer(served: Column, entry: Column, floor: Column, ceiling: Column) -> C
     return served + F.least(F.greatest(entry, floor), ceiling)
 
 
-def _entries(blocks: DataFrame) -> DataFrame:
+def _entries(counted: DataFrame) -> DataFrame:
     """Per block, how many of the objects carried into it are already taken.
 
     This is the only sequential step. Its array holds one element per four days of a key, at most.
     """
-    summaries = blocks.groupBy(*_BLOCK).agg(
+    summaries = counted.groupBy(*_BLOCK).agg(
         F.max("served").alias("served"),
         F.max("floor").alias("floor"),
         F.min("ceiling").alias("ceiling"),
-        sum_if(F.col("at") < F.col("block") * _WINDOW, "finds").alias("carried_in"),
+        F.max("carried_in").alias("carried_in"),
     )
     may_take_new_objects = F.col("served") + F.col("ceiling") > F.col("carried_in")
     in_order = F.sort_array(F.collect_list(F.struct("block", "served", "floor", "ceiling", "carried_in")))
@@ -147,18 +160,21 @@ def _entries(blocks: DataFrame) -> DataFrame:
     return keys.select(*_KEY, F.inline(F.aggregate("blocks", no_entries, with_next_entry)))
 
 
-def _with_ranges(blocks: DataFrame) -> DataFrame:
-    """Give each row a range ``[start, end)`` of object numbers: those it takes, or those it is."""
-    is_loss = F.col("losses") > 0
-    pointer = _pointer(F.col("served"), F.col("entry"), F.col("floor"), F.col("ceiling"))
-    pointed = blocks.withColumn("pointer", F.when(is_loss, pointer))
-    pointer_before = F.max("pointer").over(Window.partitionBy(*_BLOCK).orderBy("at").rangeBetween(_START, -1))
-    first_free = F.greatest(pointer_before, "entry", "expired")
-    return pointed.withColumns(
-        {
-            "start": F.when(is_loss, first_free).otherwise(F.col("finds_so_far") - F.col("finds")),
-            "end": F.coalesce("pointer", "finds_so_far"),
-        }
+def _ranges(entered: DataFrame) -> DataFrame:
+    """Give each event a range ``[start, end)`` of object numbers: those that it takes, or those that it is."""
+    kind, n, served, entry = F.col("kind"), F.col("n"), F.col("served"), F.col("entry")
+    floor = F.max("floor").over(_in_turn(Window.currentRow))
+    first_free = _pointer(served - n, entry, floor, F.min("ceiling").over(_in_turn(-1)))
+    pointer = _pointer(served, entry, floor, F.min("ceiling").over(_in_turn(Window.currentRow)))
+    own_end = F.when(kind == _ARRIVAL, F.col("arrived")).otherwise(F.col("expired"))
+    return entered.select(
+        *_BLOCK,
+        n,
+        (kind == _LOSS).alias("is_loss"),
+        F.timestamp_micros(F.col("at") - _shift()).alias("date_and_time"),
+        "recovery_date",
+        F.when(kind == _LOSS, first_free).otherwise(own_end - n).alias("start"),
+        F.when(kind == _LOSS, pointer).otherwise(own_end).alias("end"),
     )
 
 
@@ -167,22 +183,20 @@ def _pairs(ranges: DataFrame) -> DataFrame:
 
     Sorted by start, two ranges that overlap meet at the row of the one that starts later.
     """
-    is_loss, start, end = F.col("losses") > 0, F.col("start"), F.col("end")
-    so_far = Window.partitionBy(*_BLOCK).orderBy(start, is_loss, "at").rowsBetween(_START, 0)
-    record = F.struct("at", "recovery_date", "end")
+    is_loss, start, end = F.col("is_loss"), F.col("start"), F.col("end")
+    by_start = Window.partitionBy(*_BLOCK).orderBy(start, is_loss, "date_and_time")
+    so_far = by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    record = F.struct("date_and_time", "recovery_date", "end")
     met = ranges.select(
         *_KEY,
         start,
-        F.when(is_loss, F.col("losses") - (end - start)).alias("unserved"),
+        F.when(is_loss, F.col("n") - (end - start)).alias("unserved"),
         F.last(F.when(is_loss, record), ignorenulls=True).over(so_far).alias("loss"),
         F.last(F.when(~is_loss, record), ignorenulls=True).over(so_far).alias("object"),
     )
     overlap = F.when(F.isnotnull("object"), F.least("loss.end", "object.end") - start)
-    found_at = F.timestamp_micros(F.col("object.at") + micros(FOUND_AFTER))
-    taken = (found_at, F.col("object.recovery_date"), overlap)
+    taken = (F.col("object.date_and_time"), F.col("object.recovery_date"), overlap)
     not_taken = (F.lit(None), F.lit(None), F.col("unserved"))
     return met.where(F.isnotnull("loss")).select(
-        F.timestamp_micros("loss.at").alias("date_and_time"),
-        *_KEY,
-        F.stack(F.lit(2), *taken, *not_taken).alias("found_at", "recovery_date", "copies"),
+        "loss.date_and_time", *_KEY, F.stack(F.lit(2), *taken, *not_taken).alias("found_at", "recovery_date", "copies")
     )

@@ -78,13 +78,13 @@ def test_queues_that_carry_over_many_blocks(spark, step_hours):
 
 
 def test_large_groups_of_copies_are_split_between_objects(spark):
-    losses = [loss("2020-01-10")] * 25_000 + [loss("2020-01-11")] * 10
+    losses = [loss("2020-01-10")] * 125_000 + [loss("2020-01-11")] * 10
     objects = [found("2020-01-09")] * 12_000 + [found("2020-01-13", "2020-01-12")] * 11_000 + [found("2020-01-14")] * 4
     linked = link(as_frame(spark, "loss_reports", losses), as_frame(spark, "found_objects", objects))
     assert rows_of(linked.groupBy("date_and_time", "found_at", "outcome").count()) == [
         (at("2020-01-10"), at("2020-01-09"), "found", 12_000),
         (at("2020-01-10"), at("2020-01-13"), "recovered", 11_000),
-        (at("2020-01-10"), None, "not_found", 2_000),
+        (at("2020-01-10"), None, "not_found", 102_000),
         (at("2020-01-11"), at("2020-01-14"), "found", 4),
         (at("2020-01-11"), None, "not_found", 6),
     ]
