@@ -16,7 +16,7 @@ from claimdesk.maintenance import (
     temperatures,
 )
 from claimdesk.matching import candidates, funnel, linking, neighbourhoods
-from claimdesk.models import forecast, guidance, recovery_outlook, segments, station_effects
+from claimdesk.models import forecast, guidance, recovery_outlook, scoring, segments, station_effects
 from claimdesk.plans import audit, facts, numbering, stations, time_dimension, weather
 from claimdesk.profiling import feed_health, joins, raw_sources, records
 from claimdesk.reports import desk_policy, headline, loss_timing, places, recovery, temperature_effects
@@ -92,6 +92,7 @@ JOBS = (
     recovery.recovery_survival_curve,
     recovery.unclaimed_backlog_daily,
     desk_policy.holding_period_tradeoff,
+    desk_policy.held_object_outlook,
     desk_policy.recovery_rate_intervals,
     candidates.loss_match_candidates,
     linking.link_losses_to_found,
@@ -107,6 +108,7 @@ JOBS = (
     station_effects.mix_adjusted_recovery,
     recovery_outlook.predict_recovery,
     recovery_outlook.predict_recovery_delay,
+    scoring.score_found_updates,
     forecast.forecast_station_losses,
     segments.segment_stations,
     guidance.guide_owner_search,

@@ -7,17 +7,11 @@ from claimdesk.domain import OBJECT_KEY
 from claimdesk.functions.clock import SECONDS_PER_HOUR
 from claimdesk.functions.geo import distance_km, is_position
 from claimdesk.matching.candidates import FOUND_AFTER
-from claimdesk.models.features import SITUATION, situation_outcomes, with_desk_and_object, with_occasion
-from claimdesk.models.recovery_outlook import (
-    fit_recovery_chance,
-    fit_recovery_wait,
-    with_recovery_chance,
-    with_recovery_wait,
-)
+from claimdesk.models.features import SITUATION, with_occasion
+from claimdesk.models.scoring import fit_missing_models, with_outlook
 from claimdesk.operators.frames import first_per_key, join_null_safe, overall, top_per_key, union_all
 from claimdesk.operators.spatial import nearest_targets
 from claimdesk.scratch import materialize
-from claimdesk.session import side_by_side
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.landing import Landing
 
@@ -26,11 +20,11 @@ STEPS = 3
 _ROUTE = ("station_id", "property_type")
 
 
-def search_routes(sought: DataFrame, intake: DataFrame, stations: DataFrame) -> DataFrame:
+def search_routes(sought: DataFrame, found: DataFrame, stations: DataFrame) -> DataFrame:
     """For each station and object type in ``sought``, the desk to ask at each ``step``, and the ``reason``.
 
-    ``intake`` counts the objects ``found`` per station and type; a listed station with any is a desk. The
-    search widens as it goes, skips desks that it has named already, and ends after three steps:
+    A desk is a listed station where anything has been handed in. The search widens as it goes, skips desks
+    that it has named already, and ends after three steps:
 
     1. ``nearest_desk``: the desk closest to the station.
     2. ``county_leader``: the desk that takes in most objects of the type in the station's county.
@@ -42,8 +36,8 @@ def search_routes(sought: DataFrame, intake: DataFrame, stations: DataFrame) ->
     position = F.when(is_position("position"), F.col("position"))
     places = stations.select("station_id", "station_name", "station_county_code", position.alias("position"))
     desk_types = materialize(
-        intake.groupBy(*_ROUTE)
-        .agg(F.sum("found").alias("found"))
+        found.groupBy(*_ROUTE)
+        .agg(F.count("*").alias("found"))
         .join(places, "station_id")
         .withColumnsRenamed({"station_id": "desk_id", "station_name": "desk_name"})
     )
@@ -79,23 +73,13 @@ def search_plans(
 
     If no listed station has ever taken anything in, a loss gets one row without a step.
     """
-    history = situation_outcomes(with_occasion(found, stations, readings), stations)
     declared = with_occasion(losses.select(*OBJECT_KEY), stations, readings)
     situations = materialize(declared.select(*SITUATION).distinct())
-    learned = side_by_side(
-        warehouse.spark,
-        {
-            "chance": lambda: fit_recovery_chance(history, warehouse),
-            "wait": lambda: fit_recovery_wait(history, warehouse),
-            "routes": lambda: materialize(search_routes(situations, history, stations)),
-        },
-    )
-    routes = learned["routes"]
+    routes = materialize(search_routes(situations, found, stations))
 
     # The models are asked about the object as if it lay at the desk, not where it was declared.
     visits = join_null_safe(situations, routes, _ROUTE).withColumnRenamed("station_id", "origin_id")
-    at_desk = with_desk_and_object(visits.withColumn("station_id", F.col("desk_id")), stations)
-    scored = with_recovery_wait(with_recovery_chance(at_desk, learned["chance"]), learned["wait"])
+    scored = with_outlook(visits.withColumn("station_id", F.col("desk_id")), stations, warehouse)
 
     step = F.struct(*routes.drop(*_ROUTE).columns, F.col("probability").alias("chance_returned"), "predicted_hours")
     # A situation has at most three steps. Packing them into one row keeps the join with the losses one to one.
@@ -111,10 +95,14 @@ def search_plans(
 
 
 def guide_owner_search(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Advise the owner of every declared loss where and when to look, from what past finds teach."""
-    landing = Landing(spark, data_dir)
-    losses, found, readings = landing["loss_reports"], landing["found_objects"], landing["county_temperatures"]
-    return search_plans(losses, found, materialize(landing.stations()), readings, Warehouse(spark, warehouse_dir))
+    """Advise the owner of every declared loss where and when to look, from what past finds teach.
+
+    This uses the warehouse's newest recovery models, and first fits any that it lacks.
+    """
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
+    stations, readings = materialize(landing.stations()), landing["county_temperatures"]
+    fit_missing_models(landing["found_objects"], stations, readings, warehouse)
+    return search_plans(landing["loss_reports"], landing["found_objects"], stations, readings, warehouse)
 
 
 def _proposals(origins: DataFrame, desks: DataFrame, desk_types: DataFrame) -> dict[str, DataFrame]:

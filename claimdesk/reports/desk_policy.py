@@ -1,18 +1,21 @@
-"""Figures for running the desks: how long to keep objects, and which desks really stand out."""
+"""Figures for running the desks: how long to keep objects, what can go, and which desks really stand out."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimdesk.functions.clock import SECONDS_PER_DAY, seconds_between
-from claimdesk.functions.numbers import percent
+from claimdesk.functions.numbers import percent, sum_if
 from claimdesk.functions.recovery import delay_seconds, recovery_counts
-from claimdesk.operators.frames import overall
+from claimdesk.operators.frames import join_null_safe, overall
+from claimdesk.reports.recovery import counts_by_age
 from claimdesk.scratch import checkpoint
 from claimdesk.sources.landing import Landing
+from claimdesk.sources.register import or_no_station
 
 HOLDING_DAYS = (7, 14, 30, 60, 90)
+SLIM_CHANCE = 0.01
 
 # The normal quantile of a two-sided 95 percent interval.
 _Z = 1.96
@@ -45,6 +48,33 @@ def holding_periods(found: DataFrame, periods: Sequence[int] = HOLDING_DAYS) ->
     )
 
 
+def shelf_outlook(found: DataFrame, slim_chance: float = SLIM_CHANCE) -> DataFrame:
+    """Per station and object type: the objects still ``held``, and how many of them will yet be claimed.
+
+    An object's chance is the Kaplan-Meier estimate that one of its type is recovered at any greater age than it
+    has now. It counts as ``disposable`` once that is below ``slim_chance``.
+    """
+    stage = ["property_type", "age_days"]
+    cells = checkpoint(counts_by_age(found, or_no_station().alias("station_id"), "property_type"))
+    ages = cells.groupBy(*stage).agg(F.sum("found").alias("found"), F.sum("recovered").alias("recovered"))
+
+    oldest_first = Window.partitionBy("property_type").orderBy(F.desc("age_days"))
+    ages = ages.withColumn("stays", 1 - F.col("recovered") / F.sum("found").over(oldest_first))
+    stays_for_good = F.product("stays").over(oldest_first.rowsBetween(Window.unboundedPreceding, -1))
+    chances = ages.select(*stage, F.coalesce(1 - stays_for_good, F.lit(0.0)).alias("chance"))
+
+    held, chance = F.col("found") - F.col("recovered"), F.col("chance")
+    return (
+        join_null_safe(cells.where(held > 0), chances, stage)
+        .groupBy("station_id", "property_type")
+        .agg(
+            F.sum(held).alias("held"),
+            F.sum(held * chance).alias("expected_claims"),
+            sum_if(chance < slim_chance, held).alias("disposable"),
+        )
+    )
+
+
 def rate_intervals(found: DataFrame, stations: DataFrame) -> DataFrame:
     """Each listed desk's recovery rate with its Wilson interval, in percent.
 
@@ -72,6 +102,11 @@ def holding_period_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return holding_periods(Landing(spark, data_dir)["found_objects"])
 
 
+def held_object_outlook(spark: SparkSession, data_dir: str, slim_chance: float = SLIM_CHANCE) -> DataFrame:
+    """Tell each desk how many of the objects on its shelves will still be claimed, and how many can go."""
+    return shelf_outlook(Landing(spark, data_dir)["found_objects"], slim_chance)
+
+
 def recovery_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which desks' recovery rates differ from the network's by more than chance."""
     landing = Landing(spark, data_dir)

@@ -1,6 +1,6 @@
 """Whether and how fast found objects go back to their owners."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimdesk.functions.clock import (
@@ -82,18 +82,25 @@ def monthly_cohorts(found: DataFrame) -> DataFrame:
     return cohorts.withColumn("complete", followed >= max(COHORT_HORIZONS.values()) * MICROS_PER_DAY).drop("latest")
 
 
-def survival_curves(found: DataFrame) -> DataFrame:
-    """Per object type, the Kaplan-Meier estimate of the share of objects that still wait after each day.
+def counts_by_age(found: DataFrame, *by: Column | str) -> DataFrame:
+    """The objects ``found`` and ``recovered`` per group and ``age_days``.
 
-    An object without a recovery counts as waiting only up to the end of the data, so recent finds don't
-    drag the curve up.
+    An object's age is the whole days until its recovery, or without one until the latest time in the data.
     """
     end_of_data = overall(found, F.max(F.greatest("date_and_time", "recovery_date")))
     dated = found.where(F.isnotnull("date_and_time"))
     observed = dated.withColumn("until", F.coalesce(repaired_recovery(), end_of_data))
     age = floor_divide(micros_between("date_and_time", "until"), MICROS_PER_DAY).cast("int")
-    ages = observed.groupBy("property_type", age.alias("age_days")).agg(*recovery_counts())
+    return observed.groupBy(*by, age.alias("age_days")).agg(*recovery_counts())
+
 
+def survival_curves(found: DataFrame) -> DataFrame:
+    """Per object type, the Kaplan-Meier estimate of the share of objects that still wait after each day.
+
+    An object without a recovery counts as waiting only up to the end of the data, so recent finds don't
+    drag the curve up.
+    """
+    ages = counts_by_age(found, "property_type")
     of_type = Window.partitionBy("property_type")
     steps = ages.withColumn("at_risk", F.sum("found").over(of_type.orderBy(F.desc("age_days")))).where("recovered > 0")
     share_waiting = F.product(1 - F.col("recovered") / F.col("at_risk")).over(of_type.orderBy("age_days"))

@@ -5,8 +5,6 @@ import random
 from collections import Counter
 from datetime import timedelta
 
-from pyspark.sql import functions as F
-
 from claimdesk.domain import OBJECT_KEY
 from claimdesk.models.guidance import STEPS, guide_owner_search, search_routes
 from claimdesk.sources.register import listed_stations
@@ -44,10 +42,9 @@ def test_routes_agree_with_a_search_through_all_desks(spark):
         expected += [(code, kind, step, *visit) for step, visit in enumerate(list(route.items())[:STEPS], 1)]
 
     register = [station(code, county=county, position=[latitudes.get(code), 2.0]) for code, county in counties.items()]
-    intake = as_frame(spark, "found_objects", [found(None, None, desk, kind=kind) for desk, kind in objects])
     routes = search_routes(
         as_frame(spark, "loss_reports", [loss(None, code, kind=kind) for code, kind in sought]),
-        intake.withColumn("found", F.lit(1)),
+        as_frame(spark, "found_objects", [found(None, None, desk, kind=kind) for desk, kind in objects]),
         listed_stations(as_frame(spark, "station_records", register)),
     )
     assert rows_of(routes.drop("desk_name", "distance_km")) == in_order(expected)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from claimdesk.domain import OBJECT_KEY
 from claimdesk.models.forecast import FORECAST_FROM, backtest_forecast, forecast_station_losses
 from claimdesk.models.recovery_outlook import CHANCE_MODEL, predict_recovery, predict_recovery_delay
+from claimdesk.models.scoring import score_found_updates
 from claimdesk.models.segments import segment_stations
 from claimdesk.models.station_effects import fit_station_effects, mix_adjusted_recovery
 from claimdesk.models.store import ModelStore
@@ -22,7 +23,7 @@ from claimdesk.sources.landing import Landing
 from tests.support.awkward import awkward_tables
 from tests.support.comparison import records_of, rows_of
 from tests.support.faults import Stopped, stop_at_move
-from tests.support.tables import as_frame, at, deliver, found, loss
+from tests.support.tables import as_frame, at, deliver, found, loss, update
 
 PARIS = ZoneInfo("Europe/Paris")
 HOLDOUT = at("2019-01-01T00:00:00+01:00")
@@ -47,6 +48,24 @@ def test_recovery_chance_beats_the_share_per_type(spark, warehouse, medium_sampl
     assert ModelStore(warehouse, CHANCE_MODEL).latest_version() == 1
 
 
+def test_new_records_are_scored_by_the_saved_models_without_a_refit(spark, warehouse, tmp_path):
+    """Phones mostly go back, within a day; gloves seldom do, and after ten."""
+    history = [("phone", "2019-01-02", 90), ("phone", None, 10), ("glove", "2019-01-11", 40), ("glove", None, 360)]
+    objects = [found("2019-01-01", recovered, nature=nature) for nature, recovered, n in history for _ in range(n)]
+    sent = [found("2020-06-02", nature="phone"), found(None, nature="GLOVE "), found("2020-06-02", "2020-06-03")]
+    updates = [update(number, "2020-06-04", record) for number, record in enumerate(sent)]
+    tables = {"found_updates": updates, "station_records": [], "county_temperatures": []}
+
+    first, again = (
+        score_found_updates(spark, deliver(tmp_path / name, found_objects=snapshot, **tables), warehouse.folder)
+        for name, snapshot in [("first", objects), ("again", [])]
+    )
+    phone, glove = records_of(first.orderBy("update_id"))
+    assert phone["probability"] > 0.75 and glove["probability"] < 0.2
+    assert phone["predicted_hours"] < 48 and glove["predicted_hours"] > 150
+    assert rows_of(again) == rows_of(first)
+
+
 def test_the_newest_complete_version_of_a_model_is_loaded(warehouse):
     store = ModelStore(warehouse, "threshold")
     first, second, third = (PipelineModel([Binarizer(threshold=threshold)]) for threshold in (1.0, 2.0, 3.0))
