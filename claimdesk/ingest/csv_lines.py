@@ -15,7 +15,7 @@ from claimdesk.operators.frames import union_all, with_computed
 from claimdesk.operators.quality import enforce, row_count
 from claimdesk.scratch import checkpoint
 from claimdesk.session import side_by_side
-from claimdesk.sinks.warehouse import Warehouse
+from claimdesk.sinks.warehouse import Warehouse, in_few_files
 from claimdesk.sources.feeds import FEEDS, FOUND_FEED, LOSS_FEED, TEMPERATURE_FEED, Feed
 from claimdesk.sources.files import SEPARATOR
 from claimdesk.sources.landing import Landing
@@ -50,7 +50,7 @@ def quarantine_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     split = _split(data_lines(lines, refused))
 
     offending = with_computed(split, {"reason": per_feed(_fault)}).where(F.isnotnull("reason"))
-    outputs = {QUARANTINE_TABLE: offending.select(*lines.columns, "reason")}
+    outputs = {QUARANTINE_TABLE: in_few_files(offending.select(*lines.columns, "reason"))}
     for feed in FEEDS:
         sound = split.where((F.col("feed") == feed.name) & _fault(feed).isNull())
         outputs[f"accepted_{feed.name}"] = _typed(sound, feed, "file_id", "line_no")

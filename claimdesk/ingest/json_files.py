@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimdesk.ingest.refusals import report_refused
 from claimdesk.scratch import materialize
-from claimdesk.sinks.warehouse import Warehouse
+from claimdesk.sinks.warehouse import Warehouse, in_few_files
 from claimdesk.sources.landing import Landing
 from claimdesk.sources.register import STATION_ATTRIBUTES, station_columns
 
@@ -60,7 +60,7 @@ def ingest_station_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     records = records.withColumn("fields", F.try_variant_get("record", "$.fields", f"struct<{members}>"))
     parsed = materialize(records.select("download_id", *station_columns(), "unreadable", "place"))
 
-    unreadable = parsed.where("unreadable").select("download_id")
+    unreadable = in_few_files(parsed.where("unreadable").select("download_id"))
     report_refused(unreadable, "download_id", warehouse.table("refused_station_files"))
     return parsed.where(F.isnotnull("place")).drop("unreadable", "place")
 

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimdesk.functions.clock import local_date
@@ -18,6 +18,9 @@ HORIZON_DAYS = 28
 _WEEKDAYS = range(7)
 _DAYS_PER_YEAR = 52 * 7
 
+# Beyond this multiple of a station's median day, a day is a one-off such as a doubled export, not a pattern.
+_BURST_FACTOR = 8
+
 # A loss counts half as much towards a station's share of the network for every this many days of age.
 _HALF_LIFE_DAYS = 120
 
@@ -42,9 +45,12 @@ def forecast(days: DataFrame, start: date) -> DataFrame:
     that of its last 28 days, times the change that the same weeks brought in earlier years. It is split
     over the stations by their recent shares, and over the days by each station's weekday pattern.
     """
-    history = days.where(F.col("day") < start).withColumn("age", F.datediff(F.lit(start), "day"))
+    median_day = F.median("losses").over(Window.partitionBy("station_id"))
+    history = days.where(F.col("day") < start).withColumns(
+        {"age": F.datediff(F.lit(start), "day"), "regular": F.least("losses", median_day * _BURST_FACTOR)}
+    )
     age = F.col("age")
-    weighted = F.col("losses") * F.pow(F.lit(0.5), age / _HALF_LIFE_DAYS)
+    weighted = F.col("regular") * F.pow(F.lit(0.5), age / _HALF_LIFE_DAYS)
     by_weekday = F.array(*(sum_if(F.weekday("day") == weekday, weighted) for weekday in _WEEKDAYS))
     network_week, recent, oldest = history.agg(by_weekday, sum_if(age <= HORIZON_DAYS, "losses"), F.max(age)).first()
 
@@ -90,6 +96,6 @@ def _seasonal_change(history: DataFrame, oldest_age: int) -> float:
     back = F.col("age") + HORIZON_DAYS - 1
     period = F.floor(back % _DAYS_PER_YEAR / HORIZON_DAYS)
     earlier_years = history.where(F.floor(back / _DAYS_PER_YEAR).between(1, full_years))
-    after, before = earlier_years.agg(sum_if(period == 0, "losses"), sum_if(period == 1, "losses")).first()
+    after, before = earlier_years.agg(sum_if(period == 0, "regular"), sum_if(period == 1, "regular")).first()
     lowest, highest = _SEASON_LIMITS
     return min(max((after + _SEASON_PRIOR) / (before + _SEASON_PRIOR), lowest), highest)

@@ -8,7 +8,7 @@ from claimdesk.functions.clock import local_date
 from claimdesk.operators.profile import key_collisions
 from claimdesk.plans.stations import at_unknown_stations, is_real_station
 from claimdesk.plans.weather import county_day_losses, station_counties
-from claimdesk.sinks.warehouse import Warehouse
+from claimdesk.sinks.warehouse import Warehouse, in_few_files
 from claimdesk.sources.landing import Landing
 from claimdesk.sources.register import CODE, restored_code, station_codes
 
@@ -40,7 +40,7 @@ def unknown_station_audit(spark: SparkSession, data_dir: str, warehouse_dir: str
     landing = Landing(spark, data_dir)
     register = landing["station_records"]
     quarantine = Warehouse(spark, warehouse_dir).table(UNKNOWN_STATION_TABLE)
-    quarantine.write(at_unknown_stations(landing.losses_and_finds(), station_codes(register)))
+    quarantine.write(in_few_files(at_unknown_stations(landing.losses_and_finds(), station_codes(register))))
     return explain_unknown_codes(quarantine.read(), register, landing["station_editions"])
 
 

@@ -57,6 +57,7 @@ class Staged:
     table_name: str
     folder: str
     schema: StructType
+    base_version: int
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -144,17 +145,22 @@ class Table:
         Rebalancing gathers each partition's rows so that it gets few files, and splits a hot partition
         over many tasks. Turn it off if the rows are already distributed as the files should be.
         """
-        folder = f"{self._commits}/{unique_name()}"
+        folder, base_version = f"{self._commits}/{unique_name()}", self._version()
         arranged = rows
         if rebalance and self.partition_by:
             arranged = as_partitioned(rows, self.partition_by).hint("rebalance", *self.partition_by)
         with session_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if self.partition_by else _WRITE_SETTINGS):
             arranged.write.options(**_WRITE_OPTIONS).partitionBy(*self.partition_by).parquet(f"{folder}/new")
-        return Staged(self.spark, self.name, folder, rows.schema)
+        return Staged(self.spark, self.name, folder, rows.schema, base_version)
 
     def commit(self, staged: Staged, mode: Mode = Mode.OVERWRITE, notes: Mapping | None = None) -> None:
-        """Make staged rows part of the table. Only an overwrite drops earlier columns and notes."""
+        """Make staged rows part of the table. Only an overwrite drops earlier columns and notes.
+
+        Refuses if another writer has committed since staging began, whose rows could otherwise be lost.
+        """
         self.finish_pending()
+        if self._version() != staged.base_version:
+            raise RuntimeError(f"Table {self.name} was changed by another writer. Run the job again.")
         schema, notes = staged.schema, dict(notes or {})
         if mode is not Mode.OVERWRITE and (earlier := self._description()):
             if tuple(earlier["partition_by"]) != self.partition_by:
@@ -162,7 +168,12 @@ class Table:
             schema = self._widened(StructType.fromJson(earlier["schema"]), schema)
             notes = earlier["notes"] | notes
 
-        description = {"schema": schema.jsonValue(), "partition_by": self.partition_by, "notes": notes}
+        description = {
+            "version": staged.base_version + 1,
+            "schema": schema.jsonValue(),
+            "partition_by": self.partition_by,
+            "notes": notes,
+        }
         commit = {"name": staged.folder.rpartition("/")[2], "mode": mode.value, "levels": len(self.partition_by)}
         self._files.write_json(f"{staged.folder}/new/{_DESCRIPTION}", description)
         self._files.write_json(f"{staged.folder}/commit.json", commit)
@@ -201,6 +212,9 @@ class Table:
             depths = [depth - 1 if _is_partition(name) else 0 for name in names]
             list(for_each(self._move_in, [f"{part}/{name}" for name in names], depths))
 
+    def _version(self) -> int:
+        return self._description().get("version", 0)
+
     def _pending_commit(self) -> dict:
         return self._files.read_json(f"{self._pending}/commit.json")
 
@@ -229,5 +243,10 @@ def as_partitioned(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Gather the few rows that a filter leaves, which would otherwise be written as one file per input task."""
+    return rows.hint("rebalance")
+
+
 def _is_partition(name: str) -> bool:
     return "=" in name

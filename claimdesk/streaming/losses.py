@@ -12,7 +12,7 @@ from claimdesk.plans.stations import at_unknown_stations, is_real_station
 from claimdesk.plans.tables import LOSS_FACT
 from claimdesk.scratch import materialize
 from claimdesk.session import session_settings
-from claimdesk.sinks.warehouse import Warehouse
+from claimdesk.sinks.warehouse import Warehouse, in_few_files
 from claimdesk.sources.feeds import LOSS_FEED
 from claimdesk.sources.landing import Landing
 from claimdesk.sources.register import or_no_station
@@ -39,7 +39,7 @@ def start_loss_facts(
     def apply(batch: Batch) -> None:
         if not batch.is_in(facts):
             append_loss_facts(facts, batch.rows, stations, readings, batch.notes)
-        batch.append(quarantine, at_unknown_stations(batch.rows, stations))
+        batch.append(quarantine, in_few_files(at_unknown_stations(batch.rows, stations)))
 
     return start_stream(losses, warehouse, facts.name, apply, every)
 
@@ -77,7 +77,7 @@ def start_hourly_counts(losses: DataFrame, warehouse: Warehouse, every: str | No
             F.lit(1).alias("losses"),
         )
         batch.merge(counts, hours, add_up)
-        batch.append(set_aside, batch.rows.where(~in_time))
+        batch.append(set_aside, in_few_files(batch.rows.where(~in_time)))
 
     return start_stream(losses, warehouse, counts.name, apply, every)
 

@@ -147,6 +147,13 @@ def test_the_forecast_learns_weekdays_and_season(spark):
     assert all(250 < predicted <= 300 if day.weekday() == 0 else predicted == 0 for _, day, _, predicted in rows)
 
 
+def test_one_burst_of_copies_does_not_skew_the_forecast(spark):
+    days = [at("2020-01-01T12:00") + timedelta(n) for n in range(305)]
+    losses = [loss(day, code) for day in days for code in ("001", "002")] * 4 + [loss(days[200], "001")] * 2000
+    rows = rows_of(backtest_forecast(as_frame(spark, "loss_reports", losses)).predictions)
+    assert [predicted for *_, predicted in rows] == pytest.approx([4] * 56, rel=0.25)
+
+
 def assert_margins_hold(rows: list[dict]) -> None:
     for group, number in (("station_id", "station_factor"), ("property_type", "type_rate")):
         for value in {row[group] for row in rows}:

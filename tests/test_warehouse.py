@@ -94,6 +94,16 @@ def test_a_table_can_be_rewritten_from_itself_after_a_stop(spark, warehouse):
     assert rows_of(table.read()) == [(code, kind, n * 10) for code, kind, n in AFTER[Mode.APPEND]]
 
 
+def test_a_rewrite_does_not_undo_an_append_that_overtook_it(spark, warehouse):
+    table = warehouse.table("t", ["code"])
+    table.write(literal_frame(spark, BEFORE, SCHEMA))
+    rewrite = table.stage(table.read())
+    warehouse.table("t").write(literal_frame(spark, CHANGE, SCHEMA), Mode.APPEND)
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.commit(rewrite, Mode.REPLACE_PARTITIONS)
+    assert rows_of(table.read()) == AFTER[Mode.APPEND]
+
+
 def test_replaced_files_are_kept(spark, warehouse):
     table = warehouse.table("t")
     table.write(literal_frame(spark, BEFORE, SCHEMA))
