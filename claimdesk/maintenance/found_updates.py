@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from claimdesk.domain import OBJECT_KEY
 from claimdesk.functions.clock import local_month
 from claimdesk.functions.recovery import delay_hours, repaired_recovery
-from claimdesk.operators.frames import first_per_key, join_null_safe, not_yet_stored
+from claimdesk.operators.frames import first_per_key
+from claimdesk.operators.skew import SALT, salted_outer_join
 from claimdesk.scratch import materialize
 from claimdesk.sinks.warehouse import Mode, Table, Warehouse
 from claimdesk.sources.feeds import FOUND_FEED
 from claimdesk.sources.landing import Landing
 
 HISTORY_TABLE = "recovery_history"
+_UPDATED = ("recovery_date", "version")
 _VERSION_TYPE = "struct<published_at: timestamp_ltz, update_id: bigint>"
 
 
@@ -37,15 +39,14 @@ def merge_updates(table: Table, updates: DataFrame, snapshot: DataFrame) -> None
     else:
         stored = snapshot.withColumns({"version": F.lit(None).cast(_VERSION_TYPE), "change": F.lit("unchanged")})
 
-    inserted = not_yet_stored(latest, stored, OBJECT_KEY).withColumn("change", F.lit("inserted"))
-    merged = _updated(stored, latest).select(inserted.columns).unionByName(inserted)
+    merged = _merged(stored.select(*latest.columns, "change"), latest)
     derived = {
         "recovery_as_sent": F.col("recovery_date"),
         "recovery_date": repaired_recovery(),
         "delay_before_recovery": delay_hours(),
         "month": local_month("date_and_time"),
     }
-    table.write(merged.withColumns(derived), Mode.REPLACE_PARTITIONS)
+    table.commit(table.stage(merged.withColumns(derived), spread_by=[SALT]), Mode.REPLACE_PARTITIONS)
 
 
 def recovery_versions(updates: DataFrame) -> DataFrame:
@@ -90,13 +91,18 @@ def recovery_history(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return table.read()
 
 
-def _updated(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """The stored rows, each with its key's update applied if that is newer than the one it has."""
-    sent = latest.selectExpr(*OBJECT_KEY, "version AS new_version", "recovery_date AS new_recovery")
-    new_version, new_recovery = F.col("new_version"), F.col("new_recovery")
-    applies = new_version.isNotNull() & (F.isnull("version") | (new_version > F.col("version")))
-    effect = F.when(new_recovery.eqNullSafe(F.col("recovery_date")), "unchanged").otherwise("updated")
-    new_values = {"recovery_date": new_recovery, "version": new_version, "change": effect}
-    return join_null_safe(stored, sent, OBJECT_KEY, "left").withColumns(
-        {name: F.when(applies, value).otherwise(F.col(name)) for name, value in new_values.items()}
+def _merged(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """The stored rows, each with its key's update applied if that is newer than its own, and the new objects."""
+    values = [name for name in latest.columns if name not in OBJECT_KEY]
+    joined = salted_outer_join(stored, latest.select(*OBJECT_KEY, F.struct(*values).alias("sent")), OBJECT_KEY)
+
+    sent, is_new = F.col("sent"), F.isnull("change")
+    applies = sent.isNotNull() & (F.isnull("version") | (sent["version"] > F.col("version")))
+    effect = (
+        F.when(is_new, "inserted")
+        .when(sent["recovery_date"].eqNullSafe(F.col("recovery_date")), "unchanged")
+        .otherwise("updated")
     )
+    new_values = {name: F.when(applies if name in _UPDATED else is_new, sent[name]) for name in values}
+    new_values["change"] = F.when(applies, effect)
+    return joined.withColumns({name: value.otherwise(F.col(name)) for name, value in new_values.items()})

@@ -28,6 +28,8 @@ from claimdesk.functions.clock import micros
 from claimdesk.functions.numbers import floor_divide, raised_to
 from claimdesk.matching.candidates import FOUND_AFTER, FOUND_BEFORE
 from claimdesk.operators.frames import repeat_rows, union_all, where_filled
+from claimdesk.scratch import materialize
+from claimdesk.session import session_settings
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.landing import Landing
 
@@ -40,6 +42,13 @@ _WINDOW = micros(FOUND_BEFORE + FOUND_AFTER)
 # The kinds of event, in their order within one instant. Both ends of a loss's window are thus included.
 _ARRIVAL, _LOSS, _EXPIRY = 0, 1, 2
 
+# One task holds two sorts and three window buffers, which spill one another over and over once memory runs
+# short. So tasks are kept small, and all but the largest blocks stay out of the buffers that can spill.
+_WINDOW_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.windowExec.buffer.in.memory.threshold": "200000",
+}
+
 
 def counted_links(losses: DataFrame, found: DataFrame) -> DataFrame:
     """The losses that have a time, station and nature, with ``found_at`` and ``recovery_date`` of their object.
@@ -49,7 +58,8 @@ def counted_links(losses: DataFrame, found: DataFrame) -> DataFrame:
     counted = _with_counts(_events(losses, found))
     entered = counted.join(_entries(counted), _BLOCK, "left").fillna({"entry": 0})
     pairs = _pairs(_ranges(entered)).where("copies > 0")
-    return pairs.withColumn("recovery_date", raised_to("recovery_date", "found_at"))
+    with session_settings(losses.sparkSession, _WINDOW_SETTINGS):
+        return materialize(pairs.withColumn("recovery_date", raised_to("recovery_date", "found_at")))
 
 
 def link(losses: DataFrame, found: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimdesk.functions.numbers import bigint_array
 from claimdesk.scratch import materialize
+from claimdesk.session import task_count
 
 # monotonically_increasing_id() holds the row's position in the lower 33 bits and the partition above.
 _POSITION_BITS = 33
@@ -32,10 +33,12 @@ def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str]) -
     ranges and numbered within each, and every range is offset by the sizes of those before it. A
     tie-breaker lets even a large group of equal rows span many ranges. The ranges are written once,
     because their bounds come from a sample and could differ in a second pass. Only their sizes, one
-    number per shuffle partition, are collected.
+    number per range, are collected.
     """
     total_order = [*order, "_tie"]
-    in_ranges = with_unique_id(rows, "_tie").repartitionByRange(*total_order).sortWithinPartitions(*total_order)
+    # Left to itself Spark would merge the ranges of equal rows again, as they compress to almost nothing.
+    tasks = task_count(rows.sparkSession, rows.count())
+    in_ranges = with_unique_id(rows, "_tie").repartitionByRange(tasks, *total_order).sortWithinPartitions(*total_order)
     position = F.monotonically_increasing_id().bitwiseAND(2**_POSITION_BITS - 1)
     ranges = materialize(
         in_ranges.select(*rows.columns, F.spark_partition_id().alias("_range"), position.alias("_position"))

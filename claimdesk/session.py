@@ -35,6 +35,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_ROWS_PER_TASK = 1_000_000
+_MOST_TASKS = 50_000
+
 # Per session and setting: the value to go back to, and the values of the open blocks, newest first.
 _overrides: dict[tuple[int, str], tuple[str | None, list[str]]] = {}
 _overrides_lock = threading.Lock()
@@ -61,6 +64,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
         yield
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks to spread rows over: one per million as far as a shuffle can bear, and at least one per core."""
+    return max(min(n_rows // _ROWS_PER_TASK, _MOST_TASKS), spark.sparkContext.defaultParallelism)
+
+
 def side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent steps at the same time, so that a small one doesn't leave the cluster idle.
 

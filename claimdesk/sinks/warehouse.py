@@ -37,8 +37,13 @@ _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 # A small write into many partitions costs per file rather than per byte, so it should still use all cores.
 _PARTITIONED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k", **_WRITE_SETTINGS}
 
-# On local disks Hadoop would put a checksum file beside each data file. Parquet pages carry their own.
-_WRITE_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+_WRITE_OPTIONS = {
+    # Rows compress so well that a large file would be one row group, which only one task could read.
+    "parquet.block.row.count.limit": "1000000",
+    # On local disks Hadoop would put a checksum file beside each data file. Parquet pages carry their own.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 class Mode(Enum):
@@ -139,19 +144,21 @@ class Table:
         self.commit(staged, mode, notes)
         return observed
 
-    def stage(self, rows: DataFrame, rebalance: bool = True) -> Staged:
+    def stage(self, rows: DataFrame, rebalance: bool = True, spread_by: Sequence[str] = ()) -> Staged:
         """Write rows aside in the table's layout.
 
         Rebalancing gathers each partition's rows so that it gets few files, and splits a hot partition
         over many tasks. Turn it off if the rows are already distributed as the files should be.
+        ``spread_by`` names helper columns, such as a salt, that split partitions further and are not stored.
         """
         folder, base_version = f"{self._commits}/{unique_name()}", self._version()
         arranged = rows
         if rebalance and self.partition_by:
-            arranged = as_partitioned(rows, self.partition_by).hint("rebalance", *self.partition_by)
+            arranged = as_partitioned(rows, self.partition_by).hint("rebalance", *self.partition_by, *spread_by)
+        arranged = arranged.drop(*spread_by)
         with session_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if self.partition_by else _WRITE_SETTINGS):
             arranged.write.options(**_WRITE_OPTIONS).partitionBy(*self.partition_by).parquet(f"{folder}/new")
-        return Staged(self.spark, self.name, folder, rows.schema, base_version)
+        return Staged(self.spark, self.name, folder, arranged.schema, base_version)
 
     def commit(self, staged: Staged, mode: Mode = Mode.OVERWRITE, notes: Mapping | None = None) -> None:
         """Make staged rows part of the table. Only an overwrite drops earlier columns and notes.

@@ -16,6 +16,7 @@ from claimdesk.operators.frames import literal_frame, not_yet_stored, repeat_row
 from claimdesk.operators.keys import with_row_number
 from claimdesk.operators.quantiles import exact_percentiles
 from claimdesk.operators.reconcile import compare_groups
+from claimdesk.operators.skew import SALT, salted_outer_join
 from claimdesk.operators.spatial import nearest_targets, with_cluster
 from claimdesk.operators.timeline import nearest_in_window
 from claimdesk.session import session_settings
@@ -132,6 +133,21 @@ def test_a_large_count_is_expanded_by_several_tasks(spark):
     assert max(Counter(rows).values()) < counts["hot"] / 3
 
 
+def test_a_salted_join_is_exact_and_spreads_a_group_of_copies(spark):
+    rows = [("hot", None, 0)] * 3000 + [("warm", 1, n) for n in range(600)] + [(None, n, n) for n in range(2400)]
+    lookup = {("hot", None): "a", (None, 5): "b", (None, None): "c", ("hot", 1): "d"}
+    joined = salted_outer_join(
+        frame(spark, rows, "x", "y", "value"),
+        frame(spark, [(*key, label) for key, label in lookup.items()], "x", "y", "label"),
+        ["x", "y"],
+    )
+    with session_settings(spark, MANY_PARTITIONS):
+        result = rows_of(joined.drop(SALT).withColumn("task", F.spark_partition_id()))
+    unmatched = [(None, None, None, "c"), ("hot", 1, None, "d")]
+    assert [row[:-1] for row in result] == in_order([(*row, lookup.get(row[:2])) for row in rows] + unmatched)
+    assert len({task for *_, label, task in result if label == "a"}) > 1
+
+
 def test_stored_keys_match_null_safely(spark):
     arrivals = frame(spark, [(1, None), (None, 1), (2, 2), (2, 2)], "a", "b")
     stored = frame(spark, [(1, None), (1, None), (3, 3)], "a", "b")
