@@ -46,8 +46,12 @@ class FileSystem:
 
     def write_json(self, path: str, document: dict) -> None:
         """Write a small JSON document to a new file."""
+        self.write_bytes(path, json.dumps(document).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small new file."""
         stream = self._hadoop.create(self._path(path), False)
         try:
-            stream.write(json.dumps(document).encode())
+            stream.write(content)
         finally:
             stream.close()
