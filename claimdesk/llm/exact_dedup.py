@@ -32,6 +32,8 @@ _STATE_SETTINGS = {
     # A batch uploads only its changes, and all stores of an executor share one memory budget.
     f"{_ROCKSDB}.changelogCheckpointing.enabled": "true",
     f"{_ROCKSDB}.boundedMemoryUsage": "true",
+    # Otherwise every store reserves megabytes of local disk, however little it holds.
+    f"{_ROCKSDB}.allowFAllocate": "false",
 }
 
 # A backlog is worked off in batches of this size, so that a stop never costs more than one of them.
