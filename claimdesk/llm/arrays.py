@@ -1,6 +1,7 @@
 """NumPy helpers for hashes and for ragged data."""
 
 import numpy as np
+import zstandard
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -46,6 +47,16 @@ def sorted_set(values: np.ndarray) -> np.ndarray:
     return values[run_starts(values)]
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Compress whole numbers. Bytes of the same significance are put together, so small numbers take little room."""
+    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """Undo ``pack``, giving signed 64-bit integers."""
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.flatten().view("<i8")
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

@@ -10,7 +10,7 @@ import os
 import re
 import struct
 import sys
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import cache, cached_property
 from hashlib import sha256
 from itertools import groupby, pairwise
@@ -80,6 +80,10 @@ class Vocabulary:
             any_words=_word_pattern(sys.maxunicode + 1),
         )
 
+    def __getstate__(self) -> dict:
+        """Each process builds its own caches."""
+        return {field.name: getattr(self, field.name) for field in fields(self)}
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Where a text spells out a special token, it gets that token's id."""
         packed = pa.array(map(self._packed_ids, texts.to_pylist()), pa.binary(), size=len(texts))

@@ -34,6 +34,11 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().int}"
 
 
+def with_whole_row(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` beside a struct ``row`` of all columns, which no operator's results can clash with."""
+    return documents.select("doc_id", "text", F.struct("*").alias("row"))
+
+
 def attach(documents: DataFrame, results: DataFrame) -> DataFrame:
     """Left join results that have one row per ``doc``, a ``document_key``. Their columns replace any namesakes."""
     key = unused_name()

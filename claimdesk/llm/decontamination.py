@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.llm.arrays import HashSet, expand, run_starts, sorted_set
-from claimdesk.llm.corpus import attach, document_key, read_table
+from claimdesk.llm.corpus import attach, document_key, read_table, with_whole_row
 from claimdesk.llm.tasks import list_array, struct_array, valid_text, with_text_results
 from claimdesk.llm.words import Words, ngram_hashes, shingles
 from claimdesk.operators.frames import union_all
@@ -114,8 +114,7 @@ def find_overlaps(
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Keep the documents in which ``find_overlaps`` finds nothing, exactly as they are."""
-    packed = documents.select(F.struct("*").alias("row"), "doc_id", "text")
-    return find_overlaps(packed, benchmark, window).where("n_hit = 0").select("row.*")
+    return find_overlaps(with_whole_row(documents), benchmark, window).where("n_hit = 0").select("row.*")
 
 
 def cut_overlaps(overlaps: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 import claimdesk
 from claimdesk.filesystem import FileSystem
-from claimdesk.llm.corpus import whole_text
+from claimdesk.llm.corpus import unused_name, whole_text
+from claimdesk.operators.frames import with_computed
 from claimdesk.scratch import scratch_folder
 
 # The working arrays for this much text stay in the processor's cache.
@@ -65,8 +66,9 @@ def with_text_results(documents: DataFrame, compute: Callable[..., Sequence], sc
         results = (compute(*(column[piece] for column in columns)) for piece in pieces(columns[0]))
         return pa.concat_arrays([_batch(result, layout).to_struct_array() for result in results])
 
-    result = in_pieces(valid_text(), *more)
-    return documents.withColumns({name: result[name] for name in result_type.names})
+    result = unused_name()
+    computed = with_computed(documents, {result: in_pieces(valid_text(), *more)})
+    return computed.withColumns({name: F.col(result)[name] for name in result_type.names}).drop(result)
 
 
 def map_batches(
