@@ -1,8 +1,10 @@
 """Toxicity by multiple-instance learning: documents are labelled, and sentences are found guilty.
 
-A sentence's score is logistic in its cues: words, their beginnings and endings, and word pairs. A document is
-toxic if any sentence is (noisy-or), or by a small leak that stands for causes that the model can't see. The cues'
-weights are never negative and carry an L1 penalty. So a few cues explain the toxic documents, words that merely
+A sentence's score is logistic in its cues: words, their beginnings and endings, and word pairs. A word that is
+harmless once may offend in a text that insists on it, so a cue has a weight for each grade of insistence.
+
+A document is toxic if any sentence is (noisy-or), or by a small leak that stands for causes that the model can't
+see. Weights are never negative and carry an L1 penalty. So a few cues explain the toxic documents, words that merely
 accompany them get no weight, and clean sentences score exactly 0 however many a document has.
 """
 
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimdesk.llm.arrays import HashSet, random_keys, run_starts, sigmoid, sorted_set
+from claimdesk.llm.arrays import HashSet, expand, random_keys, run_starts, sigmoid, sorted_set
 from claimdesk.llm.corpus import read_table
 from claimdesk.llm.tasks import list_array, map_batches, struct_array, text_pieces, with_text_results
 from claimdesk.llm.training import Adam, SampleBound, labelled_sample, predictions, training_labels
@@ -22,20 +24,26 @@ from claimdesk.llm.words import Words, folded, ngram_hashes
 
 THRESHOLD = 0.7
 
-_PREFIX_BYTES, _SUFFIX_BYTES = (4, 5, 6, 8), (4, 6)
+_PREFIX_BYTES, _SUFFIX_BYTES = (4, 5, 6, 7, 8, 9, 10, 12), (4, 6)
 _KIND_KEYS = random_keys(0, len(_PREFIX_BYTES) + len(_SUFFIX_BYTES))
 
 # A feature leaves its low bits free for the number of a text within its piece.
 _ROW_BITS = np.uint64(2**14 - 1)
 
+# A cue's repetitions per word of the text from which each further grade of insistence holds.
+_INSISTENCE = np.array([2**-9, 2**-8, 2**-7])
+_GRADES = len(_INSISTENCE) + 1
+
+# By grade, and per square root of the sample's size, as chance explanations grow that fast. Higher grades cost more,
+# so a cue that never occurs in clean texts counts from its first use.
+_PENALTIES = 1.2 ** np.arange(_GRADES) / 64
 _RESTING_LOGIT = -4.0
-_PENALTY = 0.25
-_STEPS = 600
+_STEPS, _RELAXED_FROM, _RELAXATION = 600, 0.7, 0.2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the cues, their weights, and the leak as a hazard."""
+    """The hashes of the cues, what each grade adds to their weights, and the leak as a hazard."""
 
     cues: HashSet
     weights: np.ndarray
@@ -47,7 +55,7 @@ class ToxicityModel:
         opens = _opens_sentence(words)
         first, last = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
         sentences, cues = _cues_by_sentence(words, opens, self.cues)
-        hazards = _hazard(np.bincount(sentences, self.weights[cues], len(first)))
+        hazards = _hazard(np.bincount(sentences, self.weights.take(cues), len(first)))
         rows, scores = words.rows[first], -np.expm1(-hazards)
         offending = scores >= least_sentence_score
         start, end = words.char_spans(first[offending], last[offending])
@@ -76,7 +84,8 @@ def fit_toxicity(
     described = with_text_results(sample, occurrences, "cues array<struct<sentence: int, cue: int>>")
     bags = described.drop("text").toArrow().sort_by("draw")
     weights, leak = _fit_noisy_or(bags["cues"].combine_chunks(), bags["label"].to_numpy(), len(candidates.hashes))
-    return ToxicityModel(HashSet(candidates.hashes[weights > 0]), weights[weights > 0], leak)
+    used = weights.any(axis=1)
+    return ToxicityModel(HashSet(candidates.hashes[used]), weights[used], leak)
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, least_sentence_score: float = 0.25) -> DataFrame:
@@ -115,37 +124,45 @@ def _features(words: Words, opens: np.ndarray) -> Iterator[tuple[np.ndarray, np.
     return ((at, hashes & ~_ROW_BITS) for at, hashes in kinds)
 
 
+def _grades(uses: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """How insistent it is to use a cue so many times in a text of so many words."""
+    return np.searchsorted(_INSISTENCE, (uses - 1) / n_words, "right")
+
+
 def _cues_by_sentence(words: Words, opens: np.ndarray, cues: HashSet) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a sentence and a cue in it, ordered by sentence."""
-    sentence_of_word, n_cues = np.cumsum(opens) - 1, max(len(cues.hashes), 1)
-    pairs = []
-    for at, hashes in _features(words, opens):
-        found, numbers = cues.find(hashes)
-        pairs.append(sentence_of_word[at[found]] * n_cues + numbers)
-    return np.divmod(sorted_set(np.concatenate(pairs)), n_cues)
+    """The distinct pairs of a sentence and the number of a weight that applies to it, ordered by sentence."""
+    matches = [(at, *cues.find(hashes)) for at, hashes in _features(words, opens)]
+    at, numbers = np.hstack([(at[found], numbers) for at, found, numbers in matches])
+    _, of_text, uses = np.unique(words.rows[at] << 32 | numbers, return_inverse=True, return_counts=True)
+    each, grades = expand(0, _grades(uses[of_text], words.counts[words.rows[at]]) + 1)
+    sentences = np.cumsum(opens)[at[each]] - 1
+    return np.divmod(sorted_set(sentences << 32 | numbers[each] * _GRADES + grades), 2**32)
 
 
 def _candidate_cues(sample: DataFrame, most_cues: int) -> np.ndarray:
-    """The features whose documents have at least twice the usual odds of being toxic, by a cautious estimate."""
+    """The features whose documents, at some grade, have twice the usual odds of being toxic by a cautious estimate."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for piece in text_pieces(batches):
             words = Words(folded(piece["text"]))
-            rows = words.rows.view(np.uint64)
-            seen = [hashes | rows[at] for at, hashes in _features(words, _opens_sentence(words))]
-            seen = sorted_set(np.concatenate(seen))
-            features, first, holders = np.unique(seen & ~_ROW_BITS, return_index=True, return_counts=True)
-            toxic = np.add.reduceat(piece["label"].to_numpy()[seen & _ROW_BITS], first)
-            yield [features.view(np.int64), holders, toxic]
+            seen = [hashes | words.rows[at].view(np.uint64) for at, hashes in _features(words, _opens_sentence(words))]
+            seen, uses = np.unique(np.concatenate(seen), return_counts=True)
+            rows = seen & _ROW_BITS
+            grades, labels = _grades(uses, words.counts[rows]), piece["label"].to_numpy()[rows]
+            for grade in range(_GRADES):
+                reached = grades >= grade
+                features, first, holders = np.unique(seen[reached] & ~_ROW_BITS, return_index=True, return_counts=True)
+                toxic = np.add.reduceat(labels[reached], first)
+                yield [features.view(np.int64), np.full(len(features), grade), holders, toxic]
 
     usual = sample.agg(F.avg("label")).first()[0] or 0.0
-    counts = map_batches(sample, count, "feature bigint, holders bigint, toxic bigint")
+    counts = map_batches(sample, count, "feature bigint, grade int, holders bigint, toxic bigint")
     # Three imagined clean holders discount the features that are toxic by chance.
     share = F.sum("toxic") / (F.sum("holders") + 3)
-    totals = counts.groupBy("feature").agg(share.alias("share"), F.sum("toxic").alias("toxic"))
+    totals = counts.groupBy("feature", "grade").agg(share.alias("share"), F.sum("toxic").alias("toxic"))
     leaning = totals.where((F.col("toxic") > 1) & (F.col("share") >= 2 * usual / (1 + usual)))
     best = leaning.orderBy(F.desc("share"), "feature").limit(most_cues).toArrow()
-    return np.sort(best["feature"].to_numpy().view(np.uint64))
+    return sorted_set(best["feature"].to_numpy().view(np.uint64))
 
 
 def _hazard(evidence: np.ndarray) -> np.ndarray:
@@ -154,20 +171,26 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
 
 
 def _fit_noisy_or(bags: pa.ListArray, labels: np.ndarray, n_cues: int) -> tuple[np.ndarray, float]:
-    """Maximise the likelihood of the documents' labels. The penalty sets in gradually, so weak cues get a start."""
+    """Maximise the likelihood of the documents' labels.
+
+    The penalty sets in gradually, so weak cues get a start. Once it has chosen the cues, it is relaxed for those
+    (Meinshausen, 2007), which would otherwise score too low.
+    """
     rows = bags.value_parent_indices().to_numpy()
     sentences, cues = (field.to_numpy() for field in bags.flatten().flatten())
     opens = run_starts(rows, sentences)
     sentences, rows = np.cumsum(opens) - 1, rows[opens]
 
-    weights, log_leak = np.zeros(n_cues), np.array([-3.0])
+    weights, log_leak = np.zeros((n_cues, _GRADES)), np.array([-3.0])
     optimiser = Adam([weights, log_leak])
     for progress in np.arange(_STEPS) / _STEPS:
-        evidence, leak = np.bincount(sentences, weights[cues], len(rows)), np.exp(log_leak)
+        evidence, leak = np.bincount(sentences, weights.take(cues), len(rows)), np.exp(log_leak)
         chances = -np.expm1(-leak - np.bincount(rows, _hazard(evidence), len(labels)))
         by_document = 1 - labels / chances
         by_sentence = by_document[rows] * sigmoid(_RESTING_LOGIT + evidence)
-        by_cue = np.bincount(cues, by_sentence[sentences], n_cues) + _PENALTY * min(5 * progress, 1)
-        optimiser.step([by_cue, leak * by_document.sum()], rate=0.2 * (1 - progress))
+        by_weight = np.bincount(cues, by_sentence[sentences], weights.size).reshape(weights.shape)
+        strength = min(5 * progress, 1) if progress < _RELAXED_FROM else np.where(weights > 0, _RELAXATION, 1)
+        gradients = [by_weight + strength * _PENALTIES * len(labels) ** 0.5, leak * by_document.sum()]
+        optimiser.step(gradients, rate=0.2 * (1 - progress))
         np.maximum(weights, 0, out=weights)
     return weights, float(np.exp(log_leak[0]))
