@@ -23,7 +23,7 @@ from claimdesk.reports.headline import print_ranking, stored_rankings
 from claimdesk.session import create_session
 from claimdesk.sinks.console import printed
 from claimdesk.sinks.warehouse import Warehouse
-from claimdesk.sources.feeds import CODE_LABELS, SOURCE_FILES
+from claimdesk.sources.feeds import CODE_LABELS, SOURCE_FILES, Extensions
 from claimdesk.sources.files import explore_csv, read_json
 from claimdesk.sources.landing import Landing
 
@@ -52,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn the four source files into the four checked tables of the star schema."""
-    sources = Sources.from_files(spark, options.input, _source_names(options))
+    sources = Sources.from_files(spark, options.input, _source_names(options), _extensions(options))
     result = load_star(sources, Warehouse(spark, options.output), options.load_id)
     result.to_frame(spark).show(truncate=False)
     result.raise_on_failure()
@@ -60,12 +60,13 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def land(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take the four source files into a landing folder, which the profiles, reports and models read."""
-    land_sources(Landing(spark, options.data), options.input, options.export_date, _source_names(options))
+    landing = Landing(spark, options.data)
+    land_sources(landing, options.input, options.export_date, _source_names(options), _extensions(options))
 
 
 def land_publication(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add a loss export, found-object updates, temperature revisions or a register edition to a landing folder."""
-    add_publication(Landing(spark, options.data), options.table, options.file, options.published)
+    add_publication(Landing(spark, options.data), options.table, options.file, options.published, _extensions(options))
 
 
 def land_downloads(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -143,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--table", required=True, choices=PUBLISHED_TABLES)
     command.add_argument("--data", required=True, help=_DATA_HELP)
     command.add_argument("--published", required=True, **_DATE_OPTION)
+    _add_extension_options(command)
 
     command = add(land_downloads)
     command.add_argument("--input", required=True, help="folder of the downloads")
@@ -169,6 +171,16 @@ def _add_source_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--input", required=True, help="folder of the source files")
     for source, name in SOURCE_FILES.items():
         command.add_argument(f"--{source}", default=name, help="name within the input folder (default: %(default)s)")
+    _add_extension_options(command)
+
+
+def _add_extension_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--fractions", action="store_true", help="accept times with fractions of a second")
+    command.add_argument("--line-breaks", action="store_true", help="accept line breaks in quoted fields")
+
+
+def _extensions(options: argparse.Namespace) -> Extensions:
+    return Extensions(options.fractions, options.line_breaks)
 
 
 def _source_names(options: argparse.Namespace) -> dict[str, str]:

@@ -14,7 +14,8 @@ from claimdesk.functions.numbers import as_column
 _DATE = r"\d{4}-\d\d-\d\d"
 _CLOCK = _DATE + r"T\d\d:\d\d:\d\d"
 _CLOCK_LENGTH = len("2019-07-04T08:15:00")
-_INSTANT = _CLOCK + r"(?:Z|[+-]\d\d:\d\d)"
+_FRACTION = r"(?:\.\d{1,6})?"
+_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 _NUMBER = r"\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*"
 _INTEGER = r"\s*+[+-]?\d++\s*"
 
@@ -24,9 +25,9 @@ def has_shape(text: Column | str, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
-def parse_instant(text: Column | str) -> Column:
-    """Read ``2019-07-04T08:15:00+02:00`` or ``2019-07-04T06:15:00Z`` as an instant."""
-    return _parse(text, _INSTANT, "timestamp_ltz")
+def parse_instant(text: Column | str, fractions: bool = False) -> Column:
+    """Read ``2019-07-04T08:15:00+02:00`` or ``2019-07-04T06:15:00Z`` as an instant, with split seconds on request."""
+    return _parse(text, _CLOCK + (_FRACTION if fractions else "") + _OFFSET, "timestamp_ltz")
 
 
 def parse_wall_clock(text: Column | str) -> Column:
@@ -58,6 +59,12 @@ def split_fields(line: Column | str, separator: str) -> Column:
     return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, mark))
 
 
+def ends_inside_quotes(line: Column | str, separator: str) -> Column:
+    """Whether a CSV line opens a quoted field and doesn't close it."""
+    line, mark, opened = as_column(line), re.escape(separator), '"[^"]*+(?:""[^"]*+)*+'
+    return line.contains('"') & has_shape(line, f'(?:(?:{opened}"|(?!")[^{mark}]*+){mark})*+{opened}')
+
+
 def field_text(fields: Column | str, position: Column | int) -> Column:
     """The text of one field from ``split_fields``, unquoted; null if it is absent or empty."""
     field = F.get(fields, position)

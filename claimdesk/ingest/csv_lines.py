@@ -5,10 +5,9 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, FloatType, TimestampType
+from pyspark.sql.types import FloatType, StringType
 
 from claimdesk.functions.numbers import sum_if
-from claimdesk.functions.parsing import field_text, parse_date, parse_float, parse_instant, split_fields
 from claimdesk.ingest.headers import data_lines, file_inventory, per_feed, refused_files
 from claimdesk.ingest.refusals import report_refused
 from claimdesk.operators.frames import union_all, with_computed
@@ -16,18 +15,10 @@ from claimdesk.operators.quality import enforce, row_count
 from claimdesk.scratch import checkpoint
 from claimdesk.session import side_by_side
 from claimdesk.sinks.warehouse import Warehouse, in_few_files
-from claimdesk.sources.feeds import FEEDS, FOUND_FEED, LOSS_FEED, TEMPERATURE_FEED, Feed
-from claimdesk.sources.files import SEPARATOR
+from claimdesk.sources.feeds import FEEDS, FIELD_TEXTS, FOUND_FEED, LOSS_FEED, TEMPERATURE_FEED, Feed, with_field_texts
 from claimdesk.sources.landing import Landing
 
 QUARANTINE_TABLE = "quarantined_lines"
-_PARSERS = {TimestampType(): parse_instant, DateType(): parse_date, FloatType(): parse_float}
-_TEXTS = [f"_text_{position}" for position in range(max(len(feed.fields) for feed in FEEDS))]
-
-
-def typed_rows(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Parse data lines of one feed. A field that is missing or unreadable is null and the row stays."""
-    return _typed(_split(lines), feed, "file_id")
 
 
 def ingest_feed(lines: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
@@ -35,7 +26,7 @@ def ingest_feed(lines: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame
     lines = lines.where(F.col("feed") == feed.name)
     refusals = warehouse.table(f"refused_{feed.name}_files")
     refused = report_refused(refused_files(file_inventory(lines)), "file_id", refusals)
-    return typed_rows(data_lines(lines, refused), feed)
+    return feed.typed(with_field_texts(data_lines(lines, refused)), "file_id")
 
 
 def quarantine_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -47,13 +38,13 @@ def quarantine_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     files = checkpoint(file_inventory(lines))
     n_covered = files.agg(sum_if(F.col("accepted"), "data_lines")).first()[0]
     refused = report_refused(refused_files(files), "file_id", warehouse.table("refused_files"))
-    split = _split(data_lines(lines, refused))
+    split = with_field_texts(data_lines(lines, refused))
 
     offending = with_computed(split, {"reason": per_feed(_fault)}).where(F.isnotnull("reason"))
     outputs = {QUARANTINE_TABLE: in_few_files(offending.select(*lines.columns, "reason"))}
     for feed in FEEDS:
         sound = split.where((F.col("feed") == feed.name) & _fault(feed).isNull())
-        outputs[f"accepted_{feed.name}"] = _typed(sound, feed, "file_id", "line_no")
+        outputs[f"accepted_{feed.name}"] = feed.typed(sound, "file_id", "line_no")
 
     writes = {name: partial(warehouse.table(name).stage, rows) for name, rows in outputs.items()}
     staged = side_by_side(warehouse.spark, writes)
@@ -84,29 +75,15 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, warehouse_dir: str
     return quarantine_lines(Landing(spark, data_dir)["export_lines"], Warehouse(spark, warehouse_dir))
 
 
-def _split(lines: DataFrame) -> DataFrame:
-    """Add each line's ``_fields`` and the unquoted text at each position."""
-    fields = with_computed(lines, {"_fields": split_fields("line_text", SEPARATOR)})
-    return with_computed(fields, {text: field_text("_fields", position) for position, text in enumerate(_TEXTS)})
-
-
-def _typed(split: DataFrame, feed: Feed, *keep: str) -> DataFrame:
-    values = [
-        _PARSERS.get(field.data_type, F.col)(text).alias(field.name) for field, text in zip(feed.fields, _TEXTS)
-    ]
-    typed = split.select(*keep, *values)
-    return typed.fillna(feed.defaults) if feed.defaults else typed
-
-
 def _fault(feed: Feed) -> Column:
     """The first rule of the feed's schema that a split line breaks; null if it breaks none."""
     faults: dict[str, list[Column]] = {"missing_required": [], "bad_time": [], "bad_number": []}
-    for field, text in zip(feed.fields, _TEXTS):
+    for field, text in zip(feed.fields, FIELD_TEXTS):
         if field.required:
             faults["missing_required"].append(F.isnull(text))
-        if parse := _PARSERS.get(field.data_type):
+        if field.data_type != StringType():
             reason = "bad_number" if field.data_type == FloatType() else "bad_time"
-            faults[reason].append(F.isnotnull(text) & parse(text).isNull())
+            faults[reason].append(F.isnotnull(text) & field.value(text).isNull())
 
     fault = F.when(F.size("_fields") != len(feed.fields), "field_count")
     for reason, conditions in faults.items():

@@ -15,7 +15,7 @@ from claimdesk.operators.frames import union_labelled
 from claimdesk.operators.keys import with_unique_id
 from claimdesk.operators.quality import non_empty, unique_key
 from claimdesk.sinks.warehouse import Mode, Table, Warehouse
-from claimdesk.sources.feeds import FEEDS, FOUND_FEED, LOSS_FEED, TEMPERATURE_FEED, source_paths
+from claimdesk.sources.feeds import FEEDS, FOUND_FEED, LOSS_FEED, TEMPERATURE_FEED, Extensions, source_paths
 from claimdesk.sources.files import exact_headers, read_json, read_lines
 from claimdesk.sources.landing import Landing, folder_name
 from claimdesk.sources.register import RECORD_SCHEMA
@@ -27,7 +27,13 @@ _ID_COLUMNS = {"found_updates": "update_id", "temperature_revisions": "revision_
 _PARTITIONS = {"loss_reports": ["export_date"]}
 
 
-def land_sources(landing: Landing, input_dir: str, export_date: date, names: Mapping[str, str] | None = None) -> None:
+def land_sources(
+    landing: Landing,
+    input_dir: str,
+    export_date: date,
+    names: Mapping[str, str] | None = None,
+    allow: Extensions = Extensions(),
+) -> None:
     """Take in the four source files, typed but with nothing filled or repaired.
 
     Found objects, temperatures and the register are snapshots: each replaces its table, unless it is empty.
@@ -37,15 +43,17 @@ def land_sources(landing: Landing, input_dir: str, export_date: date, names: Map
     with exact_headers(spark):
         snapshots = {
             "station_records": read_json(spark, paths["stations"], RECORD_SCHEMA),
-            "county_temperatures": TEMPERATURE_FEED.read(spark, paths[TEMPERATURE_FEED.name]),
-            "found_objects": FOUND_FEED.read(spark, paths[FOUND_FEED.name], fill=False),
+            "county_temperatures": TEMPERATURE_FEED.read(spark, paths[TEMPERATURE_FEED.name], allow=allow),
+            "found_objects": FOUND_FEED.read(spark, paths[FOUND_FEED.name], fill=False, allow=allow),
         }
         for name, rows in snapshots.items():
             _table(landing, name).write(rows, checks=[non_empty()])
-    add_publication(landing, "loss_reports", paths[LOSS_FEED.name], export_date)
+    add_publication(landing, "loss_reports", paths[LOSS_FEED.name], export_date, allow)
 
 
-def add_publication(landing: Landing, table_name: str, path: str, published: date) -> None:
+def add_publication(
+    landing: Landing, table_name: str, path: str, published: date, allow: Extensions = Extensions()
+) -> None:
     """Append one publication to a table that keeps them all, unless it has landed before.
 
     There is at most one a day, or for the register one a year. Updates and revisions are numbered on arrival,
@@ -59,7 +67,7 @@ def add_publication(landing: Landing, table_name: str, path: str, published: dat
         log.info("table %s: the publication of %s has landed before", table_name, label)
         return
 
-    rows, id_column = _stamped(landing.spark, table_name, path, published), _ID_COLUMNS.get(table_name)
+    rows, id_column = _stamped(landing.spark, table_name, path, published, allow), _ID_COLUMNS.get(table_name)
     notes = {"publications": sorted([*earlier.get("publications", []), label])}
     if id_column:
         last_id = table.read().agg(F.max(id_column)).first()[0] if table.exists() else None
@@ -93,16 +101,16 @@ def land_raw_downloads(landing: Landing, input_dir: str) -> None:
         _table(landing, "station_files").write(pages, checks=[unique_key("download_id")])
 
 
-def _stamped(spark: SparkSession, table_name: str, path: str, published: date) -> DataFrame:
+def _stamped(spark: SparkSession, table_name: str, path: str, published: date, allow: Extensions) -> DataFrame:
     """The rows of a publication, with its date in the form that their landing table holds it in."""
     match table_name:
         case "loss_reports":
-            return LOSS_FEED.read(spark, path, fill=False).withColumn("export_date", F.lit(published))
+            return LOSS_FEED.read(spark, path, fill=False, allow=allow).withColumn("export_date", F.lit(published))
         case "found_updates":
             midnight = datetime.combine(published, time(), ZoneInfo(NETWORK_ZONE))
-            return FOUND_FEED.read(spark, path, fill=False).withColumn("published_at", F.lit(midnight))
+            return FOUND_FEED.read(spark, path, fill=False, allow=allow).withColumn("published_at", F.lit(midnight))
         case "temperature_revisions":
-            return TEMPERATURE_FEED.read(spark, path).withColumn("published_on", F.lit(published))
+            return TEMPERATURE_FEED.read(spark, path, allow=allow).withColumn("published_on", F.lit(published))
         case "station_editions":
             return read_json(spark, path, RECORD_SCHEMA).withColumn("edition_year", F.lit(published.year))
     raise ValueError(f"{table_name} is not one of {', '.join(PUBLISHED_TABLES)}")

@@ -10,6 +10,7 @@ from claimdesk.ingest.headers import data_lines, expected_labels, file_inventory
 from claimdesk.ingest.json_files import with_records
 from claimdesk.operators.frames import union_all
 from claimdesk.scratch import materialize
+from claimdesk.session import session_settings
 from claimdesk.sources.feeds import FOUND_FEED, LOSS_FEED
 from claimdesk.sources.files import SEPARATOR
 from claimdesk.sources.landing import Landing
@@ -66,23 +67,21 @@ def time_readings(lines: DataFrame) -> DataFrame:
 def json_members(files: DataFrame) -> DataFrame:
     """Per member path and JSON kind: in how many records and files it occurs, and from when to when.
 
-    Each pass opens one level of objects, until a level holds no more of them. Arrays are not opened.
+    Each pass opens one level of objects, until a level holds no more of them. Arrays are not opened. Of a
+    member that an object repeats, the last counts.
     """
     file = ["download_id", "fetched_on"]
-    objects = with_records(files).select(*file, F.lit("").alias("prefix"), F.explode_outer("records").alias("object"))
+    objects = with_records(files).select(*file, F.lit("").alias("prefix"), F.explode("records").alias("nested"))
     levels = []
-    while True:
-        members = objects.lateralJoin(files.sparkSession.tvf.variant_explode(F.col("object").outer()))
-        texts = members.select(*file, F.concat("prefix", "key").alias("path"), F.to_json("value").alias("json"))
-        nested = F.when(F.col("json").startswith("{"), F.col("json"))
-        level = materialize(texts.select(*file, "path", _json_kind("json").alias("json_kind"), nested.alias("nested")))
+    while not levels or not objects.isEmpty():
+        with session_settings(files.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+            parsed = objects.select(*file, "prefix", F.parse_json("nested").alias("object"))
+            members = parsed.lateralJoin(files.sparkSession.tvf.variant_explode(F.col("object").outer()))
+            texts = members.select(*file, F.concat("prefix", "key").alias("path"), F.to_json("value").alias("json"))
+            nested = F.when(F.col("json").startswith("{"), F.col("json")).alias("nested")
+            level = materialize(texts.select(*file, "path", _json_kind("json").alias("json_kind"), nested))
         levels.append(level.drop("nested"))
-
-        objects = level.where(F.isnotnull("nested")).select(
-            *file, F.concat("path", F.lit(".")).alias("prefix"), F.parse_json("nested").alias("object")
-        )
-        if objects.isEmpty():
-            break
+        objects = level.where(F.isnotnull("nested")).withColumn("prefix", F.concat("path", F.lit(".")))
 
     return (
         union_all(levels)

@@ -28,19 +28,22 @@ def expected_labels() -> Column:
 
 
 def file_inventory(lines: DataFrame) -> DataFrame:
-    """Per file, its ``data_lines`` and whether it is ``accepted``.
+    """Per file, its ``data_lines``, whether it ``has_first_line``, and whether it is ``accepted``.
 
     It is if its first line, a byte-order mark aside, is exactly its feed's header.
     """
     is_right_header = _header() == per_feed(lambda feed: F.lit(feed.header))
     return lines.groupBy(*FILE).agg(
-        (F.count_if(is_right_header) > 0).alias("accepted"), F.count_if(_is_data_line()).alias("data_lines")
+        (F.count_if(is_right_header) > 0).alias("accepted"),
+        (F.count_if(_header() != "") > 0).alias("has_first_line"),
+        F.count_if(_is_data_line()).alias("data_lines"),
     )
 
 
 def refused_files(inventory: DataFrame) -> DataFrame:
-    """The files of a ``file_inventory`` that are not accepted."""
-    return inventory.where(~F.col("accepted")).select(*FILE)
+    """The files of a ``file_inventory`` that are not accepted, with the ``reason``."""
+    reason = F.when(F.col("has_first_line"), "wrong_header").otherwise("no_header")
+    return inventory.where(~F.col("accepted")).select(*FILE, reason.alias("reason"))
 
 
 def data_lines(lines: DataFrame, refused: DataFrame) -> DataFrame:

@@ -3,68 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimdesk.functions.json_text import JSON_SPACE, json_records
 from claimdesk.ingest.refusals import report_refused
+from claimdesk.operators.frames import with_computed
 from claimdesk.scratch import materialize
 from claimdesk.sinks.warehouse import Warehouse, in_few_files
 from claimdesk.sources.landing import Landing
 from claimdesk.sources.register import STATION_ATTRIBUTES, station_columns
 
-_JSON_SPACE = " \t\r\n"
-
 
 def with_records(files: DataFrame, text: str = "file_text") -> DataFrame:
-    """Replace each file's text by ``records``, an array of variants; null if the file is unreadable.
+    """Replace each file's text by ``records``, the text of each of them; null if the file is unreadable.
 
     A readable file is wholly either a JSON array of objects, indented or not, or one object per line.
-
-    Spark's JSON parser stops after the first value and ignores what follows. To see all of a file, its
-    documents (the array, or the lines) are put into one array, each followed by a mark that is derived
-    from the text. The file is whole if every second element of that array is the mark.
     """
-    keep = [name for name in files.columns if name != text]
-    body = F.btrim(text, F.lit(_JSON_SPACE))
-    lines = F.filter(F.split(body, "\n"), lambda line: F.btrim(line, F.lit(_JSON_SPACE)) != "")
-    layouts = files.select(
-        *keep,
-        body.startswith("[").alias("is_array"),
-        F.when(body.startswith("["), F.array(body)).otherwise(lines).alias("documents"),
-        F.xxhash64(text).cast("string").alias("mark"),
-    )
-
-    marked = F.transform("documents", lambda document: F.concat_ws(",", document, "mark"))
-    elements = F.try_parse_json(F.concat(F.lit("["), F.array_join(marked, ","), F.lit("]")))
-    parsed = layouts.withColumn("elements", elements.try_cast("array<variant>"))
-
-    marks = F.filter("elements", lambda element, i: (i % 2 == 1) & (F.to_json(element) == F.col("mark")))
-    is_whole = (F.size("documents") > 0) & (F.size(marks) == F.size("documents"))
-    is_whole &= F.size("elements") == 2 * F.size("documents")
-    values = F.when(F.col("is_array"), F.get("elements", 0).try_cast("array<variant>")).otherwise(
-        F.filter("elements", lambda _, i: i % 2 == 0)
-    )
-    candidates = parsed.select(*keep, F.when(is_whole, values).alias("values"))
-
-    all_objects = F.forall("values", lambda value: value.try_cast("struct<any: variant>").isNotNull())
-    return candidates.select(*keep, F.when(all_objects, F.col("values")).alias("records"))
+    body = F.btrim(text, F.lit(JSON_SPACE))
+    lines = F.array_remove(F.transform(F.split(body, "\n"), lambda line: F.btrim(line, F.lit(JSON_SPACE))), "")
+    # Flattening gives null if any line does.
+    by_line = F.flatten(F.transform(lines, lambda line: F.when(line.startswith("{"), json_records(line))))
+    records = F.when(body.startswith("["), json_records(text)).when(body != "", by_line)
+    return with_computed(files, {"records": records}).drop(text)
 
 
-def ingest_station_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The typed station columns of every record. Unreadable files go to ``refused_station_files``.
+def station_rows(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The typed station columns of every record, with its file's other columns and its ``place`` in the file.
 
-    Members are first read as text, so a number is understood whether or not it stands in quotes.
+    Members are first read as text, so a number is understood whether or not it stands in quotes. Of a repeated
+    member the last counts. Unreadable files go to ``refused_station_files``.
     """
     members = ", ".join(f"{member}: string" for member in STATION_ATTRIBUTES.values())
-    records = with_records(files.select("download_id", "file_text")).select(
-        "download_id", F.isnull("records").alias("unreadable"), "records"
+    file = files.drop("file_text").columns
+    records = with_records(files).select(
+        *file, F.isnull("records").alias("unreadable"), F.posexplode_outer("records").alias("place", "record")
     )
-    records = records.select("download_id", "unreadable", F.posexplode_outer("records").alias("place", "record"))
-    records = records.withColumn("fields", F.try_variant_get("record", "$.fields", f"struct<{members}>"))
-    parsed = materialize(records.select("download_id", *station_columns(), "unreadable", "place"))
+    records = with_computed(records, {"fields": F.from_json("record", f"fields struct<{members}>")["fields"]})
+    parsed = materialize(records.select(*file, *station_columns(), "unreadable", "place"))
 
-    unreadable = in_few_files(parsed.where("unreadable").select("download_id"))
-    report_refused(unreadable, "download_id", warehouse.table("refused_station_files"))
-    return parsed.where(F.isnotnull("place")).drop("unreadable", "place")
+    unreadable = parsed.where("unreadable").select("download_id", F.lit("not_json_records").alias("reason"))
+    report_refused(in_few_files(unreadable), "download_id", warehouse.table("refused_station_files"))
+    return parsed.where(F.isnotnull("place")).drop("unreadable")
 
 
 def ingest_station_json(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Read the downloaded register pages, in any of their three layouts, as typed station rows."""
-    return ingest_station_files(Landing(spark, data_dir)["station_files"], Warehouse(spark, warehouse_dir))
+    files = Landing(spark, data_dir)["station_files"].select("download_id", "file_text")
+    return station_rows(files, Warehouse(spark, warehouse_dir)).drop("place")

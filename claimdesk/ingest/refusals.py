@@ -2,7 +2,8 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from claimdesk.sinks.warehouse import Table
 
@@ -12,11 +13,14 @@ _IDS_IN_LOG = 100
 
 
 def report_refused(files: DataFrame, id_column: str, table: Table) -> DataFrame:
-    """Store every refused file in a table, name the first of them in the log, and return the stored rows."""
-    table.write(files)
-    stored = table.read()
-    ids = [row[0] for row in stored.select(id_column).orderBy(id_column).take(_IDS_IN_LOG + 1)]
-    if ids:
-        listed = ", ".join(map(str, ids[:_IDS_IN_LOG])) + (" and more" if len(ids) > _IDS_IN_LOG else "")
-        log.warning("refused the files with %s %s; all are listed in %s", id_column, listed, table.folder)
-    return stored
+    """Store every refused file in a table, and return the stored rows.
+
+    The log names up to a hundred of them, which are noted during the write so that they cost no job of their own.
+    """
+    seen = Observation()
+    some_ids = F.call_function("approx_top_k", F.col(id_column), F.lit(_IDS_IN_LOG))["item"]
+    table.write(files.observe(seen, F.count("*").alias("count"), F.sort_array(some_ids).alias("ids")))
+    if count := seen.get["count"]:
+        listed = ", ".join(map(str, seen.get["ids"]))
+        log.warning("refused %d file(s), such as %s %s; all are listed in %s", count, id_column, listed, table.folder)
+    return table.read()

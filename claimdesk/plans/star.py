@@ -18,7 +18,7 @@ from claimdesk.plans.weather import TEMPERATURE_TABLE, temperature_checks
 from claimdesk.scratch import materialize, unique_name
 from claimdesk.session import side_by_side
 from claimdesk.sinks.warehouse import Warehouse
-from claimdesk.sources.feeds import FOUND_FEED, LOSS_FEED, TEMPERATURE_FEED, source_paths
+from claimdesk.sources.feeds import FOUND_FEED, LOSS_FEED, TEMPERATURE_FEED, Extensions, source_paths
 from claimdesk.sources.files import exact_headers, read_json
 from claimdesk.sources.landing import Landing
 from claimdesk.sources.register import RECORD_SCHEMA
@@ -44,18 +44,20 @@ class Sources:
         return cls(*(landing[table] for table in tables))
 
     @classmethod
-    def from_files(cls, spark: SparkSession, input_dir: str, names: Mapping[str, str] | None = None) -> "Sources":
+    def from_files(
+        cls, spark: SparkSession, folder: str, names: Mapping[str, str] | None = None, allow: Extensions = Extensions()
+    ) -> "Sources":
         """Parse the three CSV feeds and the JSON register. ``names`` overrides the usual file names.
 
         Each source is parsed once, into Parquet. Later steps then read only the columns they need, and a
         wrong header in any file stops the load before a table has changed.
         """
-        paths = source_paths(input_dir, names)
+        paths = source_paths(folder, names)
         log.info("reading %s", ", ".join(paths.values()))
         steps = {
-            "losses": lambda: materialize(LOSS_FEED.read(spark, paths["losses"])),
-            "found": lambda: materialize(FOUND_FEED.read(spark, paths["found"])),
-            "readings": lambda: materialize(TEMPERATURE_FEED.read(spark, paths["temperatures"])),
+            "losses": lambda: materialize(LOSS_FEED.read(spark, paths["losses"], allow=allow)),
+            "found": lambda: materialize(FOUND_FEED.read(spark, paths["found"], allow=allow)),
+            "readings": lambda: materialize(TEMPERATURE_FEED.read(spark, paths["temperatures"], allow=allow)),
             "register": lambda: materialize(read_json(spark, paths["stations"], RECORD_SCHEMA)),
         }
         with exact_headers(spark):

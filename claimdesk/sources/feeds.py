@@ -3,12 +3,29 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FloatType, StringType, StructField, StructType, TimestampType
 
 from claimdesk.domain import NO_STATION
+from claimdesk.functions import parsing
+from claimdesk.operators.frames import with_computed
 from claimdesk.sources.files import SEPARATOR, read_csv
 
+# With this separator, which is no character of any text, the CSV reader checks a header and hands on whole lines.
+_WHOLE_LINES = {"sep": "\uffff", "quote": ""}
+
+
+@dataclass(frozen=True)
+class Extensions:
+    """What files may hold beyond the feeds' layout: split seconds, and line breaks in quoted fields.
+
+    A file with line breaks has to be read by one task, so a large feed must then come in many.
+    """
+
+    fractions: bool = False
+    line_breaks: bool = False
+
 
 @dataclass(frozen=True)
 class Field:
@@ -20,6 +37,17 @@ class Field:
     required: bool = False
     default: str | None = None
 
+    def value(self, text: str, fractions: bool = False) -> Column:
+        """The typed value in a column of unquoted texts; null where it is unreadable."""
+        match self.data_type:
+            case TimestampType():
+                return parsing.parse_instant(text, fractions)
+            case DateType():
+                return parsing.parse_date(text)
+            case FloatType():
+                return parsing.parse_float(text)
+        return F.col(text)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -48,10 +76,29 @@ class Feed:
         """The values that stand in for empty fields, by model name."""
         return {field.name: field.default for field in self.fields if field.default is not None}
 
-    def read(self, spark: SparkSession, path: str, fill: bool = True) -> DataFrame:
-        """Read the feed's files as typed rows under model names, with defaults filled in unless told not to."""
-        schema = StructType([StructField(field.label, field.data_type) for field in self.fields])
-        return read_csv(spark, path, schema, dict(zip(self.labels, self.columns)), self.defaults if fill else None)
+    def read(self, spark: SparkSession, path: str, fill: bool = True, allow: Extensions = Extensions()) -> DataFrame:
+        """Read the feed's files as typed rows under model names, with defaults filled in unless told not to.
+
+        A wrong header fails the read. So does a line that ends inside quotes, as the rest of its record would
+        otherwise pass for another row.
+        """
+        if allow.line_breaks:
+            schema = StructType([StructField(label, StringType()) for label in self.labels])
+            names = dict(zip(self.labels, FIELD_TEXTS))
+            texts = read_csv(spark, path, schema, names, multiLine="true", unescapedQuoteHandling="RAISE_ERROR")
+        else:
+            schema = StructType([StructField(self.header, StringType())])
+            lines = read_csv(spark, path, schema, {self.header: "line"}, **_WHOLE_LINES).where("trim(line) != ''")
+            message = F.concat(F.lit("A quoted field has a line break or no end in "), "_metadata.file_path")
+            line = F.when(parsing.ends_inside_quotes("line", SEPARATOR), F.raise_error(message))
+            texts = with_field_texts(lines.select(line.otherwise(F.col("line")).alias("line_text")))
+        return self.typed(texts, fill=fill, fractions=allow.fractions)
+
+    def typed(self, texts: DataFrame, *keep: str, fill: bool = True, fractions: bool = False) -> DataFrame:
+        """Turn the ``FIELD_TEXTS`` into the feed's columns. An unreadable field is null and its row stays."""
+        values = (field.value(text, fractions).alias(field.name) for field, text in zip(self.fields, FIELD_TEXTS))
+        rows = texts.select(*keep, *values)
+        return rows.fillna(self.defaults) if fill and self.defaults else rows
 
 
 # The labels are the publisher's header texts and must match the files exactly.
@@ -79,6 +126,7 @@ TEMPERATURE_FEED = Feed(
     ),
 )
 FEEDS = (LOSS_FEED, FOUND_FEED, TEMPERATURE_FEED)
+FIELD_TEXTS = [f"_text_{position}" for position in range(max(len(feed.fields) for feed in FEEDS))]
 
 # Codes that look like integers, but whose leading zeros matter.
 CODE_LABELS = ("Code UIC", "Code INSEE département")
@@ -92,6 +140,12 @@ SOURCE_FILES = {
 }
 
 
+def with_field_texts(lines: DataFrame) -> DataFrame:
+    """Add each ``line_text``'s ``_fields``, and the unquoted text at each position as the ``FIELD_TEXTS``."""
+    fields = with_computed(lines, {"_fields": parsing.split_fields("line_text", SEPARATOR)})
+    return with_computed(fields, {text: parsing.field_text("_fields", at) for at, text in enumerate(FIELD_TEXTS)})
+
+
 def source_paths(input_dir: str, names: Mapping[str, str] | None = None) -> dict[str, str]:
     """The path of each of the four sources. ``names`` overrides ``SOURCE_FILES``."""
     return {source: f"{input_dir}/{name}" for source, name in {**SOURCE_FILES, **(names or {})}.items()}

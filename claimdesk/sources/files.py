@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from claimdesk.domain import NETWORK_ZONE
+from claimdesk.functions.json_text import JSON_SPACE, json_records
+from claimdesk.operators.frames import union_all, with_computed
 from claimdesk.scratch import materialize
 from claimdesk.session import session_settings
 
@@ -23,6 +25,13 @@ CSV_DIALECT = {
     "timeZone": NETWORK_ZONE,
 }
 
+# Left to itself, Spark reads "2019" as a time, and "08:15:00" as one of today.
+_WHOLE_TIMES_ONLY = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
+    "dateFormat": "yyyy-MM-dd",
+    "enableDateTimeParsingFallback": "false",
+}
+
 
 def read_csv(
     spark: SparkSession,
@@ -37,7 +46,8 @@ def read_csv(
     An unreadable field becomes null. A file whose header disagrees with the schema fails the read,
     because its columns would otherwise bind to the wrong names.
     """
-    rows = spark.read.options(**(CSV_DIALECT | options)).csv(path, schema=schema, enforceSchema=False)
+    reader = spark.read.options(**(CSV_DIALECT | _WHOLE_TIMES_ONLY | options))
+    rows = reader.csv(path, schema=schema, enforceSchema=False)
     return _filled(rows.withColumnsRenamed(dict(rename or {})), fill)
 
 
@@ -48,7 +58,7 @@ def exact_headers(spark: SparkSession) -> AbstractContextManager:
 
 def explore_csv(spark: SparkSession, path: str, text_columns: Sequence[str] = ()) -> DataFrame:
     """Read CSV files with inferred types, except for codes that must keep their leading zeros."""
-    inferred = spark.read.options(**CSV_DIALECT).csv(path, inferSchema=True).schema
+    inferred = spark.read.options(**CSV_DIALECT, **_WHOLE_TIMES_ONLY).csv(path, inferSchema=True).schema
     fields = [StructField(f.name, StringType()) if f.name in text_columns else f for f in inferred]
     return read_csv(spark, path, StructType(fields))
 
@@ -59,18 +69,29 @@ def read_json(
     schema: StructType | str | None = None,
     select: Sequence[Column | str] = ("*",),
     fill: Mapping[str, str | float] | None = None,
-    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read JSON records, then project columns or SQL expressions and fill nulls.
 
-    The files hold either one array each (``multi_line``) or one record per line; by default their first
-    line decides. Malformed JSON fails the read. Without a schema Spark infers one, which costs a pass.
+    Each file has its own layout: a record or an array of them on every line, or else one that spans lines. A file
+    gives all its records or fails the read. Without a schema Spark infers one, which costs a pass.
     """
-    if multi_line is None:
-        opening = spark.read.text(path).where(F.col("value").rlike(r"\S"))
-        first = opening.select(F.col("value").rlike(r"^\s*\[")).first()
-        multi_line = bool(first and first[0])
-    records = spark.read.json(path, schema=schema, multiLine=multi_line, mode="FAILFAST")
+    file, text = F.col("_metadata.file_path"), F.btrim("value", F.lit(JSON_SPACE + "\ufeff"))
+    # In a value that spans lines, some line starts or ends otherwise than a whole record or array would.
+    fragments = spark.read.text(path).where((text != "") & ~text.like("{%}") & ~text.like("[%]"))
+    spanning = [name for (name,) in fragments.select(file).distinct().collect()]
+    layouts = {False: ~file.isin(spanning)} | ({True: file.isin(spanning)} if spanning else {})
+    if schema is None:
+        inferred = union_all(spark.read.json(path, multiLine=whole, mode="DROPMALFORMED") for whole in layouts)
+        schema = inferred.schema
+
+    refusal = F.raise_error(F.concat(F.lit("Not wholly JSON records: "), file))
+    texts = union_all(
+        spark.read.text(path, wholetext=whole)
+        .where(has_layout & (text != ""))
+        .select(F.explode(F.coalesce(json_records(text), refusal)).alias("text"))
+        for whole, has_layout in layouts.items()
+    )
+    records = with_computed(texts, {"record": F.from_json("text", schema, {"mode": "FAILFAST"})}).select("record.*")
     return _filled(records.select(*(F.expr(c) if isinstance(c, str) else c for c in select)), fill)
 
 

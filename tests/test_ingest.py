@@ -4,6 +4,7 @@ from datetime import date
 
 from claimdesk.domain import NO_STATION
 from claimdesk.ingest.csv_lines import ingest_loss_csv, quarantine_bad_lines
+from claimdesk.ingest.discovery import discover_station_json_fields
 from claimdesk.ingest.headers import audit_export_headers
 from claimdesk.ingest.json_files import ingest_station_json
 from claimdesk.sources.feeds import FEEDS, LOSS_FEED, TEMPERATURE_FEED
@@ -22,7 +23,8 @@ def test_files_with_a_wrong_header_are_refused_whole_and_reported(spark, warehou
     ]
     rows = ingest_loss_csv(spark, deliver(tmp_path, export_lines=lines), warehouse.folder)
     assert rows_of(rows) == [(1, at("2019-07-04T06:15:00"), NO_STATION, NO_STATION, "bag", "bags", "declared")]
-    assert rows_of(warehouse.table("refused_losses_files").read()) == [(2, "losses"), (3, "losses")]
+    refused = rows_of(warehouse.table("refused_losses_files").read())
+    assert refused == [(2, "losses", "wrong_header"), (3, "losses", "no_header")]
     assert "file_id 2, 3;" in caplog.text
 
 
@@ -59,5 +61,13 @@ def test_unreadable_station_files_are_reported_but_an_empty_array_is_not(spark,
     files = [{"download_id": n, "fetched_on": date(2020, 1, 1), "file_text": text} for n, text in enumerate(texts)]
     stations = ingest_station_json(spark, deliver(tmp_path, station_files=files), warehouse.folder)
     assert rows_of(stations.select("download_id", "station_id", "station_name")) == [(0, "007", NO_STATION)]
-    assert rows_of(warehouse.table("refused_station_files").read()) == [(2,), (3,), (4,)]
+    assert rows_of(warehouse.table("refused_station_files").read()) == [(n, "not_json_records") for n in (2, 3, 4)]
     assert "download_id 2, 3, 4;" in caplog.text
+
+
+def test_a_repeated_member_refuses_no_file(spark, tmp_path):
+    text = '[{"x": 1, "x": "two", "fields": {"uic_code": "006", "uic_code": "007"}}]'
+    data_dir = deliver(tmp_path, station_files=[{"download_id": 1, "fetched_on": date(2020, 1, 1), "file_text": text}])
+    assert rows_of(ingest_station_json(spark, data_dir).select("station_id")) == [("007",)]
+    members = discover_station_json_fields(spark, data_dir).select("path", "json_kind", "n_records")
+    assert rows_of(members) == [("fields", "object", 1), ("fields.uic_code", "string", 1), ("x", "string", 1)]

@@ -7,12 +7,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from claimdesk.domain import NO_STATION
+from claimdesk.ingest.csv_lines import ingest_feed
 from claimdesk.session import session_settings
-from claimdesk.sources.feeds import LOSS_FEED
+from claimdesk.sources.feeds import FEEDS, LOSS_FEED, Extensions
 from claimdesk.sources.files import explore_csv, read_csv, read_json, read_lines
 from claimdesk.sources.register import listed_stations
 from tests.support.comparison import rows_of
-from tests.support.tables import as_frame, at, station
+from tests.support.tables import as_frame, at, export_file, station
 
 READ_ERRORS = (Py4JJavaError, PySparkException)
 RECORDS = [{"fields": {"code": "007", "size": 2}}, {"fields": {"size": 3}}]
@@ -66,15 +67,45 @@ def test_json_is_read_in_any_layout(spark, tmp_path, text, schema):
     assert rows_of(rows) == [("007", 4), ("none", 6)]
 
 
-def test_json_that_is_cut_off_fails_the_read(spark, tmp_path):
-    (tmp_path / "records.json").write_text(json.dumps(RECORDS)[:-5])
+@pytest.mark.parametrize("schema", [None, "fields struct<size: bigint>"])
+def test_every_file_of_a_folder_has_its_own_layout(spark, tmp_path, schema):
+    array, lines = json.dumps(RECORDS), "\n".join(map(json.dumps, RECORDS))
+    texts = [array, "\ufeff" + json.dumps(RECORDS, indent=2), lines, "\n".join([array] * 3), f"{array}\n{lines}", "[]"]
+    for number, text in enumerate(texts):
+        (tmp_path / f"page {number}.json").write_text(text, encoding="utf-8")
+    assert rows_of(read_json(spark, str(tmp_path), schema, ["fields.size"])) == [(2,)] * 8 + [(3,)] * 8
+
+
+@pytest.mark.parametrize("text", [json.dumps(RECORDS)[:-5], "[\n{}\n]\n[\n{}\n]", "[{}][{}]", "{} {}", "{},{}", '["{}"]'])
+def test_json_that_cannot_be_read_whole_fails_the_read(spark, tmp_path, text):
+    (tmp_path / "records.json").write_text(text)
     with pytest.raises(READ_ERRORS, match="records.json"):
         read_json(spark, str(tmp_path), "fields struct<size: bigint>").collect()
 
 
 def test_a_time_without_an_offset_is_one_of_the_networks_zone(spark, tmp_path):
-    (tmp_path / "rows.csv").write_text("t\n2019-07-04T08:15:00\n")
-    assert rows_of(read_csv(spark, str(tmp_path), "t timestamp")) == [(at("2019-07-04T06:15:00"),)]
+    (tmp_path / "rows.csv").write_text("t\n2019-07-04T08:15:00\n2019\n08:15:00\n")
+    assert rows_of(read_csv(spark, str(tmp_path), "t timestamp")) == [(at("2019-07-04T06:15:00"),), (None,), (None,)]
+
+
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
+def test_files_and_stored_lines_are_read_to_the_same_values(spark, warehouse, tmp_path, feed):
+    times = ["2019", "08:15:00", "2019-07-04", "2019-02-30", "2019-07-04T08:15:00", "2019-07-04T08:15:00.5Z", "now"]
+    others = ["2019-07-04T08:15:00Z", "1.5f", "NaN", "1,5", " 2.5 ", "", '""', '"a;""b"""', '26" wheel', "#", "\\"]
+    lines = [feed.header, "  ", *(";".join([value] * count) for value in times + others for count in (1, 6, 9))]
+    (tmp_path / "feed.csv").write_text("\n".join(lines), encoding="utf-8")
+    from_file = rows_of(feed.read(spark, str(tmp_path / "feed.csv")))
+    stored = as_frame(spark, "export_lines", export_file(1, feed.name, lines))
+    assert from_file == rows_of(ingest_feed(stored, feed, warehouse).drop("file_id"))
+    assert sum(row[0] is not None for row in from_file) == 3
+
+
+def test_a_record_with_a_line_break_is_read_whole_or_refused(spark, tmp_path):
+    (tmp_path / "losses.csv").write_text(f'{LOSS_FEED.header}\n2019-07-04T06:15:00Z;;;"red\nbag";bags;declared\n')
+    with pytest.raises(READ_ERRORS, match="line break.*losses.csv"):
+        LOSS_FEED.read(spark, str(tmp_path)).collect()
+    losses = LOSS_FEED.read(spark, str(tmp_path), allow=Extensions(line_breaks=True))
+    assert rows_of(losses) == [(at("2019-07-04T06:15:00"), NO_STATION, NO_STATION, "red\nbag", "bags", "declared")]
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
