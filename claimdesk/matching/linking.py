@@ -17,7 +17,10 @@ pointer after ``served`` losses of the block therefore has a closed form,
 where ``entry`` is the pointer at the block's start, ``floor`` is the running maximum of ``expired`` less
 the losses served before, and ``ceiling`` is the running minimum of ``arrived - served``. So each block
 boils down to three numbers, a short scan over a key's blocks gives every ``entry``, and all other work
-happens per block, in window functions.
+happens in window functions.
+
+The same form holds from any point within a block. So a busy block is cut into parts by its number of
+events, each part starts from the totals and the pointer of those before it, and no window sees more than a part.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -29,47 +32,51 @@ from claimdesk.functions.numbers import floor_divide, raised_to
 from claimdesk.matching.candidates import FOUND_AFTER, FOUND_BEFORE
 from claimdesk.operators.frames import repeat_rows, union_all, where_filled
 from claimdesk.scratch import materialize
-from claimdesk.session import session_settings
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.landing import Landing
 
 LINKED_TABLE = "lost_found_recovered"
 
+PART_EVENTS = 250_000
+
 _KEY = ["station_id", "property_nature"]
 _BLOCK = ["block", *_KEY]
+_PART = [*_BLOCK, "part"]
 _WINDOW = micros(FOUND_BEFORE + FOUND_AFTER)
 
 # The kinds of event, in their order within one instant. Both ends of a loss's window are thus included.
 _ARRIVAL, _LOSS, _EXPIRY = 0, 1, 2
 
-# One task holds two sorts and three window buffers, which spill one another over and over once memory runs
-# short. So tasks are kept small, and all but the largest blocks stay out of the buffers that can spill.
-_WINDOW_SETTINGS = {
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-    "spark.sql.windowExec.buffer.in.memory.threshold": "200000",
-}
 
-
-def counted_links(losses: DataFrame, found: DataFrame) -> DataFrame:
+def counted_links(losses: DataFrame, found: DataFrame, part_events: int = PART_EVENTS) -> DataFrame:
     """The losses that have a time, station and nature, with ``found_at`` and ``recovery_date`` of their object.
 
-    Equal losses that take equal objects, or none, share a row that counts their ``copies``.
+    Equal losses that take equal objects, or none, share rows that count their ``copies``.
     """
-    counted = _with_counts(_events(losses, found))
-    entered = counted.join(_entries(counted), _BLOCK, "left").fillna({"entry": 0})
-    pairs = _pairs(_ranges(entered)).where("copies > 0")
-    with session_settings(losses.sparkSession, _WINDOW_SETTINGS):
-        return materialize(pairs.withColumn("recovery_date", raised_to("recovery_date", "found_at")))
+    counted = _with_counts(events_in_parts(losses, found, part_events))
+    ranges = materialize(_ranges(counted.join(_part_starts(counted), _PART)))
+    unserved = F.col("n") - (F.col("end") - F.col("start"))
+    left_out = ranges.where("is_loss").select(*LOSS_KEY, unserved.alias("copies"))
+    links = union_all([_pairs(ranges, part_events), left_out]).where("copies > 0")
+    return links.withColumn("recovery_date", raised_to("recovery_date", "found_at"))
+
 
+def events_in_parts(losses: DataFrame, found: DataFrame, part_events: int = PART_EVENTS) -> DataFrame:
+    """The timeline of losses and objects, sorted into a ``part`` for about every ``part_events`` of them."""
+    events = materialize(_events(losses, found))
+    tasks = max(events.count() // part_events, losses.sparkSession.sparkContext.defaultParallelism)
+    in_ranges = events.repartitionByRange(tasks, *_BLOCK, *_loop_order())
+    return materialize(in_ranges.withColumn("part", F.spark_partition_id()))
 
-def link(losses: DataFrame, found: DataFrame) -> DataFrame:
+
+def link(losses: DataFrame, found: DataFrame, part_events: int = PART_EVENTS) -> DataFrame:
     """One row per loss, with the time and recovery of the object that it takes, and an ``outcome``.
 
     The outcome is ``unlinkable`` (no time, station or nature), ``not_found``, ``found`` or ``recovered``.
     Among objects of equal time, the one that was recovered first is taken first.
     """
     outcome = F.when(F.isnull("found_at"), "not_found").when(F.isnull("recovery_date"), "found").otherwise("recovered")
-    linked = repeat_rows(counted_links(losses, found), "copies").withColumn("outcome", outcome)
+    linked = repeat_rows(counted_links(losses, found, part_events), "copies").withColumn("outcome", outcome)
     incomplete = losses.where(" OR ".join(f"{name} IS NULL" for name in LOSS_KEY))
     return union_all([linked, incomplete.select(*LOSS_KEY, F.lit("unlinkable").alias("outcome"))])
 
@@ -113,24 +120,19 @@ def _count_of(kind: int) -> Column:
     return F.sum(F.when(F.col("kind") == kind, F.col("n")).otherwise(0))
 
 
+def _loop_order() -> list[Column]:
+    return [F.col("at"), F.col("kind"), F.asc_nulls_last("recovery_date")]
+
+
 def _in_turn(until: int) -> WindowSpec:
-    """A block's events in the order of the loop, from the first up to a row offset."""
-    order = ["at", "kind", F.asc_nulls_last("recovery_date")]
-    return Window.partitionBy(*_BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, until)
+    """A part's events in the order of the loop, from the first up to a row offset."""
+    return Window.partitionBy(*_PART).orderBy(*_loop_order()).rowsBetween(Window.unboundedPreceding, until)
 
 
 def _with_counts(events: DataFrame) -> DataFrame:
-    """Add each block's running counts, and what each loss contributes to ``floor`` and ``ceiling``."""
-    so_far = _in_turn(Window.currentRow)
-    carried_in = _count_of(_EXPIRY).over(_in_turn(Window.unboundedFollowing))
-    counted = events.withColumns(
-        {
-            "carried_in": carried_in,
-            "arrived": carried_in + _count_of(_ARRIVAL).over(so_far),
-            "expired": _count_of(_EXPIRY).over(so_far),
-            "served": _count_of(_LOSS).over(so_far),
-        }
-    )
+    """Add each part's running counts, and what each loss contributes to ``floor`` and ``ceiling``."""
+    kinds = {"arrived": _ARRIVAL, "expired": _EXPIRY, "served": _LOSS}
+    counted = events.withColumns({name: _count_of(kind).over(_in_turn(0)) for name, kind in kinds.items()})
     is_loss, served = F.col("kind") == _LOSS, F.col("served")
     return counted.withColumns(
         {
@@ -144,12 +146,37 @@ def _pointer(served: Column, entry: Column, floor: Column, ceiling: Column) -> C
     return served + F.least(F.greatest(entry, floor), ceiling)
 
 
-def _entries(counted: DataFrame) -> DataFrame:
+def _part_starts(counted: DataFrame) -> DataFrame:
+    """Per part: how many of its block's objects have arrived and expired before it, and the pointer at its start."""
+    totals = [F.max(name).alias(name) for name in ("arrived", "expired", "served", "floor")]
+    parts = counted.groupBy(*_PART).agg(*totals, F.min("ceiling").alias("ceiling"))
+    in_block = Window.partitionBy(*_BLOCK).orderBy("part")
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    carried_in = F.sum("expired").over(in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    arrived, expired, served = (F.zeroifnull(F.sum(name).over(earlier)) for name in ("arrived", "expired", "served"))
+    shifted = materialize(
+        parts.select(
+            *_PART,
+            carried_in.alias("carried_in"),
+            (carried_in + arrived).alias("arrived_before"),
+            expired.alias("expired_before"),
+            served.alias("served_before"),
+            (F.col("served") + served).alias("served"),
+            (F.col("floor") + expired - served).alias("floor"),
+            (F.col("ceiling") + carried_in + arrived - served).alias("ceiling"),
+        )
+    )
+    bounds = F.max("floor").over(earlier), F.min("ceiling").over(earlier)
+    entry = _pointer(F.col("served_before"), F.zeroifnull("entry"), *bounds).alias("entry")
+    return shifted.join(_entries(shifted), _BLOCK, "left").select(*_PART, "arrived_before", "expired_before", entry)
+
+
+def _entries(parts: DataFrame) -> DataFrame:
     """Per block, how many of the objects carried into it are already taken.
 
     This is the only sequential step. Its array holds one element per four days of a key, at most.
     """
-    summaries = counted.groupBy(*_BLOCK).agg(
+    summaries = parts.groupBy(*_BLOCK).agg(
         F.max("served").alias("served"),
         F.max("floor").alias("floor"),
         F.min("ceiling").alias("ceiling"),
@@ -173,10 +200,11 @@ def _entries(counted: DataFrame) -> DataFrame:
 def _ranges(entered: DataFrame) -> DataFrame:
     """Give each event a range ``[start, end)`` of object numbers: those that it takes, or those that it is."""
     kind, n, served, entry = F.col("kind"), F.col("n"), F.col("served"), F.col("entry")
-    floor = F.max("floor").over(_in_turn(Window.currentRow))
-    first_free = _pointer(served - n, entry, floor, F.min("ceiling").over(_in_turn(-1)))
-    pointer = _pointer(served, entry, floor, F.min("ceiling").over(_in_turn(Window.currentRow)))
-    own_end = F.when(kind == _ARRIVAL, F.col("arrived")).otherwise(F.col("expired"))
+    arrived, expired = F.col("arrived_before"), F.col("expired_before")
+    floor = expired + F.max("floor").over(_in_turn(0))
+    first_free = _pointer(served - n, entry, floor, arrived + F.min("ceiling").over(_in_turn(-1)))
+    pointer = _pointer(served, entry, floor, arrived + F.min("ceiling").over(_in_turn(0)))
+    own_end = F.when(kind == _ARRIVAL, arrived + F.col("arrived")).otherwise(expired + F.col("expired"))
     return entered.select(
         *_BLOCK,
         n,
@@ -188,25 +216,30 @@ def _ranges(entered: DataFrame) -> DataFrame:
     )
 
 
-def _pairs(ranges: DataFrame) -> DataFrame:
-    """Count the ``copies`` of each loss that go to each object, and those that stay without one.
+def _pairs(ranges: DataFrame, shelf_size: int) -> DataFrame:
+    """Count the ``copies`` of each loss that go to each object.
 
-    Sorted by start, two ranges that overlap meet at the row of the one that starts later.
+    A block's object numbers are cut into shelves of a fixed size. Sorted by start within a shelf, two ranges
+    that overlap meet at the row of the one that starts later.
     """
-    is_loss, start, end = F.col("is_loss"), F.col("start"), F.col("end")
-    by_start = Window.partitionBy(*_BLOCK).orderBy(start, is_loss, "date_and_time")
+    is_loss, start, end, shelf = F.col("is_loss"), F.col("start"), F.col("end"), F.col("shelf")
+    shelves = F.explode(F.sequence(floor_divide(start, shelf_size), floor_divide(end - 1, shelf_size)))
+    clipped = {"start": F.greatest(start, shelf * shelf_size), "end": F.least(end, (shelf + 1) * shelf_size)}
+    shelved = ranges.where(end > start).withColumn("shelf", shelves).withColumns(clipped)
+
+    by_start = Window.partitionBy(*_BLOCK, shelf).orderBy(start, is_loss)
     so_far = by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     record = F.struct("date_and_time", "recovery_date", "end")
-    met = ranges.select(
+    met = shelved.select(
         *_KEY,
         start,
-        F.when(is_loss, F.col("n") - (end - start)).alias("unserved"),
         F.last(F.when(is_loss, record), ignorenulls=True).over(so_far).alias("loss"),
         F.last(F.when(~is_loss, record), ignorenulls=True).over(so_far).alias("object"),
     )
-    overlap = F.when(F.isnotnull("object"), F.least("loss.end", "object.end") - start)
-    taken = (F.col("object.date_and_time"), F.col("object.recovery_date"), overlap)
-    not_taken = (F.lit(None), F.lit(None), F.col("unserved"))
-    return met.where(F.isnotnull("loss")).select(
-        "loss.date_and_time", *_KEY, F.stack(F.lit(2), *taken, *not_taken).alias("found_at", "recovery_date", "copies")
+    return where_filled(met, "loss", "object").select(
+        "loss.date_and_time",
+        *_KEY,
+        F.col("object.date_and_time").alias("found_at"),
+        "object.recovery_date",
+        (F.least("loss.end", "object.end") - start).alias("copies"),
     )

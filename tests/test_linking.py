@@ -9,7 +9,7 @@ import pytest
 
 from claimdesk.domain import LOSS_KEY, NETWORK_ZONE
 from claimdesk.matching.funnel import loss_outcome_funnel
-from claimdesk.matching.linking import LINKED_TABLE, link, link_losses_to_found
+from claimdesk.matching.linking import LINKED_TABLE, events_in_parts, link, link_losses_to_found
 from claimdesk.sources.landing import Landing
 from tests.support.comparison import in_order, records_of, rows_of
 from tests.support.tables import as_frame, at, found, loss
@@ -77,6 +77,19 @@ def test_queues_that_carry_over_many_blocks(spark, step_hours):
     assert rows_of(linked) == linked_one_by_one(losses, objects)
 
 
+def test_one_hot_block_of_distinct_rows_is_linked_in_many_parts(spark):
+    chance = random.Random(7)
+
+    def instant():
+        return at("2020-01-01") + timedelta(seconds=chance.randrange(5 * 86_400))
+
+    losses, objects = [loss(instant()) for _ in range(1500)], [found(instant(), instant()) for _ in range(1300)]
+    frames = as_frame(spark, "loss_reports", losses), as_frame(spark, "found_objects", objects)
+    sizes = [n for *_, n in events_in_parts(*frames, part_events=100).groupBy("block", "part").count().collect()]
+    assert len(sizes) >= 40 and max(sizes) < 200
+    assert rows_of(link(*frames, part_events=100)) == linked_one_by_one(losses, objects)
+
+
 def test_large_groups_of_copies_are_split_between_objects(spark):
     losses = [loss("2020-01-10")] * 125_000 + [loss("2020-01-11")] * 10
     objects = [found("2020-01-09")] * 12_000 + [found("2020-01-13", "2020-01-12")] * 11_000 + [found("2020-01-14")] * 4
