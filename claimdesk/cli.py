@@ -16,12 +16,15 @@ from claimdesk.maintenance.compaction import compact
 from claimdesk.operators.profile import missing_values, repeats
 from claimdesk.operators.quality import QualityError, enforce, log_report, maximum, raise_on_failure
 from claimdesk.plans.audit import star_check_report, verify_star
+from claimdesk.plans.downloads import load_raw_downloads
 from claimdesk.plans.star import Sources, load_star
-from claimdesk.plans.tables import LOSS_FACT
+from claimdesk.plans.star_versions import STAR_STORE
+from claimdesk.plans.tables import LOSS_FACT, STAR
 from claimdesk.profiling.raw_sources import PREVIEW_ROWS
-from claimdesk.reports.headline import print_ranking, stored_rankings
+from claimdesk.reports.headline import print_ranking, star_rankings, stored_rankings
 from claimdesk.session import create_session
 from claimdesk.sinks.console import printed
+from claimdesk.sinks.versions import VersionStore
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.feeds import CODE_LABELS, SOURCE_FILES, Extensions
 from claimdesk.sources.files import explore_csv, read_json
@@ -74,6 +77,13 @@ def land_downloads(spark: SparkSession, options: argparse.Namespace) -> None:
     land_raw_downloads(Landing(spark, options.data), options.input)
 
 
+def load_downloads(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take unparsed downloads, in one subfolder per source, all the way to the star schema."""
+    data_dir = f"{options.output}/downloads"
+    land_raw_downloads(Landing(spark, data_dir), options.input)
+    load_raw_downloads(spark, data_dir, options.output)
+
+
 def explore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take a first look at any CSV or JSON file: inferred types, first rows, missing values and repeats."""
     if options.file.endswith(".json"):
@@ -99,9 +109,18 @@ def verify(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def rankings(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the top stations, top years and best recovery rates of a stored star."""
-    for title, ranking in stored_rankings(Warehouse(spark, options.warehouse)).items():
-        print(title)
-        print_ranking(ranking)
+    _print_rankings(stored_rankings(Warehouse(spark, options.warehouse)))
+
+
+def open_version(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Open the current or an earlier version of the star, the dashboard or the merged objects."""
+    version = VersionStore(Warehouse(spark, options.warehouse), options.name).open(options.number)
+    for table in version.tables:
+        print(f"version {version.number} of table {table}: {version[table].count()} rows")
+        if options.folders:
+            print(*version.folders(table), sep="\n")
+    if options.name == STAR_STORE and not options.folders:
+        _print_rankings(star_rankings(*(version[spec.name] for spec in STAR)))
 
 
 def compact_table(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -109,6 +128,12 @@ def compact_table(spark: SparkSession, options: argparse.Namespace) -> None:
     compact(Warehouse(spark, options.warehouse).table(options.table))
 
 
+def _print_rankings(by_title: dict[str, DataFrame]) -> None:
+    for title, ranking in by_title.items():
+        print(title)
+        print_ranking(ranking)
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     arguments = {parameter.name: getattr(options, parameter.name) for parameter in _job_parameters(options.job)}
     result = options.job(spark, **arguments)
@@ -150,6 +175,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--input", required=True, help="folder of the downloads")
     command.add_argument("--data", required=True, help=_DATA_HELP)
 
+    command = add(load_downloads)
+    command.add_argument("--input", required=True, help="folder of the downloads")
+    command.add_argument("--output", required=True, help=_WAREHOUSE_HELP)
+
+    command = add(open_version)
+    command.add_argument("--warehouse", required=True, help=_WAREHOUSE_HELP)
+    command.add_argument("--name", default=STAR_STORE, help=_DEFAULT_HELP)
+    command.add_argument("--number", type=int, help="default: the current version")
+    command.add_argument("--folders", action="store_true", help="list each table's Parquet folders")
+
     command = add(explore)
     command.add_argument("--file", required=True, help="read as JSON if its name ends in .json, else as CSV")
     command.add_argument("--select", nargs="+", default=["*"], metavar="EXPRESSION", help="such as 'fields.*'")

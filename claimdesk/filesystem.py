@@ -1,10 +1,16 @@
 """The few file operations that Spark has no call for, on any file system that it can reach."""
 
 import json
+import re
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Escape what Spark's readers would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds a path. It can create and move, but deliberately not delete."""
 
@@ -27,6 +33,12 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder))]
 
+    def dated_files(self, folder: str) -> list[tuple[int, str]]:
+        """The files directly inside a folder that Spark would read: when each was last changed, and its URL."""
+        entries = (entry for entry in self._hadoop.listStatus(self._path(folder)) if entry.isFile())
+        visible = (entry for entry in entries if not entry.getPath().getName().startswith((".", "_")))
+        return [(entry.getModificationTime(), entry.getPath().toUri().toString()) for entry in visible]
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is still free."""
         destination = self._path(target)

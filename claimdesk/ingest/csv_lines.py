@@ -21,12 +21,15 @@ from claimdesk.sources.landing import Landing
 QUARANTINE_TABLE = "quarantined_lines"
 
 
-def ingest_feed(lines: DataFrame, feed: Feed, warehouse: Warehouse) -> DataFrame:
-    """The typed rows of one feed's downloads. Files with a wrong header go to ``refused_<feed>_files``."""
+def ingest_feed(lines: DataFrame, feed: Feed, warehouse: Warehouse, *keep: str) -> DataFrame:
+    """The typed rows of one feed's downloads, with ``file_id`` and the lines' columns ``keep``.
+
+    Files with a wrong header go to ``refused_<feed>_files``.
+    """
     lines = lines.where(F.col("feed") == feed.name)
     refusals = warehouse.table(f"refused_{feed.name}_files")
     refused = report_refused(refused_files(file_inventory(lines)), "file_id", refusals)
-    return feed.typed(with_field_texts(data_lines(lines, refused)), "file_id")
+    return feed.typed(with_field_texts(data_lines(lines, refused)), "file_id", *keep)
 
 
 def quarantine_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:

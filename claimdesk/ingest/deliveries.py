@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from claimdesk.domain import NETWORK_ZONE
 from claimdesk.filesystem import FileSystem
 from claimdesk.functions.clock import local_date
-from claimdesk.operators.frames import union_labelled
+from claimdesk.operators.frames import literal_frame, union_all
 from claimdesk.operators.keys import with_unique_id
-from claimdesk.operators.quality import non_empty, unique_key
+from claimdesk.operators.quality import non_empty, not_null
+from claimdesk.scratch import materialize
 from claimdesk.sinks.warehouse import Mode, Table, Warehouse
 from claimdesk.sources.feeds import FEEDS, FOUND_FEED, LOSS_FEED, TEMPERATURE_FEED, Extensions, source_paths
 from claimdesk.sources.files import exact_headers, read_json, read_lines
-from claimdesk.sources.landing import Landing, folder_name
+from claimdesk.sources.landing import SCHEMAS, Landing, folder_name
 from claimdesk.sources.register import RECORD_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -80,25 +81,38 @@ def land_raw_downloads(landing: Landing, input_dir: str) -> None:
     """Mirror a folder of unparsed downloads, for the jobs that audit them and set bad lines aside.
 
     The subfolders ``losses``, ``found`` and ``temperatures`` become ``export_lines``, and ``stations`` becomes
-    ``station_files``; any may be absent. A file's id is a hash of its ``file_path``, which is stored too.
+    ``station_files``; any may be absent. Files are numbered from the oldest to the newest, and each keeps its
+    ``file_path``. An empty file gets an empty line or text, so that it is accounted for too.
     """
-    spark = landing.spark
-    present = FileSystem(spark, input_dir).names(input_dir)
-    if not present:
+    spark, storage = landing.spark, FileSystem(landing.spark, input_dir)
+    present = {*(feed.name for feed in FEEDS), "stations"}.intersection(storage.names(input_dir))
+    folders = {name: f"{input_dir}/{name}" for name in present}
+    if not folders:
         raise FileNotFoundError(f"There are no downloads in {input_dir}")
 
-    feeds = {feed.name: read_lines(spark, f"{input_dir}/{feed.name}") for feed in FEEDS if feed.name in present}
-    if feeds:
-        lines = union_labelled(feeds, "feed").withColumn("file_id", F.xxhash64("file_path"))
-        _table(landing, "export_lines").write(lines)
-    if "stations" in present:
-        pages = spark.read.text(f"{input_dir}/stations", wholetext=True).select(
-            F.xxhash64("_metadata.file_path").alias("download_id"),
-            local_date("_metadata.file_modification_time").alias("fetched_on"),
-            F.col("value").alias("file_text"),
-            "_metadata.file_path",
+    listing = sorted((*file, name) for name, folder in folders.items() for file in storage.dated_files(folder))
+    numbered = [(number, *file) for number, file in enumerate(listing, 1)]
+    files = materialize(spark.createDataFrame(numbered, "file_id long, modified long, file_path string, feed string"))
+
+    def contents(rows: DataFrame, feed: str) -> DataFrame:
+        name = F.substring_index("file_path", "/", -1)
+        own = files.where(F.col("feed") == feed).withColumn("name", name)
+        filled = rows.withColumn("name", name).drop("file_path").join(own, "name", "left")
+        return union_all([filled, own.join(rows.select(name.alias("name")).distinct(), "name", "left_anti")])
+
+    lines = [contents(read_lines(spark, folders[feed.name]), feed.name) for feed in FEEDS if feed.name in folders]
+    lines = union_all([literal_frame(spark, [], SCHEMAS["export_lines"]), *lines]).drop("name", "modified")
+    _table(landing, "export_lines").write(lines.fillna({"line_no": 1, "line_text": ""}), checks=[not_null("file_id")])
+    pages = literal_frame(spark, [], SCHEMAS["station_files"])
+    if "stations" in folders:
+        texts = spark.read.text(folders["stations"], wholetext=True).select("_metadata.file_path", "value")
+        pages = contents(texts, "stations").select(
+            F.col("file_id").alias("download_id"),
+            local_date(F.timestamp_millis("modified")).alias("fetched_on"),
+            F.coalesce("value", F.lit("")).alias("file_text"),
+            "file_path",
         )
-        _table(landing, "station_files").write(pages, checks=[unique_key("download_id")])
+    _table(landing, "station_files").write(pages, checks=[not_null("download_id")])
 
 
 def _stamped(spark: SparkSession, table_name: str, path: str, published: date, allow: Extensions) -> DataFrame:

@@ -12,12 +12,13 @@ from claimdesk.maintenance import (
     found_updates,
     new_instants,
     reconciliation,
+    refresh,
     station_editions,
     temperatures,
 )
 from claimdesk.matching import candidates, funnel, linking, neighbourhoods
 from claimdesk.models import forecast, guidance, recovery_outlook, scoring, segments, station_effects
-from claimdesk.plans import audit, facts, numbering, stations, time_dimension, weather
+from claimdesk.plans import audit, downloads, facts, numbering, star_versions, stations, time_dimension, weather
 from claimdesk.profiling import feed_health, joins, raw_sources, records
 from claimdesk.reports import desk_policy, headline, loss_timing, places, recovery, temperature_effects
 from claimdesk.streaming import alerts, losses, recoveries
@@ -29,6 +30,9 @@ JOBS = (
     facts.build_found_fact,
     weather.repair_temperature_range,
     numbering.number_found_objects,
+    numbering.number_loss_exports,
+    downloads.load_raw_downloads,
+    star_versions.publish_star_version,
     audit.quality_check_report,
     audit.verify_stored_star,
     csv_lines.ingest_loss_csv,
@@ -56,6 +60,7 @@ JOBS = (
     station_codes.resolve_station_codes,
     standard_records.standardize_records,
     borrowed_weather.borrow_county_temperatures,
+    refresh.refresh_star_schema,
     daily_losses.append_loss_exports,
     found_updates.merge_found_updates,
     found_updates.recovery_history,

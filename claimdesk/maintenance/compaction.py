@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimdesk.functions.numbers import sum_if
 from claimdesk.operators.frames import join_null_safe
 from claimdesk.operators.quality import row_count
 from claimdesk.scratch import materialize
@@ -29,8 +30,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite each partition whose files average under half the target size, and leave the others alone.
 
     A partition gets as many files as its size calls for, and as many tasks, so a large one is never
-    written by a single task. Rows are dealt to the files by where they are stored, which is the same on a
-    retry and spreads even identical rows. Returns ``partition_files`` as it was before.
+    written by a single task. It is cut by time if it has one, and then by where rows are stored, which is
+    the same on a retry and spreads even identical rows. Returns ``partition_files`` as it was.
     """
     if not table.partition_by:
         raise ValueError(f"Table {table.name} has no partitions to compact")
@@ -39,19 +40,22 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     plan = before.withColumn("_files", F.ceil(F.col("bytes") / target_bytes)).where(
         (F.col("files") > F.col("_files")) & (F.col("bytes") / F.col("files") < target_bytes / 2)
     )
-    partitions, old_files, size = plan.agg(F.count("*"), F.sum("files"), F.sum("bytes")).first()
+    totals = plan.agg(F.count("*"), F.sum("files"), F.sum("bytes"), sum_if(F.col("_files") > 1, "_files"))
+    partitions, old_files, size, split_files = totals.first()
     if not partitions:
         log.info("table %s needs no compaction", table.name)
         return before
 
     rows = table.read().where(table.in_partitions_of(plan))
-    plan = plan.select(*(F.col(name).cast(rows.schema[name].dataType) for name in table.partition_by), "_files")
     placed = rows.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    dealt = join_null_safe(placed, plan, table.partition_by).withColumn("_file", F.pmod("_place", "_files"))
+    is_large = table.in_partitions_of(plan.where("_files > 1"))
     tasks = max(table.spark.sparkContext.defaultParallelism, size // target_bytes)
-    arranged = dealt.repartition(tasks, *table.partition_by, "_file").select(rows.columns)
+    arranged = placed.where(~is_large).repartition(tasks, *table.partition_by)
+    if split_files:
+        order = [*table.partition_by, *{"date_and_time"}.intersection(rows.columns), "_place"]
+        arranged = arranged.union(placed.where(is_large).repartitionByRange(split_files, *order))
     with session_settings(table.spark, {"spark.sql.files.maxRecordsPerFile": "0"}):
-        staged = table.stage(arranged, rebalance=False)
+        staged = table.stage(arranged.select(rows.columns), rebalance=False)
 
     staged.check([row_count(rows.count())])
     table.commit(staged, Mode.REPLACE_PARTITIONS)

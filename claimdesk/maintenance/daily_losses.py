@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimdesk.plans.current import CurrentSources
 from claimdesk.plans.facts import append_loss_facts, export_dates
 from claimdesk.plans.tables import LOSS_FACT
 from claimdesk.sinks.warehouse import Table, Warehouse
@@ -23,6 +24,8 @@ def load_exports(table: Table, losses: DataFrame, stations: DataFrame, readings:
     table.finish_pending()
     if "stream_id" in table.notes():
         raise ValueError(f"Table {table.name} is fed by a stream, which takes in the same exports.")
+    if table.notes().get("gapless"):
+        raise ValueError(f"Table {table.name} has gapless ids, which only number-loss-exports continues.")
     loaded, offered = set(table.notes().get("export_dates", [])), set(export_dates(losses))
     new = sorted(offered - loaded)
     if not new:
@@ -48,8 +51,8 @@ def append_loss_exports(
     A table that was loaded from source files cannot tell which exports they held. Name the first export to
     add to it; all earlier ones are then taken to be there.
     """
-    landing = Landing(spark, data_dir)
-    table, losses = LOSS_FACT.within(Warehouse(spark, warehouse_dir)), landing["loss_reports"]
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
+    table, losses, current = LOSS_FACT.within(warehouse), landing["loss_reports"], CurrentSources(landing, warehouse)
     if export_date is not None:
         losses = losses.where(F.col("export_date") == export_date)
     elif table.notes().get("snapshot"):
@@ -57,5 +60,5 @@ def append_loss_exports(
         if not appended:
             raise ValueError(f"Table {table.name} holds a snapshot. Name the first export date that it lacks.")
         losses = losses.where(F.col("export_date") >= appended[0])
-    load_exports(table, losses, landing.stations(), landing["county_temperatures"])
+    load_exports(table, losses, current.stations(), current.readings())
     return table.read()

@@ -7,8 +7,10 @@ from claimdesk.domain import NO_STATION
 from claimdesk.functions.clock import local_date
 from claimdesk.functions.recovery import repaired_recovery
 from claimdesk.operators.frames import union_all
-from claimdesk.operators.quality import non_empty, unique_key
+from claimdesk.operators.quality import enforce, non_empty, unique_key
+from claimdesk.plans.current import CurrentSources
 from claimdesk.plans.stations import is_real_station
+from claimdesk.sinks.versions import VersionStore
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.landing import Landing
 from claimdesk.sources.register import or_no_station
@@ -39,9 +41,10 @@ def daily_activity(losses: DataFrame, found: DataFrame, stations: DataFrame) ->
 
 
 def refresh_daily_dashboard(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild, check and publish ``daily_dashboard``, and return it. Readers keep the old one until then."""
-    landing = Landing(spark, data_dir)
-    table = Warehouse(spark, warehouse_dir).table(DASHBOARD_TABLE)
-    activity = daily_activity(landing["loss_reports"], landing["found_objects"], landing.stations())
-    table.write(activity, checks=[non_empty(), unique_key("day", "station_id")])
-    return table.read()
+    """Rebuild, check and publish a new version of ``daily_dashboard``, and return it. Earlier ones stay readable."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
+    store, current = VersionStore(warehouse, DASHBOARD_TABLE), CurrentSources(landing, warehouse)
+    earlier = store.latest_number()
+    written = store.write(daily_activity(landing["loss_reports"], current.objects(), current.stations()))
+    enforce(store.read(written), DASHBOARD_TABLE, [non_empty(), unique_key("day", "station_id")])
+    return store.publish({DASHBOARD_TABLE: written}, after=earlier)[DASHBOARD_TABLE]

@@ -6,61 +6,77 @@ from pyspark.sql import functions as F
 from claimdesk.domain import OBJECT_KEY
 from claimdesk.functions.clock import local_month
 from claimdesk.functions.recovery import delay_hours, repaired_recovery
-from claimdesk.operators.frames import first_per_key
+from claimdesk.operators.frames import first_per_key, union_all
 from claimdesk.operators.skew import SALT, salted_outer_join
 from claimdesk.scratch import materialize
-from claimdesk.sinks.warehouse import Mode, Table, Warehouse
+from claimdesk.sinks.versions import VersionStore
+from claimdesk.sinks.warehouse import Warehouse, in_partitions_of
 from claimdesk.sources.feeds import FOUND_FEED
 from claimdesk.sources.landing import Landing
 
+MERGED_TABLE = "found_objects_merged"
 HISTORY_TABLE = "recovery_history"
 _UPDATED = ("recovery_date", "version")
 _VERSION_TYPE = "struct<published_at: timestamp_ltz, update_id: bigint>"
 
 
-def merged_objects_table(warehouse: Warehouse) -> Table:
-    """The merged table. An object's month never changes, so a merge rewrites only the months it touches."""
-    return warehouse.table("found_objects_merged", ["month"])
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """Each object's latest update: that of the latest publication, and then of the greatest ``update_id``."""
+    return first_per_key(updates, OBJECT_KEY, [F.desc("published_at"), F.desc("update_id")])
 
 
-def merge_updates(table: Table, updates: DataFrame, snapshot: DataFrame) -> None:
-    """Apply updates to the table, which starts out as ``snapshot`` if it doesn't exist yet.
+def updated_objects(objects: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply the latest updates to a snapshot, or to objects that were merged before. Keeps a column ``salt``.
 
-    Per natural key the latest publication wins, then the greatest ``update_id``. It sets or withdraws the
-    recovery time of every stored row of that key, or is inserted if there is none. ``change`` tells what
-    the last update to reach a row did to it. Rows remember that update's ``version``, so merging it
-    again, or an older one, changes nothing.
+    An update sets or withdraws the recovery time of every row of its natural key, or is inserted if there is
+    none. ``change`` tells what the last update to reach a row did to it. Rows remember that update's ``version``,
+    so merging it again, or an older one, changes nothing.
     """
-    versioned = updates.select(*FOUND_FEED.columns, F.struct("published_at", "update_id").alias("version"))
-    latest = materialize(first_per_key(versioned, OBJECT_KEY, [F.desc("version")]))
-    if table.exists():
-        touched = table.in_partitions_of(latest.withColumn("month", local_month("date_and_time")))
-        stored = table.read().where(touched).withColumn("recovery_date", F.col("recovery_as_sent"))
+    version = F.struct("published_at", "update_id").alias("version")
+    latest = materialize(latest_updates(updates).select(*FOUND_FEED.columns, version))
+    if "version" in objects.columns:
+        objects = objects.withColumn("recovery_date", F.col("recovery_as_sent"))
     else:
-        stored = snapshot.withColumns({"version": F.lit(None).cast(_VERSION_TYPE), "change": F.lit("unchanged")})
-
-    merged = _merged(stored.select(*latest.columns, "change"), latest)
+        objects = objects.withColumns({"version": F.lit(None).cast(_VERSION_TYPE), "change": F.lit("unchanged")})
     derived = {
         "recovery_as_sent": F.col("recovery_date"),
         "recovery_date": repaired_recovery(),
         "delay_before_recovery": delay_hours(),
         "month": local_month("date_and_time"),
     }
-    table.commit(table.stage(merged.withColumns(derived), spread_by=[SALT]), Mode.REPLACE_PARTITIONS)
+    return _merged(objects.select(*latest.columns, "change"), latest).withColumns(derived)
 
 
-def recovery_versions(updates: DataFrame) -> DataFrame:
-    """One row per object and period in which the publications gave it the same recovery time, or none.
+def merge_updates(warehouse: Warehouse, updates: DataFrame, snapshot: DataFrame, afresh: bool = False) -> DataFrame:
+    """Publish and return the next version of the merged table, which starts from ``snapshot`` if new or ``afresh``.
 
-    ``change`` tells how a version begins: ``held`` (first seen, without a recovery), ``entered``, ``corrected``
-    or ``withdrawn``. ``valid_to`` is the publication that ends it, if any has. Of several updates in one
-    publication the last counts, so the window sees an object at most once per publication.
+    An object's month never changes, so a version shares all months that it doesn't touch with the one before.
+    """
+    store = VersionStore(warehouse, MERGED_TABLE)
+    number = store.latest_number()
+    earlier = store.open(number).tables[MERGED_TABLE] if number and not afresh else None
+    if earlier:
+        months = updates.select(local_month("date_and_time").alias("month"))
+        snapshot = store.read(earlier).where(in_partitions_of(months, ["month"]))
+    written = store.write(updated_objects(snapshot, updates), ["month"], spread_by=[SALT])
+    return store.publish({MERGED_TABLE: written.over(earlier) if earlier else written}, after=number)[MERGED_TABLE]
+
+
+def recovery_versions(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row per object and period in which it was known to have the same recovery time, or none.
+
+    ``change`` tells how a version begins: in the ``snapshot``, with a null ``valid_from``, or by an update as ``held``
+    (first seen, without a recovery), ``entered``, ``corrected`` or ``withdrawn``. ``valid_to`` is the publication that
+    ends it, if any has. Of a key's rows in the snapshot the latest recovery counts, and of its updates in one
+    publication the last, so the window sees an object at most once per publication.
     """
-    published = first_per_key(updates, [*OBJECT_KEY, "published_at"], [F.desc("update_id")])
+    known = snapshot.groupBy(*OBJECT_KEY).agg(F.max("recovery_date").alias("recovery_date"))
+    published = union_all([known, first_per_key(updates, [*OBJECT_KEY, "published_at"], [F.desc("update_id")])])
     in_order = Window.partitionBy(*OBJECT_KEY).orderBy("published_at")
     recovery, earlier = F.col("recovery_date"), F.lag("recovery_date").over(in_order)
     change = (
-        F.when(recovery.isNotNull() & earlier.isNull(), "entered")
+        F.when(F.isnull("published_at"), "snapshot")
+        .when(recovery.isNotNull() & earlier.isNull(), "entered")
         .when(recovery.isNull() & earlier.isNotNull(), "withdrawn")
         .when(recovery != earlier, "corrected")
         .when(F.row_number().over(in_order) == 1, "held")
@@ -79,15 +95,14 @@ def recovery_versions(updates: DataFrame) -> DataFrame:
 def merge_found_updates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Enter, correct or withdraw recoveries and insert new objects, and return the merged table."""
     landing = Landing(spark, data_dir)
-    table = merged_objects_table(Warehouse(spark, warehouse_dir))
-    merge_updates(table, landing["found_updates"], landing["found_objects"])
-    return table.read().select(*OBJECT_KEY, "recovery_date", "delay_before_recovery", "change")
+    merged = merge_updates(Warehouse(spark, warehouse_dir), landing["found_updates"], landing["found_objects"])
+    return merged.select(*OBJECT_KEY, "recovery_date", "delay_before_recovery", "change")
 
 
 def recovery_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish and return ``recovery_history``, which tells what was known of each recovery at any time."""
-    table = Warehouse(spark, warehouse_dir).table(HISTORY_TABLE)
-    table.write(recovery_versions(Landing(spark, data_dir)["found_updates"]))
+    landing, table = Landing(spark, data_dir), Warehouse(spark, warehouse_dir).table(HISTORY_TABLE)
+    table.write(recovery_versions(landing["found_objects"], landing["found_updates"]))
     return table.read()
 
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimdesk.maintenance.temperatures import revised_readings
 from claimdesk.operators.reconcile import compare_groups
+from claimdesk.plans.current import CurrentSources
 from claimdesk.plans.facts import existing_loss_facts, loss_facts
 from claimdesk.plans.tables import LOSS_FACT
 from claimdesk.sinks.warehouse import Warehouse, as_partitioned
@@ -19,9 +19,8 @@ def fact_differences(stored: DataFrame, losses: DataFrame, stations: DataFrame,
 def reconcile_loss_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Tell which partitions of ``loss_declaration`` lack rows, have too many, or await a temperature backfill.
 
-    A warehouse without that table first gets one from the original readings.
+    A warehouse without that table first gets one.
     """
-    landing = Landing(spark, data_dir)
-    table = existing_loss_facts(landing, Warehouse(spark, warehouse_dir))
-    readings = revised_readings(landing["county_temperatures"], landing["temperature_revisions"])
-    return fact_differences(table.read(), landing["loss_reports"], landing.stations(), readings)
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
+    table, current = existing_loss_facts(landing, warehouse), CurrentSources(landing, warehouse)
+    return fact_differences(table.read(), landing["loss_reports"], current.stations(), current.readings())

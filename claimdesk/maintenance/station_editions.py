@@ -64,15 +64,14 @@ def merge_edition(table: Table, records: DataFrame, year: int) -> None:
     )
     if table.exists():
         candidates = union_all([candidates, table.read()])
-    latest = max(year, table.notes().get("latest_edition", year))
-    merged = candidates.groupBy("station_id").agg(
-        F.max_by(F.struct(*STATION_ATTRIBUTES), F.struct("last_edition", "new")).alias("station"),
-        F.min("first_edition").alias("first_edition"),
-        F.max("last_edition").alias("last_edition"),
-    )
-    active = F.col("last_edition") == latest
-    stations = merged.select("station.*", "first_edition", "last_edition", active.alias("active"))
-    table.write(stations, checks=[unique_key("station_id")], notes={"latest_edition": latest})
+    _store_latest(table, candidates, max(year, table.notes().get("latest_edition", year)))
+
+
+def store_all_editions(table: Table, editions: DataFrame) -> None:
+    """Overwrite the table with what merging every edition would give, in one pass."""
+    latest = editions.agg(F.max("edition_year")).first()[0] or 0
+    years = dict.fromkeys(("first_edition", "last_edition"), F.col("edition_year"))
+    _store_latest(table, listed_stations(editions, "edition_year").withColumns({**years, "new": F.lit(True)}), latest)
 
 
 def edition_listings(editions: DataFrame) -> DataFrame:
@@ -160,5 +159,16 @@ def diff_station_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     return edition_changes(Landing(spark, data_dir)["station_editions"])
 
 
+def _store_latest(table: Table, candidates: DataFrame, latest: int) -> None:
+    merged = candidates.groupBy("station_id").agg(
+        F.max_by(F.struct(*STATION_ATTRIBUTES), F.struct("last_edition", "new")).alias("station"),
+        F.min("first_edition").alias("first_edition"),
+        F.max("last_edition").alias("last_edition"),
+    )
+    active = F.col("last_edition") == latest
+    stations = merged.select("station.*", "first_edition", "last_edition", active.alias("active"))
+    table.write(stations, checks=[unique_key("station_id")], notes={"latest_edition": latest})
+
+
 def _edition(editions: DataFrame, year: int) -> DataFrame:
     return editions.where(F.col("edition_year") == year)

@@ -7,40 +7,23 @@ from pyspark.sql import functions as F
 
 from claimdesk.domain import NO_STATION, OBJECT_KEY, READING_KEY, TEMPERATURES
 from claimdesk.functions.clock import local_date
-from claimdesk.operators.frames import first_per_key, union_all
+from claimdesk.operators.frames import first_per_key
 from claimdesk.operators.quality import row_count, unique_key
-from claimdesk.plans.facts import existing_loss_facts
-from claimdesk.plans.weather import TEMPERATURE_TABLE, repaired_readings, station_counties
+from claimdesk.plans.current import CurrentSources
+from claimdesk.plans.facts import existing_loss_facts, stage_by_time
+from claimdesk.plans.weather import (
+    REVISION_ORDER,
+    TEMPERATURE_TABLE,
+    repaired_readings,
+    revised_readings,
+    station_counties,
+)
 from claimdesk.scratch import materialize
 from claimdesk.sinks.warehouse import Mode, Table, Warehouse
 from claimdesk.sources.landing import Landing
 
 log = logging.getLogger(__name__)
 
-# Of several revisions of one county and day, the greatest in these columns wins.
-_VERSION = ("published_on", "revision_id")
-
-
-def revised_readings(readings: DataFrame, revisions: DataFrame) -> DataFrame:
-    """One repaired row per county and day, from original or already revised readings and further revisions.
-
-    The winning revision supplies every value, nulls included. Rows keep its version, so revisions may come
-    again or out of order. ``change`` relates a row to the original readings: kept, replaced or inserted.
-    """
-    if "change" not in readings.columns:
-        readings = readings.withColumn("change", F.lit("kept"))
-    values = ("county_name", *TEMPERATURES, "revision_id", "published_on")
-    winners = (
-        union_all([readings, revisions])
-        .groupBy(*READING_KEY)
-        .agg(
-            F.max_by(F.struct(*values), F.struct(*_VERSION)).alias("winner"),
-            F.bool_or(F.col("change") != "inserted").alias("was_read"),
-        )
-    )
-    change = F.when(F.isnull("winner.revision_id"), "kept").when(F.col("was_read"), "replaced").otherwise("inserted")
-    return repaired_readings(winners.select(*READING_KEY, "winner.*", change.alias("change")))
-
 
 def merge_revisions(table: Table, revisions: DataFrame, readings: DataFrame) -> None:
     """Apply revisions to the table, which starts out as ``readings`` if it doesn't exist yet."""
@@ -51,14 +34,15 @@ def merge_revisions(table: Table, revisions: DataFrame, readings: DataFrame) ->
 def backfill_temperatures(table: Table, stations: DataFrame, revisions: DataFrame) -> DataFrame:
     """Give stored loss facts the temperatures of their county's and day's latest revision.
 
-    Pass all revisions so far, since a fact doesn't record which one it has. Only partitions with a changed
+    Pass all revisions so far, since a fact doesn't record which one it has. Only files with a changed
     fact are rewritten, and they must keep their row count. Returns the changed facts, with their earlier
     average as ``old_avg_temperature``.
     """
-    latest = repaired_readings(first_per_key(revisions, READING_KEY, [F.desc(name) for name in _VERSION]))
+    latest = repaired_readings(first_per_key(revisions, READING_KEY, [F.desc(name) for name in REVISION_ORDER]))
+    table.finish_pending()
     facts = table.read().where(F.col("station_id") != NO_STATION)
     looked_up = (
-        facts.withColumn("reading_date", local_date("date_and_time"))
+        facts.withColumns({"file": table.file_of_row(), "reading_date": local_date("date_and_time")})
         .join(station_counties(stations), "station_id", "left")
         .join(latest.select(*READING_KEY, F.struct(*TEMPERATURES).alias("revised")), list(READING_KEY), "left")
     )
@@ -71,14 +55,15 @@ def backfill_temperatures(table: Table, stations: DataFrame, revisions: DataFram
     )
 
     candidates = revised.where(_around_revised_days(revisions))
-    changed = materialize(candidates.where("changed").select(*facts.columns, "old_avg_temperature"))
-    n_changed = changed.count()
-    log.info("table %s: %d facts get revised temperatures", table.name, n_changed)
-    if n_changed:
-        touched = table.in_partitions_of(changed)
-        same_size = row_count(facts.where(touched).count())
-        table.write(revised.where(touched).select(facts.columns), Mode.REPLACE_PARTITIONS, [same_size])
-    return changed
+    changed = materialize(candidates.where("changed").select(*facts.columns, "old_avg_temperature", "file"))
+    files = dict(changed.groupBy("file").count().collect())
+    log.info("table %s: %d facts in %d files get revised temperatures", table.name, sum(files.values()), len(files))
+    if files:
+        n_rows = facts.where(table.in_files(files)).count()
+        staged = stage_by_time(table, revised.where(F.col("file").isin(*files)).select(facts.columns), n_rows)
+        staged.check([row_count(n_rows)])
+        table.commit(staged, Mode.APPEND, retired=list(files))
+    return changed.drop("file")
 
 
 def upsert_temperatures(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -92,11 +77,13 @@ def upsert_temperatures(spark: SparkSession, data_dir: str, warehouse_dir: str |
 def backfill_fact_temperatures(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Bring ``loss_declaration`` up to date with late or corrected temperatures, and return the changed facts.
 
-    A warehouse without that table first gets one from the original readings.
+    A warehouse without that table first gets one. The revisions also go into the ``temperature`` table, so that
+    later appends and rebuilds keep to them.
     """
-    landing = Landing(spark, data_dir)
-    table = existing_loss_facts(landing, Warehouse(spark, warehouse_dir))
-    changed = backfill_temperatures(table, materialize(landing.stations()), landing["temperature_revisions"])
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
+    table, revisions = existing_loss_facts(landing, warehouse), landing["temperature_revisions"]
+    merge_revisions(warehouse.table(TEMPERATURE_TABLE), revisions, landing["county_temperatures"])
+    changed = backfill_temperatures(table, materialize(CurrentSources(landing, warehouse).stations()), revisions)
     return changed.select(*OBJECT_KEY, *TEMPERATURES, "old_avg_temperature")
 
 

@@ -2,17 +2,17 @@
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from claimdesk.functions.numbers import as_column, raised_to
+from claimdesk.functions.numbers import as_column, raised_to, sum_or_zero
 
 log = logging.getLogger(__name__)
 
-PASSED, REPAIRED, FAILED = "passed", "repaired", "failed"
-_LOG_LEVELS = {PASSED: logging.INFO, REPAIRED: logging.WARNING, FAILED: logging.ERROR}
+PASSED, NOTED, REPAIRED, FAILED = "passed", "noted", "repaired", "failed"
+_LOG_LEVELS = {PASSED: logging.INFO, NOTED: logging.WARNING, REPAIRED: logging.WARNING, FAILED: logging.ERROR}
 
 
 @dataclass(frozen=True)
@@ -52,9 +52,9 @@ class QualityError(ValueError):
         self.failures = list(failures)
 
 
-def non_empty() -> Check:
-    """There is at least one row. Observes the number of rows."""
-    return Check("non_empty", F.count("*"), lambda rows: rows > 0)
+def non_empty(may_be_empty: bool = False) -> Check:
+    """There is at least one row, or with ``may_be_empty`` their lack is only noted. Observes the number of rows."""
+    return Check("non_empty", F.count("*"), lambda rows: rows > 0, NOTED if may_be_empty else FAILED)
 
 
 def row_count(expected: int) -> Check:
@@ -95,6 +95,27 @@ def distinct_keys(*key: str) -> Column:
     return F.count_distinct(key[0]) + F.least(F.count("*") - F.count(key[0]), F.lit(1))
 
 
+def id_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Boil integer ids down to one row per run of 32,768 values, for ``id_checks``.
+
+    Each task marks its ids in bitmaps, and only these are shuffled. A bucket has its ``rows``, its distinct
+    ``ids``, null being one, and its ``lowest`` and ``highest`` id.
+    """
+    distinct = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key)))
+    return rows.groupBy(F.bitmap_bucket_number(key)).agg(
+        F.count("*").alias("rows"),
+        F.greatest(distinct, F.lit(1)).alias("ids"),
+        F.min(key).alias("lowest"),
+        F.max(key).alias("highest"),
+    )
+
+
+def id_checks(may_be_empty: bool = False) -> list[Check]:
+    """``non_empty`` and ``unique_key``, measured on ``id_buckets``."""
+    rows, ids = sum_or_zero("rows"), sum_or_zero("ids")
+    return [replace(non_empty(may_be_empty), measure=rows), replace(unique_key("ids"), measure=rows - ids)]
+
+
 def is_reversed(low: Column | str, high: Column | str) -> Column:
     """Whether ``low`` exceeds ``high``; false if either is null. NaN is greater than any number."""
     return F.coalesce(as_column(low) > as_column(high), F.lit(False))

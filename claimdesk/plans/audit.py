@@ -5,15 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimdesk.domain import NO_NUMBER, NO_STATION
 from claimdesk.functions.numbers import sum_if, sum_or_zero
-from claimdesk.operators.dimensions import with_default_member
 from claimdesk.operators.frames import union_all, union_labelled
 from claimdesk.operators.keys import with_unique_id
-from claimdesk.operators.quality import check_report, distinct_keys, log_report
+from claimdesk.operators.quality import check_report, distinct_keys, id_buckets, id_checks, log_report
 from claimdesk.plans.facts import found_facts, loss_facts, recovery_check
 from claimdesk.plans.star import Sources
-from claimdesk.plans.stations import at_known_stations, published_keys, station_checks, stations_dimension
+from claimdesk.plans.stations import at_known_stations, station_checks, stations_dimension
 from claimdesk.plans.tables import FOUND_FACT, LOSS_FACT, STAR, STATIONS, TIME, TableSpec
 from claimdesk.plans.time_dimension import time_dimension
 from claimdesk.plans.weather import TEMPERATURE_TABLE, temperature_checks
@@ -27,16 +25,16 @@ from claimdesk.sources.register import listed_stations, station_codes
 def star_check_report(sources: Sources) -> DataFrame:
     """The outcome of every check that a load would apply, without stopping at one and without writing."""
     codes = station_codes(sources.register)
-    stations = with_default_member(published_keys(sources.register), NO_STATION, NO_NUMBER)
     losses = at_known_stations(with_unique_id(sources.losses, LOSS_FACT.key), codes)
     found = at_known_stations(with_unique_id(sources.found, FOUND_FACT.key), codes)
     return union_all(
         [
             check_report(sources.readings, TEMPERATURE_TABLE, temperature_checks()),
-            check_report(stations, STATIONS.name, station_checks()),
+            check_report(stations_dimension(sources.register), STATIONS.name, station_checks()),
             check_report(time_dimension(sources.losses, sources.found), TIME.name, TIME.checks()),
-            check_report(losses, LOSS_FACT.name, LOSS_FACT.checks()),
-            check_report(found, FOUND_FACT.name, [recovery_check(), *FOUND_FACT.checks()]),
+            check_report(id_buckets(losses, LOSS_FACT.key), LOSS_FACT.name, id_checks()),
+            check_report(found, FOUND_FACT.name, [recovery_check()]),
+            check_report(id_buckets(found, FOUND_FACT.key), FOUND_FACT.name, id_checks()),
         ]
     )
 

@@ -3,14 +3,17 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from claimdesk.domain import OBJECT_KEY, TEMPERATURES
 from claimdesk.functions.recovery import delay_hours, repaired_recovery
 from claimdesk.operators.keys import GREATEST_SAFE_ID, with_unique_id
-from claimdesk.operators.quality import Check, log_observed, maximum, minimum, observe, ordered_range
-from claimdesk.plans.tables import FOUND_FACT, LOSS_FACT
+from claimdesk.operators.quality import Check, log_observed, minimum, observe, ordered_range
+from claimdesk.plans.current import CurrentSources
+from claimdesk.plans.tables import FOUND_FACT, LOSS_FACT, Prepared
 from claimdesk.plans.weather import with_weather
-from claimdesk.sinks.warehouse import Mode, Table, Warehouse
+from claimdesk.session import task_count
+from claimdesk.sinks.warehouse import Mode, Staged, Table, Warehouse, as_partitioned
 from claimdesk.sources.landing import Landing
 
 
@@ -55,19 +58,28 @@ def export_dates(losses: DataFrame) -> list[str]:
     return sorted(day.isoformat() for (day,) in losses.select("export_date").distinct().collect())
 
 
-def publish_loss_facts(
-    table: Table, losses: DataFrame, stations: DataFrame, readings: DataFrame, notes: Mapping | None = None
-) -> dict:
-    """Overwrite the loss fact table if the new files pass the checks. Returns what these observed.
+def stage_by_time(table: Table, facts: DataFrame, n_rows: int) -> Staged:
+    """Stage loss facts so that a small partition gets one file, and a large one a file per stretch of time.
+
+    A backfill then has to rewrite only the files around the days that it changes.
+    """
+    order = [*table.partition_by, "date_and_time", LOSS_FACT.key]
+    in_ranges = as_partitioned(facts, table.partition_by).repartitionByRange(task_count(table.spark, n_rows), *order)
+    return table.stage(in_ranges, rebalance=False)
+
+
+def prepare_loss_facts(
+    table: Table, losses: DataFrame, stations: DataFrame, readings: DataFrame, may_be_empty: bool = False
+) -> Prepared:
+    """Stage and check a whole new loss fact table.
 
     For later appends, the table notes its greatest id, and the exports that it holds or that it began as a
     snapshot without export dates.
     """
-    staged = table.stage(loss_facts(losses, stations, readings))
-    observed = staged.check([*LOSS_FACT.checks(), _room_for_ids()])
+    staged = stage_by_time(table, loss_facts(losses, stations, readings), losses.count())
+    observed = LOSS_FACT.enforce(staged.rows, _room_for_ids(), may_be_empty=may_be_empty)
     origin = {"export_dates": export_dates(losses)} if "export_date" in losses.columns else {"snapshot": True}
-    table.commit(staged, Mode.OVERWRITE, {**(notes or {}), **origin, "last_id": observed["max"]})
-    return observed
+    return Prepared(table, staged, observed["non_empty"], {**origin, "last_id": observed["max"]})
 
 
 def append_loss_facts(
@@ -84,50 +96,52 @@ def append_loss_facts(
     unique in the whole table, so the check costs what the new rows cost, however large the table is.
     """
     last_id = _last_id(table)
-    staged = table.stage(loss_facts(losses, stations, readings, last_id + 1, keep))
+    staged = stage_by_time(table, loss_facts(losses, stations, readings, last_id + 1, keep), losses.count())
     if not staged.rows.isEmpty():
-        checks = [*LOSS_FACT.checks(), minimum(LOSS_FACT.key, above=last_id), _room_for_ids()]
-        last_id = staged.check(checks)["max"]
+        last_id = LOSS_FACT.enforce(staged.rows, minimum("lowest", above=last_id), _room_for_ids())["max"]
     table.commit(staged, Mode.APPEND, {**(notes or {}), "last_id": last_id})
 
 
-def publish_found_facts(
-    table: Table, found: DataFrame, stations: DataFrame, readings: DataFrame, notes: Mapping | None = None
-) -> dict:
-    """Overwrite the found-object fact table like ``publish_loss_facts``, and log the number of repairs."""
+def prepare_found_facts(
+    table: Table, found: DataFrame, stations: DataFrame, readings: DataFrame, may_be_empty: bool = False
+) -> Prepared:
+    """Stage and check a whole new found-object fact table, and log the number of repairs."""
     repairs = Observation()
-    observed = table.write(found_facts(found, stations, readings, repairs), checks=FOUND_FACT.checks(), notes=notes)
-    log_observed(repairs, table.name)
-    return observed
+    staged = table.stage(found_facts(found, stations, readings, repairs))
+    observed = FOUND_FACT.enforce(staged.rows, may_be_empty=may_be_empty)
+    if observed["non_empty"]:
+        log_observed(repairs, table.name)
+    return Prepared(table, staged, observed["non_empty"])
 
 
 def existing_loss_facts(landing: Landing, warehouse: Warehouse) -> Table:
     """The warehouse's loss fact table, which is first built from the landing tables if there is none."""
     table, losses = LOSS_FACT.within(warehouse), landing["loss_reports"]
     if not table.exists():
-        notes = {"export_dates": export_dates(losses)}
-        append_loss_facts(table, losses, landing.stations(), landing["county_temperatures"], notes)
+        current = CurrentSources(landing, warehouse)
+        prepare_loss_facts(table, losses, current.stations(), current.readings(), may_be_empty=True).publish()
     return table
 
 
 def build_loss_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build, check and publish the ``loss_declaration`` table, and return it."""
-    landing = Landing(spark, data_dir)
-    table = LOSS_FACT.within(Warehouse(spark, warehouse_dir))
-    publish_loss_facts(table, landing["loss_reports"], landing.stations(), landing["county_temperatures"])
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
+    table, current = LOSS_FACT.within(warehouse), CurrentSources(landing, warehouse)
+    prepare_loss_facts(table, landing["loss_reports"], current.stations(), current.readings()).publish()
     return table.read()
 
 
 def build_found_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build, check and publish the ``declared_and_found`` table, and return it."""
-    landing = Landing(spark, data_dir)
-    table = FOUND_FACT.within(Warehouse(spark, warehouse_dir))
-    publish_found_facts(table, landing["found_objects"], landing.stations(), landing["county_temperatures"])
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
+    table, current = FOUND_FACT.within(warehouse), CurrentSources(landing, warehouse)
+    prepare_found_facts(table, current.objects(), current.stations(), current.readings()).publish()
     return table.read()
 
 
 def _room_for_ids() -> Check:
-    return maximum(LOSS_FACT.key, below=GREATEST_SAFE_ID)
+    """Observes the greatest id, or -1."""
+    return Check("max", F.coalesce(F.max("highest"), F.lit(-1)), lambda greatest: greatest < GREATEST_SAFE_ID)
 
 
 def _last_id(table: Table) -> int:

@@ -1,12 +1,18 @@
-"""Stable ids for found objects."""
+"""Gapless ids that every run reproduces, for found objects and for loss facts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimdesk.domain import OBJECT_KEY
+from claimdesk.domain import OBJECT_KEY, TEMPERATURES
+from claimdesk.functions.numbers import sum_or_zero
 from claimdesk.operators.keys import with_row_number
-from claimdesk.operators.quality import enforce, unique_key
-from claimdesk.plans.tables import FOUND_FACT
+from claimdesk.operators.quality import Check, enforce, id_buckets, id_checks
+from claimdesk.plans.current import CurrentSources
+from claimdesk.plans.facts import export_dates
+from claimdesk.plans.tables import FOUND_FACT, LOSS_FACT
+from claimdesk.plans.weather import with_weather
+from claimdesk.scratch import materialize
+from claimdesk.sinks.warehouse import Mode, Table, Warehouse, as_partitioned
 from claimdesk.sources.landing import Landing
 
 _ID_ORDER = (*OBJECT_KEY, "recovery_date", "station_name", "recording_type")
@@ -19,10 +25,53 @@ def numbered_objects(found: DataFrame) -> DataFrame:
     on how they are split into files. Fully equal rows get consecutive ids.
     """
     numbered = with_row_number(found, FOUND_FACT.key, [F.asc_nulls_last(name) for name in _ID_ORDER])
-    enforce(numbered, "found_objects", [unique_key(FOUND_FACT.key)])
+    enforce(id_buckets(numbered, FOUND_FACT.key), "found_objects", id_checks(may_be_empty=True))
     return numbered
 
 
+def add_numbered_exports(table: Table, losses: DataFrame, stations: DataFrame, readings: DataFrame) -> None:
+    """Add the exports that the loss fact table lacks, continuing its ids from 1 without a gap.
+
+    Facts are numbered by export date, then time, station, nature and type, nulls last. So a late row never
+    renumbers stored ones, and any series of loads equals one load of everything. An export that is older than a
+    stored one can't be fitted in and is refused. A table with other ids is replaced.
+    """
+    table.finish_pending()
+    if "stream_id" in table.notes():
+        raise ValueError(f"Table {table.name} is fed by a stream, which gives its own ids.")
+    stored = table.notes() if table.notes().get("gapless") else {"export_dates": [], "last_id": 0}
+    loaded, last_id = stored["export_dates"], stored["last_id"]
+    new = sorted(set(export_dates(losses)) - set(loaded))
+    if loaded:
+        if not new:
+            return
+        if new[0] < loaded[-1]:
+            raise ValueError(f"The export of {new[0]} comes too late for table {table.name}. Build a new table.")
+        losses = losses.where(F.col("export_date") >= new[0])
+
+    facts = with_weather(losses.select(*OBJECT_KEY, "export_date"), stations, readings)
+    facts = materialize(as_partitioned(facts, table.partition_by).select(*OBJECT_KEY, *TEMPERATURES, "export_date"))
+    numbered = with_row_number(facts, LOSS_FACT.key, [F.asc_nulls_last(name) for name in ("export_date", *OBJECT_KEY)])
+    staged = table.stage(numbered.withColumn(LOSS_FACT.key, F.col(LOSS_FACT.key) + last_id))
+    n_rows = LOSS_FACT.enforce(staged.rows, _no_gaps(last_id), may_be_empty=True)["non_empty"]
+    notes = {"gapless": True, "export_dates": loaded + new, "last_id": last_id + n_rows}
+    table.commit(staged, Mode.APPEND if loaded else Mode.OVERWRITE, notes)
+
+
 def number_found_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every found object a gapless id in time order that is the same on every run."""
     return numbered_objects(Landing(spark, data_dir)["found_objects"])
+
+
+def number_loss_exports(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Keep ``loss_declaration`` under gapless ids that later exports never change, and return it."""
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
+    table, current = LOSS_FACT.within(warehouse), CurrentSources(landing, warehouse)
+    add_numbered_exports(table, landing["loss_reports"], current.stations(), current.readings())
+    return table.read()
+
+
+def _no_gaps(last_id: int) -> Check:
+    """Distinct ids fill the range after ``last_id``. Observes how far their ends are from those of that range."""
+    off = F.abs(F.min("lowest") - last_id - 1) + F.abs(F.max("highest") - last_id - sum_or_zero("rows"))
+    return Check("no_gaps", F.zeroifnull(off), lambda distance: distance == 0)

@@ -1,6 +1,6 @@
 -- The eleven checks of the load, with what each observes.
 WITH station_keys AS (
-    SELECT coalesce(fields.uic_code, 'NOT_A_STATION') AS station_id, fields.gare_nbpltf AS platforms
+    SELECT coalesce(fields.uic_code, 'NOT_A_STATION') AS station_id, TRY_CAST(fields.gare_nbpltf AS INT) AS platforms
     FROM station_records
     UNION ALL SELECT 'NOT_A_STATION', -999
 ),

@@ -1,22 +1,24 @@
 """The full load: four sources become two dimensions and two fact tables."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimdesk.domain import READING_KEY
 from claimdesk.filesystem import FileSystem
-from claimdesk.operators.frames import literal_frame, where_filled
-from claimdesk.operators.quality import QualityError, enforce, unique_key
-from claimdesk.plans.facts import publish_found_facts, publish_loss_facts
+from claimdesk.operators.frames import literal_frame, union_labelled, where_filled
+from claimdesk.operators.quality import QualityError, enforce, non_empty, unique_key
+from claimdesk.plans.facts import prepare_found_facts, prepare_loss_facts
 from claimdesk.plans.stations import station_checks, stations_dimension
-from claimdesk.plans.tables import FOUND_FACT, STAR, STATIONS, TIME, TableSpec
+from claimdesk.plans.tables import FOUND_FACT, LOSS_FACT, STAR, STATIONS, TIME, Prepared, TableSpec
 from claimdesk.plans.time_dimension import time_dimension
 from claimdesk.plans.weather import TEMPERATURE_TABLE, temperature_checks
 from claimdesk.scratch import materialize, unique_name
-from claimdesk.session import side_by_side
+from claimdesk.session import attempt_side_by_side, side_by_side
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.feeds import FOUND_FEED, LOSS_FEED, TEMPERATURE_FEED, Extensions, source_paths
 from claimdesk.sources.files import exact_headers, read_json
@@ -30,7 +32,7 @@ WRITTEN, FAILED, SKIPPED = "written", "failed", "skipped"
 
 @dataclass(frozen=True)
 class Sources:
-    """The four inputs of a load, under model names."""
+    """The four inputs of a load, under model names. The register holds nested records or typed stations."""
 
     losses: DataFrame
     found: DataFrame
@@ -64,6 +66,14 @@ class Sources:
             return cls(**side_by_side(spark, steps))
 
 
+@dataclass(frozen=True)
+class Tolerance:
+    """What a load lets pass: time and fact tables without rows, and stations without a platform."""
+
+    no_rows: bool = False
+    no_platforms: bool = False
+
+
 @dataclass(frozen=True)
 class TableResult:
     """What became of one table in a load."""
@@ -93,57 +103,89 @@ class LoadResult:
                 raise table.error
 
 
-def load_star(sources: Sources, warehouse: Warehouse, load_id: str | None = None) -> LoadResult:
+def load_star(
+    sources: Sources, warehouse: Warehouse, load_id: str | None = None, tolerate: Tolerance = Tolerance()
+) -> LoadResult:
     """Build, check and publish the four tables in order.
 
-    The first table that fails a check ends the load; it and the tables after it keep their earlier
-    content. Every table records the load and the run that published it. To resume after a stop, run
-    again with the same ``load_id``: finished tables are then left alone.
+    Once the stations are published, the other three are written and checked side by side. The first table
+    that fails a check ends the load; it and the tables after it keep their earlier content.
+
+    Every table records the load and the run that published it. To resume after a stop, run again with the
+    same ``load_id``: finished tables are then left alone.
     """
     load_id = load_id or unique_name()
     run = _begin_run(warehouse, load_id)
     log.info("load %s, run %d, into %s", load_id, run, warehouse.folder)
+
+    def load_tables(specs: Sequence[TableSpec]) -> Iterator[TableResult]:
+        earlier = {spec: _finished_earlier(spec, warehouse, load_id) for spec in specs}
+        steps = {s.name: partial(_prepare, s, sources, warehouse, tolerate) for s in specs if not earlier[s]}
+        attempts = attempt_side_by_side(warehouse.spark, steps)
+        for spec in specs:
+            if earlier[spec]:
+                yield earlier[spec]
+            else:
+                prepared = attempts[spec.name].result()
+                prepared.publish(load_id=load_id, run=run)
+                yield TableResult(spec.name, WRITTEN, prepared.row_count, run)
+
     results: list[TableResult] = []
-    for spec in STAR:
-        if results and results[-1].status != WRITTEN:
-            result = TableResult(spec.name, SKIPPED)
-        else:
-            result = _load_table(spec, sources, warehouse, load_id, run)
-        log.info("table %s: %s", spec.name, result.status)
-        results.append(result)
+    try:
+        for result in chain(load_tables(STAR[:1]), load_tables(STAR[1:])):
+            results.append(result)
+    except QualityError as error:
+        failed, *skipped = STAR[len(results) :]
+        results += [TableResult(failed.name, FAILED, error=error), *(TableResult(s.name, SKIPPED) for s in skipped)]
+    for result in results:
+        log.info("table %s: %s", result.table_name, result.status)
     return LoadResult(results)
 
 
-def _load_table(spec: TableSpec, sources: Sources, warehouse: Warehouse, load_id: str, run: int) -> TableResult:
+def check_readings(readings: DataFrame) -> None:
+    """Count reversed ranges, and refuse a county and day that comes twice, as it would double its facts."""
+    enforce(where_filled(readings, *READING_KEY), TEMPERATURE_TABLE, [*temperature_checks(), unique_key(*READING_KEY)])
+
+
+def facts_with_dimensions(warehouse: Warehouse) -> DataFrame:
+    """Both stored fact tables under their ``table_name``, with the stored stations' names and times' years."""
+    stations, time = STATIONS.within(warehouse).read(), TIME.within(warehouse).read()
+    facts = {s.name: s.within(warehouse).read().withColumnRenamed(s.key, "fact_id") for s in (FOUND_FACT, LOSS_FACT)}
+    both = union_labelled(facts, "table_name")
+    return (
+        both.join(stations.select(STATIONS.key, "station_name"), STATIONS.key, "left")
+        .join(time.select(TIME.key, "year"), TIME.key, "left")
+        .select(*both.columns, "station_name", "year")
+    )
+
+
+def _finished_earlier(spec: TableSpec, warehouse: Warehouse, load_id: str) -> TableResult | None:
     table = spec.within(warehouse)
     table.finish_pending()
     notes = table.notes()
-    if notes.get("load_id") == load_id:
-        log.info("table %s was finished in run %d", spec.name, notes["run"])
-        return TableResult(spec.name, WRITTEN, table.read().count(), notes["run"])
-
-    log.info("building table %s", spec.name)
-    try:
-        observed = _publish(spec, sources, warehouse, {"load_id": load_id, "run": run})
-    except QualityError as error:
-        return TableResult(spec.name, FAILED, error=error)
-    return TableResult(spec.name, WRITTEN, observed["non_empty"], run)
+    if notes.get("load_id") != load_id:
+        return None
+    log.info("table %s was finished in run %d", spec.name, notes["run"])
+    return TableResult(spec.name, WRITTEN, table.read().count(), notes["run"])
 
 
-def _publish(spec: TableSpec, sources: Sources, warehouse: Warehouse, notes: dict) -> dict:
+def _prepare(spec: TableSpec, sources: Sources, warehouse: Warehouse, tolerate: Tolerance) -> Prepared:
+    log.info("building table %s", spec.name)
     table = spec.within(warehouse)
-    if spec is STATIONS:
-        return table.write(stations_dimension(sources.register), checks=station_checks(), notes=notes)
-    if spec is TIME:
-        return table.write(time_dimension(sources.losses, sources.found), checks=TIME.checks(), notes=notes)
-
-    stations = STATIONS.within(warehouse).read()
     if spec is FOUND_FACT:
-        return publish_found_facts(table, sources.found, stations, sources.readings, notes)
-    # A county and day that came twice would double every fact that joins to it.
-    joinable = where_filled(sources.readings, *READING_KEY)
-    enforce(joinable, TEMPERATURE_TABLE, [*temperature_checks(), unique_key(*READING_KEY)])
-    return publish_loss_facts(table, sources.losses, stations, sources.readings, notes)
+        stations = STATIONS.within(warehouse).read()
+        return prepare_found_facts(table, sources.found, stations, sources.readings, tolerate.no_rows)
+    if spec is LOSS_FACT:
+        check_readings(sources.readings)
+        stations = STATIONS.within(warehouse).read()
+        return prepare_loss_facts(table, sources.losses, stations, sources.readings, tolerate.no_rows)
+    if spec is TIME:
+        staged = table.stage(time_dimension(sources.losses, sources.found))
+        checks = [non_empty(may_be_empty=tolerate.no_rows), unique_key(spec.key)]
+    else:
+        staged = table.stage(stations_dimension(sources.register))
+        checks = spec.checks() if tolerate.no_platforms else station_checks()
+    return Prepared(table, staged, staged.check(checks)["non_empty"])
 
 
 def _begin_run(warehouse: Warehouse, load_id: str) -> int:

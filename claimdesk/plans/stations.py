@@ -9,12 +9,13 @@ from claimdesk.operators.quality import Check, minimum
 from claimdesk.plans.tables import STATIONS
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.landing import Landing
-from claimdesk.sources.register import CODE, PLATFORMS, or_no_station, station_columns
+from claimdesk.sources.register import CODE, PLATFORMS, STATION_ATTRIBUTES, or_no_station, station_columns
 
 
 def stations_dimension(records: DataFrame) -> DataFrame:
-    """One typed row per register record, plus the default station. Repeated codes stay for the checks."""
-    return with_default_member(records.select(*station_columns()), NO_STATION, NO_NUMBER)
+    """One row per record, nested or already typed, plus the default station. Repeated codes stay for the checks."""
+    columns = station_columns() if "fields" in records.columns else STATION_ATTRIBUTES
+    return with_default_member(records.select(*columns), NO_STATION, NO_NUMBER)
 
 
 def published_keys(records: DataFrame, *keep: str) -> DataFrame:

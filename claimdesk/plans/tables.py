@@ -1,9 +1,13 @@
 """Names, keys and layouts of the four tables of the star schema."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from claimdesk.operators.quality import Check, non_empty, unique_key
-from claimdesk.sinks.warehouse import Table, Warehouse
+from pyspark.sql import DataFrame
+
+from claimdesk.operators.quality import Check, enforce, id_buckets, id_checks, non_empty, unique_key
+from claimdesk.session import SMALL_FILE_SETTINGS, session_settings
+from claimdesk.sinks.warehouse import Staged, Table, Warehouse
 
 
 @dataclass(frozen=True)
@@ -22,9 +26,36 @@ class TableSpec:
         """What every table of the star must pass: it has rows, and its key is unique."""
         return [non_empty(), unique_key(self.key)]
 
+    def enforce(self, rows: DataFrame) -> dict:
+        """Enforce those checks. Returns what they observed, by name."""
+        return enforce(rows, self.name, self.checks())
+
+
+class FactSpec(TableSpec):
+    """A table whose key is a generated integer."""
+
+    def enforce(self, rows: DataFrame, *more: Check, may_be_empty: bool = False) -> dict:
+        """Enforce the same checks, and ``more`` of ``id_buckets``, without shuffling a row per fact."""
+        with session_settings(rows.sparkSession, SMALL_FILE_SETTINGS):
+            return enforce(id_buckets(rows, self.key), self.name, [*id_checks(may_be_empty), *more])
+
+
+@dataclass(frozen=True)
+class Prepared:
+    """New content for a table that is written and has passed its checks, but isn't published yet."""
+
+    table: Table
+    staged: Staged
+    row_count: int
+    notes: Mapping = field(default_factory=dict)
+
+    def publish(self, **notes) -> None:
+        """Overwrite the table."""
+        self.table.commit(self.staged, notes={**self.notes, **notes})
+
 
 STATIONS = TableSpec("stations", "station_id")
 TIME = TableSpec("time", "date_and_time", ("year", "month"))
-LOSS_FACT = TableSpec("loss_declaration", "declaration_id", ("station_id", "property_type"))
-FOUND_FACT = TableSpec("declared_and_found", "found_id", ("station_id", "property_type"))
+LOSS_FACT = FactSpec("loss_declaration", "declaration_id", ("station_id", "property_type"))
+FOUND_FACT = FactSpec("declared_and_found", "found_id", ("station_id", "property_type"))
 STAR = (STATIONS, TIME, LOSS_FACT, FOUND_FACT)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimdesk.operators.dimensions import stack_columns, with_calendar
 from claimdesk.operators.frames import union_all
+from claimdesk.plans.current import CurrentSources
 from claimdesk.plans.tables import TIME
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.landing import Landing
@@ -24,7 +25,7 @@ def time_dimension(*feeds: DataFrame, keep_null_member: bool = True) -> DataFram
 
 def build_time_dim(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build, check and publish the ``time`` table from every loss, find and recovery, and return it."""
-    landing = Landing(spark, data_dir)
-    table = TIME.within(Warehouse(spark, warehouse_dir))
-    table.write(time_dimension(landing["loss_reports"], landing["found_objects"]), checks=TIME.checks())
+    landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
+    table, objects = TIME.within(warehouse), CurrentSources(landing, warehouse).objects()
+    table.write(time_dimension(landing["loss_reports"], objects), checks=TIME.checks())
     return table.read()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimdesk.domain import NO_STATION, READING_KEY, TEMPERATURES
 from claimdesk.functions.clock import local_date
-from claimdesk.operators.frames import literal_frame
+from claimdesk.operators.frames import literal_frame, union_all
 from claimdesk.operators.quality import Check, enforce, is_reversed, ordered_range, repair_range
 from claimdesk.plans.stations import is_real_station
 from claimdesk.sources.landing import Landing
@@ -14,6 +14,9 @@ from claimdesk.sources.register import or_no_station
 TEMPERATURE_TABLE = "temperature"
 _RANGE = ("min_temperature", "max_temperature")
 
+# Of several revisions of one county and day, the greatest in these columns wins.
+REVISION_ORDER = ("published_on", "revision_id")
+
 
 def temperature_checks() -> list[Check]:
     """No daily minimum exceeds its maximum."""
@@ -25,6 +28,27 @@ def repaired_readings(readings: DataFrame) -> DataFrame:
     return repair_range(readings, *_RANGE)
 
 
+def revised_readings(readings: DataFrame, revisions: DataFrame) -> DataFrame:
+    """One repaired row per county and day, from original or already revised readings and further revisions.
+
+    The winning revision supplies every value, nulls included. Rows keep its version, so revisions may come
+    again or out of order. ``change`` relates a row to the original readings: kept, replaced or inserted.
+    """
+    if "change" not in readings.columns:
+        readings = readings.withColumn("change", F.lit("kept"))
+    values = ("county_name", *TEMPERATURES, "revision_id", "published_on")
+    winners = (
+        union_all([readings, revisions])
+        .groupBy(*READING_KEY)
+        .agg(
+            F.max_by(F.struct(*values), F.struct(*REVISION_ORDER)).alias("winner"),
+            F.bool_or(F.col("change") != "inserted").alias("was_read"),
+        )
+    )
+    change = F.when(F.isnull("winner.revision_id"), "kept").when(F.col("was_read"), "replaced").otherwise("inserted")
+    return repaired_readings(winners.select(*READING_KEY, "winner.*", change.alias("change")))
+
+
 def station_counties(stations: DataFrame) -> DataFrame:
     """Each station's ``county_code``, under the name that the readings use."""
     return stations.select("station_id", F.col("station_county_code").alias("county_code"))

@@ -11,7 +11,7 @@ from claimdesk.functions.clock import local_year
 from claimdesk.functions.numbers import percent
 from claimdesk.functions.recovery import recovery_counts
 from claimdesk.plans.stations import at_known_stations, is_real_station
-from claimdesk.plans.tables import FOUND_FACT, LOSS_FACT, STATIONS, TIME
+from claimdesk.plans.tables import STAR, TIME
 from claimdesk.sinks.console import printed
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.landing import Landing
@@ -54,7 +54,11 @@ def print_ranking(ranking: DataFrame) -> DataFrame:
 
 def stored_rankings(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The three rankings over a stored star, by title."""
-    stations, time, losses, found = (spec.within(warehouse).read() for spec in (STATIONS, TIME, LOSS_FACT, FOUND_FACT))
+    return star_rankings(*(spec.within(warehouse).read() for spec in STAR))
+
+
+def star_rankings(stations: DataFrame, time: DataFrame, losses: DataFrame, found: DataFrame) -> dict[str, DataFrame]:
+    """The three rankings over the four tables of a star, by title."""
     return {
         "Stations with the most declared losses": top_stations(losses, stations),
         "Years with the most declared losses": top_years(losses, time),

@@ -3,7 +3,7 @@
 import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
@@ -74,9 +74,13 @@ def side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> d
 
     Returns their results by name. An error is raised only once all of them have ended.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
-    return {name: future.result() for name, future in running.items()}
+    return {name: outcome.result() for name, outcome in attempt_side_by_side(spark, steps).items()}
+
+
+def attempt_side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, Future[T]]:
+    """Like ``side_by_side``, but leaves it to the caller to look at each step's result or error."""
+    with ThreadPoolExecutor(len(steps) or 1) as pool:
+        return {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
 
 
 @contextmanager

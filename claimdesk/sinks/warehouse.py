@@ -9,7 +9,7 @@ A table is an ordinary folder that any Parquet reader can open. A change goes th
 
 Replaced files are kept under ``_commits``; nothing is ever deleted. A table takes one writer at a time
 and needs a file system whose renames are atomic. A reader that is under way while files move fails on the
-missing file, and has to start again.
+missing file, and has to start again. Where that won't do, use ``claimdesk.sinks.versions``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,6 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from enum import Enum
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,27 +110,26 @@ class Table:
             return read_parquet(self.spark, self.folder, schema)
 
         waiting = read_parquet(self.spark, f"{self._pending}/new", schema)
-        mode = Mode(self._pending_commit()["mode"])
+        commit = self._pending_commit()
+        mode = Mode(commit["mode"])
         if mode is Mode.OVERWRITE or not self._files.exists(self.folder):
             return waiting
         in_place = read_parquet(self.spark, self.folder, schema)
         if mode is Mode.REPLACE_PARTITIONS:
             in_place = in_place.where(~self.in_partitions_of(waiting))
-        return in_place.unionByName(waiting)
+        return in_place.where(~self.in_files(commit["retired"])).unionByName(waiting)
 
     def in_partitions_of(self, rows: DataFrame) -> Column:
-        """A condition that prunes a scan of the table to the partitions that ``rows`` fall in.
+        """A condition that prunes a scan of the table to the partitions that ``rows`` fall in."""
+        return in_partitions_of(rows, self.partition_by)
 
-        It lists one digest per partition, which needs no quoting and tells null from any text. The list is
-        never longer than the listing of folders that Spark holds for the table anyway.
-        """
-        if not self.partition_by:
-            return F.lit(True)
-        folder_names = ", ".join(f"nullif(string(`{name}`), '')" for name in self.partition_by)
-        partition = f"md5(to_json(array({folder_names})))"
-        touched = rows.select(*self.partition_by).distinct().selectExpr(partition).collect()
-        digests = ", ".join(f"'{digest}'" for (digest,) in touched)
-        return F.expr(f"{partition} IN ({digests})") if touched else F.lit(False)
+    def file_of_row(self) -> Column:
+        """In a scan of the table: the path of a row's file below the table's folder, quoted as in a URL."""
+        return F.substring_index("_metadata.file_path", "/", -1 - len(self.partition_by))
+
+    def in_files(self, files: Sequence[str]) -> Column:
+        """A condition that prunes a scan of the table to some of the files that ``file_of_row`` names."""
+        return self.file_of_row().isin(list(files))
 
     def write(
         self,
@@ -152,17 +152,15 @@ class Table:
         ``spread_by`` names helper columns, such as a salt, that split partitions further and are not stored.
         """
         folder, base_version = f"{self._commits}/{unique_name()}", self._version()
-        arranged = rows
-        if rebalance and self.partition_by:
-            arranged = as_partitioned(rows, self.partition_by).hint("rebalance", *self.partition_by, *spread_by)
-        arranged = arranged.drop(*spread_by)
-        with session_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if self.partition_by else _WRITE_SETTINGS):
-            arranged.write.options(**_WRITE_OPTIONS).partitionBy(*self.partition_by).parquet(f"{folder}/new")
-        return Staged(self.spark, self.name, folder, arranged.schema, base_version)
-
-    def commit(self, staged: Staged, mode: Mode = Mode.OVERWRITE, notes: Mapping | None = None) -> None:
+        schema = write_files(rows, f"{folder}/new", self.partition_by, rebalance, spread_by)
+        return Staged(self.spark, self.name, folder, schema, base_version)
+
+    def commit(
+        self, staged: Staged, mode: Mode = Mode.OVERWRITE, notes: Mapping | None = None, retired: Sequence[str] = ()
+    ) -> None:
         """Make staged rows part of the table. Only an overwrite drops earlier columns and notes.
 
+        An append takes the place of the ``retired`` files, as named by ``file_of_row``.
         Refuses if another writer has committed since staging began, whose rows could otherwise be lost.
         """
         self.finish_pending()
@@ -181,7 +179,8 @@ class Table:
             "partition_by": self.partition_by,
             "notes": notes,
         }
-        commit = {"name": staged.folder.rpartition("/")[2], "mode": mode.value, "levels": len(self.partition_by)}
+        name = staged.folder.rpartition("/")[2]
+        commit = {"name": name, "mode": mode.value, "levels": len(self.partition_by), "retired": list(retired)}
         self._files.write_json(f"{staged.folder}/new/{_DESCRIPTION}", description)
         self._files.write_json(f"{staged.folder}/commit.json", commit)
         self._files.move(staged.folder, self._pending)
@@ -196,6 +195,7 @@ class Table:
             levels = commit["levels"]
             depths = {Mode.OVERWRITE: 0, Mode.REPLACE_PARTITIONS: levels, Mode.APPEND: levels + 1}
             with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+                list(pool.map(self._retire, map(unquote, commit["retired"])))
                 self._move_in("", depths[Mode(commit["mode"])], pool.map)
         self._files.move(self._pending, f"{self._commits}/{commit['name']}")
 
@@ -206,6 +206,10 @@ class Table:
                 raise ValueError(f"Table {self.name} holds the column {stored[field.name].simpleString()}")
         return StructType([*stored, *(field for field in new if field.name not in stored.names)])
 
+    def _retire(self, file: str) -> None:
+        if self._files.exists(f"{self.folder}/{file}"):
+            self._files.move(f"{self.folder}/{file}", f"{self._pending}/old/{file}")
+
     def _move_in(self, part: str, depth: int, for_each: Callable = map) -> None:
         """Merge ``depth`` levels of pending folders into the table; below them, new replaces old."""
         new, current, old = f"{self._pending}/new{part}", self.folder + part, f"{self._pending}/old{part}"
@@ -244,6 +248,33 @@ class Warehouse:
         return Table(self.spark, self.folder, name, partition_by)
 
 
+def write_files(
+    rows: DataFrame, folder: str, partition_by: Sequence[str], rebalance: bool = True, spread_by: Sequence[str] = ()
+) -> StructType:
+    """Write rows to a new Parquet folder as ``Table.stage`` describes, and return their stored schema."""
+    if rebalance and partition_by:
+        rows = as_partitioned(rows, partition_by).hint("rebalance", *partition_by, *spread_by)
+    rows = rows.drop(*spread_by)
+    with session_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if partition_by else _WRITE_SETTINGS):
+        rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(folder)
+    return rows.schema
+
+
+def in_partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
+    """A condition that prunes a scan to the partitions that ``rows`` fall in.
+
+    It lists one digest per partition, which needs no quoting and tells null from any text. The list is
+    never longer than the listing of folders that Spark holds for the table anyway.
+    """
+    if not partition_by:
+        return F.lit(True)
+    folder_names = ", ".join(f"nullif(string(`{name}`), '')" for name in partition_by)
+    partition = f"md5(to_json(array({folder_names})))"
+    touched = rows.select(*partition_by).distinct().selectExpr(partition).collect()
+    digests = ", ".join(f"'{digest}'" for (digest,) in touched)
+    return F.expr(f"{partition} IN ({digests})") if touched else F.lit(False)
+
+
 def as_partitioned(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """The rows as a partitioned table gives them back: a folder name cannot tell empty text from null."""
     texts = [name for name in partition_by if isinstance(rows.schema[name].dataType, StringType)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from claimdesk.domain import NETWORK_ZONE
+from claimdesk.filesystem import literal_path
 from claimdesk.functions.json_text import JSON_SPACE, json_records
 from claimdesk.operators.frames import union_all, with_computed
 from claimdesk.scratch import materialize
@@ -116,12 +117,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(shifts, split).select("file_path", line_no.alias("line_no"), "line_text")
 
 
-def read_parquet(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """Read a Parquet folder. Partition values follow ``schema``, or else stay text: 0087 is not 87."""
+def read_parquet(
+    spark: SparkSession, folder: str, schema: StructType | None = None, parts: Sequence[str] = ()
+) -> DataFrame:
+    """Read a Parquet folder, or its subfolders ``parts``.
+
+    Partition values follow ``schema``, or else stay text: 0087 is not 87.
+    """
+    reader = spark.read.option("basePath", folder) if parts else spark.read
+    paths = [literal_path(f"{folder}/{part}") for part in parts] or [folder]
     with _partition_discovery(spark):
         if schema is None:
-            return spark.read.parquet(folder)
-        return spark.read.schema(schema).parquet(folder).select(*schema.names)
+            return reader.parquet(*paths)
+        return reader.schema(schema).parquet(*paths).select(*schema.names)
 
 
 def list_data_files(spark: SparkSession, folder: str) -> DataFrame:

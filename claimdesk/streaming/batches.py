@@ -4,7 +4,7 @@ Spark's checkpoint fixes which files make up each batch, and replays the last ba
 table notes the last batch that it took in, in the same commit as the rows, and skips such a replay.
 
 Rows come up to 400 days late and must never be dropped, so no watermark could bound Spark's state store.
-Most jobs therefore keep their state in the output table itself, partitioned by the month of the event: a
+The jobs therefore keep their state in the output table itself, partitioned by the month of the event: a
 batch reads and rewrites only the months that it touches.
 """
 
@@ -74,12 +74,7 @@ def with_month(rows: DataFrame, instant: str = "date_and_time") -> DataFrame:
 
 
 def start_stream(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    apply: Callable[[Batch], None],
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Batch], None], every: str | None = None
 ) -> StreamingQuery:
     """Start or resume a stream that hands each micro-batch to ``apply``.
 
@@ -95,8 +90,7 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
+        stream.writeStream.option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
         .trigger(**trigger)
         .foreachBatch(apply_batch)
         .start()

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimdesk.functions.clock import hour_start, local_date
-from claimdesk.functions.numbers import sum_if
 from claimdesk.operators.frames import not_yet_stored
+from claimdesk.plans.current import CurrentSources
 from claimdesk.plans.facts import append_loss_facts
 from claimdesk.plans.stations import at_unknown_stations, is_real_station
 from claimdesk.plans.tables import LOSS_FACT
 from claimdesk.scratch import materialize
-from claimdesk.session import session_settings
 from claimdesk.sinks.warehouse import Warehouse, in_few_files
 from claimdesk.sources.feeds import LOSS_FEED
 from claimdesk.sources.landing import Landing
@@ -27,8 +26,6 @@ MONITOR_TABLE = "export_quality"
 USUAL_LAG_DAYS = 1
 ALLOWED_LAG_DAYS = 30
 
-_MONITOR_STATE_PARTITIONS = 8
-
 
 def start_loss_facts(
     losses: DataFrame, stations: DataFrame, readings: DataFrame, warehouse: Warehouse, every: str | None = None
@@ -87,34 +84,26 @@ def start_export_monitor(
 ) -> StreamingQuery:
     """Keep per export its rows, and those with missing fields, with no or an unlisted station, or late.
 
-    Spark's state store holds running counts per export and station code, which are few however many rows
-    arrive. Only these counts meet the register.
+    A batch is counted per export and station code, and only these counts meet the register. They are folded
+    into the months of the batch's exports, and no other month is read or written.
     """
-    table = warehouse.table(MONITOR_TABLE)
-    incomplete = F.expr(" OR ".join(f"{field.name} IS NULL" for field in LOSS_FEED.fields if field.required))
-    counts = (
-        losses.withColumn("lag", _lag_days())
-        .groupBy("export_date", "station_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(incomplete).alias("n_missing_required"),
-            F.count_if(F.col("lag") > USUAL_LAG_DAYS).alias("n_late"),
-            F.max("lag").alias("max_lag_days"),
-        )
-    )
+    table = warehouse.table(MONITOR_TABLE, BY_MONTH)
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in parts.columns if name.startswith("n_")]
+        return parts.groupBy("export_date", *BY_MONTH).agg(*totals, F.max("max_lag_days").alias("max_lag_days"))
 
     def apply(batch: Batch) -> None:
-        table.write(_per_export(batch.rows, stations))
+        batch.merge(table, _export_counts(batch.rows, stations), add_up)
 
-    # A stream keeps its first number of state partitions for good, and writes to each of them in every batch.
-    with session_settings(warehouse.spark, {"spark.sql.shuffle.partitions": str(_MONITOR_STATE_PARTITIONS)}):
-        return start_stream(counts, warehouse, table.name, apply, every, "complete")
+    return start_stream(losses, warehouse, table.name, apply, every)
 
 
 def stream_loss_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Feed ``loss_declaration`` with the exports that arrived since the last run, and return the table."""
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
-    stations, readings = materialize(landing.stations()), landing["county_temperatures"]
+    current = CurrentSources(landing, warehouse)
+    stations, readings = materialize(current.stations()), current.readings()
     start_loss_facts(landing.stream("loss_reports"), stations, readings, warehouse).awaitTermination()
     return LOSS_FACT.within(warehouse).read()
 
@@ -137,22 +126,27 @@ def stream_export_monitor(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Bring ``export_quality``, the completeness and lateness of each export, up to date and return it."""
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
     start_export_monitor(landing.stream("loss_reports"), landing.stations(), warehouse).awaitTermination()
-    return warehouse.table(MONITOR_TABLE).read()
-
-
-def _per_export(counts: DataFrame, stations: DataFrame) -> DataFrame:
-    listed = stations.select("station_id", F.lit(True).alias("listed"))
-    return (
-        counts.join(listed, "station_id", "left")
-        .groupBy("export_date")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_missing_required").alias("n_missing_required"),
-            sum_if(~is_real_station(), "n_rows").alias("n_no_station"),
-            sum_if(is_real_station() & F.isnull("listed"), "n_rows").alias("n_unknown_station"),
-            F.sum("n_late").alias("n_late"),
-            F.max("max_lag_days").alias("max_lag_days"),
-        )
+    return warehouse.table(MONITOR_TABLE).read().drop(*BY_MONTH)
+
+
+def _export_counts(losses: DataFrame, stations: DataFrame) -> DataFrame:
+    """The monitor's measures per export and station code."""
+    incomplete = F.expr(" OR ".join(f"{field.name} IS NULL" for field in LOSS_FEED.fields if field.required))
+    counts = losses.groupBy("export_date", "station_id").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(incomplete).alias("n_missing_required"),
+        F.count_if(_lag_days() > USUAL_LAG_DAYS).alias("n_late"),
+        F.max(_lag_days()).alias("max_lag_days"),
+    )
+    return counts.join(stations.select("station_id", F.lit(True).alias("listed")), "station_id", "left").select(
+        "export_date",
+        F.trunc("export_date", "month").alias("month"),
+        "n_rows",
+        "n_missing_required",
+        F.when(~is_real_station(), F.col("n_rows")).otherwise(0).alias("n_no_station"),
+        F.when(is_real_station() & F.isnull("listed"), F.col("n_rows")).otherwise(0).alias("n_unknown_station"),
+        "n_late",
+        "max_lag_days",
     )
 
 

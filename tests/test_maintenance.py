@@ -1,6 +1,6 @@
 """Changes to stored tables: they can be repeated, reordered and interrupted."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,14 +9,15 @@ from claimdesk.domain import OBJECT_KEY, TEMPERATURES
 from claimdesk.maintenance.compaction import compact, compact_facts
 from claimdesk.maintenance.daily_losses import append_loss_exports
 from claimdesk.maintenance.dashboard import DASHBOARD_TABLE, refresh_daily_dashboard
-from claimdesk.maintenance.found_updates import merge_found_updates, merge_updates, merged_objects_table
+from claimdesk.maintenance.found_updates import merge_found_updates, merge_updates, recovery_history
 from claimdesk.maintenance.new_instants import extend_time_dim
 from claimdesk.maintenance.reconciliation import reconcile_loss_fact
 from claimdesk.maintenance.station_editions import gate_station_editions, merge_edition, upsert_station_editions
-from claimdesk.maintenance.temperatures import backfill_fact_temperatures, merge_revisions
+from claimdesk.maintenance.temperatures import backfill_fact_temperatures, merge_revisions, upsert_temperatures
 from claimdesk.operators.quality import QualityError
 from claimdesk.plans.facts import build_loss_fact
 from claimdesk.plans.tables import LOSS_FACT, STATIONS, TIME
+from claimdesk.sinks.versions import VersionStore
 from claimdesk.sinks.warehouse import Mode
 from claimdesk.sources.landing import Landing
 from tests.support.comparison import assert_same_rows, in_order, rows_of, stated_rows
@@ -76,22 +77,43 @@ def test_merging_updates_again_changes_nothing(spark, warehouse, awkward):
 
 
 def test_updates_may_be_merged_newest_first(spark, warehouse, awkward):
-    landing, table = Landing(spark, awkward), merged_objects_table(warehouse)
+    landing = Landing(spark, awkward)
     for day in (3, 1, 2):
         publication = landing["found_updates"].where(F.col("published_at") == at(f"2020-01-0{day}T03:00:00"))
-        merge_updates(table, publication, landing["found_objects"])
+        merged = merge_updates(warehouse, publication, landing["found_objects"])
     expected = stated_rows("merge_found_updates", awkward).drop_columns("change")
-    assert_same_rows(table.read().select(expected.column_names), expected)
+    assert_same_rows(merged.select(expected.column_names), expected)
 
 
 def test_a_merge_rewrites_only_the_months_it_touches(spark, warehouse):
-    table = merged_objects_table(warehouse)
     snapshot = as_frame(spark, "found_objects", [found("2020-01-10"), found("2020-02-10", "2020-02-11")])
-    merge_updates(table, as_frame(spark, "found_updates", []), snapshot)
-    january = data_files(f"{table.folder}/month=2020-01-01")
-    merge_updates(table, as_frame(spark, "found_updates", [update(1, "2020-03-01", found("2020-02-10"))]), snapshot)
-    assert january and data_files(f"{table.folder}/month=2020-01-01") == january
-    assert rows_of(table.read().select("recovery_date", "change")) == [(None, "unchanged"), (None, "updated")]
+    withdrawal = as_frame(spark, "found_updates", [update(1, "2020-03-01", found("2020-02-10"))])
+    first, second = (merge_updates(warehouse, updates, snapshot) for updates in (withdrawal.limit(0), withdrawal))
+    [shared] = set(first.inputFiles()) & set(second.inputFiles())
+    assert "month=2020-01-01" in shared
+    assert rows_of(second.select("recovery_date", "change")) == [(None, "unchanged"), (None, "updated")]
+    assert rows_of(first.select("recovery_date")) == [(at("2020-02-11"),), (None,)]
+
+
+def test_a_recoverys_history_starts_from_the_snapshot(spark, tmp_path):
+    def record(nature, day):
+        return found("2020-01-01", day and f"2020-01-0{day}", nature=nature)
+
+    snapshot = [record("bag", 2), record("hat", 2), record("key", None), record("pen", 2)]
+    sent = [record("bag", 3), record("hat", None), record("key", 4), record("pen", 2), record("toy", None)]
+    updates = [update(number, "2020-02-01", row) for number, row in enumerate(sent)]
+    history = recovery_history(spark, deliver(tmp_path, found_objects=snapshot, found_updates=updates))
+    published = at("2020-02-01")
+    assert rows_of(history.select("property_nature", "version", "change", "valid_from", "valid_to")) == [
+        ("bag", 1, "snapshot", None, published),
+        ("bag", 2, "corrected", published, None),
+        ("hat", 1, "snapshot", None, published),
+        ("hat", 2, "withdrawn", published, None),
+        ("key", 1, "snapshot", None, published),
+        ("key", 2, "entered", published, None),
+        ("pen", 1, "snapshot", None, None),
+        ("toy", 1, "held", published, None),
+    ]
 
 
 def test_the_time_table_gains_each_instant_and_null_once(spark, warehouse, tmp_path):
@@ -132,6 +154,22 @@ def test_a_backfill_changes_only_temperatures_and_only_once(spark, warehouse, tm
     assert data_files(table.folder) == files
 
 
+@pytest.mark.parametrize("moves", [0, 1])
+def test_a_backfill_of_one_month_spares_other_years_even_across_a_stop(spark, warehouse, tmp_path, moves):
+    losses = [loss(at("2013-01-01T12:00") + timedelta(n), kind="a/b é%") for n in range(8 * 365)]
+    revisions = [revision(n, "2021-01-01", reading(f"2016-06-{n:02}", mean=7.0)) for n in range(1, 31)]
+    data_dir = deliver(tmp_path, loss_reports=losses, temperature_revisions=revisions, **DIMENSIONS)
+    table = LOSS_FACT.within(warehouse)
+    build_loss_fact(spark, data_dir, warehouse.folder)
+    before = data_files(table.folder)
+    with stop_at_move(moves, when=lambda target: "station_id=" in target), pytest.raises(Stopped):
+        backfill_fact_temperatures(spark, data_dir, warehouse.folder)
+    for _ in ("while the commit is pending", "once it is finished"):
+        assert rows_of(table.read().groupBy("avg_temperature").count()) == [(5.0, 1), (7.0, 30), (None, 8 * 365 - 31)]
+        table.finish_pending()
+    assert len(before) > 2 >= len(before - data_files(table.folder)) > 0
+
+
 def test_reconciliation_is_clean_only_once_the_table_has_caught_up(spark, warehouse, awkward):
     def verdicts() -> set[str]:
         return {row[-1] for row in rows_of(reconcile_loss_fact(spark, awkward, warehouse.folder))}
@@ -139,10 +177,14 @@ def test_reconciliation_is_clean_only_once_the_table_has_caught_up(spark, wareho
     append_loss_exports(spark, awkward, warehouse.folder, date(2019, 7, 7))
     assert "rows_missing" in verdicts()
     append_loss_exports(spark, awkward, warehouse.folder)
+    assert verdicts() == {"same"}
+    upsert_temperatures(spark, awkward, warehouse.folder)
     assert verdicts() == {"same", "values_differ"}
     backfill_fact_temperatures(spark, awkward, warehouse.folder)
     compact(LOSS_FACT.within(warehouse))
     assert verdicts() == {"same"}
+    backfilled = LOSS_FACT.within(warehouse).read().select(*OBJECT_KEY, *TEMPERATURES).toArrow()
+    assert_same_rows(build_loss_fact(spark, awkward, warehouse.folder).drop(LOSS_FACT.key), backfilled)
 
 
 def test_the_stations_table_holds_the_last_edition_that_passed(spark, warehouse, tmp_path, caplog):
@@ -166,7 +208,7 @@ def test_an_empty_dashboard_is_not_published(spark, warehouse, tmp_path):
     published = rows_of(refresh_daily_dashboard(spark, full, warehouse.folder))
     with pytest.raises(QualityError, match="non_empty"):
         refresh_daily_dashboard(spark, empty, warehouse.folder)
-    assert rows_of(warehouse.table(DASHBOARD_TABLE).read()) == published
+    assert rows_of(VersionStore(warehouse, DASHBOARD_TABLE).open()[DASHBOARD_TABLE]) == published
 
 
 @pytest.fixture
