@@ -7,7 +7,6 @@ fetched by their locators and compared in full, so that not even a collision can
 Every arrival is recorded in a ledger. Input files must stay where they are, unchanged.
 """
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -15,7 +14,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimdesk.filesystem import FileSystem
+from claimdesk.filesystem import FileSystem, literal_path
 from claimdesk.llm.corpus import narrowed, table_path, whole_text
 from claimdesk.operators.frames import literal_frame
 from claimdesk.scratch import materialize, scratch_folder, unique_name
@@ -128,7 +127,8 @@ class CopyTracker:
         return differing.select("locator", F.col("text").alias("other_text"))
 
     def _read(self, files: Sequence[str]) -> DataFrame:
-        return self._located(self.spark.read.schema(_INPUT).parquet(*(_literal(unquote(file)) for file in files)))
+        paths = [literal_path(unquote(file)) for file in files]
+        return self._located(self.spark.read.schema(_INPUT).parquet(*paths))
 
     def _located(self, scan: DataFrame) -> DataFrame:
         locator = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
@@ -138,8 +138,8 @@ class CopyTracker:
     def _glob(self) -> str:
         """The file source takes no single file, but does take a pattern that matches only that file."""
         if FileSystem(self.spark, self.source).is_folder(self.source):
-            return _literal(self.source)
-        folder, _, name = _literal(self.source).rpartition("/")
+            return literal_path(self.source)
+        folder, _, name = literal_path(self.source).rpartition("/")
         return f"{folder or '.'}/{{{name}}}"
 
 
@@ -155,8 +155,3 @@ def find_exact_copies(spark: SparkSession, corpus_dir: str, state_dir: str | Non
 
 def _distinct_files(rows: DataFrame, column: str) -> list[str]:
     return [file for (file,) in rows.select(column).distinct().collect()]
-
-
-def _literal(path: str) -> str:
-    """Escape what Spark would read as a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
