@@ -17,7 +17,7 @@ from claimdesk.maintenance import (
     temperatures,
 )
 from claimdesk.matching import candidates, funnel, linking, neighbourhoods
-from claimdesk.models import forecast, guidance, recovery_outlook, scoring, segments, station_effects
+from claimdesk.models import desks, forecast, guidance, recovery_outlook, scoring, segments, station_effects
 from claimdesk.plans import audit, downloads, facts, numbering, star_versions, stations, time_dimension, weather
 from claimdesk.profiling import feed_health, joins, raw_sources, records
 from claimdesk.reports import desk_policy, headline, loss_timing, places, recovery, temperature_effects
@@ -116,5 +116,6 @@ JOBS = (
     scoring.score_found_updates,
     forecast.forecast_station_losses,
     segments.segment_stations,
+    desks.rank_search_desks,
     guidance.guide_owner_search,
 )

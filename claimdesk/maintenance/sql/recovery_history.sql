@@ -11,7 +11,8 @@ WITH published AS (
 ),
 changes AS (
     FROM published
-    WINDOW in_order AS (PARTITION BY date_and_time, station_id, property_nature, property_type ORDER BY published_at)
+    WINDOW in_order AS (PARTITION BY date_and_time, station_id, property_nature, property_type
+                        ORDER BY published_at NULLS FIRST)
     QUALIFY row_number() OVER in_order = 1 OR recovery_date IS DISTINCT FROM lag(recovery_date) OVER in_order
 )
 SELECT date_and_time, station_id, property_nature, property_type, (row_number() OVER in_order)::INT AS version,
@@ -20,4 +21,5 @@ SELECT date_and_time, station_id, property_nature, property_type, (row_number()
             WHEN recovery_date IS NULL THEN if(row_number() OVER in_order = 1, 'held', 'withdrawn')
             ELSE if(lag(recovery_date) OVER in_order IS NULL, 'entered', 'corrected') END AS change
 FROM changes
-WINDOW in_order AS (PARTITION BY date_and_time, station_id, property_nature, property_type ORDER BY published_at)
+WINDOW in_order AS (PARTITION BY date_and_time, station_id, property_nature, property_type
+                    ORDER BY published_at NULLS FIRST)

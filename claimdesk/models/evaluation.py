@@ -10,15 +10,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Backtest:
-    """Predictions for a held-out period, with their error and that of a simple rule. Null without rows."""
+    """Predictions for a held-out period, with their score and that of a simple rule. Null without rows."""
 
     name: str
     metric: str
     predictions: DataFrame
-    error: float | None
-    baseline_error: float | None
+    score: float | None
+    baseline_score: float | None
 
     def reported(self) -> DataFrame:
-        """Log both errors and return the predictions."""
-        log.info("%s: %s is %s, against %s for the baseline", self.name, self.metric, self.error, self.baseline_error)
+        """Log both scores and return the predictions."""
+        log.info("%s: %s is %s, against %s for the baseline", self.name, self.metric, self.score, self.baseline_score)
         return self.predictions

@@ -1,12 +1,13 @@
 """Daily loss declarations per station, four weeks ahead."""
 
 from datetime import date, timedelta
+from statistics import median
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.functions.clock import local_date
-from claimdesk.functions.numbers import sum_if
+from claimdesk.functions.numbers import floor_divide, sum_if, sum_or_zero
 from claimdesk.models.evaluation import Backtest
 from claimdesk.operators.frames import where_filled
 from claimdesk.scratch import checkpoint
@@ -16,20 +17,20 @@ FORECAST_FROM = date(2020, 11, 1)
 HORIZON_DAYS = 28
 
 _WEEKDAYS = range(7)
-_DAYS_PER_YEAR = 52 * 7
+_WEEKS_PER_YEAR = 52
+_HORIZON_WEEKS = HORIZON_DAYS // 7
 
-# Beyond this multiple of a station's median day, a day is a one-off such as a doubled export, not a pattern.
-_BURST_FACTOR = 8
+# A station's level is judged from this many weeks, so that two of them may be out of the ordinary.
+_RECENT_WEEKS = 5
 
-# A loss counts half as much towards a station's share of the network for every this many days of age.
-_HALF_LIFE_DAYS = 120
+# Beyond pure chance, a week may differ from its station's level by this share, as holidays do.
+_USUAL_SWING = 0.3
 
 # A station's own weekday pattern outweighs the network's once it rests on more losses than this.
 _PATTERN_PRIOR = 300
 
-# The same for the seasonal change seen in earlier years, against no change; and the limits of that change.
-_SEASON_PRIOR = 500
-_SEASON_LIMITS = (0.6, 1.6)
+# The same for the seasonal change of a week's losses in earlier years, against no change.
+_SEASON_PRIOR = 125
 
 
 def daily_counts(losses: DataFrame) -> DataFrame:
@@ -41,28 +42,26 @@ def daily_counts(losses: DataFrame) -> DataFrame:
 def forecast(days: DataFrame, start: date) -> DataFrame:
     """Predict 28 days from ``start`` for every station seen before it, using only earlier days.
 
-    Most stations are too quiet to forecast alone, so this works from the top down. The network's total is
-    that of its last 28 days, times the change that the same weeks brought in earlier years. It is split
-    over the stations by their recent shares, and over the days by each station's weekday pattern.
+    A forecast is the station's present weekly level, times the change that the same weeks brought the network
+    in earlier years, times the share of the weekday. That share is learned from the station's ordinary weeks of
+    the last year, and leans on the network's while they hold few losses.
     """
-    median_day = F.median("losses").over(Window.partitionBy("station_id"))
-    history = days.where(F.col("day") < start).withColumns(
-        {"age": F.datediff(F.lit(start), "day"), "regular": F.least("losses", median_day * _BURST_FACTOR)}
-    )
-    age = F.col("age")
-    weighted = F.col("regular") * F.pow(F.lit(0.5), age / _HALF_LIFE_DAYS)
-    by_weekday = F.array(*(sum_if(F.weekday("day") == weekday, weighted) for weekday in _WEEKDAYS))
-    network_week, recent, oldest = history.agg(by_weekday, sum_if(age <= HORIZON_DAYS, "losses"), F.max(age)).first()
-
-    network_weight = sum(network_week) or 1.0
-    weekly_total = recent * _seasonal_change(history, oldest or 0) * 7 / HORIZON_DAYS
-    stations = history.groupBy("station_id").agg(by_weekday.alias("week"), F.sum(weighted).alias("weight"))
-    grid = stations.withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(HORIZON_DAYS - 1)))))
+    week = floor_divide(F.datediff(F.lit(start), "day") - 1, 7).alias("week")
+    by_weekday = F.array(*(sum_if(F.weekday("day") == weekday, "losses") for weekday in _WEEKDAYS))
+    history = days.where(F.col("day") < start).groupBy("station_id", week)
+    weeks = checkpoint(history.agg(F.sum("losses").alias("losses"), by_weekday.alias("days")))
+
+    is_ordinary = (F.col("week") < _WEEKS_PER_YEAR) & _is_near(F.col("losses"), F.col("level"), _USUAL_SWING)
+    pattern = F.array(*(sum_if(is_ordinary, F.col("days")[weekday]) for weekday in _WEEKDAYS))
+    stations = weeks.join(_levels(weeks), "station_id").groupBy("station_id", "level")
+    stations = checkpoint(stations.agg(pattern.alias("days"), sum_if(is_ordinary, "losses").alias("losses")))
+    network = stations.agg(*(sum_or_zero(F.col("days")[weekday]) for weekday in _WEEKDAYS)).first()
+    usual_shares = [losses / sum(network) if sum(network) else 1 / 7 for losses in network]
 
-    weekday, weight = F.weekday("day"), F.col("weight")
-    usual_pattern = F.get(F.lit(network_week), weekday) / network_weight
-    pattern = (F.get("week", weekday) + _PATTERN_PRIOR * usual_pattern) / (weight + _PATTERN_PRIOR)
-    predicted = weight / network_weight * pattern * weekly_total
+    grid = stations.withColumn("day", F.explode(F.sequence(F.lit(start), F.lit(start + timedelta(HORIZON_DAYS - 1)))))
+    own, usual = (F.get(shares, F.weekday("day")) for shares in ("days", F.lit(usual_shares)))
+    share = (own + _PATTERN_PRIOR * usual) / (F.col("losses") + _PATTERN_PRIOR)
+    predicted = F.col("level") * _seasonal_change(weeks) * share
     return grid.select("station_id", "day", predicted.alias("predicted_losses"))
 
 
@@ -89,13 +88,35 @@ def forecast_station_losses(spark: SparkSession, data_dir: str, start: date = FO
     return backtest_forecast(Landing(spark, data_dir)["loss_reports"], start).reported()
 
 
-def _seasonal_change(history: DataFrame, oldest_age: int) -> float:
-    """The network's losses in the forecast weeks over those in the four weeks before, in earlier years."""
-    full_years = (oldest_age - HORIZON_DAYS) // _DAYS_PER_YEAR
-    # Days counted backwards from the end of the forecast weeks: they come first, then the weeks before.
-    back = F.col("age") + HORIZON_DAYS - 1
-    period = F.floor(back % _DAYS_PER_YEAR / HORIZON_DAYS)
-    earlier_years = history.where(F.floor(back / _DAYS_PER_YEAR).between(1, full_years))
-    after, before = earlier_years.agg(sum_if(period == 0, "regular"), sum_if(period == 1, "regular")).first()
-    lowest, highest = _SEASON_LIMITS
-    return min(max((after + _SEASON_PRIOR) / (before + _SEASON_PRIOR), lowest), highest)
+def _is_near(losses: Column, level: Column, swing: float = 0.0) -> Column:
+    """Whether a week's losses are within three standard deviations of a level, and a further share of it."""
+    return F.abs(losses - level) <= 3 * F.sqrt(level + 1) + swing * level
+
+
+def _levels(weeks: DataFrame) -> DataFrame:
+    """Each station's weekly ``level``: the mean of those recent weeks that lie near their median.
+
+    A burst thus has no say. But if the last week as a whole and its typical day both break with the median, the
+    station has closed or grown, and that week sets the level.
+    """
+    recent = F.array(*(sum_if(F.col("week") == week, "losses") for week in range(_RECENT_WEEKS)))
+    typical_days = 7 * sum_if(F.col("week") == 0, F.sort_array("days")[3])
+    stations = weeks.groupBy("station_id").agg(recent.alias("recent"), typical_days.alias("typical_days"))
+    middle = F.sort_array("recent")[_RECENT_WEEKS // 2]
+    latest = F.sort_array(F.array(middle, F.col("recent")[0], "typical_days"))[1]
+    centred = stations.withColumn("centre", F.when(_is_near(latest, middle, _USUAL_SWING), middle).otherwise(latest))
+    near = F.filter("recent", lambda losses: _is_near(losses, F.col("centre")))
+    mean = F.try_divide(F.aggregate(near, F.lit(0.0), lambda total, losses: total + losses), F.size(near))
+    return centred.select("station_id", F.coalesce(mean, "centre").alias("level"))
+
+
+def _seasonal_change(weeks: DataFrame) -> float:
+    """The network's median week in the forecast period over that in the weeks before, in the median earlier year."""
+    losses = dict(weeks.groupBy("week").sum("losses").collect())
+    starts = range(_WEEKS_PER_YEAR, max(losses, default=0) - _RECENT_WEEKS + 2, _WEEKS_PER_YEAR)
+
+    def level(first: int, count: int) -> float:
+        return median(losses.get(week, 0) for week in range(first, first + count)) + _SEASON_PRIOR / len(starts)
+
+    changes = [level(start - _HORIZON_WEEKS, _HORIZON_WEEKS) / level(start, _RECENT_WEEKS) for start in starts]
+    return median(changes or [1.0])

@@ -1,127 +1,158 @@
-"""Step-by-step advice to the owner of a declared loss: which desks to ask, in what order, and when."""
+"""Step-by-step advice to the owner of a declared loss: which desks to ask, in what order, and when.
 
-from pyspark.sql import DataFrame, SparkSession
+Desks are ranked by the learned chance that the object turns up there, times the learned chance that it is then
+returned. An object either stays near its station and reaches the nearest desk, or it travels and is handed in
+wherever such objects are at that season and time.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.domain import OBJECT_KEY
-from claimdesk.functions.clock import SECONDS_PER_HOUR
+from claimdesk.functions.clock import SECONDS_PER_HOUR, local_date, local_year
 from claimdesk.functions.geo import distance_km, is_position
-from claimdesk.matching.candidates import FOUND_AFTER
+from claimdesk.functions.numbers import sum_if
+from claimdesk.functions.recovery import recovery_counts
+from claimdesk.matching.candidates import FOUND_AFTER, FOUND_BEFORE
+from claimdesk.models.desks import TRAITS, DeskModel, with_traits
+from claimdesk.models.evaluation import Backtest
 from claimdesk.models.features import SITUATION, with_occasion
-from claimdesk.models.scoring import fit_missing_models, with_outlook
-from claimdesk.operators.frames import first_per_key, join_null_safe, overall, top_per_key, union_all
+from claimdesk.models.recovery_outlook import HOLDOUT_FROM_YEAR
+from claimdesk.models.scoring import fit_models, with_outlook
+from claimdesk.operators.frames import join_null_safe, top_per_key, union_all
 from claimdesk.operators.spatial import nearest_targets
 from claimdesk.scratch import materialize
+from claimdesk.session import side_by_side
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.landing import Landing
 
 STEPS = 3
 
-_ROUTE = ("station_id", "property_type")
+# The steps are chosen among this many of the likeliest desks, and the nearest one.
+CANDIDATES = 8
+
+_CASE = [*SITUATION, *TRAITS]
 
+# Finds this many days after a loss, on the same weekdays, show how often a match is mere coincidence.
+_UNRELATED_DAYS = 28
 
-def search_routes(sought: DataFrame, found: DataFrame, stations: DataFrame) -> DataFrame:
-    """For each station and object type in ``sought``, the desk to ask at each ``step``, and the ``reason``.
+# A station category needs about this many telling losses before its chance of staying is half believed.
+_STAYING_PRIOR = 10
 
-    A desk is a listed station where anything has been handed in. The search widens as it goes, skips desks
-    that it has named already, and ends after three steps:
 
-    1. ``nearest_desk``: the desk closest to the station.
-    2. ``county_leader``: the desk that takes in most objects of the type in the station's county.
-    3. ``network_leader``: the desks that take in most objects of the type anywhere.
-    4. ``busiest_desk``: the desks that take in most objects of all, for a type that few have ever seen.
+def nearest_desks(losses: DataFrame, found: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station: its nearest ``desk_id``, and the chance that an object lost there ``stays`` and reaches that desk.
 
-    A loss on board has no station, so its search starts with the network. Ties go to the smaller code.
+    No id links a loss to its object. So the chance is learned per station category from how much more often the
+    desk gets an object of the same nature around the loss than it does four weeks later.
     """
-    position = F.when(is_position("position"), F.col("position"))
-    places = stations.select("station_id", "station_name", "station_county_code", position.alias("position"))
-    desk_types = materialize(
-        found.groupBy(*_ROUTE)
-        .agg(F.count("*").alias("found"))
-        .join(places, "station_id")
-        .withColumnsRenamed({"station_id": "desk_id", "station_name": "desk_name"})
-    )
-    desks = desk_types.groupBy("desk_id", "desk_name", "position").agg(F.sum("found").alias("found"))
-    origins = materialize(sought.select(*_ROUTE).distinct().join(places, "station_id", "left"))
-
-    proposals = union_all(
-        proposed.select(
-            *_ROUTE,
-            "desk_id",
-            F.col("position").alias("origin"),
-            F.lit(reason).alias("reason"),
-            F.lit(turn).alias("turn"),
-            F.col("rank").alias("place"),
-        )
-        for turn, (reason, proposed) in enumerate(_proposals(origins, desks, desk_types).items())
-    )
-    first_mentions = first_per_key(proposals, [*_ROUTE, "desk_id"], ["turn"])
-    steps = top_per_key(first_mentions, _ROUTE, ["turn", "place"], STEPS).withColumnRenamed("rank", "step")
-    return steps.join(desks, "desk_id").select(
-        *_ROUTE, "step", "desk_id", "desk_name", "reason", distance_km("origin", "position").alias("distance_km")
-    )
+    desks = stations.join(found.select("station_id").distinct(), "station_id")
+    located, targets = stations.where(is_position("position")), desks.withColumnRenamed("station_id", "desk_id")
+    nearby = nearest_targets(located, "station_id", targets.where(is_position("position")), "desk_id", k=1)
+    own = desks.select("station_id", F.col("station_id").alias("desk_id"))
+    homes = union_all([own, nearby.join(own, "station_id", "left_anti").select(own.columns)])
+    kind = F.struct("station_category", (F.col("station_id") == F.col("desk_id")).alias("has_desk"))
+    homes = materialize(homes.join(stations, "station_id").select(*own.columns, kind.alias("kind")))
+
+    cell, day = ["desk_id", "property_nature", "day"], local_date("date_and_time").alias("day")
+    lags = F.explode(F.sequence(F.lit(-FOUND_BEFORE.days), F.lit(FOUND_AFTER.days)))
+    finds = found.select(F.col("station_id").alias("desk_id"), "property_nature", day).distinct()
+    shifted = finds.withColumn("lag", lags).withColumn("later", F.explode(F.lit([0, _UNRELATED_DAYS])))
+    shifted = shifted.withColumn("day", F.date_sub("day", F.col("lag") + F.col("later")))
+    matches = shifted.groupBy(cell).agg((F.min("later") == 0).alias("then"), (F.max("later") > 0).alias("anyway"))
+    days = losses.groupBy("station_id", "property_nature", day).count().join(homes, "station_id")
+    then, anyway = (sum_if(F.col(name), "count") for name in ("then", "anyway"))
+    stays = F.greatest((then - anyway) / (F.sum("count") - anyway + _STAYING_PRIOR), F.lit(0.0))
+    chances = days.join(matches, cell, "left").groupBy("kind").agg(stays.alias("stays"))
+    return materialize(homes.join(chances, "kind").drop("kind"))
 
 
 def search_plans(
-    losses: DataFrame, found: DataFrame, stations: DataFrame, readings: DataFrame, warehouse: Warehouse
+    cases: DataFrame, model: DeskModel, homes: DataFrame, stations: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
-    """One row per loss and step of its route from ``search_routes``, with what to expect at that desk.
+    """The ``steps`` for each distinct case. ``chance_there`` is that of a desk, given that the object is handed in."""
+    cases = materialize(cases.select(_CASE).distinct().withColumn("case", F.monotonically_increasing_id()))
+    stays, home = F.zeroifnull("stays"), F.col("desk_id")
+    home_too = F.array(F.struct(home.alias("station_id"), F.lit(0.0).alias("probability")))
+    desks = F.when(~F.array_contains("desks.station_id", home), F.concat("desks", home_too)).otherwise(F.col("desks"))
+    options = cases.join(model.likeliest(cases, CANDIDATES), TRAITS).join(homes, "station_id", "left")
+    there = (1 - stays) * F.col("desk.probability") + F.when(F.col("desk.station_id") == home, stays).otherwise(0)
+    # The recovery models are asked about the object as if it lay at the desk, not where it was declared.
+    at_desk = {"origin_id": F.col("station_id"), "station_id": F.col("desk.station_id"), "chance_there": there}
+    visits = options.withColumn("desk", F.explode(desks)).withColumns(at_desk)
+    outlooks = materialize(with_outlook(visits.select(*SITUATION).distinct(), stations, warehouse))
+
+    promise = F.col("chance_there") * F.col("probability")
+    best = top_per_key(join_null_safe(visits, outlooks, SITUATION), ["case"], [F.desc(promise), "station_id"], STEPS)
+    places = stations.select("station_id", "station_name", F.when(is_position("position"), F.col("position")))
+    best = best.join(places.toDF("station_id", "desk_name", "position"), "station_id")
+    best = best.join(places.toDF("origin_id", "origin_name", "origin"), "origin_id", "left")
+    step = F.struct(
+        F.col("rank").alias("step"),
+        F.col("station_id").alias("desk_id"),
+        "desk_name",
+        distance_km("origin", "position").alias("distance_km"),
+        "chance_there",
+        F.col("probability").alias("chance_returned"),
+        "predicted_hours",
+    )
+    # Packing a case's steps into one row keeps the join with the losses one to one.
+    return materialize(cases.join(best.groupBy("case").agg(F.sort_array(F.collect_list(step)).alias("steps")), "case"))
+
 
-    ``chance_returned`` is the recovery model's chance for this object at this desk on such a day. ``ask_at``
-    follows the loss by the wait that the delay model expects, and ``ask_again_at`` allows for an object that
-    is handed in three days late.
+def backtest_advice(
+    losses: DataFrame, found: DataFrame, stations: DataFrame, readings: DataFrame, warehouse: Warehouse, from_year: int
+) -> Backtest:
+    """Learn from the years before ``from_year``, and give one row per loss and step.
 
-    If no listed station has ever taken anything in, a loss gets one row without a step.
+    ``ask_at`` follows the loss by the wait that the delay model expects, and ``ask_again_at`` allows for an object
+    that is handed in three days late. Without any desk to learn from, a loss gets one row without a step.
+
+    The score is taken on the objects found later, as if lost on board: one that was returned counts one over the
+    step that names its desk. The baseline is the rule of asking the desks that take in most of the type.
     """
-    declared = with_occasion(losses.select(*OBJECT_KEY), stations, readings)
-    situations = materialize(declared.select(*SITUATION).distinct())
-    routes = materialize(search_routes(situations, found, stations))
-
-    # The models are asked about the object as if it lay at the desk, not where it was declared.
-    visits = join_null_safe(situations, routes, _ROUTE).withColumnRenamed("station_id", "origin_id")
-    scored = with_outlook(visits.withColumn("station_id", F.col("desk_id")), stations, warehouse)
-
-    step = F.struct(*routes.drop(*_ROUTE).columns, F.col("probability").alias("chance_returned"), "predicted_hours")
-    # A situation has at most three steps. Packing them into one row keeps the join with the losses one to one.
-    plans = materialize(
-        scored.withColumn("station_id", F.col("origin_id")).groupBy(*SITUATION).agg(F.collect_list(step).alias("steps"))
-    )
-    advice = join_null_safe(declared, plans, SITUATION, "left").select(*OBJECT_KEY, F.inline_outer("steps"))
+    at_desks, is_earlier = found.join(stations, "station_id", "left_semi"), local_year("date_and_time") < from_year
+    training = at_desks.where(is_earlier)
+    fits = {
+        "recovery": lambda: fit_models(training, stations, readings, warehouse),
+        "desks": lambda: DeskModel.fit(training, warehouse),
+        "homes": lambda: nearest_desks(losses.where(is_earlier), training, stations),
+    }
+    learned = side_by_side(warehouse.spark, fits)
+
+    on_board = {"found_at": F.col("station_id"), "station_id": F.lit(None).cast("string")}
+    held_out = with_traits(with_occasion(at_desks.where(~is_earlier).withColumns(on_board), stations))
+    declared = materialize(with_traits(with_occasion(losses.select(*OBJECT_KEY), stations, readings)))
+    plans = search_plans(union_all([declared, held_out]), learned["desks"], learned["homes"], stations, warehouse)
 
+    advice = join_null_safe(declared, plans, _CASE, "left").select(*OBJECT_KEY, F.inline_outer("steps"))
     wait = (F.col("predicted_hours") * SECONDS_PER_HOUR).cast("bigint")
     ask_at = F.timestamp_seconds(F.unix_seconds("date_and_time") + wait)
     ask_again_at = F.timestamp_seconds(F.unix_seconds(ask_at) + int(FOUND_AFTER.total_seconds()))
-    return advice.withColumns({"ask_at": ask_at, "ask_again_at": ask_again_at}).drop("predicted_hours")
-
+    advice = advice.withColumns({"ask_at": ask_at, "ask_again_at": ask_again_at}).drop("predicted_hours")
+    return Backtest("search advice", "the returns per object over steps", advice, *_scores(held_out, plans, training))
 
-def guide_owner_search(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Advise the owner of every declared loss where and when to look, from what past finds teach.
 
-    This uses the warehouse's newest recovery models, and first fits any that it lacks.
-    """
+def guide_owner_search(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, from_year: int = HOLDOUT_FROM_YEAR
+) -> DataFrame:
+    """Advise the owner of every declared loss where and when to look, from what the years before a given one teach."""
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
     stations, readings = materialize(landing.stations()), landing["county_temperatures"]
-    fit_missing_models(landing["found_objects"], stations, readings, warehouse)
-    return search_plans(landing["loss_reports"], landing["found_objects"], stations, readings, warehouse)
-
-
-def _proposals(origins: DataFrame, desks: DataFrame, desk_types: DataFrame) -> dict[str, DataFrame]:
-    """By reason, in the order of the search: the origins with each ``desk_id`` it proposes, and its ``rank``."""
-    located, most_found = F.isnotnull("position"), [F.desc("found"), "desk_id"]
-    points = origins.where(located).select("station_id", "position").distinct()
-    nearest = nearest_targets(points, "station_id", desks.where(located), "desk_id", k=1)
-    busiest = overall(
-        desks.orderBy(*most_found).limit(STEPS),
-        F.sort_array(F.collect_list(F.struct(-F.col("found"), "desk_id")))["desk_id"],
-    )
+    losses, found = landing["loss_reports"], landing["found_objects"]
+    return backtest_advice(losses, found, stations, readings, warehouse, from_year).reported()
 
-    def leaders(within: list[str], k: int) -> DataFrame:
-        best = top_per_key(desk_types, within, most_found, k).select(*within, "desk_id", "rank")
-        return join_null_safe(origins, best, within)
 
-    return {
-        "nearest_desk": origins.join(nearest, "station_id"),
-        "county_leader": leaders(["station_county_code", "property_type"], 1).dropna(subset="station_county_code"),
-        "network_leader": leaders(["property_type"], STEPS),
-        "busiest_desk": origins.withColumn("ids", busiest).select("*", F.posexplode("ids").alias("rank", "desk_id")),
-    }
+def _scores(held_out: DataFrame, plans: DataFrame, training: DataFrame) -> tuple[float | None, float | None]:
+    intakes = training.groupBy("property_type", "station_id").count()
+    leaders = top_per_key(intakes, ["property_type"], [F.desc("count"), "station_id"], STEPS)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "station_id")))["station_id"]
+    rule = leaders.groupBy("property_type").agg(in_order.alias("leaders"))
+    outcomes = held_out.groupBy(*_CASE, "found_at").agg(*recovery_counts())
+
+    def score(route: str) -> Column:
+        step = F.array_position(route, F.col("found_at"))
+        return F.sum(F.zeroifnull(F.try_divide("recovered", step))) / F.sum("found")
+
+    judged = join_null_safe(join_null_safe(outcomes, plans, _CASE, "left"), rule, ["property_type"], "left")
+    return judged.agg(score("steps.desk_id"), score("leaders")).first()

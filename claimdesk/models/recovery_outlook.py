@@ -1,13 +1,13 @@
 """Whether a found object goes back to its owner, and after how long.
 
-Both are regularised linear models on hashed categories, so null and unseen values are scored like any
-other. They are fitted on, and applied to, situations rather than single objects. That loses nothing, and
-the optimiser's passes then cost the same however many objects share a situation.
+Both are regularised linear models with a weight for each value that each feature had in training. An unseen
+value adds nothing. They are fitted on, and applied to, situations rather than single objects. That loses
+nothing, and the optimiser's passes then cost the same however many objects share a situation.
 """
 
 from pyspark.ml import PipelineModel, Predictor
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +27,9 @@ from claimdesk.sources.landing import Landing
 CHANCE_MODEL, WAIT_MODEL = "recovery_chance", "recovery_wait"
 HOLDOUT_FROM_YEAR = 2019
 
-_HASHED_FEATURES = 2**14
-_MAX_ITERATIONS = 40
+# The longest vector that Spark can hold, and a number of iterations at which a fit has failed.
+_MOST_WEIGHTS = 2**31 - 1
+_MAX_ITERATIONS = 5_000
 _EXAMPLES_PER_TASK = 200_000
 
 # The ridge penalties, in objects: about how many a category needs before its own effect is half believed.
@@ -58,13 +59,13 @@ def fit_recovery_wait(situations: DataFrame, warehouse: Warehouse) -> PipelineMo
 def with_recovery_chance(situations: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the ``probability`` that an object is recovered."""
     probability = vector_to_array("probability")[1]
-    return model.transform(situations).select(*situations.columns, probability.alias("probability"))
+    return model.transform(_with_levels(situations)).select(*situations.columns, probability.alias("probability"))
 
 
 def with_recovery_wait(situations: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``predicted_hours``, the typical wait if an object is recovered."""
     hours = F.expm1(F.greatest("prediction", F.lit(0.0)))
-    return model.transform(situations).select(*situations.columns, hours.alias("predicted_hours"))
+    return model.transform(_with_levels(situations)).select(*situations.columns, hours.alias("predicted_hours"))
 
 
 def backtest_recovery_chance(
@@ -141,12 +142,21 @@ def _fit(estimator: Predictor, examples: DataFrame, prior: list[tuple[float, flo
     prior_examples = literal_frame(examples.sparkSession, prior, "label double, weight double")
     examples = union_all([examples.where("weight > 0"), prior_examples])
     n_examples, n_objects = examples.agg(F.count("*"), F.sum("weight")).first()
-    examples = examples.coalesce(1 + n_examples // _EXAMPLES_PER_TASK)
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=_HASHED_FEATURES)
+    examples = _with_levels(examples).coalesce(1 + n_examples // _EXAMPLES_PER_TASK)
+    indexer = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_MOST_WEIGHTS).fit(examples)
     estimator.setParams(
         weightCol="weight", regParam=penalty / n_objects, standardization=False, maxIter=_MAX_ITERATIONS
     )
-    return PipelineModel([hasher, estimator.fit(hasher.transform(examples))])
+    model = estimator.fit(indexer.transform(examples))
+    if model.summary.totalIterations >= _MAX_ITERATIONS:
+        raise RuntimeError(f"The fit did not converge within {_MAX_ITERATIONS} iterations.")
+    return PipelineModel([indexer, model])
+
+
+def _with_levels(situations: DataFrame) -> DataFrame:
+    """Add ``levels``, a short name for the value of each feature. Values may be free text of any length."""
+    levels = (F.concat_ws("=", F.lit(name), F.md5(name)) for name in FEATURES)
+    return situations.withColumn("levels", F.array(*levels))
 
 
 def _saved(model: PipelineModel, warehouse: Warehouse, name: str) -> PipelineModel:

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from claimdesk.domain import OBJECT_KEY
+from claimdesk.maintenance.found_updates import latest_updates
 from claimdesk.models.features import SITUATION, situation_outcomes, with_desk_and_object, with_occasion
 from claimdesk.models.recovery_outlook import (
     CHANCE_MODEL,
@@ -22,13 +23,11 @@ from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.landing import Landing
 
 
-def fit_missing_models(found: DataFrame, stations: DataFrame, readings: DataFrame, warehouse: Warehouse) -> None:
-    """Fit on all found objects whichever of the two models the warehouse doesn't have yet."""
+def fit_models(found: DataFrame, stations: DataFrame, readings: DataFrame, warehouse: Warehouse) -> None:
+    """Fit both models on some found objects, and save each as its newest version."""
+    history = situation_outcomes(with_occasion(found, stations, readings), stations)
     fits = {CHANCE_MODEL: fit_recovery_chance, WAIT_MODEL: fit_recovery_wait}
-    missing = [name for name in fits if not ModelStore(warehouse, name).latest_version()]
-    if missing:
-        history = situation_outcomes(with_occasion(found, stations, readings), stations)
-        side_by_side(warehouse.spark, {name: partial(fits[name], history, warehouse) for name in missing})
+    side_by_side(warehouse.spark, {name: partial(fit, history, warehouse) for name, fit in fits.items()})
 
 
 def with_outlook(situations: DataFrame, stations: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -50,10 +49,12 @@ def scored_records(records: DataFrame, stations: DataFrame, readings: DataFrame,
 def score_found_updates(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give each newly sent object without a recovery its chance of one and its likely wait, from the saved models.
 
-    A warehouse without models first gets them from the snapshot of found objects.
+    An object comes once, as its latest update has it. A warehouse without models first gets them from the
+    snapshot of found objects.
     """
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
     stations, readings = materialize(landing.stations()), landing["county_temperatures"]
-    fit_missing_models(landing["found_objects"], stations, readings, warehouse)
-    unrecovered = landing["found_updates"].where("recovery_date IS NULL").select("update_id", *OBJECT_KEY)
-    return scored_records(unrecovered, stations, readings, warehouse)
+    if not all(ModelStore(warehouse, name).latest_version() for name in (CHANCE_MODEL, WAIT_MODEL)):
+        fit_models(landing["found_objects"], stations, readings, warehouse)
+    unrecovered = latest_updates(landing["found_updates"]).where("recovery_date IS NULL")
+    return scored_records(materialize(unrecovered.select("update_id", *OBJECT_KEY)), stations, readings, warehouse)

@@ -55,6 +55,8 @@ def segments(profiles: DataFrame, k: int = SEGMENTS) -> DataFrame:
     k_means = KMeans(k=k, initSteps=k, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="segment")
     for seed in range(_MAX_STARTS):
         model = k_means.setSeed(seed).fit(points)
+        if model.summary.numIter >= _MAX_ITERATIONS:
+            raise RuntimeError(f"The segments still moved after {_MAX_ITERATIONS} iterations.")
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             break
     else:

@@ -9,7 +9,14 @@ from claimdesk.operators.quality import Check, minimum
 from claimdesk.plans.tables import STATIONS
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.landing import Landing
-from claimdesk.sources.register import CODE, PLATFORMS, STATION_ATTRIBUTES, or_no_station, station_columns
+from claimdesk.sources.register import (
+    CODE,
+    PLATFORMS,
+    STATION_ATTRIBUTES,
+    or_no_station,
+    restored_code,
+    station_columns,
+)
 
 
 def stations_dimension(records: DataFrame) -> DataFrame:
@@ -46,6 +53,14 @@ def at_unknown_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
     return rows.where(is_real_station()).join(stations, "station_id", "left_anti").select(rows.columns)
 
 
+def with_listed_code(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """Replace ``station_id`` by the listed code that it spells, mangled or not, or else by the default station's."""
+    exact, restored = (stations.select(F.col("station_id").alias(name)) for name in ("_exact", "_restored"))
+    looked_up = rows.join(exact, F.col("station_id") == F.col("_exact"), "left")
+    looked_up = looked_up.join(restored, restored_code() == F.col("_restored"), "left")
+    return looked_up.withColumn("station_id", or_no_station(F.coalesce("_exact", "_restored"))).select(rows.columns)
+
+
 def build_stations_dim(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build, check and publish the ``stations`` table, and return it.
 

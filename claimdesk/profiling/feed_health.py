@@ -1,12 +1,12 @@
 """Signs that a feed has changed rather than the world: rows sent again, desks gone quiet, a shifted mix."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimdesk.functions.clock import local_date, local_month
 from claimdesk.functions.numbers import sum_if
 from claimdesk.operators.frames import overall
-from claimdesk.plans.stations import is_real_station
+from claimdesk.plans.stations import is_real_station, with_listed_code
 from claimdesk.scratch import checkpoint
 from claimdesk.sources.feeds import LOSS_FEED
 from claimdesk.sources.landing import Landing
@@ -36,27 +36,35 @@ def resent_rows(losses: DataFrame) -> DataFrame:
     )
 
 
-def silences(found: DataFrame, rarer_than: float = OUTAGE_CHANCE) -> DataFrame:
-    """The runs of days on which a desk records nothing, where that is too long to be plausible for it.
+def silences(found: DataFrame, stations: DataFrame, rarer_than: float = OUTAGE_CHANCE) -> DataFrame:
+    """The runs of days on which a listed station's desk records nothing, where that is too long to be plausible.
 
-    A desk's chance of a quiet day is their share among the 90 days before the run, with one quiet day added
-    so that it is never 0. ``chance`` is that of the whole run. Days are counted rather than objects, as
-    objects come in batches. A run is ``ongoing`` if it lasts until the last day on which any desk was active.
+    A desk's rate of active days is judged from the 90 days before the run, or from all since it opened, and is the
+    less certain the fewer these are. ``chance`` is that of the whole run over all rates that they leave possible
+    (a beta-geometric tail). Days are counted rather than objects, as objects come in batches. A run is ``ongoing``
+    if it lasts until the last day on which any desk was active.
     """
-    at_desks = found.where(is_real_station() & F.isnotnull("date_and_time"))
-    days = checkpoint(at_desks.select("station_id", local_date("date_and_time").alias("day")).distinct())
+    typed = found.where(F.isnotnull("date_and_time")).select("station_id", local_date("date_and_time").alias("day"))
+    days = checkpoint(with_listed_code(typed.distinct(), stations).where(is_real_station()).distinct())
     by_day = Window.partitionBy("station_id").orderBy(F.unix_date("day"))
-    next_active = F.lead("day").over(by_day)
+    next_active, days_open = F.lead("day").over(by_day), F.datediff("day", F.min("day").over(by_day)) + 1
     runs = days.withColumn("end_of_data", overall(days, F.max("day"))).select(
         "station_id",
         F.date_add("day", 1).alias("first_day"),
         F.coalesce(F.date_sub(next_active, 1), "end_of_data").alias("last_day"),
         next_active.isNull().alias("ongoing"),
         F.count("*").over(by_day.rangeBetween(1 - OUTAGE_BASELINE_DAYS, 0)).alias("active_days_before"),
+        F.least(days_open, F.lit(OUTAGE_BASELINE_DAYS)).alias("days_before"),
     )
-    n_days = F.datediff("last_day", "first_day") + 1
-    quiet_day = 1 - F.col("active_days_before") / (OUTAGE_BASELINE_DAYS + 1)
-    return runs.withColumns({"n_days": n_days, "chance": F.pow(quiet_day, n_days)}).where(F.col("chance") < rarer_than)
+
+    def after_active_day(chance: Column, number: Column) -> Column:
+        others = F.col("days_before") - number
+        # Every run follows an active day, so that one is no evidence.
+        return F.when(number == 0, chance).otherwise(chance * others / (others + F.col("n_days")))
+
+    chance = F.aggregate(F.sequence(F.lit(0), F.col("active_days_before") - 1), F.lit(1.0), after_active_day)
+    quiet = runs.withColumn("n_days", F.datediff("last_day", "first_day") + 1).where("n_days > 0")
+    return quiet.withColumn("chance", chance).where(F.col("chance") < rarer_than)
 
 
 def mix_drift(records: DataFrame) -> DataFrame:
@@ -99,7 +107,8 @@ def audit_resent_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def desk_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the periods in which a desk seems to have stopped recording found objects."""
-    return silences(Landing(spark, data_dir)["found_objects"])
+    landing = Landing(spark, data_dir)
+    return silences(landing["found_objects"], landing.stations())
 
 
 def property_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:

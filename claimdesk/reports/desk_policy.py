@@ -9,10 +9,10 @@ from claimdesk.functions.clock import SECONDS_PER_DAY, seconds_between
 from claimdesk.functions.numbers import percent, sum_if
 from claimdesk.functions.recovery import delay_seconds, recovery_counts
 from claimdesk.operators.frames import join_null_safe, overall
+from claimdesk.plans.stations import with_listed_code
 from claimdesk.reports.recovery import counts_by_age
 from claimdesk.scratch import checkpoint
 from claimdesk.sources.landing import Landing
-from claimdesk.sources.register import or_no_station
 
 HOLDING_DAYS = (7, 14, 30, 60, 90)
 SLIM_CHANCE = 0.01
@@ -48,14 +48,15 @@ def holding_periods(found: DataFrame, periods: Sequence[int] = HOLDING_DAYS) ->
     )
 
 
-def shelf_outlook(found: DataFrame, slim_chance: float = SLIM_CHANCE) -> DataFrame:
-    """Per station and object type: the objects still ``held``, and how many of them will yet be claimed.
+def shelf_outlook(found: DataFrame, stations: DataFrame, slim_chance: float = SLIM_CHANCE) -> DataFrame:
+    """Per listed station and type: the objects still ``held``, and how many of them will yet be claimed.
 
     An object's chance is the Kaplan-Meier estimate that one of its type is recovered at any greater age than it
-    has now. It counts as ``disposable`` once that is below ``slim_chance``.
+    has now. It counts as ``disposable`` once that is below ``slim_chance``. Objects whose code spells no listed
+    station are counted under the default one.
     """
     stage = ["property_type", "age_days"]
-    cells = checkpoint(counts_by_age(found, or_no_station().alias("station_id"), "property_type"))
+    cells = checkpoint(with_listed_code(counts_by_age(found, "station_id", "property_type"), stations))
     ages = cells.groupBy(*stage).agg(F.sum("found").alias("found"), F.sum("recovered").alias("recovered"))
 
     oldest_first = Window.partitionBy("property_type").orderBy(F.desc("age_days"))
@@ -104,7 +105,8 @@ def holding_period_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def held_object_outlook(spark: SparkSession, data_dir: str, slim_chance: float = SLIM_CHANCE) -> DataFrame:
     """Tell each desk how many of the objects on its shelves will still be claimed, and how many can go."""
-    return shelf_outlook(Landing(spark, data_dir)["found_objects"], slim_chance)
+    landing = Landing(spark, data_dir)
+    return shelf_outlook(landing["found_objects"], landing.stations(), slim_chance)
 
 
 def recovery_rate_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

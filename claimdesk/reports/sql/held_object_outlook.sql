@@ -2,11 +2,23 @@
 WITH ending AS (
     SELECT max(greatest(date_and_time, recovery_date)) FROM found_objects
 ),
+listed AS (
+    SELECT fields.uic_code FROM station_records WHERE fields.uic_code IS NOT NULL
+),
+resolved AS (
+    SELECT * REPLACE (
+        CASE WHEN station_id IN (FROM listed) THEN station_id
+             WHEN restored IN (FROM listed) THEN restored
+             ELSE 'NOT_A_STATION' END AS station_id
+    )
+    FROM (SELECT *, repeat('0', 10 - length(trim(station_id, ' '))) || trim(station_id, ' ') AS restored
+          FROM found_objects)
+),
 objects AS (
-    SELECT coalesce(station_id, 'NOT_A_STATION') AS station_id, property_type, recovery_date,
+    SELECT station_id, property_type, recovery_date,
            greatest(epoch_us(coalesce(recovery_date, (FROM ending))) - epoch_us(date_and_time), 0)
                // 86400000000 AS age
-    FROM found_objects
+    FROM resolved
     WHERE date_and_time IS NOT NULL
 ),
 steps AS (

@@ -7,10 +7,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-import claimdesk
 from claimdesk.sources.landing import SCHEMAS
-
-STATEMENTS = {file.stem: file for file in sorted(Path(claimdesk.__file__).parent.glob("*/sql/*.sql"))}
+from claimdesk.statements import statement
 
 
 def duck_rows(sql: str, data_dir: str | Path) -> pa.Table:
@@ -27,7 +25,7 @@ def duck_rows(sql: str, data_dir: str | Path) -> pa.Table:
 
 def stated_rows(name: str, data_dir: str | Path) -> pa.Table:
     """Run the library's SQL statement of that name."""
-    return duck_rows(STATEMENTS[name].read_text(encoding="utf-8"), data_dir)
+    return duck_rows(statement(name), data_dir)
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

@@ -1,78 +1,88 @@
-"""Advice to owners: the desks follow the stated rule, and the waits are learned."""
+"""Advice to owners is learned from earlier years, and beats fixed rules on later ones."""
 
-import math
+import logging
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
+from statistics import fmean
+
+import pytest
 
 from claimdesk.domain import OBJECT_KEY
-from claimdesk.models.guidance import STEPS, guide_owner_search, search_routes
-from claimdesk.sources.register import listed_stations
+from claimdesk.models.desks import rank_search_desks
+from claimdesk.models.guidance import guide_owner_search
+from claimdesk.sources.landing import Landing
 from tests.support.awkward import awkward_tables
 from tests.support.comparison import in_order, records_of, rows_of
-from tests.support.tables import as_frame, at, deliver, found, loss, station
+from tests.support.tables import at, deliver, found, loss, station
 
+HOLDOUT = at("2019-01-01T00:00:00+01:00")
 
-def test_routes_agree_with_a_search_through_all_desks(spark):
-    """The stations lie on one meridian, so that distance is the difference in latitude."""
-    chance = random.Random(3)
-    latitudes = {f"{n:02}": 45 + chance.random() * 4 for n in range(30)}
-    counties = {code: chance.choice(["07", "4X", "55", None]) for code in [*latitudes, "nowhere"]}
-    kinds = ["bags"] * 30 + ["keys"] * 10 + [None, "harps"]
-    objects = [(chance.choice(list(counties)[-9:]), chance.choice(kinds)) for _ in range(90)]
-    sought = [(code, kind) for code in [*counties, None, "unlisted"] for kind in {*kinds, "unseen"}]
 
-    def most_first(desks) -> list[str]:
-        counts = Counter(desks)
-        return sorted(counts, key=lambda desk: (-counts[desk], desk))
+def test_ranked_desks_beat_the_busiest_ones_and_are_calibrated(spark, samples, caplog):
+    caplog.set_level(logging.INFO, "claimdesk")
+    landing, rankings = Landing(spark, str(samples / "sf0.1")), defaultdict(dict)
+    for row in records_of(rank_search_desks(spark, landing.folder).orderBy("rank")):
+        sought = row["date_and_time"], row["property_nature"], row["property_type"]
+        rankings[sought][row["station_id"]] = row["probability"]
+    assert all([*desks.values()] == sorted(desks.values())[4::-1] for desks in rankings.values())
 
-    expected = []
-    for code, kind in sought:
-        away = {desk: abs(latitudes.get(desk, math.nan) - latitudes.get(code, math.nan)) for desk, _ in objects}
-        of_kind = [desk for desk, other in objects if other == kind]
-        proposals = {
-            "nearest_desk": sorted((desk for desk in away if away[desk] >= 0), key=away.get)[:1],
-            "county_leader": most_first(d for d in of_kind if counties[d] and counties[d] == counties.get(code))[:1],
-            "network_leader": most_first(of_kind),
-            "busiest_desk": most_first(desk for desk, _ in objects),
-        }
-        route = {}
-        for reason, desks in proposals.items():
-            route |= {desk: reason for desk in desks if desk not in route}
-        expected += [(code, kind, step, *visit) for step, visit in enumerate(list(route.items())[:STEPS], 1)]
+    at_desks = landing["found_objects"].join(landing.stations(), "station_id", "left_semi")
+    objects = rows_of(at_desks.where("date_and_time IS NOT NULL").select(*OBJECT_KEY))
+    busiest = [code for code, _ in Counter(code for time, code, *_ in objects if time < HOLDOUT).most_common(5)]
+    held_out = [(code, rankings[time, nature, kind]) for time, code, nature, kind in objects if time >= HOLDOUT]
+    score = fmean(1 / ([*desks].index(code) + 1) if code in desks else 0 for code, desks in held_out)
+    baseline = fmean(1 / (busiest.index(code) + 1) if code in busiest else 0 for code, _ in held_out)
+    assert score >= 1.05 * baseline and caplog.records[-1].args[2:] == pytest.approx((score, baseline))
+    assert fmean(sum(desks.values()) - (code in desks) for code, desks in held_out) == pytest.approx(0, abs=0.02)
 
-    register = [station(code, county=county, position=[latitudes.get(code), 2.0]) for code, county in counties.items()]
-    routes = search_routes(
-        as_frame(spark, "loss_reports", [loss(None, code, kind=kind) for code, kind in sought]),
-        as_frame(spark, "found_objects", [found(None, None, desk, kind=kind) for desk, kind in objects]),
-        listed_stations(as_frame(spark, "station_records", register)),
-    )
-    assert rows_of(routes.drop("desk_name", "distance_km")) == in_order(expected)
-    assert {reason for *_, reason in expected} == set(proposals)
+
+@pytest.mark.parametrize("desks, chances", [("112", [2 / 3, 1 / 3]), ("", [])])
+def test_unseen_objects_get_as_many_desks_as_there_are(spark, tmp_path, desks, chances):
+    objects = [*(found("2018-03-01", None, code) for code in desks + "x"), found("2019-07-09", None, "3", None, None)]
+    ranked = rank_search_desks(spark, deliver(tmp_path, found_objects=objects, station_records=map(station, "123")))
+    assert [row[-1] for row in rows_of(ranked)] == pytest.approx(chances)
 
 
-def test_advice_follows_where_and_how_fast_things_came_back(spark, tmp_path):
-    """Skis turn up at the mountain desk and take long; bags turn up in the city and go back at once."""
-    chance, start = random.Random(5), at("2018-01-01T09:00")
-    desks = [("city", "bags", 300, 2), ("city", "skis", 10, 200), ("peak", "skis", 200, 200), ("peak", "bags", 20, 2)]
+def test_learned_advice_beats_asking_the_types_leaders(spark, medium_sample, caplog):
+    caplog.set_level(logging.INFO, "claimdesk")
+    guide_owner_search(spark, medium_sample)
+    learned, by_rule = caplog.records[-1].args[2:]
+    assert learned >= 1.03 * by_rule > 0
+
+
+def test_advice_follows_where_things_turned_up_and_came_back(spark, tmp_path):
+    """Skis reach the peak in winter and the city in summer, and take long. The depot gets most bags but returns
+    none. What is lost in the village turns up at the peak next door, whatever it is."""
+    chance, winter, summer = random.Random(5), at("2018-01-08T09:00"), at("2018-07-09T08:00")
+    intakes = [
+        (winter, "city", "bags", 200, 2),
+        (winter, "depot", "bags", 400, None),
+        (winter, "peak", "skis", 400, 200),
+        (summer, "city", "skis", 400, 200),
+    ]
     objects = [
-        found(start, start + timedelta(hours=wait) if chance.random() < 0.6 else None, code, kind, kind)
-        for code, kind, count, wait in desks
+        found(time, time + timedelta(hours=wait) if wait and chance.random() < 0.6 else None, code, nature, "gear")
+        for time, code, nature, count, wait in intakes
         for _ in range(count)
     ]
-    places = {"city": [48.0, 2.0], "suburb": [48.02, 2.0], "peak": [45.0, 6.5]}
-    declared = [(None, "bags"), (None, "skis"), ("suburb", "skis"), ("peak", "bags"), ("unlisted", "harps")]
+    nearby = [(winter - timedelta(n), f"thing {n}") for n in range(100)]
+    objects += [found(time, time + timedelta(1), "peak", nature) for time, nature in nearby]
+    declared = [("2020-01-06T09:00", None, "bags"), ("2020-01-06T09:00", None, "skis")]
+    declared += [("2020-07-06T08:00", None, "skis"), ("2020-07-06T08:00", "village", "bags")]
+    places = {"city": [48.0, 2.0], "depot": [47.0, 2.0], "peak": [45.0, 6.5], "village": [45.02, 6.5]}
     data_dir = deliver(
         tmp_path,
         found_objects=objects,
-        loss_reports=[loss("2020-01-06", code, kind, kind) for code, kind in declared],
+        loss_reports=[*(loss(*case, "gear") for case in declared), *(loss(t, "village", n) for t, n in nearby)],
         station_records=[station(code, position=position) for code, position in places.items()],
         county_temperatures=[],
     )
     advice = records_of(guide_owner_search(spark, data_dir).where("step = 1"))
-    first = {(row["station_id"], row["property_type"]): row for row in advice}
-    assert [first[case]["desk_id"] for case in declared] == ["city", "peak", "city", "peak", "city"]
-    waits = [first[None, kind]["ask_at"] - at("2020-01-06") for kind in ("bags", "skis")]
+    by_case = {(row["date_and_time"], row["station_id"], row["property_nature"]): row for row in advice}
+    first = [by_case[at(time), code, nature] for time, code, nature in declared]
+    assert [row["desk_id"] for row in first] == ["city", "peak", "city", "peak"]
+    waits = [row["ask_at"] - row["date_and_time"] for row in first]
     assert waits[0] < timedelta(hours=5) and waits[1] > timedelta(hours=100)
 
 

@@ -9,7 +9,8 @@ from claimdesk.maintenance.dashboard import refresh_daily_dashboard
 from claimdesk.operators.quality import QualityError
 from claimdesk.plans.stations import build_stations_dim
 from claimdesk.plans.time_dimension import build_time_dim
-from tests.support.comparison import STATEMENTS, assert_same_rows, stated_rows
+from claimdesk.statements import STATEMENTS
+from tests.support.comparison import assert_same_rows, stated_rows
 
 STATED_JOBS = [job for job in JOBS if job.__name__ in STATEMENTS]
 

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from statistics import fmean, median
 from zoneinfo import ZoneInfo
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import Binarizer
@@ -53,7 +54,9 @@ def test_new_records_are_scored_by_the_saved_models_without_a_refit(spark, wareh
     history = [("phone", "2019-01-02", 90), ("phone", None, 10), ("glove", "2019-01-11", 40), ("glove", None, 360)]
     objects = [found("2019-01-01", recovered, nature=nature) for nature, recovered, n in history for _ in range(n)]
     sent = [found("2020-06-02", nature="phone"), found(None, nature="GLOVE "), found("2020-06-02", "2020-06-03")]
-    updates = [update(number, "2020-06-04", record) for number, record in enumerate(sent)]
+    # The phone is sent twice, and the scarf's recovery supersedes an update without one that arrives last.
+    updates = [update(number, "2020-06-04", record) for number, record in enumerate([sent[0], *sent])]
+    updates.append(update(9, "2020-06-03", found("2020-06-02")))
     tables = {"found_updates": updates, "station_records": [], "county_temperatures": []}
 
     first, again = (
@@ -154,6 +157,35 @@ def test_one_burst_of_copies_does_not_skew_the_forecast(spark):
     assert [predicted for *_, predicted in rows] == pytest.approx([4] * 56, rel=0.25)
 
 
+@pytest.mark.parametrize(
+    "rate_at_age",
+    [
+        lambda age: 40 if age <= 500 else 1,
+        lambda age: 40 if age <= 9 else 1,
+        lambda age: 0 if age <= 200 else 40,
+        lambda age: 0 if age <= 9 else 40,
+        lambda age: 1500 if age == 16 else 20,
+        lambda age: 1500 if age == 2 else 20,
+    ],
+    ids=["grown long ago", "just grown", "closed long ago", "just closed", "recent burst", "burst in the last week"],
+)
+def test_the_forecast_follows_lasting_change_but_no_burst(spark, rate_at_age):
+    random, noon = np.random.default_rng(0), at(f"{FORECAST_FROM}T12:00")
+    rates = [(age, str(code), 20 if code else rate_at_age(age)) for age in range(-27, 1200) for code in range(6)]
+    days = [(noon - timedelta(age), code, int(random.poisson(rate))) for age, code, rate in rates]
+    losses = spark.createDataFrame(days, "date_and_time timestamp, station_id string, n int")
+    backtest = backtest_forecast(losses.withColumn("copy", F.explode(F.array_repeat("n", "n"))))
+    assert backtest.score <= 0.9 * backtest.baseline_score
+    recent = sum(n for time, _, n in days if 1 <= (noon - time).days <= 28)
+    assert recent / 2 <= sum(row[3] for row in rows_of(backtest.predictions)) <= recent * 2
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, small_sample, monkeypatch):
+    monkeypatch.setattr("claimdesk.models.recovery_outlook._MAX_ITERATIONS", 3)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        predict_recovery(spark, small_sample)
+
+
 def assert_margins_hold(rows: list[dict]) -> None:
     for group, number in (("station_id", "station_factor"), ("property_type", "type_rate")):
         for value in {row[group] for row in rows}:

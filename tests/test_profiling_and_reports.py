@@ -16,6 +16,7 @@ from claimdesk.reports.headline import station_recovery_rate, top_stations_by_lo
 from claimdesk.reports.loss_timing import nowcast
 from claimdesk.reports.recovery import PERCENTS, approx_delay_quantiles
 from claimdesk.sources.landing import Landing
+from claimdesk.sources.register import listed_stations
 from tests.support.comparison import rows_of, stated_rows
 from tests.support.tables import as_frame, deliver, found, loss, station
 
@@ -100,12 +101,16 @@ def test_the_nowcast_restores_days_whose_late_rows_are_still_out(spark):
 
 def test_only_a_busy_desks_silence_is_an_outage(spark):
     days = [date(2020, 1, 1) + timedelta(n) for n in range(200)]
-    active = {"busy": days[:100] + days[105:], "closed": days[:190], "quiet": days[::30]}
+    busy, closed, quiet, once = (f"000000000{number}" for number in range(4))
+    active = {busy: days[:100] + days[105:150] + days[160:], closed: days[:190], quiet: days[::30], once: days[:1]}
+    active |= {"0 ": days[150:160], "stray": days[:60]}
     objects = [found(f"{day}T12:00", station=code) for code in active for day in active[code]]
-    outages = silences(as_frame(spark, "found_objects", objects))
-    assert rows_of(outages.select("station_id", "first_day", "n_days", "ongoing")) == [
-        ("busy", days[100], 5, False),
-        ("closed", days[190], 10, True),
+    register = as_frame(spark, "station_records", map(station, (busy, closed, quiet, once)))
+    outages = silences(as_frame(spark, "found_objects", objects), listed_stations(register))
+    # After 89 telling days that were all active, n quiet ones are one of C(89 + n, n) equally likely orders.
+    assert rows_of(outages.select("station_id", "first_day", "n_days", "ongoing", "chance")) == [
+        (busy, days[100], 5, False, pytest.approx(1 / math.comb(94, 5), rel=1e-9, abs=0)),
+        (closed, days[190], 10, True, pytest.approx(1 / math.comb(99, 10), rel=1e-9, abs=0)),
     ]
 
 

@@ -79,3 +79,10 @@ def test_a_check_can_ride_along_with_a_write(spark, warehouse, caplog):
     warehouse.table("t").write(quality.observe(rows, repairs, quality.ordered_range("low", "high")))
     quality.log_observed(repairs, "t")
     assert "table t: check range repaired (observed 1)" in caplog.text
+
+
+@pytest.mark.parametrize("ids", [[], [None, None], [0, 1, -1, 32_768, 32_769, -32_768, 2**62], [0, 0, 7, 7, 7, None]])
+def test_bitmaps_count_ids_as_the_plain_checks_do(spark, ids):
+    rows = literal_frame(spark, [(value,) for value in ids], "x bigint").repartition(3)
+    plain = quality.check_report(rows, "t", [quality.non_empty(), quality.unique_key("x")])
+    assert_same_rows(quality.check_report(quality.id_buckets(rows, "x"), "t", quality.id_checks()), plain)

@@ -76,7 +76,7 @@ def test_every_file_of_a_folder_has_its_own_layout(spark, tmp_path, schema):
     assert rows_of(read_json(spark, str(tmp_path), schema, ["fields.size"])) == [(2,)] * 8 + [(3,)] * 8
 
 
-@pytest.mark.parametrize("text", [json.dumps(RECORDS)[:-5], "[\n{}\n]\n[\n{}\n]", "[{}][{}]", "{} {}", "{},{}", '["{}"]'])
+@pytest.mark.parametrize("text", [json.dumps(RECORDS)[:-5], "[\n{}]\n[\n{}]", "[{}][{}]", "{} {}", "{},{}", '["{}"]'])
 def test_json_that_cannot_be_read_whole_fails_the_read(spark, tmp_path, text):
     (tmp_path / "records.json").write_text(text)
     with pytest.raises(READ_ERRORS, match="records.json"):
