@@ -1,22 +1,27 @@
 """Scoring documents with a stupid-backoff n-gram model (Brants and others, 2007), as a join.
 
-The counts grow with the corpus, so they are never broadcast, pruned or sampled:
+The counts grow with the corpus, so they are never broadcast, cut off or sampled:
 
 1. Documents are gathered into blocks, and each block is exploded into its distinct n-grams with their counts.
 2. These are shuffled by hash. Each partition adds up its part of the count table, and joins it to the n-grams.
 3. The joined counts go back to their blocks, where each word backs off as far as it must, and documents are summed.
 
+From trigrams on, an n-gram is exploded only if both of the shorter ones in it were found elsewhere. Otherwise its
+own count elsewhere is bound to be 0, so this changes no score.
+
 There are more n-grams than words, and a Spark row for each would be many times the size of the corpus. So a row
 carries all n-grams of one block for one partition, as packed arrays. A hot n-gram is one entry per block.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from claimdesk.llm.arrays import pack, run_starts, unpack
 from claimdesk.llm.corpus import read_table
@@ -27,7 +32,12 @@ from claimdesk.scratch import materialize
 BLOCK_WORDS = 2**21
 
 _BLOCKS = "doc_ids array<bigint>, sizes binary, vocabulary binary, words binary, n_words bigint"
-_NGRAMS = "n int, part int, block bigint, counted boolean, scored boolean, hashes binary, counts binary"
+_TOTALS = "block bigint, n int, part int, totals binary"
+_SCORES = "doc_id bigint, n_words bigint, log10_score double, n_unseen bigint"
+_NGRAMS = pa.schema(
+    {"block": pa.int64(), "counted": pa.bool_(), "scored": pa.bool_()}
+    | {"n": pa.int32(), "part": pa.int32(), "hashes": pa.binary(), "counts": pa.binary()}
+)
 
 
 def score_backoff(
@@ -61,17 +71,25 @@ def score_backoff(
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = max(2 * sum(n_words.values()) // block_words, tasks)
 
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for block in (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch))):
-            yield from (list(zip(*rows)) for n in range(1, order + 1) if (rows := list(_ngram_rows(block, n, parts))))
+    def shortest_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for block in (_Block(batch[at : at + 1]) for batch in batches for at in range(len(batch))):
+            yield from (block.explode(n, parts).columns for n in (1, 2)[:order])
+
+    def longer_ngrams(n: int, block: pa.Table, totals: pa.Table) -> pa.Table:
+        return pa.table(_Block(block, totals).explode(n, parts))
 
-    def score(block: pa.Table, joined: pa.Table) -> pa.Table:
-        return _score_block(block.to_pylist()[0], joined.sort_by("part"), n_words.get(True, 0), order, backoff)
+    def score(block: pa.Table, totals: pa.Table) -> pa.Table:
+        return _Block(block, totals).scores(n_words.get(True, 0), order, backoff)
 
-    ngrams = map_batches(blocks.drop("doc_ids"), explode, _NGRAMS)
-    counts = ngrams.groupBy("n", "part").applyInArrow(_count_and_join, "block bigint, n int, part int, totals binary")
-    schema = "doc_id bigint, n_words bigint, log10_score double, n_unseen bigint"
-    scores = blocks.where("scored").groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, schema)
+    def counted(ngrams: DataFrame) -> DataFrame:
+        return ngrams.groupBy("n", "part").applyInArrow(_count_and_join, _TOTALS)
+
+    by_block, layout = blocks.groupBy("block"), from_arrow_schema(_NGRAMS)
+    known = counted(map_batches(blocks, shortest_ngrams, layout))
+    for n in range(3, order + 1):
+        ngrams = by_block.cogroup(known.groupBy("block")).applyInArrow(partial(longer_ngrams, n), layout)
+        known = known.union(counted(ngrams))
+    scores = by_block.cogroup(known.groupBy("block")).applyInArrow(score, _SCORES)
     perplexity = F.pow(10.0, -F.try_divide("log10_score", "n_words")).alias("perplexity")
     return scores.select("doc_id", "n_words", "log10_score", perplexity, "n_unseen")
 
@@ -108,22 +126,6 @@ def _block_row(ids: tuple[list, ...], sizes: tuple[np.ndarray, ...], hashes: tup
     return [[[doc_id for piece in ids for doc_id in piece]], *([pack(values)] for values in arrays), [len(words)]]
 
 
-def _block_ngrams(block: dict, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The document of each word of a block, and the first word and the hash of each n-gram."""
-    sizes = unpack(block["sizes"])
-    rows = np.arange(len(sizes), dtype=np.int32).repeat(sizes)
-    return rows, *ngram_hashes(unpack(block["vocabulary"]).view(np.uint64)[unpack(block["words"])], rows, n)
-
-
-def _ngram_rows(block: dict, n: int, parts: int) -> Iterator[tuple]:
-    """A block's distinct n-grams by partition. Partitions are ranges of hashes, which are sent as differences."""
-    hashes, counts = np.unique(_block_ngrams(block, n)[2], return_counts=True)
-    part = (hashes >> 32) * np.uint64(parts) >> 32
-    for start, stop in pairwise([*np.flatnonzero(run_starts(part)), len(hashes)]):
-        packed = pack(np.diff(hashes[start:stop], prepend=np.uint64(0))), pack(counts[start:stop])
-        yield n, int(part[start]), block["block"], block["counted"], block["scored"], *packed
-
-
 def _count_and_join(ngrams: pa.Table) -> pa.Table:
     """Add up one partition of a count table, and give each block the totals of its n-grams, in their order."""
     hashes = [np.cumsum(unpack(packed)) for packed in ngrams["hashes"].to_pylist()]
@@ -135,32 +137,74 @@ def _count_and_join(ngrams: pa.Table) -> pa.Table:
     return joined.filter(ngrams["scored"])
 
 
-def _score_block(block: dict, joined: pa.Table, training_words: int, order: int, backoff: float) -> pa.Table:
-    sizes = unpack(block["sizes"])
-    # Each order's counts, by the n-gram's first word, are the contexts of the next. The first context is the corpus.
-    contexts = (training_words - sizes * block["counted"]).repeat(sizes)
-    scores = -np.log10(contexts + 1)
-    for n in range(1, order + 1):
-        rows, first, hashes = _block_ngrams(block, n)
-        totals = [unpack(packed.as_py()) for packed, of in zip(joined["totals"], joined["n"]) if of.as_py() == n]
-        counts = np.zeros(len(rows), np.int64)
-        counts[first] = _counts_by_occurrence(hashes, totals, rows[first] if block["counted"] else None)
-        seen = np.flatnonzero(counts)
-        scores[first + n - 1] += np.log10(backoff)
-        scores[seen + n - 1] = np.log10(counts[seen] / np.maximum(contexts[seen], counts[seen]))
-        contexts = counts
-        if n == 1:
-            n_unseen = np.bincount(rows[counts == 0], minlength=len(sizes))
-    sums = np.bincount(rows, scores, len(sizes)).astype(float)
-    doc_ids = pa.array(block["doc_ids"], pa.int64())
-    return pa.table({"doc_id": doc_ids, "n_words": sizes, "log10_score": sums, "n_unseen": n_unseen})
-
-
-def _counts_by_occurrence(hashes: np.ndarray, totals: list[np.ndarray], rows: np.ndarray | None) -> np.ndarray:
-    """Spread the totals of the distinct hashes over their occurrences, less those in the same one of the ``rows``."""
-    _, entries = np.unique(hashes, return_inverse=True)
-    counts = np.concatenate([np.empty(0, np.int64), *totals])[entries]
-    if rows is not None:
-        _, pairs, own = np.unique(entries << 32 | rows, return_inverse=True, return_counts=True)
-        counts -= own[pairs]
-    return counts
+class _Block:
+    """One row of ``_blocks``, unpacked, with the totals that have been joined to its n-grams so far."""
+
+    def __init__(self, row: pa.Table | pa.RecordBatch, totals: pa.Table | None = None):
+        [self._row] = row.to_pylist()
+        self._totals = totals.sort_by("part").to_pylist() if totals else []
+        self._sizes = unpack(self._row["sizes"])
+        self._documents = np.arange(len(self._sizes), dtype=np.int32).repeat(self._sizes)
+        self._words = unpack(self._row["vocabulary"]).view(np.uint64)[unpack(self._row["words"])]
+        # By first word: whether the n-gram of the order last looked up may occur outside its document.
+        self._may_recur = np.ones(len(self._words) + 1, bool)
+
+    def explode(self, n: int, parts: int) -> pa.RecordBatch:
+        """The distinct n-grams by partition. Partitions are ranges of hashes, which are sent as differences."""
+        for shorter in range(2, n if self._row["scored"] else 0):
+            self._look_up(shorter)
+        hashes, counts = np.unique(self._ngrams(n)[1], return_counts=True)
+        part = (hashes >> 32) * np.uint64(parts) >> 32
+        rows = []
+        for start, stop in pairwise([*np.flatnonzero(run_starts(part)), len(hashes)]):
+            steps = np.diff(hashes[start:stop], prepend=np.uint64(0))
+            own = {"n": n, "part": int(part[start]), "hashes": pack(steps), "counts": pack(counts[start:stop])}
+            rows.append(self._row | own)
+        return pa.RecordBatch.from_pylist(rows, _NGRAMS)
+
+    def scores(self, training_words: int, order: int, backoff: float) -> pa.Table:
+        """Score each word at the highest order that knows it, and sum per document."""
+        if not self._row["scored"]:
+            return pa.table({})
+        # Each order's counts, by first word, are the contexts of the next. The first context is the whole corpus.
+        contexts = (training_words - self._sizes * self._row["counted"]).repeat(self._sizes)
+        scores = -np.log10(contexts + 1)
+        for n in range(1, order + 1):
+            counts = self._counts_elsewhere(n)
+            seen = np.flatnonzero(counts)
+            ends = self._documents[n - 1 :]
+            scores[n - 1 :] += np.log10(backoff) * (ends == self._documents[: len(ends)])
+            scores[seen + n - 1] = np.log10(counts[seen] / np.maximum(contexts[seen], counts[seen]))
+            contexts = counts
+            if n == 1:
+                n_unseen = np.bincount(self._documents[counts == 0], minlength=len(self._sizes))
+        sums = np.bincount(self._documents, scores, len(self._sizes)).astype(float)
+        doc_ids = pa.array(self._row["doc_ids"], pa.int64())
+        return pa.table({"doc_id": doc_ids, "n_words": self._sizes, "log10_score": sums, "n_unseen": n_unseen})
+
+    def _ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        first, hashes = ngram_hashes(self._words, self._documents, n)
+        wanted = self._may_recur[first] & self._may_recur[first + 1]
+        return first[wanted], hashes[wanted]
+
+    def _look_up(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each exploded n-gram: its first word, its number among the distinct ones, and its total."""
+        first, hashes = self._ngrams(n)
+        _, entries = np.unique(hashes, return_inverse=True)
+        totals = [unpack(part["totals"]) for part in self._totals if part["n"] == n]
+        totals = np.concatenate([np.empty(0, np.int64), *totals])[entries]
+        if n > 1:
+            self._may_recur[:] = False
+            self._may_recur[first] = totals > self._row["counted"]
+        return first, entries, totals
+
+    def _counts_elsewhere(self, n: int) -> np.ndarray:
+        """By first word: how often the n-gram was counted, apart from in its own document."""
+        first, entries, totals = self._look_up(n)
+        counts = np.zeros(len(self._words), np.int64)
+        if self._row["counted"]:
+            first, entries, totals = (values[totals > 1] for values in (first, entries, totals))
+            _, pairs, own = np.unique(entries << 32 | self._documents[first], return_inverse=True, return_counts=True)
+            totals -= own[pairs]
+        counts[first] = totals
+        return counts
