@@ -127,5 +127,5 @@ def _example(excerpt: str, random: Random) -> tuple[str, list[tuple[int, int]]]:
     head = excerpt[:cut] + before
     text = f"{head}{secret}{after}{random.choice([' ', ' ', '. ', ', '])}{excerpt[cut:]} {draw(_DECOYS)}"
     start, end = len(head), len(head) + len(secret)
-    native = {span for _, _, span in rule_matches(text) if span[1] <= start or span[0] >= end}
+    native = {(first, stop) for _, first, stop in rule_matches(text) if stop <= start or first >= end}
     return text, sorted(native | {(start, end)} if secret else native)

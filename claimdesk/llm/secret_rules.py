@@ -20,9 +20,9 @@ def may_match(texts: pa.Array) -> np.ndarray:
     return np.flatnonzero(pc.match_substring_regex(texts, "|".join(pattern for pattern, _, _ in RULES.values())))
 
 
-def rule_matches(text: str) -> Iterator[tuple[str, tuple[int, int], tuple[int, int]]]:
-    """Each kind's leftmost, non-overlapping matches that are long enough: the kind, the match, and the secret in it."""
+def rule_matches(text: str) -> Iterator[tuple[str, int, int]]:
+    """The kind, start and end of the secret in each of a rule's leftmost, non-overlapping matches, if long enough."""
     for kind, (pattern, group, fewest) in RULES.items():
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[group]) >= fewest:
-                yield kind, match.span(), match.span(group)
+                yield kind, *match.span(group)

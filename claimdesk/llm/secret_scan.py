@@ -58,7 +58,7 @@ def fit_tagger(examples: DataFrame, most_examples: int = 20_000, seed: int = 0)
 def find_secrets(documents: DataFrame, tagger: ChainModel) -> DataFrame:
     """Add ``secrets``: spans (``kind``, ``start``, ``end``) in code points, ordered by start, then by kind.
 
-    Every match of a rule is listed, an assignment together with its name. The tagger adds those of its spans that
+    Every match of a rule is listed, of an assignment just the value. The tagger adds those of its spans that
     lie within none of them. A null or empty text has no spans, and ids play no part. Nothing is shuffled, and an
     earlier ``secrets`` is replaced.
     """
@@ -67,7 +67,7 @@ def find_secrets(documents: DataFrame, tagger: ChainModel) -> DataFrame:
     def scan(texts: pa.Array) -> list[list]:
         spans = [[] for _ in range(len(texts))]
         for row in may_match(texts):
-            spans[row] = [(kind, *match) for kind, match, _ in rule_matches(texts[row].as_py())]
+            spans[row] = list(rule_matches(texts[row].as_py()))
         for row, start, end in zip(*_tagged_spans(texts, shared.value)):
             spans[row].append((TAGGED, start, end))
         return [[_in_order(found) for found in spans]]

@@ -16,8 +16,8 @@ from tests.llm.support import bag, corpus, frame, odd_documents, sample_rows
 
 SIZES = np.array([4, 0, 1, 6])
 RULE_CASES = {
-    f'é😀 Token = "{"a1" * 20}"': "assign:3:52,hex:12:52",
-    "APIKEY':12345678 passwd=1234567": "assign:0:16",
+    f'é😀 Token = "{"a1" * 20}"': "assign:12:52,hex:12:52",
+    "APIKEY':12345678 passwd=1234567": "assign:8:16",
     "token:token:abcdefgh toKen=abcdefgh": "",
     f"AKIA{'Z' * 11} xAKIA{'Z' * 12}": "access:17:33",
     f"{'f' * 31} g{'f' * 32}": "hex:33:65",
@@ -77,7 +77,8 @@ def test_the_tagger_finds_unseen_secrets_that_no_rule_knows(spark, tagger, mediu
     random, rows, planted = Random(5), [], []
     settings = ["{}", "Authorization: Bearer {}", "the passphrase is {}", "https://ann:{}@db.test/x", "X-Key: {}"]
     for doc_id, text in sample_rows(medium_sample)[500:800]:
-        secret = random.choice(["", "ghp_", "sk-"]) + "".join(random.choices(string.ascii_letters + string.digits, k=34))
+        body = "".join(random.choices(string.ascii_letters + string.digits, k=34))
+        secret = random.choice(["", "ghp_", "sk-"]) + body
         rows.append((doc_id, f"{text[:300]} {random.choice(settings).format(secret)} {text[300:]}"))
         planted.append((doc_id, rows[-1][1].index(secret), rows[-1][1].index(secret) + len(secret)))
     spans = find_secrets(frame(spark, rows), tagger).selectExpr("doc_id", "inline(secrets)").where("kind = 'tagged'")
@@ -86,9 +87,10 @@ def test_the_tagger_finds_unseen_secrets_that_no_rule_knows(spark, tagger, mediu
 
 
 def test_redaction_past_a_clashing_column(spark, tagger):
-    documents = frame(spark, [(1, f'la token = "{"9c0e" * 10}" de +1 (555) 555-0100'), (2, None)], clashing=("secrets",))
+    rows = [(1, f'la token = "{"9c0e" * 10}" de +1 (555) 555-0100'), (2, None)]
+    documents = frame(spark, rows, clashing=("secrets",))
     cleaned = redact(find_secrets(documents, tagger), "#").select("doc_id", "text")
-    assert bag(cleaned) == [(1, 'la #" de +1 (555) 555-0100'), (2, "")]
+    assert bag(cleaned) == [(1, 'la token = "#" de +1 (555) 555-0100'), (2, "")]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["empty", "no text"])
