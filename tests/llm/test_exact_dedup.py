@@ -6,7 +6,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from claimdesk.filesystem import FileSystem
 from claimdesk.llm.exact_dedup import CopyTracker, find_exact_copies
@@ -34,7 +33,7 @@ def test_an_empty_table_has_no_groups(spark, tmp_path):
 def test_colliding_digests_stay_apart_across_a_stop_and_a_restart(spark, tmp_path, monkeypatch):
     source = tmp_path / "in [1] %20"
     source.mkdir()
-    tracker = CopyTracker(spark, str(source), str(tmp_path / "kept"), lambda text: F.left(text, F.lit(1)).cast("binary"))
+    tracker = CopyTracker(spark, str(source), str(tmp_path / "kept"), lambda text: text.substr(1, 1).cast("binary"))
     early, late = [(5, "ab"), (6, "ac"), (7, "ab"), (8, "b")], [(1, "ac"), (9, "ab"), (2, "ad"), (3, "b"), (4, "c")]
     pq.write_table(table("documents", early).append_column("digest", pa.array(["mine"] * 4)), source / "z.parquet")
     tracker.catch_up()

@@ -48,7 +48,7 @@ def test_bands_reach_the_recall_that_they_promise():
     banding = Banding.for_recall(0.8, 0.999, 144)
     assert banding == Banding(23, 6) and banding.chance(0.3) < 0.02
     pools, starts = random_keys(1, 5000 * 50).reshape(-1, 50), np.arange(5000) * 45
-    agree = banding.band_hashes(pools[:, :45].ravel(), starts, 0) == banding.band_hashes(pools[:, 5:].ravel(), starts, 0)
+    agree = np.equal(*(banding.band_hashes(sets.ravel(), starts, 0) for sets in (pools[:, :45], pools[:, 5:])))
     assert agree.mean() == pytest.approx(0.8**6, abs=0.01) and agree.any(axis=1).mean() > 0.997
 
 

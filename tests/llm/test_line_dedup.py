@@ -33,10 +33,11 @@ def test_order_common_prefixes_and_matches_across_small_blocks(spark):
     first = {suffix: position for position, suffix in reversed(suffixes.items())}
     ordered = sorted(first)
     lcps = [len(commonprefix(pair)) for pair in zip([(), *ordered], ordered)]
-    assert sorted(array.common_prefixes().collect()) == list(zip(range(1, len(first) + 1), map(first.get, ordered), lcps))
+    entries = sorted(array.common_prefixes().collect())
+    assert entries == list(zip(range(1, len(first) + 1), map(first.get, ordered), lcps))
     longest = {
-        position: max((len(commonprefix([suffix, suffixes[other]])) for other in suffixes if other < position), default=0)
-        for suffix, position in first.items()
+        at: max((len(commonprefix([suffix, suffixes[other]])) for other in suffixes if other < at), default=0)
+        for suffix, at in first.items()
     }
     assert dict(array.earlier_matches(block_entries=40).collect()) == longest
 
@@ -51,7 +52,8 @@ def test_deletions_equal_brute_force(spark, small_sample, tmp_path):
 
 def test_odd_rows_thresholds_and_clashing_columns(spark):
     enough, too_short = "a" * 49 + "\n" + "b" * 50, "c" * 49 + "\n" + "d" * 49
-    rows = [(1, f"{enough}\none\n{too_short}"), (2, f"{too_short}\ntwo\n{enough}"), (3, prose(904, 30)), *odd_documents()]
+    rows = [(1, f"{enough}\none\n{too_short}"), (2, f"{too_short}\ntwo\n{enough}"), (3, prose(904, 30))]
+    rows += odd_documents()
     result = delete_repeated_runs(frame(spark, rows, clashing=("deleted_runs", "n_lines", "doc", "line"))).collect()
 
     # Document 3 repeats one without an id, and both rows of 9008 repeat 9007.

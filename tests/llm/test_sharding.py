@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from claimdesk.llm.__main__ import main
 from claimdesk.llm.sharding import FeistelPermutation, assign_shards, shard_documents, write_shards
 from tests.llm.support import bag, corpus, frame, odd_documents, prose
 
@@ -48,3 +49,9 @@ def test_files_hold_the_rows_that_the_permutation_names(spark, tmp_path):
         files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
         stored = [number for file in files for number in pq.ParquetFile(file).read()["row_number"].to_pylist()]
         assert stored == list(FeistelPermutation(len(ROWS), 4).backward(np.arange(shard, len(ROWS), 3)))
+
+
+def test_the_command_line_passes_a_jobs_options(spark, tmp_path):
+    folder, output = corpus(tmp_path, documents=ROWS[:9]), str(tmp_path / "manifest")
+    main(["shard-documents", "--corpus", folder, "--output", output, "--shards", "2"])
+    assert bag(spark.read.parquet(output).groupBy("shard").count()) == [(0, 5), (1, 4)]
