@@ -211,11 +211,12 @@ def _add_source_options(command: argparse.ArgumentParser) -> None:
 
 def _add_extension_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--fractions", action="store_true", help="accept times with fractions of a second")
+    command.add_argument("--non-finite", action="store_true", help="accept NaN and Infinity as temperatures")
     command.add_argument("--line-breaks", action="store_true", help="accept line breaks in quoted fields")
 
 
 def _extensions(options: argparse.Namespace) -> Extensions:
-    return Extensions(options.fractions, options.line_breaks)
+    return Extensions(options.fractions, options.non_finite, options.line_breaks)
 
 
 def _source_names(options: argparse.Namespace) -> dict[str, str]:

@@ -8,15 +8,15 @@ JSON_SPACE = " \t\r\n"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def json_records(text: Column | str) -> Column:
+def json_records(body: Column) -> Column:
     """The text of each object in a JSON array of objects, or of a single object. Anything else gives null.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed in a frame that ends
-    with a mark derived from the text. It is whole only if the parser meets that mark straight after it.
+    ``body`` must have no ``JSON_SPACE`` in front. Spark's parser stops after the first value and ignores what
+    follows. So the text is parsed in a frame that ends with a mark derived from the text. It is whole only if the
+    parser meets that mark straight after it.
     """
-    body = F.btrim(text, F.lit(JSON_SPACE))
     is_array = body.startswith("[")
-    mark = F.concat(F.lit('{"mark":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    mark = F.concat(F.lit('{"mark":'), F.xxhash64(body).cast("string"), F.lit("}"))
     array = F.when(is_array, body).otherwise(F.concat(F.lit("["), body, F.lit("]")))
     framed = F.concat(F.lit("["), array, F.lit(",["), mark, F.lit("]]"))
     # Read as text, an object can't be told from a string that spells one. This second reading skips all members.

@@ -40,9 +40,9 @@ def parse_date(text: Column | str) -> Column:
     return _parse(text, _DATE, "date")
 
 
-def parse_float(text: Column | str) -> Column:
-    """Read a number with a decimal point. Words and decimal commas give null."""
-    return _parse(text, _NUMBER, "float")
+def parse_float(text: Column | str, non_finite: bool = False) -> Column:
+    """Read a number with a decimal point, or on request NaN or an infinity. Words and decimal commas give null."""
+    return _parse(text, _NUMBER + ("|NaN|-?Infinity" if non_finite else ""), "float")
 
 
 def parse_int(text: Column | str) -> Column:

@@ -17,12 +17,12 @@ def with_records(files: DataFrame, text: str = "file_text") -> DataFrame:
 
     A readable file is wholly either a JSON array of objects, indented or not, or one object per line.
     """
-    body = F.btrim(text, F.lit(JSON_SPACE))
+    trimmed, body = with_computed(files, {"body": F.btrim(text, F.lit(JSON_SPACE))}), F.col("body")
     lines = F.array_remove(F.transform(F.split(body, "\n"), lambda line: F.btrim(line, F.lit(JSON_SPACE))), "")
     # Flattening gives null if any line does.
     by_line = F.flatten(F.transform(lines, lambda line: F.when(line.startswith("{"), json_records(line))))
-    records = F.when(body.startswith("["), json_records(text)).when(body != "", by_line)
-    return with_computed(files, {"records": records}).drop(text)
+    records = F.when(body.startswith("["), json_records(body)).when(body != "", by_line)
+    return with_computed(trimmed, {"records": records}).drop(text, "body")
 
 
 def station_rows(files: DataFrame, warehouse: Warehouse) -> DataFrame:

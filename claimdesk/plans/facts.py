@@ -16,6 +16,9 @@ from claimdesk.session import task_count
 from claimdesk.sinks.warehouse import Mode, Staged, Table, Warehouse, as_partitioned
 from claimdesk.sources.landing import Landing
 
+# A range is not worth a task of its own below this size.
+_FEWEST_ROWS = 10_000
+
 
 def loss_facts(
     losses: DataFrame, stations: DataFrame, readings: DataFrame, first_id: int = 0, keep: Sequence[str] = ()
@@ -64,7 +67,10 @@ def stage_by_time(table: Table, facts: DataFrame, n_rows: int) -> Staged:
     A backfill then has to rewrite only the files around the days that it changes.
     """
     order = [*table.partition_by, "date_and_time", LOSS_FACT.key]
-    in_ranges = as_partitioned(facts, table.partition_by).repartitionByRange(task_count(table.spark, n_rows), *order)
+    cores = table.spark.sparkContext.defaultParallelism
+    # Most folders fall in the few ranges of the quiet stations, and a small write costs per folder.
+    tasks = max(task_count(table.spark, n_rows), min(n_rows // _FEWEST_ROWS, 4 * cores))
+    in_ranges = as_partitioned(facts, table.partition_by).repartitionByRange(tasks, *order)
     return table.stage(in_ranges, rebalance=False)
 
 

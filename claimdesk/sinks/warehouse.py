@@ -227,7 +227,7 @@ class Table:
         return self._description().get("version", 0)
 
     def _pending_commit(self) -> dict:
-        return self._files.read_json(f"{self._pending}/commit.json")
+        return {"retired": []} | self._files.read_json(f"{self._pending}/commit.json")
 
     def _description(self) -> dict:
         for folder in (f"{self._pending}/new", self.folder):

@@ -18,12 +18,13 @@ _WHOLE_LINES = {"sep": "\uffff", "quote": ""}
 
 @dataclass(frozen=True)
 class Extensions:
-    """What files may hold beyond the feeds' layout: split seconds, and line breaks in quoted fields.
+    """What files may hold beyond the layout: split seconds, NaN and infinities, and line breaks in quoted fields.
 
     A file with line breaks has to be read by one task, so a large feed must then come in many.
     """
 
     fractions: bool = False
+    non_finite: bool = False
     line_breaks: bool = False
 
 
@@ -37,15 +38,15 @@ class Field:
     required: bool = False
     default: str | None = None
 
-    def value(self, text: str, fractions: bool = False) -> Column:
+    def value(self, text: str, allow: Extensions = Extensions()) -> Column:
         """The typed value in a column of unquoted texts; null where it is unreadable."""
         match self.data_type:
             case TimestampType():
-                return parsing.parse_instant(text, fractions)
+                return parsing.parse_instant(text, allow.fractions)
             case DateType():
                 return parsing.parse_date(text)
             case FloatType():
-                return parsing.parse_float(text)
+                return parsing.parse_float(text, allow.non_finite)
         return F.col(text)
 
 
@@ -92,11 +93,11 @@ class Feed:
             message = F.concat(F.lit("A quoted field has a line break or no end in "), "_metadata.file_path")
             line = F.when(parsing.ends_inside_quotes("line", SEPARATOR), F.raise_error(message))
             texts = with_field_texts(lines.select(line.otherwise(F.col("line")).alias("line_text")))
-        return self.typed(texts, fill=fill, fractions=allow.fractions)
+        return self.typed(texts, fill=fill, allow=allow)
 
-    def typed(self, texts: DataFrame, *keep: str, fill: bool = True, fractions: bool = False) -> DataFrame:
+    def typed(self, texts: DataFrame, *keep: str, fill: bool = True, allow: Extensions = Extensions()) -> DataFrame:
         """Turn the ``FIELD_TEXTS`` into the feed's columns. An unreadable field is null and its row stays."""
-        values = (field.value(text, fractions).alias(field.name) for field, text in zip(self.fields, FIELD_TEXTS))
+        values = (field.value(text, allow).alias(field.name) for field, text in zip(self.fields, FIELD_TEXTS))
         rows = texts.select(*keep, *values)
         return rows.fillna(self.defaults) if fill and self.defaults else rows
 

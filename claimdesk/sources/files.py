@@ -76,22 +76,25 @@ def read_json(
     Each file has its own layout: a record or an array of them on every line, or else one that spans lines. A file
     gives all its records or fails the read. Without a schema Spark infers one, which costs a pass.
     """
-    file, text = F.col("_metadata.file_path"), F.btrim("value", F.lit(JSON_SPACE + "\ufeff"))
+    file, text = F.col("file"), F.col("text")
+
+    def documents(whole: bool) -> DataFrame:
+        raw = spark.read.text(path, wholetext=whole).withColumn("file", F.col("_metadata.file_path"))
+        return with_computed(raw, {"text": F.btrim("value", F.lit(JSON_SPACE + "\ufeff"))}).where(text != "")
+
     # In a value that spans lines, some line starts or ends otherwise than a whole record or array would.
-    fragments = spark.read.text(path).where((text != "") & ~text.like("{%}") & ~text.like("[%]"))
-    spanning = [name for (name,) in fragments.select(file).distinct().collect()]
-    layouts = {False: ~file.isin(spanning)} | ({True: file.isin(spanning)} if spanning else {})
+    lines = documents(whole=False)
+    is_whole = (text.startswith("{") & text.endswith("}")) | (text.startswith("[") & text.endswith("]"))
+    spanning = [name for (name,) in lines.where(~is_whole).select(file).distinct().collect()]
+    layouts = {False: lines.where(~file.isin(spanning))}
+    if spanning:
+        layouts[True] = documents(whole=True).where(file.isin(spanning))
     if schema is None:
         inferred = union_all(spark.read.json(path, multiLine=whole, mode="DROPMALFORMED") for whole in layouts)
         schema = inferred.schema
 
     refusal = F.raise_error(F.concat(F.lit("Not wholly JSON records: "), file))
-    texts = union_all(
-        spark.read.text(path, wholetext=whole)
-        .where(has_layout & (text != ""))
-        .select(F.explode(F.coalesce(json_records(text), refusal)).alias("text"))
-        for whole, has_layout in layouts.items()
-    )
+    texts = union_all(layouts.values()).select(F.explode(F.coalesce(json_records(text), refusal)).alias("text"))
     records = with_computed(texts, {"record": F.from_json("text", schema, {"mode": "FAILFAST"})}).select("record.*")
     return _filled(records.select(*(F.expr(c) if isinstance(c, str) else c for c in select)), fill)
 

@@ -7,6 +7,7 @@ import pytest
 from claimdesk.cli import main
 from claimdesk.jobs import JOBS
 from claimdesk.plans.tables import LOSS_FACT
+from claimdesk.sinks.versions import VersionStore
 from tests.support.comparison import assert_same_rows, stated_rows
 from tests.support.source_files import source_files
 from tests.support.tables import data_files, deliver, found, loss, station
@@ -59,7 +60,7 @@ def test_a_daily_schedule(spark, run, warehouse, tmp_path):
     assert run("compact-table", "--warehouse", warehouse.folder) == 0
     assert (facts.read().count(), len(data_files(facts.folder))) == (2, 1)
     assert run("refresh-daily-dashboard", *folders) == 0
-    assert warehouse.table("daily_dashboard").read().count() == 2
+    assert VersionStore(warehouse, "daily_dashboard").open()["daily_dashboard"].count() == 2
 
 
 def test_a_preview_can_be_printed_uncut(run, tmp_path, capsys):
