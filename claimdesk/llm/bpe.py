@@ -1,28 +1,28 @@
 """Byte-level BPE encoding and decoding, from a published vocabulary file.
 
-A text is split into words, and each word's bytes are merged pair by pair, the pair of lowest rank first. The
-vocabulary has a fixed size and is broadcast. Nothing is shuffled.
+A text is split into words, and each distinct word's bytes are merged pair by pair, the pair of lowest rank first.
+The vocabulary has a fixed size and is broadcast. Nothing is shuffled.
 """
 
 import heapq
 import json
 import os
 import re
-import struct
 import sys
-from dataclasses import dataclass, fields
-from functools import cache, cached_property
-from hashlib import sha256
-from itertools import groupby, pairwise
+from dataclasses import dataclass
+from functools import cache
+from itertools import pairwise
 from pathlib import Path
-from weakref import proxy
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
+from claimdesk.llm.arrays import offsets_of, run_starts
 from claimdesk.llm.corpus import read_table
 from claimdesk.llm.tasks import ship_library, with_text_results
 
@@ -36,20 +36,24 @@ _CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
 _BASIC_PLANE = 2**16
 _BEYOND_BASIC_PLANE = re.compile(f"[{chr(_BASIC_PLANE)}-{chr(sys.maxunicode)}]")
 
-_NO_MERGE = 2**31
-_SHORT_WORD_BYTES = 128
-_CACHED_WORDS = 300_000
+# The part that stands at both ends of a word, and the rank of a pair that doesn't merge.
+_EDGE, _NO_MERGE = -1, 2**31 - 1
+_SHORT_WORD_BYTES = 256
+
+# A word is merged once per piece of this much text, however often it occurs there.
+_PIECE_BYTES = 2**22
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The tokens' bytes by id, the rank of each pair of ids that merges, and the id that each rank gives."""
+    """The tokens' bytes by id, and by rank the ``pairs`` of ids that merge and the ids that they give."""
 
     tokens: pa.Array
-    byte_ids: list[int]
-    ranks: dict[tuple[int, int], int]
-    merged_ids: list[int]
+    byte_ids: np.ndarray
+    pairs: pd.Index
+    merged_ids: np.ndarray
     added_ids: dict[str, int]
+    added_tokens: re.Pattern
     basic_words: re.Pattern
     any_words: re.Pattern
 
@@ -70,26 +74,32 @@ class Vocabulary:
             token_id: bytes(map(alphabet.get, token)) if alphabet.keys() >= set(token) else token.encode()
             for token, token_id in (ids | added_ids).items()
         }
+        longest_first = "|".join(map(re.escape, sorted(added_ids, key=len, reverse=True)))
         return cls(
             tokens=pa.array(map(contents.get, range(max(contents) + 1)), pa.binary()),
-            byte_ids=[ids[letter] for letter in sorted(alphabet, key=alphabet.get)],
-            ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
-            merged_ids=[ids[left + right] for left, right in merges],
+            byte_ids=np.array([ids[letter] for letter in sorted(alphabet, key=alphabet.get)], np.int32),
+            pairs=pd.Index([ids[left] << 32 | ids[right] for left, right in merges], dtype=np.int64),
+            merged_ids=np.array([ids[left + right] for left, right in merges], np.int32),
             added_ids=added_ids,
+            added_tokens=re.compile(f"({longest_first or '(?!)'})"),
             basic_words=_word_pattern(_BASIC_PLANE),
             any_words=_word_pattern(sys.maxunicode + 1),
         )
 
-    def __getstate__(self) -> dict:
-        """Each process builds its own caches."""
-        return {field.name: getattr(self, field.name) for field in fields(self)}
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Where a text spells out a special token, it gets that token's id."""
-        packed = pa.array(map(self._packed_ids, texts.to_pylist()), pa.binary(), size=len(texts))
-        _, offsets, data = packed.buffers()
-        offsets = pc.divide(pa.Array.from_buffers(pa.int32(), len(texts) + 1, [None, offsets]), 4)
-        return pa.ListArray.from_arrays(offsets, pa.Array.from_buffers(pa.int32(), offsets[-1].as_py(), [None, data]))
+        split = pa.array(map(self._words_of, texts.to_pylist()), pa.list_(pa.string()))
+        occurrences = split.flatten().dictionary_encode()
+        words = occurrences.dictionary
+        is_added = np.asarray(pc.is_in(words, pa.array(self.added_ids, pa.string())))
+        is_rare = is_added | (pc.binary_length(words).to_numpy() > _SHORT_WORD_BYTES)
+        rare = [
+            [self.added_ids[word]] if word in self.added_ids else self.merge_long(word.encode())
+            for word in words.filter(is_rare).to_pylist()
+        ]
+        merged = pa.concat_arrays([self.merge_short(words.filter(~is_rare)), pa.array(rare, pa.list_(pa.int32()))])
+        ids = merged.take(np.argsort(np.argsort(is_rare, kind="stable"))[occurrences.indices.to_numpy()])
+        return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD."""
@@ -100,79 +110,70 @@ class Vocabulary:
         joined = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), parts), b"")
         return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
-    def merge_short(self, word: bytes) -> list[int]:
-        """Merge a word's bytes with a contiguous rank array.
+    def merge_short(self, words: pa.Array) -> pa.ListArray:
+        """Merge the bytes of many words at once, each in a contiguous rank array.
 
-        ``ranks[i]`` belongs to the boundary between parts ``i`` and ``i + 1``. Each step scans for the least
-        rank, deletes that boundary and refreshes the ranks on either side of it.
+        A word is a row of ``parts``, and the same row of ``ranks`` has the rank of each boundary between them. A
+        step scans every row for its least rank, deletes that boundary and refreshes the ranks on either side of it.
+        All rows thus shrink together. A word joins them when they are down to its size, and leaves when it is done.
         """
-        rank_of = self.ranks.get
-        parts = [self.byte_ids[byte] for byte in word]
-        ranks = [rank_of(pair, _NO_MERGE) for pair in pairwise(parts)]
-        while ranks and (least := min(ranks)) != _NO_MERGE:
-            at = ranks.index(least)
-            merged = parts[at] = self.merged_ids[least]
-            del parts[at + 1], ranks[at]
-            if at > 0:
-                ranks[at - 1] = rank_of((parts[at - 1], merged), _NO_MERGE)
-            if at < len(ranks):
-                ranks[at] = rank_of((merged, parts[at + 1]), _NO_MERGE)
-        return parts
+        sizes = pc.binary_length(words).to_numpy()
+        starts, longest = offsets_of(sizes), sizes.max(initial=1)
+        unmerged = self.byte_ids[np.frombuffer("".join(words.to_pylist()).encode(), np.uint8)]
+        numbers, parts, ranks = np.empty(0, int), *(np.empty((0, longest + more), np.int32) for more in (2, 1))
+        finished = []
+        for size in range(longest, 0, -1):
+            joining = np.flatnonzero(sizes == size)
+            fresh = np.pad(unmerged[starts[joining, None] + np.arange(size)], [(0, 0), (1, 1)], constant_values=_EDGE)
+            numbers, parts = np.append(numbers, joining), np.vstack([parts, fresh])
+            ranks = np.vstack([ranks, self._ranks_of(fresh[:, :-1], fresh[:, 1:])])
+
+            at = ranks.argmin(axis=1)
+            least = ranks[np.arange(len(at)), at]
+            is_done = least == _NO_MERGE
+            finished.append((numbers[is_done], np.full(is_done.sum(), size), parts[is_done, 1:-1].ravel()))
+            numbers, parts, ranks, at, least = (values[~is_done] for values in (numbers, parts, ranks, at, least))
+
+            rows, stays = np.arange(len(at)), np.arange(size + 2) != at[:, None]
+            parts, ranks = parts[stays].reshape(-1, size + 1), ranks[stays[:, :-1]].reshape(-1, size)
+            parts[rows, at] = self.merged_ids[least]
+            for boundary in (at - 1, at):
+                ranks[rows, boundary] = self._ranks_of(parts[rows, boundary], parts[rows, boundary + 1])
+
+        numbers, counts, ids = map(np.concatenate, zip(*finished))
+        return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), ids).take(np.argsort(numbers))
 
     def merge_long(self, word: bytes) -> list[int]:
-        """The same merges from a heap, for words so long that scanning would take quadratic time."""
-        parts = [None, *(self.byte_ids[byte] for byte in word), None]
-        before, after = list(range(-1, len(parts))), list(range(1, len(parts) + 1))
-        heap = sorted((self.ranks[pair], at) for at, pair in enumerate(pairwise(parts)) if pair in self.ranks)
+        """The same merges from a heap, for a word so long that scanning would take quadratic time."""
+        parts = [_EDGE, *self.byte_ids[list(word)].tolist(), _EDGE]
+        before, after, heap = list(range(-1, len(parts))), list(range(1, len(parts) + 1)), []
+
+        def offer(left: int) -> None:
+            if (pair := parts[left] << 32 | parts[after[left]]) in self.pairs:
+                heapq.heappush(heap, (self.pairs.get_loc(pair), left, pair))
+
+        for at in range(1, len(word)):
+            offer(at)
         while heap:
-            rank, at = heapq.heappop(heap)
+            rank, at, pair = heapq.heappop(heap)
             gone = after[at]
-            if self.ranks.get((parts[at], parts[gone])) != rank:
-                continue
-            parts[at], parts[gone] = self.merged_ids[rank], None
-            after[at], before[after[gone]] = after[gone], at
-            for left in (before[at], at):
-                if (pair := (parts[left], parts[after[left]])) in self.ranks:
-                    heapq.heappush(heap, (self.ranks[pair], left))
-        return [part for part in parts if part is not None]
-
-    def _packed_ids(self, text: str) -> bytes:
-        words = self.any_words if _BEYOND_BASIC_PLANE.search(text) else self.basic_words
-        packed = []
-        for number, stretch in enumerate(self._added_tokens.split(text)):
-            if number % 2:
-                packed.append(struct.pack("<I", self.added_ids[stretch]))
-            else:
-                packed.extend(map(self._known_words.__getitem__, words.findall(stretch)))
-        return b"".join(packed)
-
-    @cached_property
-    def _added_tokens(self) -> re.Pattern:
-        choices = "|".join(map(re.escape, sorted(self.added_ids, key=len, reverse=True)))
-        return re.compile(f"({choices or '(?!)'})")
-
-    @cached_property
-    def _known_words(self) -> "_WordCache":
-        return _WordCache(self)
-
-
-class _WordCache(dict):
-    """The packed ids of recent short words. It starts afresh when it is full."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self._vocabulary = proxy(vocabulary)
-
-    def __missing__(self, word: str) -> bytes:
-        data = word.encode()
-        is_short = len(data) <= _SHORT_WORD_BYTES
-        ids = self._vocabulary.merge_short(data) if is_short else self._vocabulary.merge_long(data)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if is_short:
-            if len(self) >= _CACHED_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
+            if parts[at] << 32 | parts[gone] == pair:
+                parts[at], parts[gone] = int(self.merged_ids[rank]), _EDGE
+                after[at], before[after[gone]] = after[gone], at
+                offer(before[at])
+                offer(at)
+        return [part for part in parts if part != _EDGE]
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        ranks = self.pairs.get_indexer((left.astype(np.int64) << 32 | right).ravel())
+        return np.where(ranks < 0, _NO_MERGE, ranks).astype(np.int32).reshape(left.shape)
+
+    def _words_of(self, text: str) -> list[str]:
+        pattern = self.any_words if _BEYOND_BASIC_PLANE.search(text) else self.basic_words
+        words = []
+        for number, stretch in enumerate(self.added_tokens.split(text)):
+            words += [stretch] if number % 2 else pattern.findall(stretch)
+        return words
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -181,7 +182,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Rows are independent, so null and repeated ids don't matter. An earlier ``token_ids`` is replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
-    return with_text_results(documents, lambda texts: [shared.value.encode(texts)], "token_ids array<int>")
+    schema = "token_ids array<int>"
+    return with_text_results(documents, lambda texts: [shared.value.encode(texts)], schema, piece_bytes=_PIECE_BYTES)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids: Column | str = "token_ids") -> DataFrame:
@@ -196,25 +198,34 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids: Column | str = "token_i
     return rows.withColumn("decoded", decoded(ids))
 
 
-def tokenize_documents(spark: SparkSession, corpus_dir: str, vocabulary_path: str | None = None) -> DataFrame:
-    """Encode and decode every document, and report its number of tokens with the SHA-256 of both results.
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """Add both ``token_ids`` and ``decoded``, as ``encode`` and then ``decode`` would, but in one call to Python.
 
-    Ids are hashed as little-endian 32-bit integers. All steps run in one call, so the ids stay in the worker.
+    With ``packed``, a text's ids come as one string of little-endian 32-bit integers, the form that trainers read.
     """
-    shared = spark.sparkContext.broadcast(Vocabulary.load(vocabulary_path))
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def round_trip(texts: pa.Array) -> list:
+    def there_and_back(texts: pa.Array) -> list:
         ids = shared.value.encode(texts)
-        flat = ids.values.to_numpy().astype("<u4")
-        return [
-            ids.value_lengths(),
-            [sha256(flat[start:stop]).hexdigest() for start, stop in pairwise(ids.offsets.to_pylist())],
-            [sha256(text.as_buffer()).hexdigest() for text in shared.value.decode(ids)],
-        ]
+        return [_packed(ids) if packed else ids, shared.value.decode(ids)]
+
+    schema = f"token_ids {'binary' if packed else 'array<int>'}, decoded string"
+    return with_text_results(documents, there_and_back, schema, piece_bytes=_PIECE_BYTES)
+
+
+def tokenize_documents(spark: SparkSession, corpus_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Encode and decode every document, and report its number of tokens with the SHA-256 of both results."""
+    return round_trip(read_table(spark, corpus_dir), Vocabulary.load(vocabulary_path), packed=True).select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
 
-    documents = read_table(spark, corpus_dir).select("doc_id", "text")
-    schema = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
-    return with_text_results(documents, round_trip, schema).drop("text")
+def _packed(ids: pa.ListArray) -> list[bytes]:
+    flat = ids.values.to_numpy().astype("<u4")
+    return [flat[start:stop].tobytes() for start, stop in pairwise(ids.offsets.to_pylist())]
 
 
 @cache
@@ -223,12 +234,14 @@ def _word_pattern(code_points: int) -> re.Pattern:
 
     Regex engines follow different versions of Unicode, so the classes are taken from that of the file's library.
     """
-    characters = "".join(chr(point) for point in range(code_points) if not 0xD800 <= point < 0xE000)
+    characters = np.arange(code_points, dtype="<u4").tobytes().decode("utf-32-le", errors="ignore")
 
     def ranges(character_class: str) -> str:
-        members = normalizers.Replace(Regex(f"[^{character_class}]+"), "").normalize_str(characters)
-        runs = [list(run) for _, run in groupby(enumerate(members), lambda member: ord(member[1]) - member[0])]
-        return "".join(f"{run[0][1]}-{run[-1][1]}" for run in runs)
+        members = normalizers.Replace(Regex(f"[^{character_class}]+"), "")
+        kept = "".join(members.normalize_str(characters[at : at + 4096]) for at in range(0, len(characters), 4096))
+        opens = run_starts(np.frombuffer(kept.encode("utf-32-le"), "<u4") - np.arange(len(kept)))
+        ends = zip(np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1)))
+        return "".join(f"{kept[first]}-{kept[last]}" for first, last in ends)
 
     return re.compile(_WORDS.format_map({name: ranges(members) for name, members in _CLASSES.items()}))
 

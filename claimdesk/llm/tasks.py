@@ -19,7 +19,7 @@ import claimdesk
 from claimdesk.filesystem import FileSystem
 from claimdesk.llm.corpus import unused_name, whole_text
 from claimdesk.operators.frames import with_computed
-from claimdesk.scratch import scratch_folder
+from claimdesk.scratch import scratch_folder, unique_name
 
 # The working arrays for this much text stay in the processor's cache.
 _PIECE_BYTES = 2**19
@@ -37,7 +37,7 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for file in package.rglob("*.py"):
             archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/claimdesk-tasks.zip"
+    path = f"{scratch_folder(spark, 'code')}/claimdesk-{unique_name()}.zip"
     FileSystem(spark, path).write_bytes(path, content.getvalue())
     context.addPyFile(path)
     _supplied_contexts.add(context)
@@ -48,26 +48,29 @@ def valid_text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
-def pieces(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch of texts into runs of about half a megabyte. No text is cut."""
+def pieces(texts: pa.Array, piece_bytes: int = _PIECE_BYTES) -> Iterator[slice]:
+    """Cut a batch of texts into runs of about ``piece_bytes``. No text is cut."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + _ROW_BYTES)
-    cuts = np.flatnonzero(np.diff(ends // _PIECE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // piece_bytes)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
-def with_text_results(documents: DataFrame, compute: Callable[..., Sequence], schema: str, *more: Column) -> DataFrame:
+def with_text_results(
+    documents: DataFrame, compute: Callable[..., Sequence], schema: str, *more: Column, piece_bytes: int = _PIECE_BYTES
+) -> DataFrame:
     """Add the columns of ``schema`` at no shuffle. ``compute(texts, *more)`` returns one array for each of them."""
     ship_library(documents.sparkSession)
     result_type = StructType.fromDDL(schema)
     layout = to_arrow_schema(result_type)
 
     @F.arrow_udf(result_type)
-    def in_pieces(*columns: pa.Array) -> pa.Array:
-        results = (compute(*(column[piece] for column in columns)) for piece in pieces(columns[0]))
-        return pa.concat_arrays([_batch(result, layout).to_struct_array() for result in results])
+    def in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for inputs in batches:
+            for piece in pieces(inputs.field(0), piece_bytes):
+                yield _batch(compute(*inputs[piece].flatten()), layout).to_struct_array()
 
     result = unused_name()
-    computed = with_computed(documents, {result: in_pieces(valid_text(), *more)})
+    computed = with_computed(documents, {result: in_pieces(F.struct(valid_text(), *more))})
     return computed.withColumns({name: F.col(result)[name] for name in result_type.names}).drop(result)
 
 

@@ -34,10 +34,11 @@ def test_any_text_gets_the_librarys_ids_and_comes_back(vocabulary, library, part
     assert vocabulary.decode(ids).to_pylist() == [text]
 
 
-@given(st.text("aethn é", min_size=1))
+@given(st.lists(st.text("aethn é", min_size=1)))
 @settings(deadline=None)
-def test_the_heap_merges_as_the_rank_array_does(vocabulary, word):
-    assert vocabulary.merge_long(word.encode()) == vocabulary.merge_short(word.encode())
+def test_the_heap_merges_as_the_rank_array_does(vocabulary, words):
+    from_heap = [vocabulary.merge_long(word.encode()) for word in words]
+    assert vocabulary.merge_short(pa.array(words, pa.string())).to_pylist() == from_heap
 
 
 @given(st.lists(st.integers(0, 300) | st.integers(50_250, 50_260)))
