@@ -48,9 +48,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, corpus_dir: str)
 
 def tokenize(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``token_ids``, ``n_tokens`` and the text ``decoded`` from them. Null counts as empty."""
-    vocabulary = bpe.Vocabulary.load()
-    encoded = bpe.encode(docs, vocabulary).select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"))
-    return bpe.decode(encoded, vocabulary)
+    encoded = bpe.round_trip(docs, bpe.Vocabulary.load())
+    return encoded.select("doc_id", "token_ids", F.size("token_ids").alias("n_tokens"), "decoded")
 
 
 STAGES = [
