@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimdesk.llm.secret_rules import rule_matches
 from claimdesk.llm.tasks import valid_text, with_text_results
+from claimdesk.llm.training import lowest_draws
 from claimdesk.scratch import materialize
 
 EXCERPT_CHARS = 160
@@ -97,7 +98,7 @@ def planted_examples(documents: DataFrame, most_excerpts: int = 2_000, variants:
     texts = documents.select(valid_text().alias("text")).withColumn("draw", F.xxhash64("text"))
     start = F.pmod("draw", F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(1))).cast("int") + 1
     excerpts = texts.select("draw", F.substring("text", start, EXCERPT_CHARS).alias("text"))
-    chosen = materialize(excerpts.orderBy("draw").limit(most_excerpts))
+    chosen = materialize(lowest_draws(excerpts, most_excerpts))
     each = variants * most_excerpts // max(chosen.count(), 1)
     seeded = chosen.select("text", "draw", F.explode(F.sequence(F.lit(1), F.lit(each))).alias("variant"))
 

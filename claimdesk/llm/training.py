@@ -35,15 +35,24 @@ def predictions(scored: DataFrame, score: str, threshold: float, *details: str)
     return scored.select("doc_id", is_held_out().alias("held_out"), F.col(score).alias("score"), predicted, *details)
 
 
+def lowest_draws(rows: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` distinct rows, those whose hash ``draw`` is lowest.
+
+    The scan lets only a few times that many pass. Otherwise every task would send its own lowest to a single one.
+    """
+    bound = min(4 * count * 2**64 // max(rows.count(), 1), 2**64 - 1) - 2**63
+    return rows.where(F.col("draw") <= bound).distinct().orderBy("draw", *rows.columns).limit(count)
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
     """Distinct ``text`` with its ``label``, and a hash ``draw`` that puts the sample in a reproducible order.
 
     Labels other than 0 and 1, and those without an id, are ignored. Where those of an id or a text disagree, 1 wins.
     """
     known = labels.select("doc_id", F.col("label").cast("int")).where("doc_id IS NOT NULL AND label IN (0, 1)")
-    chosen = known.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id"))
+    chosen = lowest_draws(known.withColumn("draw", F.xxhash64("doc_id")), bound.documents)
     texts = documents.select("doc_id", valid_text().alias("text"))
-    labelled = texts.join(F.broadcast(chosen.limit(bound.documents)), "doc_id")
+    labelled = texts.join(F.broadcast(chosen), "doc_id")
     distinct = labelled.groupBy("text").agg(F.max("label").alias("label"))
     measured = distinct.withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")})
     sample = materialize(measured).where(F.col("size") <= bound.text_bytes)
