@@ -115,13 +115,14 @@ def _opens_sentence(words: Words) -> np.ndarray:
 def _features(words: Words, opens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature: the words that have one, and its hash."""
     sizes, keys = words.ends - words.starts, iter(_KIND_KEYS)
-    kinds = [(np.arange(len(words)), words.hashes), ngram_hashes(words.hashes, np.cumsum(opens), 2)]
+    yield np.arange(len(words)), words.hashes & ~_ROW_BITS
+    at, pairs = ngram_hashes(words.hashes, np.cumsum(opens), 2)
+    yield at, pairs & ~_ROW_BITS
     for lengths, from_end in ((_PREFIX_BYTES, False), (_SUFFIX_BYTES, True)):
         for length in lengths:
             at = np.flatnonzero(sizes >= length)
             starts = words.ends[at] - length if from_end else words.starts[at]
-            kinds.append((at, words.hash_spans(starts, np.full(len(at), length)) ^ next(keys)))
-    return ((at, hashes & ~_ROW_BITS) for at, hashes in kinds)
+            yield at, (words.hash_spans(starts, np.full(len(at), length)) ^ next(keys)) & ~_ROW_BITS
 
 
 def _grades(uses: np.ndarray, n_words: np.ndarray) -> np.ndarray:
@@ -131,7 +132,7 @@ def _grades(uses: np.ndarray, n_words: np.ndarray) -> np.ndarray:
 
 def _cues_by_sentence(words: Words, opens: np.ndarray, cues: HashSet) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a sentence and the number of a weight that applies to it, ordered by sentence."""
-    matches = [(at, *cues.find(hashes)) for at, hashes in _features(words, opens)]
+    matches = ((at, *cues.find(hashes)) for at, hashes in _features(words, opens))
     at, numbers = np.hstack([(at[found], numbers) for at, found, numbers in matches])
     _, of_text, uses = np.unique(words.rows[at] << 32 | numbers, return_inverse=True, return_counts=True)
     each, grades = expand(0, _grades(uses[of_text], words.counts[words.rows[at]]) + 1)
