@@ -10,7 +10,9 @@ From trigrams on, an n-gram is exploded only if both of the shorter ones in it w
 own count elsewhere is bound to be 0, so this changes no score.
 
 There are more n-grams than words, and a Spark row for each would be many times the size of the corpus. So a row
-carries all n-grams of one block for one partition, as packed arrays. A hot n-gram is one entry per block.
+carries all n-grams of one block for one partition, as packed arrays. A hot n-gram is one entry per block. Rows stay
+large in any corpus, since a block sends to a bounded number of partitions. Where that many don't suffice, relays add
+up what groups of blocks send, and divide it further.
 """
 
 from collections.abc import Iterator
@@ -23,13 +25,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from claimdesk.llm.arrays import pack, run_starts, unpack
+from claimdesk.functions.numbers import floor_divide
+from claimdesk.llm.arrays import offsets_of, pack, run_starts, unpack
 from claimdesk.llm.corpus import read_table
 from claimdesk.llm.tasks import map_batches, text_pieces, valid_text
 from claimdesk.llm.words import Words, folded, ngram_hashes
 from claimdesk.scratch import materialize
 
 BLOCK_WORDS = 2**21
+FAN_OUT = 4096
 
 _BLOCKS = "doc_ids array<bigint>, sizes binary, vocabulary binary, words binary, n_words bigint"
 _TOTALS = "block bigint, n int, part int, totals binary"
@@ -46,6 +50,7 @@ def score_backoff(
     order: int = 3,
     backoff: float = 0.4,
     block_words: int = BLOCK_WORDS,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_words``, ``log10_score``, ``perplexity`` and ``n_unseen`` words.
 
@@ -58,18 +63,19 @@ def score_backoff(
     of itself included, since by its own counts every text would look fluent.
 
     A null or empty text has no words, the score 0 and a null perplexity. Ids are only passed on, and may be null or
-    repeated. No other column is read, and an empty table gives no rows. ``block_words`` only bounds a task's memory.
+    repeated. No other column is read, and an empty table gives no rows. ``block_words`` and ``fan_out`` only size
+    the tasks.
     """
-    if order < 1 or not 0 < backoff <= 1:
-        raise ValueError("The order must be at least 1, and the backoff between 0 and 1.")
+    if order < 1 or fan_out < 2 or not 0 < backoff <= 1:
+        raise ValueError("The order must be at least 1, the fan-out at least 2, and the backoff between 0 and 1.")
     blocks = _blocks(documents, block_words).withColumns({"counted": F.lit(training is None), "scored": F.lit(True)})
     if training is not None:
         roles = {"counted": F.lit(True), "scored": F.lit(False)}
         blocks = blocks.union(_blocks(training, block_words).withColumns(roles))
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()))
     n_words = dict(blocks.groupBy("counted").sum("n_words").collect())
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(2 * sum(n_words.values()) // block_words, tasks)
+    senders = sum(n_words.values()) // block_words
+    parts = min(max(2 * senders, int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))), fan_out)
 
     def shortest_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for block in (_Block(batch[at : at + 1]) for batch in batches for at in range(len(batch))):
@@ -81,9 +87,7 @@ def score_backoff(
     def score(block: pa.Table, totals: pa.Table) -> pa.Table:
         return _Block(block, totals).scores(n_words.get(True, 0), order, backoff)
 
-    def counted(ngrams: DataFrame) -> DataFrame:
-        return ngrams.groupBy("n", "part").applyInArrow(_count_and_join, _TOTALS)
-
+    counted = partial(_join_to_counts, senders=senders, parts=parts, fan_out=fan_out)
     by_block, layout = blocks.groupBy("block"), from_arrow_schema(_NGRAMS)
     known = counted(map_batches(blocks, shortest_ngrams, layout))
     for n in range(3, order + 1):
@@ -126,15 +130,53 @@ def _block_row(ids: tuple[list, ...], sizes: tuple[np.ndarray, ...], hashes: tup
     return [[[doc_id for piece in ids for doc_id in piece]], *([pack(values)] for values in arrays), [len(words)]]
 
 
-def _count_and_join(ngrams: pa.Table) -> pa.Table:
-    """Add up one partition of a count table, and give each block the totals of its n-grams, in their order."""
-    hashes = [np.cumsum(unpack(packed)) for packed in ngrams["hashes"].to_pylist()]
-    counts = [unpack(packed.as_py()) * counted.as_py() for packed, counted in zip(ngrams["counts"], ngrams["counted"])]
-    _, entries = np.unique(np.concatenate(hashes), return_inverse=True)
-    count_table = np.bincount(entries, np.concatenate(counts))
-    totals = np.split(count_table[entries], np.cumsum([len(values) for values in hashes[:-1]], dtype=int))
-    joined = ngrams.select(["block", "n", "part"]).append_column("totals", pa.array(map(pack, totals), pa.binary()))
-    return joined.filter(ngrams["scored"])
+def _join_to_counts(ngrams: DataFrame, senders: int, parts: int, fan_out: int) -> DataFrame:
+    """For each row of a scored block: the ``totals`` of its n-grams over all counted blocks, in their order."""
+    if senders <= fan_out:
+        return ngrams.groupBy("n", "part").applyInArrow(lambda rows: _CountTable(rows).answers(), _TOTALS)
+
+    relays = -(-senders // fan_out)
+    splits = min(relays, fan_out)
+
+    def pass_on(rows: pa.Table) -> pa.Table:
+        table, sender = _CountTable(rows), {"block": rows["relay"][0].as_py(), "counted": True, "scored": True}
+        return pa.table(_by_partition(table.hashes, table.counts, sender, rows["n"][0].as_py(), parts * splits))
+
+    def pass_back(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        totals = [unpack(packed) for packed in answers.sort_by("part")["totals"].to_pylist()]
+        return _CountTable(rows).answers(np.concatenate(totals))
+
+    by_relay = ngrams.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(relays))).groupBy("n", "part", "relay")
+    relayed = _join_to_counts(by_relay.applyInArrow(pass_on, ngrams.schema), relays, parts * splits, fan_out)
+    returned = relayed.withColumn("source", floor_divide("part", splits).cast("int")).groupBy("n", "source", "block")
+    return by_relay.cogroup(returned).applyInArrow(pass_back, _TOTALS)
+
+
+def _by_partition(hashes: np.ndarray, counts: np.ndarray, sender: dict, n: int, parts: int) -> pa.RecordBatch:
+    """Sorted n-grams as one row per partition. Partitions are ranges of hashes, which are sent as differences."""
+    part = (hashes >> 32) * np.uint64(parts) >> 32
+    rows = []
+    for start, stop in pairwise([*np.flatnonzero(run_starts(part)), len(hashes)]):
+        steps = pack(np.diff(hashes[start:stop], prepend=np.uint64(0)))
+        rows.append(sender | {"n": n, "part": int(part[start]), "hashes": steps, "counts": pack(counts[start:stop])})
+    return pa.RecordBatch.from_pylist(rows, _NGRAMS)
+
+
+class _CountTable:
+    """One partition of a count table, as sorted ``hashes`` and their ``counts``, added up from the rows sent to it."""
+
+    def __init__(self, rows: pa.Table):
+        sent = [np.cumsum(unpack(packed).view(np.uint64)) for packed in rows["hashes"].to_pylist()]
+        counts = [unpack(packed.as_py()) * counted.as_py() for packed, counted in zip(rows["counts"], rows["counted"])]
+        self.hashes, entries = np.unique(np.concatenate(sent), return_inverse=True)
+        self.counts = np.bincount(entries, np.concatenate(counts))
+        self._rows, self._entries = rows, np.split(entries, offsets_of(list(map(len, sent)))[1:-1])
+
+    def answers(self, totals: np.ndarray | None = None) -> pa.Table:
+        """Join each scored row to the counts, or to the ``totals`` that a larger table has for the same hashes."""
+        totals = self.counts if totals is None else totals
+        joined = pa.array([pack(totals[entries]) for entries in self._entries], pa.binary())
+        return self._rows.select(["block", "n", "part"]).append_column("totals", joined).filter(self._rows["scored"])
 
 
 class _Block:
@@ -150,17 +192,10 @@ class _Block:
         self._may_recur = np.ones(len(self._words) + 1, bool)
 
     def explode(self, n: int, parts: int) -> pa.RecordBatch:
-        """The distinct n-grams by partition. Partitions are ranges of hashes, which are sent as differences."""
+        """The distinct n-grams with their counts, by partition."""
         for shorter in range(2, n if self._row["scored"] else 0):
             self._look_up(shorter)
-        hashes, counts = np.unique(self._ngrams(n)[1], return_counts=True)
-        part = (hashes >> 32) * np.uint64(parts) >> 32
-        rows = []
-        for start, stop in pairwise([*np.flatnonzero(run_starts(part)), len(hashes)]):
-            steps = np.diff(hashes[start:stop], prepend=np.uint64(0))
-            own = {"n": n, "part": int(part[start]), "hashes": pack(steps), "counts": pack(counts[start:stop])}
-            rows.append(self._row | own)
-        return pa.RecordBatch.from_pylist(rows, _NGRAMS)
+        return _by_partition(*np.unique(self._ngrams(n)[1], return_counts=True), self._row, n, parts)
 
     def scores(self, training_words: int, order: int, backoff: float) -> pa.Table:
         """Score each word at the highest order that knows it, and sum per document."""

@@ -55,10 +55,13 @@ def test_each_document_is_scored_by_all_the_others(spark, small_sample, tmp_path
     assert_scores(score_fluency(spark, corpus(tmp_path, documents=rows)), brute_force(rows))
 
 
-@pytest.mark.parametrize("order, training", [(1, None), (5, None), (3, repetitive(2)[:5]), (2, [])])
-def test_orders_and_training_corpora_over_many_blocks(spark, order, training):
+@pytest.mark.parametrize(
+    "order, training, fan_out", [(1, None, 99), (5, None, 99), (3, repetitive(2)[:5], 4), (2, [], 99), (2, None, 3)]
+)
+def test_orders_and_training_corpora_over_many_blocks_and_relays(spark, order, training, fan_out):
     documents = frame(spark, repetitive(1), clashing=("block", "n_words")).repartition(7)
-    result = score_backoff(documents, None if training is None else frame(spark, training), order, block_words=50)
+    counted = None if training is None else frame(spark, training)
+    result = score_backoff(documents, counted, order, block_words=50, fan_out=fan_out)
     assert_scores(result, brute_force(repetitive(1), training, order))
 
 
