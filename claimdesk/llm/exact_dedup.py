@@ -117,7 +117,8 @@ class CopyTracker:
         """The ``locator`` and ``other_text`` of arrivals whose bytes differ from the first text with their digest."""
         firsts = hits.select("first.locator", F.lit(True).alias("is_first"))
         later = arrivals.join(hits, "digest").where(F.col("locator") != F.col("first.locator"))
-        wanted = materialize(firsts.unionByName(later.select("locator", F.lit(False).alias("is_first"))))
+        # With the arrivals first this runs in their session. The stream's own can't split a hot digest's join.
+        wanted = materialize(later.select("locator", F.lit(False).alias("is_first")).unionByName(firsts))
         stored = self._read(_distinct_files(wanted, "locator.file"))
         fetched = narrowed(stored, F.col("locator"), wanted.select("locator")).join(wanted, "locator")
         # Grouping compares whole texts, and collapses the copies in each task before they are shuffled.
