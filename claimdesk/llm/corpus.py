@@ -40,9 +40,13 @@ def with_whole_row(documents: DataFrame) -> DataFrame:
 
 
 def attach(documents: DataFrame, results: DataFrame) -> DataFrame:
-    """Left join results that have one row per ``doc``, a ``document_key``. Their columns replace any namesakes."""
+    """Left join results that have one row per ``doc``, a ``document_key``. Their columns replace any namesakes.
+
+    Results grow with the corpus and take far more memory than their files suggest, so they are never broadcast.
+    Hashing them per partition still spares the texts a sort.
+    """
     key = unused_name()
-    results = results.withColumnRenamed("doc", key)
+    results = results.withColumnRenamed("doc", key).hint("shuffle_hash")
     return documents.drop(*results.columns).join(results, document_key() == F.col(key), "left").drop(key)
 
 
