@@ -17,6 +17,7 @@ from claimdesk.llm.arrays import mix, random_keys
 from claimdesk.llm.corpus import read_table, unused_name, whole_text
 from claimdesk.llm.tasks import ship_library
 from claimdesk.operators.keys import with_row_number
+from claimdesk.scratch import materialize
 
 _ROUNDS = 8
 
@@ -93,9 +94,9 @@ def write_shards(placed: DataFrame, path: str) -> None:
 
 
 def shard_documents(spark: SparkSession, corpus_dir: str, shards: int = 16, seed: int = 0) -> DataFrame:
-    """The manifest of a sharded corpus: each document's size, checksum, shard and slot. No text is shuffled."""
+    """The manifest of a sharded corpus: each document's size, checksum, shard and slot. Texts are read once."""
     measures = _text_measures()
-    manifest = read_table(spark, corpus_dir).withColumns(measures).select("doc_id", *measures)
+    manifest = materialize(read_table(spark, corpus_dir).withColumns(measures).select("doc_id", *measures))
     return assign_shards(manifest, shards, seed, order=manifest.columns).select(
         *manifest.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
