@@ -48,8 +48,11 @@ def sorted_set(values: np.ndarray) -> np.ndarray:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress whole numbers. Bytes of the same significance are put together, so small numbers take little room."""
-    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Compress whole numbers. Bytes of the same significance are coded together, so small numbers take little room."""
+    stream = zstandard.ZstdCompressor(level=1).compressobj(8 * len(values))
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*blocks, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
