@@ -1,9 +1,11 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
 1. Documents with the same n-grams become one node, so a group of copies costs no more than one text.
-2. The nodes' band hashes are shuffled, and the buckets with several nodes are cut into tiles.
-3. A candidate pair belongs to the first band that it shares. Only nodes with such a pair stay in a tile.
-4. Their full n-gram sets are fetched, and every candidate pair is verified. No bucket is capped.
+2. The nodes' band hashes are shuffled into buckets.
+3. In crowded buckets, cliques of near copies are verified against a template, and their links counted at once.
+4. Buckets are cut into tiles. Any other candidate pair belongs to the first band that it shares, and only nodes with
+   such a pair stay in a tile.
+5. Their full n-gram sets are fetched, and every candidate pair is verified. No bucket is capped.
 """
 
 from collections.abc import Iterator
@@ -12,14 +14,15 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.llm.arrays import mix, sorted_set
-from claimdesk.llm.corpus import document_key, narrowed, read_table, unused_name
+from claimdesk.llm.cliques import find_cliques
+from claimdesk.llm.corpus import document_key, narrowed, read_table
 from claimdesk.llm.minhash import Banding, text_ngrams
 from claimdesk.llm.tasks import struct_array, with_text_results
-from claimdesk.llm.tiles import Tile, into_tiles, map_tiles
+from claimdesk.llm.tiles import BUCKET, Tile, into_tiles, map_tiles
 from claimdesk.operators.components import connected_components
 from claimdesk.operators.frames import first_per_key
 from claimdesk.scratch import materialize
@@ -56,15 +59,15 @@ class JaccardJoin:
 
     def representatives(self) -> DataFrame:
         """Exactly one input row of each class, unchanged: that with the lowest id, and any one of its repeats."""
-        key = unused_name()
-        followers = self._classified.where("doc != leader").select(F.col("doc").alias(key)).distinct()
-        once = first_per_key(self.documents.withColumn(key, document_key()), [key], ["doc_id"])
-        return once.join(followers, key, "left_anti").drop(key)
+        followers = self._classified.where("doc != leader").select("doc").distinct()
+        rows = self.documents.select(document_key().alias("doc"), F.struct("*").alias("row"))
+        return first_per_key(rows, ["doc"], ["doc"]).join(followers, "doc", "left_anti").select("row.*")
 
     def links(self) -> DataFrame:
         """The links between different n-gram sets: ``doc_id``, ``other_id`` and ``similarity``.
 
-        Copies are represented by their lowest id, and ``doc_id`` is the lower of the two.
+        Copies are represented by their lowest id, and ``doc_id`` is the lower of the two. A large class has very
+        many links; ``classes`` counts them instead.
         """
         threshold = self.threshold
 
@@ -100,6 +103,12 @@ class JaccardJoin:
         nodes = contents.agg(F.min("doc").alias("doc"), F.count("*").alias("copies"), *shared)
         return materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
+    @cached_property
+    def _buckets(self) -> DataFrame:
+        """The buckets that several ``nodes`` share, and how many ``blocks`` these fill."""
+        buckets = _banded(self._nodes).groupBy(BUCKET).agg(F.count("*").alias("nodes"), self._blocks())
+        return materialize(buckets.where("nodes > 1"))
+
     @cached_property
     def _classified(self) -> DataFrame:
         """Per row: its ``doc``, that of its class's ``leader``, the ``class_size`` and ``n_links``."""
@@ -112,7 +121,13 @@ class JaccardJoin:
             if links.any():
                 yield [column[links > 0] for column in (tile["node"], tile["node"][tile.roots(linked)], links)]
 
-        edges = materialize(map_tiles(self._candidates(), summarise, "a bigint, b bigint, links bigint"))
+        cliques = self._cliques()
+        edges = map_tiles(self._candidates(cliques), summarise, "a bigint, b bigint, links bigint")
+        if cliques:
+            totals = cliques.groupBy("clique").agg(F.min("node").alias("hub"), F.sum("copies").alias("rows"))
+            spokes = cliques.join(materialize(totals), "clique").select("node", "hub", F.col("rows") - F.col("copies"))
+            edges = edges.union(spokes)
+        edges = materialize(edges)
         links = edges.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
         linked = links.join(connected_components(edges.select("a", "b")), "node")
         nodes = self._nodes.drop("bands").join(linked, "node", "left").where("links IS NOT NULL OR copies > 1")
@@ -131,37 +146,76 @@ class JaccardJoin:
     def _texts(self) -> DataFrame:
         return self.documents.select(document_key().alias("doc"), "text")
 
-    def _bucket_members(self) -> DataFrame:
-        """Each node in each bucket that it shares, with the bucket's number of blocks and its own earlier bands."""
+    def _blocks(self) -> Column:
+        """The aggregate of how many blocks some nodes fill."""
         weight = F.greatest(F.col("size") / self.block_ngrams, F.lit(1 / self.block_nodes))
-        banded = self._nodes.select("node", "size", F.posexplode("bands").alias("band", "bucket"))
-        blocks = F.least(F.ceil(F.sum(weight)), F.count("*")).alias("blocks")
-        buckets = banded.groupBy("band", "bucket").agg(F.count("*").alias("nodes"), blocks).where("nodes > 1")
-        places = banded.join(materialize(buckets), ["band", "bucket"]).select("node", "band", "bucket", "blocks")
-        earlier = F.slice("bands", 1, F.col("band")).alias("earlier_bands")
-        return places.join(self._nodes, "node").select(*places.columns, "doc", "copies", earlier)
-
-    def _candidates(self) -> DataFrame:
+        return F.least(F.ceil(F.sum(weight)), F.count("*")).alias("blocks")
+
+    def _cliques(self) -> DataFrame | None:
+        """The cliques in the buckets that hold more than a block of nodes, if there is such a bucket."""
+        crowded = self._buckets.where(F.col("nodes") > self.block_nodes)
+        if crowded.isEmpty():
+            return None
+        members = materialize(_banded(self._nodes).join(crowded, BUCKET))
+        return find_cliques(members, materialize(self._full_sets(members)), self.threshold)
+
+    def _bucket_members(self, cliques: DataFrame | None) -> DataFrame:
+        """Each node in each bucket that it shares, ready for ``into_tiles``. A clique counts as an earlier bucket."""
+        nodes, buckets, earlier = self._nodes, self._buckets, F.slice("bands", 1, F.col("band"))
+        if cliques:
+            nodes = nodes.join(cliques.drop("copies"), "node", "left")
+            buckets = self._with_largest_clique(nodes)
+            is_settled = F.coalesce(F.col("clique") == F.col("largest"), F.lit(False))
+            earlier = F.array_prepend(earlier, F.coalesce("clique", "node"))
+        else:
+            buckets, is_settled = buckets.withColumn("settled_blocks", F.lit(0)), F.lit(False)
+        places = _banded(self._nodes).select("node", *BUCKET).join(buckets, BUCKET).join(nodes, "node")
+        own = ["node", "doc", "copies", earlier.alias("earlier"), is_settled.alias("settled")]
+        return places.select(*BUCKET, "blocks", "settled_blocks", *own)
+
+    def _with_largest_clique(self, nodes: DataFrame) -> DataFrame:
+        """Each shared bucket's ``largest`` clique, the ``settled_blocks`` that it fills, and the others' ``blocks``."""
+        groups = _banded(nodes).groupBy(*BUCKET, "clique").agg(F.count("*").alias("nodes"), self._blocks())
+        largest = F.max(F.when(F.isnotnull("clique"), F.struct("nodes", "clique", "blocks")))
+        settled = F.zeroifnull(largest["blocks"])
+        buckets = groups.groupBy(BUCKET).agg(
+            F.sum("nodes").alias("nodes"),
+            largest["clique"].alias("largest"),
+            settled.alias("settled_blocks"),
+            (F.sum("blocks") - settled).alias("blocks"),
+        )
+        return materialize(buckets.where("nodes > 1 AND blocks > 0"))
+
+    def _candidates(self, cliques: DataFrame | None = None) -> DataFrame:
         """The members of tiles that have a pair to verify there, with their full sets of ``ngrams``."""
-        n = self.n
 
         def with_pairs(tile: Tile) -> Iterator[list]:
             if tile.own_pairs.any():
                 paired = np.union1d(tile.left[tile.own_pairs.any(axis=1)], tile.right[tile.own_pairs.any(axis=0)])
                 yield tile.members.take(paired).columns
 
-        def full_sets(texts: pa.Array) -> list:
+        members = into_tiles(self._bucket_members(cliques))
+        members = materialize(map_tiles(members, with_pairs, members.schema))
+        return members.join(self._full_sets(members), "doc").withColumn("doc_id", F.col("doc.doc_id")).drop("doc")
+
+    def _full_sets(self, members: DataFrame) -> DataFrame:
+        """The sorted ``ngrams`` of each distinct ``doc`` among the members."""
+        n = self.n
+
+        def as_sets(texts: pa.Array) -> list:
             hashes, starts = text_ngrams(texts, n)
             return [list(map(sorted_set, np.split(hashes.view(np.int64), starts[1:])))]
 
-        members = into_tiles(self._bucket_members())
-        members = materialize(map_tiles(members, with_pairs, members.schema))
         wanted = materialize(members.select("doc").distinct())
-        texts = narrowed(self._texts(), F.col("doc"), wanted).distinct().join(wanted, "doc")
-        sets = with_text_results(texts, full_sets, "ngrams array<bigint>").drop("text")
-        return members.join(sets, "doc").withColumn("doc_id", F.col("doc.doc_id")).drop("doc")
+        texts = first_per_key(narrowed(self._texts(), F.col("doc"), wanted), ["doc"], ["doc"]).join(wanted, "doc")
+        return with_text_results(texts, as_sets, "ngrams array<bigint>").drop("text")
 
 
 def join_similar_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Give every document its class of near duplicates, and its number of links at a similarity of 0.8 or more."""
     return JaccardJoin(read_table(spark, corpus_dir)).classes()
+
+
+def _banded(nodes: DataFrame) -> DataFrame:
+    """One row per node and band, with the ``bucket`` that it falls in."""
+    return nodes.select("*", F.posexplode("bands").alias(*BUCKET)).drop("bands", "content")

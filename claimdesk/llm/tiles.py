@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 from claimdesk.llm.arrays import run_starts
 from claimdesk.llm.tasks import map_batches
 
-TILE = ["band", "bucket", "low_block", "high_block"]
+BUCKET = ["band", "bucket"]
+TILE = [*BUCKET, "low_block", "high_block"]
 
 _MATRIX_CELLS = 2**22
 
@@ -35,9 +36,9 @@ class Tile:
 
     @cached_property
     def own_pairs(self) -> np.ndarray:
-        """Which pairs share no earlier band. Each candidate pair is thus compared in exactly one tile."""
+        """Which pairs share none of their ``earlier`` buckets. Each pair is thus compared in one tile at most."""
         own = np.ones((len(self.left), len(self.right)), bool)
-        for band in self.members["earlier_bands"].flatten().to_numpy().reshape(len(self.members), -1).T:
+        for band in self.members["earlier"].flatten().to_numpy().reshape(len(self.members), -1).T:
             own &= band[self.left, None] != band[self.right]
         return np.triu(own, 1) if self._blocks[0] == self._blocks[1] else own
 
@@ -78,11 +79,18 @@ class Tile:
 
 
 def into_tiles(members: DataFrame) -> DataFrame:
-    """Deal each ``node`` into one of its bucket's ``blocks``, and copy it to every tile of that block."""
-    dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    copied = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
+    """Deal each ``node`` into a block of its bucket, and copy it to every tile of that block.
+
+    A bucket has ``blocks`` for its ordinary members, and after them ``settled_blocks`` for those that are
+    ``settled``: whose pairs with one another are already known. No tile holds two blocks of the latter.
+    """
+    draw, ordinary, is_settled = F.xxhash64("node"), F.col("blocks"), F.col("settled")
+    block = F.when(is_settled, ordinary + F.pmod(draw, "settled_blocks")).otherwise(F.pmod(draw, ordinary))
+    partners = F.when(is_settled, ordinary).otherwise(ordinary + F.col("settled_blocks"))
+    dealt = members.where(ordinary > 0).withColumn("block", block.cast("int"))
+    copied = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), partners.cast("int") - 1)))
     corners = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    return copied.withColumns(corners).drop("blocks", "other")
+    return copied.withColumns(corners).drop("blocks", "settled_blocks", "settled", "other")
 
 
 def map_tiles(members: DataFrame, compute: Callable[[Tile], Iterable[Sequence]], schema: StructType | str) -> DataFrame:

@@ -11,7 +11,7 @@ from claimdesk.filesystem import FileSystem
 from claimdesk.llm.exact_dedup import CopyTracker, find_exact_copies
 from tests.llm.support import bag, corpus, odd_documents, sample_rows, table
 
-VERDICT = ["doc_id", "keep_id", "group_size", "kept"]
+OUTCOME = ["doc_id", "keep_id", "group_size", "kept"]
 
 
 def brute_force(rows):
@@ -44,7 +44,7 @@ def test_colliding_digests_stay_apart_across_a_stop_and_a_restart(spark, tmp_pat
         tracker.catch_up()
     monkeypatch.setattr("claimdesk.llm.corpus.MOST_BROADCAST_KEYS", 0)
     tracker.catch_up()
-    assert bag(tracker.groups().select(VERDICT)) == bag([row[:4] for row in brute_force(early + late)])
+    assert bag(tracker.groups().select(OUTCOME)) == bag([row[:4] for row in brute_force(early + late)])
 
     # The state still names the first document of each digest, and holds no text.
     entries = spark.read.format("statestore").load(f"{tracker.folder}/state").select("value.*").collect()

@@ -10,6 +10,7 @@ import pytest
 from claimdesk.llm.arrays import random_keys
 from claimdesk.llm.jaccard_join import JaccardJoin, join_similar_documents
 from claimdesk.llm.minhash import Banding
+from claimdesk.llm.tiles import map_tiles
 from tests.llm.support import bag, corpus, frame, odd_documents, prose, sample_rows
 
 
@@ -59,7 +60,7 @@ def test_classes_equal_brute_force(spark, small_sample, tmp_path):
 
 def test_split_buckets_lose_no_link_and_count_none_twice(spark):
     rows = near_copies() + near_copies()[-1:]
-    join = JaccardJoin(frame(spark, rows, clashing=("doc", "leader", "bands")), block_nodes=6)
+    join = JaccardJoin(frame(spark, rows, clashing=("doc", "rank", "row")), block_nodes=6)
     expected = list(all_classes(rows))
     assert bag(join.classes()) == bag(expected)
 
@@ -69,6 +70,20 @@ def test_split_buckets_lose_no_link_and_count_none_twice(spark):
     assert bag(join.representatives()) == bag([(i, dict(rows)[i], "mine", "mine", "mine") for i in leaders])
 
 
+def test_a_flood_of_slight_edits_takes_work_in_proportion(spark, monkeypatch):
+    words, dealt = prose(8, 200).split(), []
+    rows = [(n, " ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]])) for n in range(3000)]
+
+    def counting(members, *rest):
+        dealt.append(members.count())
+        return map_tiles(members, *rest)
+
+    monkeypatch.setattr("claimdesk.llm.jaccard_join.map_tiles", counting)
+    classes = JaccardJoin(frame(spark, rows), block_nodes=50).classes()
+    assert bag(classes) == bag([(n, 0, 3000, 2999) for n in range(3000)])
+    assert sum(dealt) < len(rows)
+
+
 def test_an_empty_table(spark):
     join = JaccardJoin(frame(spark, []))
     assert join.classes().collect() == join.representatives().collect() == []

@@ -7,7 +7,7 @@ from corpus_pipeline import STAGES, run
 from tests.llm.support import bag, corpus, frame, odd_documents, prose
 
 CLEAN = [(number, f"{prose(number, 40)}.\n{prose(1000 + number, 40)}") for number in range(90)]
-CLASHING = ("row", "doc", "toxicity", "n_deleted", "leader", "n_hit", "token_ids", "decoded")
+CLASHING = ("row", "doc", "toxicity", "n_deleted", "rank", "n_hit", "token_ids", "decoded")
 
 
 def test_planted_cases_go_and_all_else_stays(spark, tmp_path):
