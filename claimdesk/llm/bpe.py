@@ -41,7 +41,7 @@ _EDGE, _NO_MERGE = -1, 2**31 - 1
 _SHORT_WORD_BYTES = 256
 
 # A word is merged once per piece of this much text, however often it occurs there.
-_PIECE_BYTES = 2**22
+_PIECE_BYTES = 2**20
 
 
 @dataclass(frozen=True)

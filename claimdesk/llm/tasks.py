@@ -68,6 +68,7 @@ def with_text_results(
         for inputs in batches:
             for piece in pieces(inputs.field(0), piece_bytes):
                 yield _batch(compute(*inputs[piece].flatten()), layout).to_struct_array()
+        _release_memory()
 
     result = unused_name()
     computed = with_computed(documents, {result: in_pieces(F.struct(valid_text(), *more))})
@@ -80,7 +81,12 @@ def map_batches(
     """Turn each partition's batches into any number of rows. ``compute`` yields one array per column of ``schema``."""
     ship_library(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    return rows.mapInArrow(lambda batches: (_batch(result, layout) for result in compute(batches)), schema)
+
+    def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(result, layout) for result in compute(batches))
+        _release_memory()
+
+    return rows.mapInArrow(as_batches, schema)
 
 
 def text_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,3 +106,8 @@ def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
 
 def _batch(columns: Sequence, layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(columns), schema=layout)
+
+
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep what the largest task needed."""
+    pa.default_memory_pool().release_unused()
