@@ -7,19 +7,16 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from claimdesk.sources.landing import SCHEMAS
 from claimdesk.statements import statement
 
 
 def duck_rows(sql: str, data_dir: str | Path) -> pa.Table:
-    """Run SQL in DuckDB, with the landing tables as views."""
+    """Run SQL in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
