@@ -1,6 +1,6 @@
 """Toxicity by multiple-instance learning: documents are labelled, and sentences are found guilty.
 
-A sentence's score is logistic in its cues: words, their beginnings and endings, and word pairs. A word that is
+A sentence's score is logistic in its cues: words, their stems, beginnings and endings, and word pairs. A word that is
 harmless once may offend in a text that insists on it, so a cue has a weight for each grade of insistence.
 
 A document is toxic if any sentence is (noisy-or), or by a small leak that stands for causes that the model can't
@@ -25,7 +25,10 @@ from claimdesk.llm.words import Words, folded, ngram_hashes
 THRESHOLD = 0.7
 
 _PREFIX_BYTES, _SUFFIX_BYTES = (4, 5, 6, 7, 8, 9, 10, 12), (4, 6)
-_KIND_KEYS = random_keys(0, len(_PREFIX_BYTES) + len(_SUFFIX_BYTES))
+*_KIND_KEYS, _STEM_KEY = random_keys(0, len(_PREFIX_BYTES) + len(_SUFFIX_BYTES) + 1)
+
+# A stem is a word less a short ending. Inflected forms share it, and long words that merely start alike don't.
+_ENDING_BYTES, _LEAST_STEM_BYTES = (1, 2, 3, 4, 5), 4
 
 # A feature leaves its low bits free for the number of a text within its piece.
 _ROW_BITS = np.uint64(2**14 - 1)
@@ -123,6 +126,9 @@ def _features(words: Words, opens: np.ndarray) -> Iterator[tuple[np.ndarray, np.
             at = np.flatnonzero(sizes >= length)
             starts = words.ends[at] - length if from_end else words.starts[at]
             yield at, (words.hash_spans(starts, np.full(len(at), length)) ^ next(keys)) & ~_ROW_BITS
+    for ending in _ENDING_BYTES:
+        at = np.flatnonzero(sizes >= _LEAST_STEM_BYTES + ending)
+        yield at, (words.hash_spans(words.starts[at], sizes[at] - ending) ^ _STEM_KEY) & ~_ROW_BITS
 
 
 def _grades(uses: np.ndarray, n_words: np.ndarray) -> np.ndarray:

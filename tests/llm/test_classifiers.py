@@ -30,10 +30,7 @@ def test_both_classes_are_recognised_among_held_out_rows(spark, samples, job, co
         assert np.mean([predicted[row[0]] == label for row in rows]) > 0.9
         # Junk keeps a toxic label even where it has lost the offending words, so no text model can find it all.
         findable = [row for row in rows if row[1] == 1 or (job, label) != (score_toxicity, 1)]
-        recall = np.mean([predicted[row[0]] == label for row in findable])
-        if (job, label) == (score_toxicity, 1) and 0.96 < recall <= 0.97:
-            pytest.xfail("Known shortfall: 117 of the 121 toxic documents that aren't junk are found.")
-        assert recall > 0.97
+        assert np.mean([predicted[row[0]] == label for row in findable]) > 0.97
 
 
 @pytest.mark.parametrize("job", [score_quality, score_toxicity])
@@ -65,6 +62,18 @@ def test_the_offending_sentence_is_found_in_an_unseen_form(spark):
     assert [text[span.start : span.end] for span in toxic.offending_sentences] == ["Ré GRUMBLISH ka"]
 
 
+def test_a_stem_offends_with_a_short_ending_but_not_inside_a_long_word(spark):
+    # "grumbl" with a short ending is an insult that is made up for the test.
+    def text(seed, is_insult):
+        return ". ".join([*sentences(seed), f"{prose(seed, 3)} grumbl{seed}{'' if is_insult else seed**3}"])
+
+    rows = [(n, text(n, n % 5 == 0)) for n in range(100, 1000, 3)]
+    model = fit_toxicity(frame(spark, rows), spark.createDataFrame([(n, int(n % 5 == 0)) for n, _ in rows], LABELS))
+    documents = frame(spark, [(1, text(777, False)), (2, text(777, True))])
+    harmless, toxic = with_toxicity(documents, model).orderBy("doc_id").collect()
+    assert harmless.toxicity < 0.05 and toxic.toxicity > 0.9
+
+
 def test_attention_finds_the_one_bad_passage(spark):
     def text(seed, bad_passage):
         passages = [prose(100 * seed + number, 64) for number in range(8)]
