@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimdesk.llm.arrays import HashSet, expand, random_keys, run_starts, sigmoid, sorted_set
+from claimdesk.llm.arrays import GOLDEN, HashSet, expand, mix, random_keys, run_starts, sigmoid, sorted_set
 from claimdesk.llm.corpus import read_table
 from claimdesk.llm.tasks import list_array, map_batches, struct_array, text_pieces, with_text_results
 from claimdesk.llm.training import Adam, SampleBound, labelled_sample, predictions, training_labels
-from claimdesk.llm.words import Words, folded, ngram_hashes
+from claimdesk.llm.words import Words, folded
 
 THRESHOLD = 0.7
 
@@ -30,6 +30,9 @@ _PREFIX_BYTES, _SUFFIX_BYTES = (4, 5, 6, 7, 8, 9, 10, 12), (4, 6)
 # A stem is a word less a short ending. Inflected forms share it, and long words that merely start alike don't.
 _ENDING_BYTES, _LEAST_STEM_BYTES = (1, 2, 3, 4, 5), 4
 
+# A feature's high bits are a tag of bytes that every word with that feature starts or ends with.
+_TAG_BITS, _TAGGED_BYTES = 16, min(*_PREFIX_BYTES, *_SUFFIX_BYTES, _LEAST_STEM_BYTES)
+
 # A feature leaves its low bits free for the number of a text within its piece.
 _ROW_BITS = np.uint64(2**14 - 1)
 
@@ -115,20 +118,41 @@ def _opens_sentence(words: Words) -> np.ndarray:
     return opens[:-1]
 
 
-def _features(words: Words, opens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature: the words that have one, and its hash."""
-    sizes, keys = words.ends - words.starts, iter(_KIND_KEYS)
-    yield np.arange(len(words)), words.hashes & ~_ROW_BITS
-    at, pairs = ngram_hashes(words.hashes, np.cumsum(opens), 2)
-    yield at, pairs & ~_ROW_BITS
+def _tags(words: Words, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """Short hashes of the first bytes of some words, and of their last bytes."""
+    sizes = np.minimum(ends - starts, _TAGGED_BYTES)
+    return [words.hash_spans(first, sizes) >> (64 - _TAG_BITS) for first in (starts, ends - sizes)]
+
+
+def _features(words: Words, opens: np.ndarray, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of feature: those of the chosen words that have one, and its hash."""
+    starts, ends, keys = words.starts[chosen], words.ends[chosen], iter(_KIND_KEYS)
+    sizes, (heads, tails) = ends - starts, _tags(words, starts, ends)
+
+    def tagged(at: np.ndarray | slice, hashes: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return chosen[at], (tags[at] << (64 - _TAG_BITS) | hashes >> _TAG_BITS) & ~_ROW_BITS
+
+    whole = words.hash_spans(starts, sizes)
+    yield tagged(slice(None), whole, heads)
+    at = np.flatnonzero(~np.append(opens, True)[chosen + 1])
+    next_starts, next_ends = words.starts[chosen[at] + 1], words.ends[chosen[at] + 1]
+    yield tagged(at, mix(whole[at] * GOLDEN + words.hash_spans(next_starts, next_ends - next_starts)), heads)
     for lengths, from_end in ((_PREFIX_BYTES, False), (_SUFFIX_BYTES, True)):
         for length in lengths:
             at = np.flatnonzero(sizes >= length)
-            starts = words.ends[at] - length if from_end else words.starts[at]
-            yield at, (words.hash_spans(starts, np.full(len(at), length)) ^ next(keys)) & ~_ROW_BITS
+            hashes = words.hash_spans(ends[at] - length if from_end else starts[at], np.full(len(at), length))
+            yield tagged(at, hashes ^ next(keys), tails if from_end else heads)
     for ending in _ENDING_BYTES:
         at = np.flatnonzero(sizes >= _LEAST_STEM_BYTES + ending)
-        yield at, (words.hash_spans(words.starts[at], sizes[at] - ending) ^ _STEM_KEY) & ~_ROW_BITS
+        yield tagged(at, words.hash_spans(starts[at], sizes[at] - ending) ^ _STEM_KEY, heads)
+
+
+def _may_hold_cues(words: Words, cues: HashSet) -> np.ndarray:
+    """The words that share a tag with some cue. No other word can match one."""
+    is_used = np.zeros(2**_TAG_BITS, bool)
+    is_used[cues.hashes >> (64 - _TAG_BITS)] = True
+    heads, tails = (is_used[tags.view(np.int64)] for tags in _tags(words, words.starts, words.ends))
+    return np.flatnonzero(heads | tails)
 
 
 def _grades(uses: np.ndarray, n_words: np.ndarray) -> np.ndarray:
@@ -138,7 +162,7 @@ def _grades(uses: np.ndarray, n_words: np.ndarray) -> np.ndarray:
 
 def _cues_by_sentence(words: Words, opens: np.ndarray, cues: HashSet) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a sentence and the number of a weight that applies to it, ordered by sentence."""
-    matches = ((at, *cues.find(hashes)) for at, hashes in _features(words, opens))
+    matches = ((at, *cues.find(hashes)) for at, hashes in _features(words, opens, _may_hold_cues(words, cues)))
     at, numbers = np.hstack([(at[found], numbers) for at, found, numbers in matches])
     _, of_text, uses = np.unique(words.rows[at] << 32 | numbers, return_inverse=True, return_counts=True)
     each, grades = expand(0, _grades(uses[of_text], words.counts[words.rows[at]]) + 1)
@@ -152,7 +176,8 @@ def _candidate_cues(sample: DataFrame, most_cues: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for piece in text_pieces(batches):
             words = Words(folded(piece["text"]))
-            seen = [hashes | words.rows[at].view(np.uint64) for at, hashes in _features(words, _opens_sentence(words))]
+            kinds = _features(words, _opens_sentence(words), np.arange(len(words)))
+            seen = [hashes | words.rows[at].view(np.uint64) for at, hashes in kinds]
             seen, uses = np.unique(np.concatenate(seen), return_counts=True)
             rows = seen & _ROW_BITS
             grades, labels = _grades(uses, words.counts[rows]), piece["label"].to_numpy()[rows]

@@ -3,11 +3,15 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from claimdesk.llm import toxicity
+from claimdesk.llm.arrays import HashSet, sorted_set
 from claimdesk.llm.quality import N_FEATURES, AttentionNetwork, fit_quality, score_quality, with_quality
 from claimdesk.llm.toxicity import fit_toxicity, score_toxicity, with_toxicity
 from claimdesk.llm.training import SampleBound, labelled_sample
+from claimdesk.llm.words import Words, folded
 from tests.llm.support import bag, corpus, frame, odd_documents, prose, sample_rows
 
 LABELS = "doc_id long, label int"
@@ -74,6 +78,20 @@ def test_a_stem_offends_with_a_short_ending_but_not_inside_a_long_word(spark):
     assert harmless.toxicity < 0.05 and toxic.toxicity > 0.9
 
 
+def test_skipping_words_by_their_tags_changes_no_score(monkeypatch):
+    texts = pa.array(["", "a b", "x" * 30, *(". ".join(sentences(seed)) for seed in range(50))])
+    words = Words(folded(texts))
+    kinds = toxicity._features(words, toxicity._opens_sentence(words), np.arange(len(words)))
+    cues = sorted_set(np.concatenate([hashes[:3] for _, hashes in kinds]))
+    model = toxicity.ToxicityModel(HashSet(cues), np.full((len(cues), 4), 0.1), 0.01)
+    assert 0 < len(toxicity._may_hold_cues(words, model.cues)) < len(words) / 2
+    scores, located = model.score(texts, 0)
+
+    monkeypatch.setattr(toxicity, "_may_hold_cues", lambda words, _: np.arange(len(words)))
+    all_scores, all_located = model.score(texts, 0)
+    assert scores.tolist() == all_scores.tolist() and located == all_located
+
+
 def test_attention_finds_the_one_bad_passage(spark):
     def text(seed, bad_passage):
         passages = [prose(100 * seed + number, 64) for number in range(8)]
