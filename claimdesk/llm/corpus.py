@@ -19,6 +19,13 @@ def read_table(spark: SparkSession, corpus_dir: str, table: str = "documents") -
     return spark.read.parquet(table_path(corpus_dir, table))
 
 
+def files_digest(spark: SparkSession, corpus_dir: str, *tables: str) -> int:
+    """A number that changes when a file of these tables is added, removed or rewritten. No file is opened."""
+    paths = [table_path(corpus_dir, table) for table in tables]
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
 def whole_text() -> Column:
     """A document's text, with null as the empty text."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

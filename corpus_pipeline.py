@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimdesk.llm import bpe, toxicity
-from claimdesk.llm.corpus import read_table, with_whole_row
+from claimdesk.llm.corpus import files_digest, read_table, with_whole_row
 from claimdesk.llm.decontamination import drop_contaminated
 from claimdesk.llm.jaccard_join import JaccardJoin
 from claimdesk.llm.line_dedup import delete_repeated_runs
 from claimdesk.llm.training import training_labels
 from claimdesk.scratch import materialize
+from claimdesk.sinks.warehouse import Warehouse
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
@@ -67,3 +68,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_resumably(spark: SparkSession, corpus_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but each result stays in the shared ``work_dir``, as a table named after its stage.
+
+    A run that was stopped goes on after the last stage that it finished. If the corpus's files have changed since,
+    all stages run again. Changes to the stages themselves aren't noticed, and call for a new folder.
+    """
+    warehouse, docs = Warehouse(spark, work_dir), read_table(spark, corpus_dir)
+    origin = {"corpus_files": files_digest(spark, corpus_dir, "documents", "labels", "benchmark")}
+    for name, stage in STAGES:
+        table = warehouse.table(name)
+        if table.notes() != origin:
+            table.write(stage(spark, docs, corpus_dir), notes=origin)
+        table.finish_pending()
+        docs = table.read()
+    return docs

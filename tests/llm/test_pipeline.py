@@ -3,14 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, run, run_resumably
 from tests.llm.support import bag, corpus, frame, odd_documents, prose
 
 CLEAN = [(number, f"{prose(number, 40)}.\n{prose(1000 + number, 40)}") for number in range(90)]
 CLASHING = ("row", "doc", "toxicity", "n_deleted", "rank", "n_hit", "token_ids", "decoded")
 
 
-def test_planted_cases_go_and_all_else_stays(spark, tmp_path):
+@pytest.mark.parametrize("resumably", [False, True])
+def test_planted_cases_go_and_all_else_stays(spark, tmp_path, resumably):
     # "grumblish" is an insult that is made up for the test.
     toxic = [(number, f"{prose(number, 20)} grumblish {prose(1000 + number, 20)}") for number in range(100, 121)]
     passage, long_line, item = prose(200, 60), prose(201, 200), prose(202, 15)
@@ -18,7 +19,29 @@ def test_planted_cases_go_and_all_else_stays(spark, tmp_path):
     changed = [(201, f"{passage}\nsecond"), (203, f"{long_line} more"), (204, CLEAN[0][1]), (205, f"see {item} there")]
     labels = [(doc_id, 1, int(doc_id >= 100)) for doc_id, _ in CLEAN + toxic[:-1]]
     folder = corpus(tmp_path, documents=kept + toxic + changed, labels=labels, benchmark=[(1, item)])
-    assert bag(run(spark, folder).select("doc_id", "decoded")) == bag([*kept, (201, "second")])
+    result = run_resumably(spark, folder, str(tmp_path / "work")) if resumably else run(spark, folder)
+    assert bag(result.select("doc_id", "decoded")) == bag([*kept, (201, "second")])
+
+
+def test_a_stopped_run_goes_on_and_a_changed_corpus_starts_anew(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def appending(mark):
+        def stage(spark, docs, corpus_dir):
+            calls.append(mark)
+            ending = F.raise_error(F.lit("stopped")) if len(calls) == 2 else F.lit(mark)
+            return docs.withColumn("text", F.concat("text", ending.cast("string")))
+
+        return mark, stage
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", list(map(appending, "abc")))
+    folder, work = corpus(tmp_path, documents=[(1, "old ")]), str(tmp_path / "work")
+    with pytest.raises(Exception, match="stopped"):
+        run_resumably(spark, folder, work)
+    assert bag(run_resumably(spark, folder, work)) == [(1, "old abc")] and calls == list("abbc")
+
+    corpus(tmp_path, documents=[(1, "newer ")])
+    assert bag(run_resumably(spark, folder, work)) == [(1, "newer abc")] and calls == list("abbcabc")
 
 
 @pytest.mark.parametrize("stage, n_rows", list(zip(dict(STAGES), [13, 11, 9, 13, 13])))
