@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,10 +144,16 @@ SOURCE_FILES = {
 
 def with_field_texts(lines: DataFrame) -> DataFrame:
     """Add each ``line_text``'s ``_fields``, and the unquoted text at each position as the ``FIELD_TEXTS``."""
-    fields = with_computed(lines, {"_fields": parsing.split_fields("line_text", SEPARATOR)})
-    return with_computed(fields, {text: parsing.field_text("_fields", at) for at, text in enumerate(FIELD_TEXTS)})
+    return reduce(with_computed, _splitting_steps(), lines)
 
 
 def source_paths(input_dir: str, names: Mapping[str, str] | None = None) -> dict[str, str]:
     """The path of each of the four sources. ``names`` overrides ``SOURCE_FILES``."""
     return {source: f"{input_dir}/{name}" for source, name in {**SOURCE_FILES, **(names or {})}.items()}
+
+
+@cache
+def _splitting_steps() -> tuple[dict[str, Column], ...]:
+    """All feeds share these expressions, and building them takes hundreds of calls to the JVM."""
+    fields = {"_fields": parsing.split_fields("line_text", SEPARATOR)}
+    return fields, {text: parsing.field_text("_fields", at) for at, text in enumerate(FIELD_TEXTS)}
