@@ -1,10 +1,11 @@
 """Deleting later copies of repeated runs of lines, found with a suffix array over line ids.
 
-A line that occurs only once can't be part of a repeat. Such lines cut the documents into stretches, and only the
-distinct stretches that are long enough go into the suffix array. Texts are shuffled once, to meet their runs.
+A line that occurs only once can't be part of a repeat. Such lines cut the documents into stretches, and all
+distinct stretches go into the suffix array, however short. Texts are shuffled once, to meet their runs.
 """
 
-from itertools import accumulate, compress
+from collections.abc import Iterator
+from itertools import accumulate, compress, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,23 @@ from pyspark.sql import functions as F
 from claimdesk.llm.corpus import attach, document_key, read_table, whole_text
 from claimdesk.llm.suffix_array import longest_earlier_matches
 from claimdesk.llm.tasks import with_text_results
+from claimdesk.operators.frames import union_all
 from claimdesk.scratch import materialize
 
 # Any run of more than 50 words is longer than this.
 MIN_RUN_CHARS = 100
 
+# Two texts may share a short line by chance. One that occurs this often counts as boilerplate.
+MIN_COPIES = 3
 
-def delete_repeated_runs(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
-    """Delete from ``text`` every run of whole lines that has ``min_chars`` characters and has occurred before.
+
+def delete_repeated_runs(
+    documents: DataFrame, min_chars: int = MIN_RUN_CHARS, min_copies: int = MIN_COPIES
+) -> DataFrame:
+    """Delete from ``text`` the runs of whole lines that have occurred before.
+
+    A run of ``min_chars`` characters goes whole. A shorter one loses every line that isn't blank and occurs
+    ``min_copies`` times in the corpus, the first included. With 2, no later copy of such a line is spared.
 
     Lines end at line feeds, which count as characters within a run, and must be equal exactly. "Before" means
     higher up in the same text, or in a document with a lower id. Null ids come first, and different texts under one
@@ -32,14 +42,16 @@ def delete_repeated_runs(documents: DataFrame, min_chars: int = MIN_RUN_CHARS) -
     as they are, and a text that loses all its lines becomes empty. An empty table stays empty.
     """
 
-    def delete(texts: pa.Array, is_null: pa.Array, runs: pa.Array) -> list:
-        rows = zip(texts.to_pylist(), is_null.to_pylist(), runs.to_pylist())
-        return list(zip(*(_without_runs(None if null else text, found or [], min_chars) for text, null, found in rows)))
+    def delete(texts: pa.Array, is_null: pa.Array, repeats: pa.Array) -> list:
+        rows = zip(texts.to_pylist(), is_null.to_pylist(), repeats.to_pylist())
+        return list(zip(*(_without_runs(None if null else text, found, min_chars) for text, null, found in rows)))
 
-    run = F.struct("first_line", "n_lines")
-    runs = _later_runs(documents, min_chars).groupBy("doc").agg(F.sort_array(F.collect_list(run)).alias("deleted_runs"))
+    stretches = materialize(_repeated_stretches(documents))
+    runs = _later_runs(stretches).select("doc", F.struct("first_line", "n_lines").alias("run"))
+    lists = F.struct(F.collect_list("run").alias("runs"), F.collect_list("line_no").alias("common_lines"))
+    repeats = union_all([runs, _common_lines(stretches, min_copies)]).groupBy("doc").agg(lists.alias("deleted_runs"))
     schema = "text string, n_lines int, n_deleted int, deleted_runs array<struct<first_line: int, n_lines: int>>"
-    marked = attach(documents, materialize(runs))
+    marked = attach(documents, materialize(repeats))
     return with_text_results(marked, delete, schema, F.isnull("text"), F.col("deleted_runs"))
 
 
@@ -49,9 +61,8 @@ def dedup_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_lines", "n_deleted", "deleted_runs")
 
 
-def _later_runs(documents: DataFrame, min_chars: int) -> DataFrame:
+def _later_runs(stretches: DataFrame) -> DataFrame:
     """Runs (``doc``, ``first_line``, ``n_lines``) that occurred before, the longest from each first line."""
-    stretches = materialize(_repeated_stretches(documents, min_chars))
     firsts = stretches.groupBy("ids").agg(F.min(F.struct("doc", "first_line")).alias("at")).select("at.*", "ids")
     in_order = firsts.sort("doc", "first_line").withColumn("n_lines", F.size("ids"))
     lines = in_order.select("*", F.posexplode("ids").alias("offset", "symbol"))
@@ -68,37 +79,57 @@ def _later_runs(documents: DataFrame, min_chars: int) -> DataFrame:
     return partly.select("doc", "first_line", "n_lines").union(wholly.select("doc", "first_line", F.size("ids")))
 
 
-def _repeated_stretches(documents: DataFrame, min_chars: int) -> DataFrame:
+def _common_lines(stretches: DataFrame, min_copies: int) -> DataFrame:
+    """The places (``doc``, ``line_no``) of the lines that occur at least ``min_copies`` times."""
+    places = stretches.select("doc", "first_line", F.posexplode("ids").alias("offset", "id"))
+    common = materialize(places.groupBy("id").count().where(F.col("count") >= min_copies).select("id"))
+    line_no = (F.col("first_line") + F.col("offset")).alias("line_no")
+    return places.join(common, "id", "left_semi").select("doc", line_no)
+
+
+def _repeated_stretches(documents: DataFrame) -> DataFrame:
     """The longest runs of lines that all occur more than once: ``doc``, ``first_line`` and the lines' ``ids``."""
     texts = documents.select(document_key().alias("doc"), whole_text().alias("text")).where("text != ''")
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    digest, chars = F.unhex(F.md5("line")).alias("digest"), F.length("line").alias("chars")
-    lines = materialize(lines.select("doc", "line_no", digest, chars))
+    lines = materialize(lines.select("doc", "line_no", F.unhex(F.md5("line")).alias("digest")))
     repeated = lines.groupBy("digest").count().where("count > 1")
     line_ids = materialize(repeated.select("digest", F.monotonically_increasing_id().alias("id")))
 
     # As a set, the lines of a repeated row collapse before they are shuffled.
-    in_order = F.sort_array(F.collect_set(F.struct("line_no", "id", "chars")))
+    in_order = F.sort_array(F.collect_set(F.struct("line_no", "id")))
     by_document = lines.join(line_ids, "digest").groupBy("doc").agg(in_order.alias("lines"))
     numbered = by_document.select("doc", F.posexplode("lines").alias("number", "line"))
     stretches = numbered.groupBy("doc", F.col("line.line_no") - F.col("number")).agg(
         F.min("line.line_no").alias("first_line"),
         F.sort_array(F.collect_list("line"))["id"].alias("ids"),
-        (F.sum(F.col("line.chars") + 1) - 1).alias("chars"),
     )
-    return stretches.where(F.col("chars") >= min_chars).select("doc", "first_line", "ids")
+    return stretches.select("doc", "first_line", "ids")
 
 
-def _without_runs(text: str | None, runs: list[dict], min_chars: int) -> tuple[str | None, int, int, list[dict]]:
-    if not runs:
+def _without_runs(text: str | None, repeats: dict | None, min_chars: int) -> tuple[str | None, int, int, list[dict]]:
+    if not repeats:
         return text, text.count("\n") + 1 if text else 0, 0, []
     lines = text.split("\n")
-    offsets = list(accumulate((len(line) + 1 for line in lines), initial=0))
     stays, deleted, reach = [True] * len(lines), [], 0
-    for run in runs:
-        first, stop = run["first_line"], run["first_line"] + run["n_lines"]
-        if stop > reach and offsets[stop] - offsets[first] > min_chars:
-            deleted.append(run)
+    spans = _spans_to_delete(lines, repeats["runs"], repeats["common_lines"], min_chars)
+    for first, stop in sorted(spans, key=lambda span: (span[0], -span[1])):
+        if stop > reach:
+            deleted.append({"first_line": first, "n_lines": stop - first})
             first, reach = max(first, reach), stop
             stays[first:stop] = [False] * (stop - first)
     return "\n".join(compress(lines, stays)), len(lines), stays.count(False), deleted
+
+
+def _spans_to_delete(
+    lines: list[str], runs: list[dict], common_lines: list[int], min_chars: int
+) -> Iterator[tuple[int, int]]:
+    """From which line and up to which to delete: all of a long run, and the boilerplate in a short one."""
+    offsets = list(accumulate((len(line) + 1 for line in lines), initial=0))
+    boilerplate = {at for at in common_lines if lines[at].strip()}
+    for run in runs:
+        first, stop = run["first_line"], run["first_line"] + run["n_lines"]
+        if offsets[stop] - offsets[first] > min_chars:
+            yield first, stop
+        else:
+            parts = (list(part) for goes, part in groupby(range(first, stop), lambda at: at in boilerplate) if goes)
+            yield from ((part[0], part[-1] + 1) for part in parts)

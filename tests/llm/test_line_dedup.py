@@ -1,5 +1,6 @@
 """The suffix array and the deletions equal those of a comparison of all positions."""
 
+from collections import Counter
 from os.path import commonprefix
 from random import Random
 
@@ -10,14 +11,16 @@ from claimdesk.llm.suffix_array import SuffixArray
 from tests.llm.support import bag, corpus, frame, odd_documents, prose, sample_rows
 
 
-def brute_force(rows, min_chars=100):
-    earlier = {}
+def brute_force(rows, min_chars=100, min_copies=3):
+    earlier, copies = {}, Counter(line for _, text in rows for line in text.split("\n"))
     for doc_id, text in sorted(rows):
         lines, gone = text.split("\n"), set()
         for at, line in enumerate(lines):
             run = max((commonprefix([lines[at:], other]) for other in earlier.get(line, [])), key=len, default=[])
             if len("\n".join(run)) >= min_chars:
                 gone.update(range(at, at + len(run)))
+            if run and line.strip() and copies[line] >= min_copies:
+                gone.add(at)
             earlier.setdefault(line, []).append(lines[at:])
         yield doc_id, "\n".join(line for at, line in enumerate(lines) if at not in gone), len(lines), len(gone)
 
@@ -50,6 +53,21 @@ def test_deletions_equal_brute_force(spark, small_sample, tmp_path):
     assert bag(result.drop("deleted_runs")) == bag(list(brute_force(rows)))
 
 
+def test_a_short_line_shared_by_many_documents_stays_only_in_the_first(spark):
+    footer = "f" * 50
+    rows = [(n, f"top {n}\n\n{footer}\nbottom {n}") for n in range(30)]
+    result = delete_repeated_runs(frame(spark, rows)).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [rows[0][1], *(f"top {n}\n\nbottom {n}" for n in range(1, 30))]
+    assert [row.deleted_runs for row in result] == [[], *[[(2, 1)]] * 29]
+
+
+def test_short_runs_lose_their_common_lines_and_a_repeated_row_counts_once(spark):
+    rows = [(1, "Yes.\nmenu\nhelp")] * 2 + [(2, "Yes.\nmenu\nhelp"), (3, "menu\nhelp\nown\nmenu")]
+    result = delete_repeated_runs(frame(spark, rows)).orderBy("doc_id").collect()
+    expected = [(rows[0][1], [])] * 2 + [("Yes.", [(1, 2)]), ("own", [(0, 2), (3, 1)])]
+    assert [(row.text, row.deleted_runs) for row in result] == expected
+
+
 def test_odd_rows_thresholds_and_clashing_columns(spark):
     enough, too_short = "a" * 49 + "\n" + "b" * 50, "c" * 49 + "\n" + "d" * 49
     rows = [(1, f"{enough}\none\n{too_short}"), (2, f"{too_short}\ntwo\n{enough}"), (3, prose(904, 30))]
