@@ -69,16 +69,14 @@ class ToxicityModel:
         return -np.expm1(-self.leak - np.bincount(rows, hazards, len(texts))), located
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), most_cues: int = 20_000
-) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> ToxicityModel:
     """Learn from document labels (``doc_id``, ``label``), on a sample within ``bound``.
 
-    Spark counts the sample's features by class and keeps up to ``most_cues`` that lean towards toxic documents.
-    Only their occurrences come to the optimiser. Without toxic examples the model finds nothing toxic.
+    Spark counts the sample's features by class and keeps all that lean towards toxic documents. Only their occurrences
+    come to the optimiser, whose penalty chooses among them. Without toxic examples the model finds nothing toxic.
     """
     sample = labelled_sample(documents, labels, bound)
-    candidates = HashSet(_candidate_cues(sample, most_cues))
+    candidates = HashSet(_candidate_cues(sample))
 
     def occurrences(texts: pa.Array) -> list[pa.ListArray]:
         words = Words(folded(texts))
@@ -170,7 +168,7 @@ def _cues_by_sentence(words: Words, opens: np.ndarray, cues: HashSet) -> tuple[n
     return np.divmod(sorted_set(sentences << 32 | numbers[each] * _GRADES + grades), 2**32)
 
 
-def _candidate_cues(sample: DataFrame, most_cues: int) -> np.ndarray:
+def _candidate_cues(sample: DataFrame) -> np.ndarray:
     """The features whose documents, at some grade, have twice the usual odds of being toxic by a cautious estimate."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -193,8 +191,7 @@ def _candidate_cues(sample: DataFrame, most_cues: int) -> np.ndarray:
     share = F.sum("toxic") / (F.sum("holders") + 3)
     totals = counts.groupBy("feature", "grade").agg(share.alias("share"), F.sum("toxic").alias("toxic"))
     leaning = totals.where((F.col("toxic") > 1) & (F.col("share") >= 2 * usual / (1 + usual)))
-    best = leaning.orderBy(F.desc("share"), "feature").limit(most_cues).toArrow()
-    return sorted_set(best["feature"].to_numpy().view(np.uint64))
+    return sorted_set(leaning.select("feature").toArrow()["feature"].to_numpy().view(np.uint64))
 
 
 def _hazard(evidence: np.ndarray) -> np.ndarray:

@@ -1,6 +1,8 @@
 """Toxicity and quality are learned from document labels, and hold up on rows that were kept back."""
 
 import zlib
+from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +80,19 @@ def test_a_stem_offends_with_a_short_ending_but_not_inside_a_long_word(spark):
     assert harmless.toxicity < 0.05 and toxic.toxicity > 0.9
 
 
+def test_a_rarer_cue_is_learned_beside_tens_of_thousands_of_likelier_ones(spark):
+    # The rant of random letters and the insult "grumblish" are made up for the test.
+    random = Random(0)
+    rant = " ".join("".join(random.choices(ascii_lowercase, k=10)) for _ in range(2000))
+    endings = [rant] * 12 + ["grumblish"] * 10 + [""] * 178
+    rows = [(n, ". ".join([*sentences(n), ending])) for n, ending in enumerate(endings)]
+    labels = spark.createDataFrame([(n, int(bool(ending))) for n, ending in enumerate(endings)], LABELS)
+    clean = ". ".join(sentences(999))
+    documents = frame(spark, [(1, clean), (2, f"{clean}. grumblish")])
+    harmless, toxic = with_toxicity(documents, fit_toxicity(frame(spark, rows), labels)).orderBy("doc_id").collect()
+    assert toxic.toxicity > 0.9 and harmless.toxicity < 0.05
+
+
 def test_skipping_words_by_their_tags_changes_no_score(monkeypatch):
     texts = pa.array(["", "a b", "x" * 30, *(". ".join(sentences(seed)) for seed in range(50))])
     words = Words(folded(texts))
