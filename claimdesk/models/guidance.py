@@ -28,9 +28,6 @@ from claimdesk.sources.landing import Landing
 
 STEPS = 3
 
-# The steps are chosen among this many of the likeliest desks, and the nearest one.
-CANDIDATES = 8
-
 _CASE = [*SITUATION, *TRAITS]
 
 # Finds this many days after a loss, on the same weekdays, show how often a match is mere coincidence.
@@ -70,20 +67,29 @@ def nearest_desks(losses: DataFrame, found: DataFrame, stations: DataFrame) -> D
 def search_plans(
     cases: DataFrame, model: DeskModel, homes: DataFrame, stations: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
-    """The ``steps`` for each distinct case. ``chance_there`` is that of a desk, given that the object is handed in."""
+    """The ``steps`` for each distinct case. ``chance_there`` is that of a desk, given that the object is handed in.
+
+    The steps are the best of all the model's desks. A first plan from the likeliest desks and the nearest one sets a
+    promise to beat. No desk promises more than its ``chance_there``, so only those that reach it need to be ranked.
+    """
     cases = materialize(cases.select(_CASE).distinct().withColumn("case", F.monotonically_increasing_id()))
-    stays, home = F.zeroifnull("stays"), F.col("desk_id")
-    home_too = F.array(F.struct(home.alias("station_id"), F.lit(0.0).alias("probability")))
-    desks = F.when(~F.array_contains("desks.station_id", home), F.concat("desks", home_too)).otherwise(F.col("desks"))
-    options = cases.join(model.likeliest(cases, CANDIDATES), TRAITS).join(homes, "station_id", "left")
-    there = (1 - stays) * F.col("desk.probability") + F.when(F.col("desk.station_id") == home, stays).otherwise(0)
+    rankings, placed = model.likeliest(cases, model.desks.count()), cases.join(homes, "station_id", "left")
+    stays, is_home = F.zeroifnull("stays"), F.col("desk.station_id") == F.col("desk_id")
+    there = (1 - stays) * F.col("desk.probability") + F.when(is_home, stays).otherwise(0)
     # The recovery models are asked about the object as if it lay at the desk, not where it was declared.
     at_desk = {"origin_id": F.col("station_id"), "station_id": F.col("desk.station_id"), "chance_there": there}
-    visits = options.withColumn("desk", F.explode(desks)).withColumns(at_desk)
-    outlooks = materialize(with_outlook(visits.select(*SITUATION).distinct(), stations, warehouse))
-
     promise = F.col("chance_there") * F.col("probability")
-    best = top_per_key(join_null_safe(visits, outlooks, SITUATION), ["case"], [F.desc(promise), "station_id"], STEPS)
+
+    def best_visits(sought: DataFrame, is_candidate: Column) -> DataFrame:
+        options = sought.join(rankings, TRAITS).select(*sought.columns, F.posexplode("desks").alias("place", "desk"))
+        visits = options.where(is_candidate).withColumns(at_desk)
+        outlooks = materialize(with_outlook(visits.select(*SITUATION).distinct(), stations, warehouse))
+        judged = join_null_safe(visits, outlooks, SITUATION)
+        return top_per_key(judged, ["case"], [F.desc(promise), "station_id"], STEPS)
+
+    first_plans = best_visits(placed, (F.col("place") < STEPS) | is_home)
+    bars = first_plans.groupBy("case").agg(F.min(promise).alias("to_beat"))
+    best = best_visits(materialize(placed.join(bars, "case")), there >= F.col("to_beat"))
     places = stations.select("station_id", "station_name", F.when(is_position("position"), F.col("position")))
     best = best.join(places.toDF("station_id", "desk_name", "position"), "station_id")
     best = best.join(places.toDF("origin_id", "origin_name", "origin"), "origin_id", "left")

@@ -86,6 +86,25 @@ def test_advice_follows_where_things_turned_up_and_came_back(spark, tmp_path):
     assert waits[0] < timedelta(hours=5) and waits[1] > timedelta(hours=100)
 
 
+def test_quiet_desks_that_return_objects_beat_any_number_of_busy_ones_that_do_not(spark, tmp_path):
+    time = at("2018-01-08T09:00")
+    intakes = [(f"busy {n}", 200, 4) for n in range(9)] + [(f"quiet {n}", 150 - 40 * n, 135 - 36 * n) for n in range(3)]
+    objects = [
+        found(time, time + timedelta(hours=2 + n % 3) if n < returned else None, code, "bags", "gear")
+        for code, count, returned in intakes
+        for n in range(count)
+    ]
+    data_dir = deliver(
+        tmp_path,
+        found_objects=objects,
+        loss_reports=[loss("2020-01-06T09:00", None, "bags", "gear")],
+        station_records=[station(code) for code, *_ in intakes],
+        county_temperatures=[],
+    )
+    advice = records_of(guide_owner_search(spark, data_dir).orderBy("step"))
+    assert [row["desk_id"] for row in advice] == ["quiet 0", "quiet 1", "quiet 2"]
+
+
 def test_every_loss_gets_three_steps(spark, awkward):
     advice = records_of(guide_owner_search(spark, awkward))
     losses = [tuple(map(row.get, OBJECT_KEY)) for row in awkward_tables()["loss_reports"]]
