@@ -20,9 +20,12 @@ def may_match(texts: pa.Array) -> np.ndarray:
     return np.flatnonzero(pc.match_substring_regex(texts, "|".join(pattern for pattern, _, _ in RULES.values())))
 
 
-def rule_matches(text: str) -> Iterator[tuple[str, int, int]]:
-    """The kind, start and end of the secret in each of a rule's leftmost, non-overlapping matches, if long enough."""
+def rule_matches(text: str, whole: bool = False) -> Iterator[tuple[str, int, int]]:
+    """The kind, start and end of the secret in each of a rule's leftmost, non-overlapping matches, if long enough.
+
+    With ``whole``, start and end are those of the match, which for an assignment begins at its keyword.
+    """
     for kind, (pattern, group, fewest) in RULES.items():
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[group]) >= fewest:
-                yield kind, *match.span(group)
+                yield kind, *match.span(0 if whole else group)

@@ -23,6 +23,7 @@ from claimdesk.llm.words import NON_ASCII, Words
 TAGGED = "tagged"
 KINDS = [*RULES, TAGGED]
 
+_SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _VALUES = 2**16
 _PUNCTUATION = string.punctuation.encode()
 
@@ -56,23 +57,25 @@ def fit_tagger(examples: DataFrame, most_examples: int = 20_000, seed: int = 0)
 
 
 def find_secrets(documents: DataFrame, tagger: ChainModel) -> DataFrame:
-    """Add ``secrets``: spans (``kind``, ``start``, ``end``) in code points, ordered by start, then by kind.
+    """Add ``secrets`` and ``matches``: spans (``kind``, ``start``, ``end``) in code points, by start, then by kind.
 
-    Every match of a rule is listed, of an assignment just the value. The tagger adds those of its spans that
-    lie within none of them. A null or empty text has no spans, and ids play no part. Nothing is shuffled, and an
-    earlier ``secrets`` is replaced.
+    Both list every match of a rule. ``matches`` has an assignment whole, for reports, and ``secrets`` just its
+    value, for redaction. To each the tagger adds those of its spans that lie within none of the rules'. A null or
+    empty text has no spans, and ids play no part. Nothing is shuffled, and earlier columns of these names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tagger)
 
     def scan(texts: pa.Array) -> list[list]:
-        spans = [[] for _ in range(len(texts))]
+        secrets, matches = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
         for row in may_match(texts):
-            spans[row] = list(rule_matches(texts[row].as_py()))
+            text = texts[row].as_py()
+            secrets[row], matches[row] = list(rule_matches(text)), list(rule_matches(text, whole=True))
         for row, start, end in zip(*_tagged_spans(texts, shared.value)):
-            spans[row].append((TAGGED, start, end))
-        return [[_in_order(found) for found in spans]]
+            secrets[row].append((TAGGED, start, end))
+            matches[row].append((TAGGED, start, end))
+        return [list(map(_in_order, secrets)), list(map(_in_order, matches))]
 
-    return with_text_results(documents, scan, "secrets array<struct<kind: string, start: bigint, end: bigint>>")
+    return with_text_results(documents, scan, f"secrets {_SPANS}, matches {_SPANS}")
 
 
 def redact(scanned: DataFrame, mask: str = "[SECRET]") -> DataFrame:
@@ -98,7 +101,7 @@ def scan_secrets(spark: SparkSession, corpus_dir: str) -> DataFrame:
     scanned = find_secrets(documents, fit_tagger(planted_examples(documents)))
 
     def of_kinds(*kinds: str) -> Column:
-        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+        return F.filter("matches", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -107,7 +110,7 @@ def scan_secrets(spark: SparkSession, corpus_dir: str) -> DataFrame:
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),
         F.sha2(listed(of_kinds(*RULES)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        listed(F.col("matches")).alias("spans"),
     )
 
 

@@ -16,8 +16,8 @@ from tests.llm.support import bag, corpus, frame, odd_documents, sample_rows
 
 SIZES = np.array([4, 0, 1, 6])
 RULE_CASES = {
-    f'é😀 Token = "{"a1" * 20}"': "assign:12:52,hex:12:52",
-    "APIKEY':12345678 passwd=1234567": "assign:8:16",
+    f'é😀 Token = "{"a1" * 20}"': "assign:3:52,hex:12:52",
+    "APIKEY':12345678 passwd=1234567": "assign:0:16",
     "token:token:abcdefgh toKen=abcdefgh": "",
     f"AKIA{'Z' * 11} xAKIA{'Z' * 12}": "access:17:33",
     f"{'f' * 31} g{'f' * 32}": "hex:33:65",
@@ -86,6 +86,12 @@ def test_the_tagger_finds_unseen_secrets_that_no_rule_knows(spark, tagger, mediu
     assert len(found & set(planted)) > 0.95 * max(len(found), len(planted))
 
 
+def test_an_assignment_is_matched_from_its_keyword_and_only_its_value_is_secret(spark, tagger):
+    [row] = find_secrets(frame(spark, [(1, "é db_Password : 'abcdefgh'")], clashing=("matches",)), tagger).collect()
+    assert [tuple(span) for span in row.matches if span.kind != "tagged"] == [("assign", 5, 25)]
+    assert [tuple(span) for span in row.secrets if span.kind != "tagged"] == [("assign", 17, 25)]
+
+
 def test_redaction_past_a_clashing_column(spark, tagger):
     rows = [(1, f'la token = "{"9c0e" * 10}" de +1 (555) 555-0100'), (2, None)]
     documents = frame(spark, rows, clashing=("secrets",))
