@@ -26,6 +26,11 @@ def floor_divide(value: Column | str, divisor: int) -> Column:
     return F.call_function("div", as_column(value) - F.pmod(value, divisor), F.lit(divisor))
 
 
+def single_bit(position: Column) -> Column:
+    """The ``bigint`` in which only the bit at a position from 0 to 63 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position.cast("int"))
+
+
 def raised_to(value: Column | str, floor: Column | str) -> Column:
     """``value``, or ``floor`` where that is greater.
 

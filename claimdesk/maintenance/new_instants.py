@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimdesk.operators.frames import not_yet_stored
-from claimdesk.operators.quality import enforce, unique_key
+from claimdesk.operators.quality import enforce, instant_buckets, unique_ids
 from claimdesk.plans.tables import TIME
 from claimdesk.plans.time_dimension import time_dimension
 from claimdesk.scratch import materialize
@@ -19,7 +19,7 @@ def add_instants(table: Table, *feeds: DataFrame) -> DataFrame:
     offered = materialize(time_dimension(*feeds))
     stored = table.read().where(table.in_partitions_of(offered)).select(TIME.key)
     added = materialize(not_yet_stored(offered, stored, [TIME.key]))
-    enforce(stored.unionByName(added.select(TIME.key)), table.name, [unique_key(TIME.key)])
+    enforce(instant_buckets(stored.unionByName(added.select(TIME.key)), TIME.key), table.name, [unique_ids()])
     table.write(added, Mode.APPEND)
     return added
 

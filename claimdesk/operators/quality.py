@@ -7,12 +7,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from claimdesk.functions.numbers import as_column, raised_to, sum_or_zero
+from claimdesk.functions.numbers import as_column, floor_divide, raised_to, single_bit, sum_or_zero
+from claimdesk.operators.instants import packed_minutes
 
 log = logging.getLogger(__name__)
 
 PASSED, NOTED, REPAIRED, FAILED = "passed", "noted", "repaired", "failed"
 _LOG_LEVELS = {PASSED: logging.INFO, NOTED: logging.WARNING, REPAIRED: logging.WARNING, FAILED: logging.ERROR}
+_IDS_PER_BUCKET = 64
 
 
 @dataclass(frozen=True)
@@ -96,13 +98,14 @@ def distinct_keys(*key: str) -> Column:
 
 
 def id_buckets(rows: DataFrame, key: str) -> DataFrame:
-    """Boil integer ids down to one row per run of 32,768 values, for ``id_checks``.
+    """Boil integer ids down to one row per run of 64 values, for ``id_checks``.
 
-    Each task marks its ids in bitmaps, and only these are shuffled. A bucket has its ``rows``, its distinct
-    ``ids``, null being one, and its ``lowest`` and ``highest`` id.
+    Each task marks a run's ids in the bits of one number, and only these are shuffled. For wider bitmaps it would
+    have to sort all its rows. A bucket has its ``rows``, its distinct ``ids``, null being one, and its ``lowest``
+    and ``highest`` id.
     """
-    distinct = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key)))
-    return rows.groupBy(F.bitmap_bucket_number(key)).agg(
+    distinct = F.bit_count(F.bit_or(single_bit(F.pmod(key, _IDS_PER_BUCKET))))
+    return rows.groupBy(floor_divide(key, _IDS_PER_BUCKET)).agg(
         F.count("*").alias("rows"),
         F.greatest(distinct, F.lit(1)).alias("ids"),
         F.min(key).alias("lowest"),
@@ -110,10 +113,19 @@ def id_buckets(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def instant_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """Boil instants down to the ``rows`` and the distinct ``ids`` of each minute, null being one, for ``id_checks``."""
+    return packed_minutes(rows, key).select("rows", F.bit_count("seconds").alias("ids"))
+
+
+def unique_ids() -> Check:
+    """``unique_key``, measured on ``id_buckets`` or ``instant_buckets``."""
+    return replace(unique_key("ids"), measure=sum_or_zero("rows") - sum_or_zero("ids"))
+
+
 def id_checks(may_be_empty: bool = False) -> list[Check]:
-    """``non_empty`` and ``unique_key``, measured on ``id_buckets``."""
-    rows, ids = sum_or_zero("rows"), sum_or_zero("ids")
-    return [replace(non_empty(may_be_empty), measure=rows), replace(unique_key("ids"), measure=rows - ids)]
+    """``non_empty`` and ``unique_key``, measured on ``id_buckets`` or ``instant_buckets``."""
+    return [replace(non_empty(may_be_empty), measure=sum_or_zero("rows")), unique_ids()]
 
 
 def is_reversed(low: Column | str, high: Column | str) -> Column:

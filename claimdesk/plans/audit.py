@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimdesk.functions.numbers import sum_if, sum_or_zero
 from claimdesk.operators.frames import union_all, union_labelled
 from claimdesk.operators.keys import with_unique_id
-from claimdesk.operators.quality import check_report, distinct_keys, id_buckets, id_checks, log_report
+from claimdesk.operators.quality import check_report, distinct_keys, id_buckets, id_checks, instant_buckets, log_report
 from claimdesk.plans.facts import found_facts, loss_facts, recovery_check
 from claimdesk.plans.star import Sources
 from claimdesk.plans.stations import at_known_stations, station_checks, stations_dimension
@@ -27,11 +27,12 @@ def star_check_report(sources: Sources) -> DataFrame:
     codes = station_codes(sources.register)
     losses = at_known_stations(with_unique_id(sources.losses, LOSS_FACT.key), codes)
     found = at_known_stations(with_unique_id(sources.found, FOUND_FACT.key), codes)
+    time = time_dimension(sources.losses, sources.found)
     return union_all(
         [
             check_report(sources.readings, TEMPERATURE_TABLE, temperature_checks()),
             check_report(stations_dimension(sources.register), STATIONS.name, station_checks()),
-            check_report(time_dimension(sources.losses, sources.found), TIME.name, TIME.checks()),
+            check_report(instant_buckets(time, TIME.key), TIME.name, id_checks()),
             check_report(id_buckets(losses, LOSS_FACT.key), LOSS_FACT.name, id_checks()),
             check_report(found, FOUND_FACT.name, [recovery_check()]),
             check_report(id_buckets(found, FOUND_FACT.key), FOUND_FACT.name, id_checks()),

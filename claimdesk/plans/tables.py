@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from claimdesk.operators.quality import Check, enforce, id_buckets, id_checks, non_empty, unique_key
+from claimdesk.operators.quality import Check, enforce, id_buckets, id_checks, instant_buckets, non_empty, unique_key
 from claimdesk.session import SMALL_FILE_SETTINGS, session_settings
 from claimdesk.sinks.warehouse import Staged, Table, Warehouse
 
@@ -40,6 +40,15 @@ class FactSpec(TableSpec):
             return enforce(id_buckets(rows, self.key), self.name, [*id_checks(may_be_empty), *more])
 
 
+class TimeSpec(TableSpec):
+    """A table whose key is an instant."""
+
+    def enforce(self, rows: DataFrame, may_be_empty: bool = False) -> dict:
+        """Enforce the same checks without holding or shuffling a row per instant."""
+        with session_settings(rows.sparkSession, SMALL_FILE_SETTINGS):
+            return enforce(instant_buckets(rows, self.key), self.name, id_checks(may_be_empty))
+
+
 @dataclass(frozen=True)
 class Prepared:
     """New content for a table that is written and has passed its checks, but isn't published yet."""
@@ -55,7 +64,7 @@ class Prepared:
 
 
 STATIONS = TableSpec("stations", "station_id")
-TIME = TableSpec("time", "date_and_time", ("year", "month"))
+TIME = TimeSpec("time", "date_and_time", ("year", "month"))
 LOSS_FACT = FactSpec("loss_declaration", "declaration_id", ("station_id", "property_type"))
 FOUND_FACT = FactSpec("declared_and_found", "found_id", ("station_id", "property_type"))
 STAR = (STATIONS, TIME, LOSS_FACT, FOUND_FACT)

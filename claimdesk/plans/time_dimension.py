@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimdesk.operators.dimensions import stack_columns, with_calendar
 from claimdesk.operators.frames import union_all
+from claimdesk.operators.instants import distinct_instants
 from claimdesk.plans.current import CurrentSources
 from claimdesk.plans.tables import TIME
+from claimdesk.session import task_count
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.landing import Landing
 
@@ -15,17 +17,21 @@ _TIME_COLUMNS = ("date_and_time", "recovery_date")
 def time_dimension(*feeds: DataFrame, keep_null_member: bool = True) -> DataFrame:
     """The distinct record and recovery times of the feeds, with their local calendar parts.
 
-    Missing times give one row of nulls, unless ``keep_null_member`` is off.
+    Missing times give one row of nulls, unless ``keep_null_member`` is off. Each task gets one stretch of time.
     """
     instants = union_all(
         stack_columns(feed, [name for name in _TIME_COLUMNS if name in feed.columns], TIME.key) for feed in feeds
     )
-    return with_calendar((instants if keep_null_member else instants.dropna()).distinct(), TIME.key)
+    tasks = task_count(instants.sparkSession, sum(feed.count() for feed in feeds))
+    members = distinct_instants(instants if keep_null_member else instants.dropna(), TIME.key, tasks)
+    return with_calendar(members, TIME.key)
 
 
 def build_time_dim(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build, check and publish the ``time`` table from every loss, find and recovery, and return it."""
     landing, warehouse = Landing(spark, data_dir), Warehouse(spark, warehouse_dir)
     table, objects = TIME.within(warehouse), CurrentSources(landing, warehouse).objects()
-    table.write(time_dimension(landing["loss_reports"], objects), checks=TIME.checks())
+    staged = table.stage(time_dimension(landing["loss_reports"], objects), rebalance=False)
+    TIME.enforce(staged.rows)
+    table.commit(staged)
     return table.read()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimdesk.ingest.csv_lines import ingest_loss_csv
 from claimdesk.operators.frames import first_per_key
 from claimdesk.operators.quality import check_report
+from claimdesk.plans.audit import star_check_report
 from claimdesk.plans.facts import found_facts, loss_facts
 from claimdesk.plans.star import Sources, load_star
 from claimdesk.plans.stations import station_checks, stations_dimension
@@ -77,6 +78,12 @@ def test_rates_time_and_checks_read_their_table_once(landing, plan_of):
     assert len(scans(plan_of(report), "station_records")) == 1
 
 
+def test_the_checks_neither_hold_a_row_per_instant_nor_sort_the_facts(landing, plan_of):
+    plan = plan_of(star_check_report(Sources.from_landing(landing)))
+    assert "keys=[date_and_time" not in plan
+    assert "SortAggregate" not in plan
+
+
 def test_the_stored_ranking_skips_the_default_station_and_reads_no_column(spark, warehouse, tmp_path, plan_of):
     load_star(Sources.from_files(spark, source_files(tmp_path / "in")), warehouse)
     by_station, *_ = stored_rankings(warehouse).values()

@@ -86,3 +86,10 @@ def test_bitmaps_count_ids_as_the_plain_checks_do(spark, ids):
     rows = literal_frame(spark, [(value,) for value in ids], "x bigint").repartition(3)
     plain = quality.check_report(rows, "t", [quality.non_empty(), quality.unique_key("x")])
     assert_same_rows(quality.check_report(quality.id_buckets(rows, "x"), "t", quality.id_checks()), plain)
+
+
+@pytest.mark.parametrize("micros", [[], [None, None, 0, 0], [-60_000_000, -1, 0, 1, 1_000_001, 59_000_000, 60_000_000]])
+def test_minutes_count_instants_as_the_plain_checks_do(spark, micros):
+    rows = literal_frame(spark, [(value,) for value in micros], "x bigint").selectExpr("timestamp_micros(x) AS x")
+    plain = quality.check_report(rows, "t", [quality.non_empty(), quality.unique_key("x")])
+    assert_same_rows(quality.check_report(quality.instant_buckets(rows, "x"), "t", quality.id_checks()), plain)

@@ -176,3 +176,9 @@ def test_rankings_agree_between_the_stored_star_and_the_landing_tables(spark, wa
 def test_the_null_member_of_time_is_optional(spark):
     losses = as_frame(spark, "loss_reports", [loss(None), loss(None), loss("2019-01-01")])
     assert [time_dimension(losses, keep_null_member=keep).count() for keep in (True, False)] == [2, 1]
+
+
+def test_time_keeps_every_instant_to_the_microsecond(spark):
+    times = ["1969-12-31T23:59:00", "1969-12-31T23:59:59.999999", "2020-01-01T00:00:59", "2020-01-01T00:00:59.5", None]
+    members = time_dimension(as_frame(spark, "loss_reports", map(loss, times * 2)))
+    assert rows_of(members.select(TIME.key)) == [(at(time),) for time in times]
