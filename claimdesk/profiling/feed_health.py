@@ -8,20 +8,29 @@ from claimdesk.functions.numbers import sum_if
 from claimdesk.operators.frames import overall
 from claimdesk.plans.stations import is_real_station, with_listed_code
 from claimdesk.scratch import checkpoint
+from claimdesk.session import task_count
 from claimdesk.sources.feeds import LOSS_FEED
 from claimdesk.sources.landing import Landing
 
 OUTAGE_BASELINE_DAYS = 90
 OUTAGE_CHANCE = 0.001
 
+# Whole declarations are wide, and a task that counts and sorts them holds each several times.
+DECLARATIONS_PER_TASK = 250_000
+
 
 def resent_rows(losses: DataFrame) -> DataFrame:
     """Split each export's rows into new declarations, further copies of these, and rows of earlier exports.
 
-    Copies are counted first, so the window sees a declaration at most once per export.
+    Copies are counted first, so the window sees a declaration at most once per export. Nearly all rows differ, so
+    they are dealt over tasks by their number before any is held for counting. Each split of the input has its
+    copies counted apart at first, which spreads a large group of them too.
     """
-    sendings = losses.groupBy(*LOSS_FEED.columns, "export_date").count()
-    first_export = F.min("export_date").over(Window.partitionBy(*LOSS_FEED.columns))
+    declaration, tasks = LOSS_FEED.columns, task_count(losses.sparkSession, losses.count(), DECLARATIONS_PER_TASK)
+    dealt = losses.withColumn("split", F.spark_partition_id()).repartition(tasks, *declaration, "split")
+    per_split = dealt.groupBy(*declaration, "export_date", "split").count().repartition(tasks, *declaration)
+    sendings = per_split.groupBy(*declaration, "export_date").agg(F.sum("count").alias("count"))
+    first_export = F.min("export_date").over(Window.partitionBy(*declaration))
     is_new = F.col("days_since_first") == 0
     return (
         sendings.withColumn("days_since_first", F.datediff("export_date", first_export))

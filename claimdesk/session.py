@@ -64,9 +64,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
         yield
 
 
-def task_count(spark: SparkSession, n_rows: int) -> int:
-    """How many tasks to spread rows over: one per million as far as a shuffle can bear, and at least one per core."""
-    return max(min(n_rows // _ROWS_PER_TASK, _MOST_TASKS), spark.sparkContext.defaultParallelism)
+def task_count(spark: SparkSession, n_rows: int, rows_per_task: int = _ROWS_PER_TASK) -> int:
+    """How many tasks to spread rows over: no more than a shuffle can bear, and at least one per core."""
+    return max(min(n_rows // rows_per_task, _MOST_TASKS), spark.sparkContext.defaultParallelism)
 
 
 def side_by_side(spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:

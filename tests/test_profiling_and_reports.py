@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimdesk.operators.frames import literal_frame
 from claimdesk.operators.profile import missing_values, repeats
-from claimdesk.profiling.feed_health import mix_drift, silences
+from claimdesk.profiling.feed_health import mix_drift, resent_rows, silences
 from claimdesk.profiling.joins import UNKNOWN_STATION_TABLE, unknown_station_audit
 from claimdesk.profiling.raw_sources import approx_distinct_profile, preview_found_objects
 from claimdesk.reports.headline import station_recovery_rate, top_stations_by_losses
@@ -121,3 +121,16 @@ def test_a_renamed_type_shows_as_drift(spark):
         ("losses", date(2019, 5, 1), 4, 0, None, None, None),
         ("losses", date(2020, 5, 1), 4, 4, 0.75, "bags", -0.75),
     ]
+
+
+def test_resent_rows_are_dealt_out_by_their_number_before_any_is_held(spark, monkeypatch, capsys):
+    monkeypatch.setattr("claimdesk.profiling.feed_health.DECLARATIONS_PER_TASK", 4)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    losses = [loss("2020-01-01", exported=day) for day in ("2020-01-02", "2020-01-05")] * 2 * tasks
+    audit = resent_rows(as_frame(spark, "loss_reports", losses))
+    audit.explain()
+    assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out.rpartition("Aggregate")[2]
+    assert rows_of(audit) == [
+        (date(2020, 1, 2), 2 * tasks, 1, 2 * tasks - 1, 0, 0),
+        (date(2020, 1, 5), 2 * tasks, 0, 0, 2 * tasks, 3),
+    ]
