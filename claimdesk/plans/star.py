@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimdesk.domain import READING_KEY
 from claimdesk.filesystem import FileSystem
 from claimdesk.operators.frames import literal_frame, union_labelled, where_filled
-from claimdesk.operators.quality import QualityError, enforce, non_empty, unique_key
+from claimdesk.operators.quality import QualityError, enforce, unique_key
 from claimdesk.plans.facts import prepare_found_facts, prepare_loss_facts
 from claimdesk.plans.stations import station_checks, stations_dimension
 from claimdesk.plans.tables import FOUND_FACT, LOSS_FACT, STAR, STATIONS, TIME, Prepared, TableSpec
@@ -180,11 +180,10 @@ def _prepare(spec: TableSpec, sources: Sources, warehouse: Warehouse, tolerate:
         stations = STATIONS.within(warehouse).read()
         return prepare_loss_facts(table, sources.losses, stations, sources.readings, tolerate.no_rows)
     if spec is TIME:
-        staged = table.stage(time_dimension(sources.losses, sources.found))
-        checks = [non_empty(may_be_empty=tolerate.no_rows), unique_key(spec.key)]
-    else:
-        staged = table.stage(stations_dimension(sources.register))
-        checks = spec.checks() if tolerate.no_platforms else station_checks()
+        staged = table.stage(time_dimension(sources.losses, sources.found), rebalance=False)
+        return Prepared(table, staged, TIME.enforce(staged.rows, may_be_empty=tolerate.no_rows)["non_empty"])
+    staged = table.stage(stations_dimension(sources.register))
+    checks = spec.checks() if tolerate.no_platforms else station_checks()
     return Prepared(table, staged, staged.check(checks)["non_empty"])
 
 

@@ -39,6 +39,8 @@ _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 _PARTITIONED_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k", **_WRITE_SETTINGS}
 
 _WRITE_OPTIONS = {
+    # Most bytes are times and ids, which Snappy hardly shrinks.
+    "compression": "zstd",
     # Rows compress so well that a large file would be one row group, which only one task could read.
     "parquet.block.row.count.limit": "1000000",
     # On local disks Hadoop would put a checksum file beside each data file. Parquet pages carry their own.

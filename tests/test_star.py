@@ -4,6 +4,7 @@ import json
 import logging
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimdesk.domain import NO_STATION
@@ -182,3 +183,12 @@ def test_time_keeps_every_instant_to_the_microsecond(spark):
     times = ["1969-12-31T23:59:00", "1969-12-31T23:59:59.999999", "2020-01-01T00:00:59", "2020-01-01T00:00:59.5", None]
     members = time_dimension(as_frame(spark, "loss_reports", map(loss, times * 2)))
     assert rows_of(members.select(TIME.key)) == [(at(time),) for time in times]
+
+
+def test_the_load_stores_time_in_order_and_tightly_packed(spark, warehouse, tmp_path):
+    losses = [loss(f"2020-01-01T12:{n % 60:02}:{n // 60:02}") for n in range(3600)]
+    tables = {"found_objects": [found("2020-01-02")], "station_records": [station("001")], "county_temperatures": []}
+    load_star(Sources.from_landing(Landing(spark, deliver(tmp_path, loss_reports=losses, **tables))), warehouse)
+    files = [pq.ParquetFile(file) for file in data_files(TIME.within(warehouse).folder)]
+    assert {file.metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+    assert all((times := file.read()[TIME.key].to_pylist()) == sorted(times) for file in files)
