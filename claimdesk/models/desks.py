@@ -16,6 +16,7 @@ from claimdesk.models.evaluation import Backtest
 from claimdesk.models.recovery_outlook import HOLDOUT_FROM_YEAR
 from claimdesk.operators.frames import overall, with_computed
 from claimdesk.scratch import materialize
+from claimdesk.session import task_count
 from claimdesk.sinks.versions import VersionStore
 from claimdesk.sinks.warehouse import Warehouse, in_few_files
 from claimdesk.sources.landing import Landing
@@ -23,21 +24,33 @@ from claimdesk.sources.register import station_codes
 
 DESK_MODEL = "models/desk_choice"
 RANKS = 5
-TRAITS = ["type", "nature", "weekday", "hour", "season"]
+MOMENT_TRAITS = ["weekday", "hour", "season"]
+TRAITS = ["type", "nature", *MOMENT_TRAITS]
 
 _SOUGHT = ["date_and_time", "property_nature", "property_type"]
 
 # In objects: how many a desk must be expected to get with a trait before its own ratio is half believed.
 _PRIOR = 30
 
+_CASES_PER_TASK = 10_000
+
 
 def with_traits(rows: DataFrame) -> DataFrame:
     """Add the ``TRAITS`` as numbers. Null is a value like any other, and a nature ignores case and outer spaces."""
+    return with_moment_traits(with_object_traits(rows))
+
+
+def with_object_traits(rows: DataFrame) -> DataFrame:
+    """Add just the traits ``type`` and ``nature``."""
     named = rows.withColumn("nature", F.lower(F.trim("property_nature")))
+    return named.withColumns({"type": row_hash("property_type"), "nature": row_hash("property_type", "nature")})
+
+
+def with_moment_traits(rows: DataFrame) -> DataFrame:
+    """Add just the ``MOMENT_TRAITS``."""
     season = floor_divide(F.month(local_date("date_and_time")) % 12, 3)
     moment = {"weekday": local_weekday("date_and_time"), "hour": local_hour("date_and_time"), "season": season}
-    traits = {"type": row_hash("property_type"), "nature": row_hash("property_type", "nature"), **moment}
-    return named.withColumns({name: F.coalesce(value, F.lit(-1)).cast("long") for name, value in traits.items()})
+    return rows.withColumns({name: F.coalesce(value, F.lit(-1)).cast("long") for name, value in moment.items()})
 
 
 @dataclass(frozen=True)
@@ -82,7 +95,10 @@ class DeskModel:
 
     def likeliest(self, sought: DataFrame, k: int) -> DataFrame:
         """For each distinct set of ``TRAITS``: the ``k`` likeliest ``desks`` (``station_id``, ``probability``)."""
-        cases = sought.select(TRAITS).distinct().withColumn("odds", _in_desk_order(self.desks, "found"))
+        cases = materialize(sought.select(TRAITS).distinct())
+        # A set takes few bytes but is weighed against every desk, so Spark would leave them all to a few tasks.
+        tasks = task_count(cases.sparkSession, cases.count(), _CASES_PER_TASK)
+        cases = cases.repartition(tasks, *TRAITS).withColumn("odds", _in_desk_order(self.desks, "found"))
         for trait in TRAITS:
             known = self.ratios.where(F.col("trait") == trait).select(F.col("value").alias(trait), "ratios")
             weighed = F.zip_with("odds", "ratios", lambda odds, ratio: odds * ratio)
@@ -93,6 +109,7 @@ class DeskModel:
 
         entries = F.zip_with("odds", "codes", lambda odds, code: F.struct((-odds).alias("against"), code.alias("code")))
         total = F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
+        cases = cases.repartition(tasks, *TRAITS)
         summed = cases.withColumns({"sum": total, "codes": _in_desk_order(self.desks, "station_id")})
         best = with_computed(summed, {"best": F.slice(F.sort_array(entries), 1, k)})
         return materialize(best.select(*TRAITS, F.transform("best", desk).alias("desks")))

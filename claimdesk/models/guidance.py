@@ -5,7 +5,9 @@ returned. An object either stays near its station and reaches the nearest desk,
 wherever such objects are at that season and time.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimdesk.domain import OBJECT_KEY
@@ -14,12 +16,12 @@ from claimdesk.functions.geo import distance_km, is_position
 from claimdesk.functions.numbers import sum_if
 from claimdesk.functions.recovery import recovery_counts
 from claimdesk.matching.candidates import FOUND_AFTER, FOUND_BEFORE
-from claimdesk.models.desks import TRAITS, DeskModel, with_traits
+from claimdesk.models.desks import MOMENT_TRAITS, TRAITS, DeskModel, with_moment_traits, with_object_traits
 from claimdesk.models.evaluation import Backtest
 from claimdesk.models.features import SITUATION, with_occasion
 from claimdesk.models.recovery_outlook import HOLDOUT_FROM_YEAR
 from claimdesk.models.scoring import fit_models, with_outlook
-from claimdesk.operators.frames import join_null_safe, top_per_key, union_all
+from claimdesk.operators.frames import join_null_safe, top_per_key, union_all, where_filled
 from claimdesk.operators.spatial import nearest_targets
 from claimdesk.scratch import materialize
 from claimdesk.session import side_by_side
@@ -28,7 +30,13 @@ from claimdesk.sources.landing import Landing
 
 STEPS = 3
 
-_CASE = [*SITUATION, *TRAITS]
+_CASE = [*SITUATION, *MOMENT_TRAITS]
+
+# A case without its station, which is all that matters for an object that travels.
+_TRAVEL = [name for name in _CASE if name != "station_id"]
+
+# What is known of asking at one desk. The code comes first, as it decides between equal promises.
+_VISIT = ["desk_id", "desk_name", "position", "share", "probability", "predicted_hours"]
 
 # Finds this many days after a loss, on the same weekdays, show how often a match is mere coincidence.
 _UNRELATED_DAYS = 28
@@ -51,16 +59,19 @@ def nearest_desks(losses: DataFrame, found: DataFrame, stations: DataFrame) -> D
     kind = F.struct("station_category", (F.col("station_id") == F.col("desk_id")).alias("has_desk"))
     homes = materialize(homes.join(stations, "station_id").select(*own.columns, kind.alias("kind")))
 
-    cell, day = ["desk_id", "property_nature", "day"], local_date("date_and_time").alias("day")
-    lags = F.explode(F.sequence(F.lit(-FOUND_BEFORE.days), F.lit(FOUND_AFTER.days)))
+    shelf, day = ["desk_id", "property_nature"], F.unix_date(local_date("date_and_time")).alias("day")
     finds = found.select(F.col("station_id").alias("desk_id"), "property_nature", day).distinct()
-    shifted = finds.withColumn("lag", lags).withColumn("later", F.explode(F.lit([0, _UNRELATED_DAYS])))
-    shifted = shifted.withColumn("day", F.date_sub("day", F.col("lag") + F.col("later")))
-    matches = shifted.groupBy(cell).agg((F.min("later") == 0).alias("then"), (F.max("later") > 0).alias("anyway"))
     days = losses.groupBy("station_id", "property_nature", day).count().join(homes, "station_id")
+    timeline = union_all([days, where_filled(finds, *shelf, "day").withColumn("is_find", F.lit(True))])
+
+    def has_find(later: int) -> Column:
+        by_day = Window.partitionBy(*shelf).orderBy("day")
+        return F.count("is_find").over(by_day.rangeBetween(later - FOUND_BEFORE.days, later + FOUND_AFTER.days)) > 0
+
+    matched = timeline.withColumns({"then": has_find(0), "anyway": has_find(_UNRELATED_DAYS)})
     then, anyway = (sum_if(F.col(name), "count") for name in ("then", "anyway"))
     stays = F.greatest((then - anyway) / (F.sum("count") - anyway + _STAYING_PRIOR), F.lit(0.0))
-    chances = days.join(matches, cell, "left").groupBy("kind").agg(stays.alias("stays"))
+    chances = matched.where(F.isnull("is_find")).groupBy("kind").agg(stays.alias("stays"))
     return materialize(homes.join(chances, "kind").drop("kind"))
 
 
@@ -69,41 +80,30 @@ def search_plans(
 ) -> DataFrame:
     """The ``steps`` for each distinct case. ``chance_there`` is that of a desk, given that the object is handed in.
 
-    The steps are the best of all the model's desks. A first plan from the likeliest desks and the nearest one sets a
-    promise to beat. No desk promises more than its ``chance_there``, so only those that reach it need to be ranked.
+    The steps are the best of all the model's desks. A station raises the chance of its nearest desk and lowers all
+    others alike. So desks are ranked once for all stations, and each case only fits its nearest among the leaders.
     """
-    cases = materialize(cases.select(_CASE).distinct().withColumn("case", F.monotonically_increasing_id()))
-    rankings, placed = model.likeliest(cases, model.desks.count()), cases.join(homes, "station_id", "left")
-    stays, is_home = F.zeroifnull("stays"), F.col("desk.station_id") == F.col("desk_id")
-    there = (1 - stays) * F.col("desk.probability") + F.when(is_home, stays).otherwise(0)
-    # The recovery models are asked about the object as if it lay at the desk, not where it was declared.
-    at_desk = {"origin_id": F.col("station_id"), "station_id": F.col("desk.station_id"), "chance_there": there}
-    promise = F.col("chance_there") * F.col("probability")
-
-    def best_visits(sought: DataFrame, is_candidate: Column) -> DataFrame:
-        options = sought.join(rankings, TRAITS).select(*sought.columns, F.posexplode("desks").alias("place", "desk"))
-        visits = options.where(is_candidate).withColumns(at_desk)
-        outlooks = materialize(with_outlook(visits.select(*SITUATION).distinct(), stations, warehouse))
-        judged = join_null_safe(visits, outlooks, SITUATION)
-        return top_per_key(judged, ["case"], [F.desc(promise), "station_id"], STEPS)
-
-    first_plans = best_visits(placed, (F.col("place") < STEPS) | is_home)
-    bars = first_plans.groupBy("case").agg(F.min(promise).alias("to_beat"))
-    best = best_visits(materialize(placed.join(bars, "case")), there >= F.col("to_beat"))
+    cases = materialize(with_object_traits(cases.select(_CASE).distinct()))
+    travels = cases.drop("station_id").distinct().withColumn("travel", F.monotonically_increasing_id())
+    travels = materialize(travels)
+    rankings = model.likeliest(travels, model.desks.count())
     places = stations.select("station_id", "station_name", F.when(is_position("position"), F.col("position")))
-    best = best.join(places.toDF("station_id", "desk_name", "position"), "station_id")
-    best = best.join(places.toDF("origin_id", "origin_name", "origin"), "origin_id", "left")
-    step = F.struct(
-        F.col("rank").alias("step"),
-        F.col("station_id").alias("desk_id"),
-        "desk_name",
-        distance_km("origin", "position").alias("distance_km"),
-        "chance_there",
-        F.col("probability").alias("chance_returned"),
-        "predicted_hours",
-    )
+    desks = places.toDF("desk_id", "desk_name", "position")
+
+    def judged(visits: DataFrame) -> DataFrame:
+        """Ask the recovery models about the object as if it lay at the desk, not where it was declared."""
+        at_desk = visits.withColumn("station_id", F.col("desk_id"))
+        outlooks = materialize(with_outlook(at_desk.select(*SITUATION).distinct(), stations, warehouse))
+        return join_null_safe(at_desk, outlooks, SITUATION).join(desks, "desk_id", "left")
+
+    leaders = _leaders(travels, rankings, judged)
+    shares = rankings.select(*TRAITS, F.map_from_entries("desks").alias("shares"))
+    nearest = judged(cases.join(homes, "station_id", "left").withColumnRenamed("station_id", "origin_id"))
+    nearest = nearest.join(shares, TRAITS).withColumn("share", F.try_element_at("shares", "desk_id"))
+    options = join_null_safe(nearest, leaders.hint("shuffle_hash"), _TRAVEL)
+    options = options.join(places.toDF("origin_id", "origin_name", "origin"), "origin_id", "left")
     # Packing a case's steps into one row keeps the join with the losses one to one.
-    return materialize(cases.join(best.groupBy("case").agg(F.sort_array(F.collect_list(step)).alias("steps")), "case"))
+    return materialize(options.select(F.col("origin_id").alias("station_id"), *_TRAVEL, _steps().alias("steps")))
 
 
 def backtest_advice(
@@ -127,11 +127,13 @@ def backtest_advice(
     learned = side_by_side(warehouse.spark, fits)
 
     on_board = {"found_at": F.col("station_id"), "station_id": F.lit(None).cast("string")}
-    held_out = with_traits(with_occasion(at_desks.where(~is_earlier).withColumns(on_board), stations))
-    declared = materialize(with_traits(with_occasion(losses.select(*OBJECT_KEY), stations, readings)))
+    held_out = with_moment_traits(with_occasion(at_desks.where(~is_earlier).withColumns(on_board), stations))
+    declared = materialize(with_moment_traits(with_occasion(losses.select(*OBJECT_KEY), stations, readings)))
     plans = search_plans(union_all([declared, held_out]), learned["desks"], learned["homes"], stations, warehouse)
 
-    advice = join_null_safe(declared, plans, _CASE, "left").select(*OBJECT_KEY, F.inline_outer("steps"))
+    # Plans are far fewer than losses, so hashing them per partition spares the losses a sort by several texts.
+    planned = join_null_safe(declared, plans.hint("shuffle_hash"), _CASE, "left")
+    advice = planned.select(*OBJECT_KEY, F.inline_outer("steps"))
     wait = (F.col("predicted_hours") * SECONDS_PER_HOUR).cast("bigint")
     ask_at = F.timestamp_seconds(F.unix_seconds("date_and_time") + wait)
     ask_again_at = F.timestamp_seconds(F.unix_seconds(ask_at) + int(FOUND_AFTER.total_seconds()))
@@ -149,6 +151,49 @@ def guide_owner_search(
     return backtest_advice(losses, found, stations, readings, warehouse, from_year).reported()
 
 
+def _leaders(travels: DataFrame, rankings: DataFrame, judged: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """For objects that travel, the ``leaders``: the visits that promise most among all desks.
+
+    The likeliest desks set a promise to beat. No desk promises more than its ``share`` of such objects, so only
+    those that reach it need to be ranked.
+    """
+    promise = F.col("share") * F.col("probability")
+
+    def visits(sought: DataFrame, desks: Column) -> DataFrame:
+        return sought.join(rankings, TRAITS).select(*sought.columns, F.inline(desks).alias("desk_id", "share"))
+
+    likeliest = judged(visits(travels, F.slice("desks", 1, STEPS)))
+    barred = materialize(travels.join(likeliest.groupBy("travel").agg(F.min(promise).alias("to_beat")), "travel"))
+    candidates = judged(visits(barred, F.col("desks")).where("share >= to_beat"))
+    best = top_per_key(candidates, ["travel"], [F.desc(promise), "desk_id"], STEPS)
+    return best.groupBy("travel", *_TRAVEL).agg(F.collect_list(F.struct(*_VISIT)).alias("leaders"))
+
+
+def _steps() -> Column:
+    """The best of a row's ``leaders`` and its own visit, that to the nearest desk, in order."""
+    stays, home = F.zeroifnull("stays"), F.col("desk_id")
+    others = F.filter("leaders", lambda visit: ~visit["desk_id"].eqNullSafe(home))
+    visits = F.when(F.isnull("share"), others).otherwise(F.array_append(others, F.struct(*_VISIT)))
+
+    def weighed(visit: Column) -> Column:
+        there = (1 - stays) * visit["share"] + F.when(visit["desk_id"] == home, stays).otherwise(0)
+        return F.struct((-there * visit["probability"]).alias("against"), visit.alias("visit"), there.alias("there"))
+
+    def step(option: Column, place: Column) -> Column:
+        visit = option["visit"]
+        return F.struct(
+            (place + 1).alias("step"),
+            visit["desk_id"].alias("desk_id"),
+            visit["desk_name"].alias("desk_name"),
+            distance_km("origin", visit["position"]).alias("distance_km"),
+            option["there"].alias("chance_there"),
+            visit["probability"].alias("chance_returned"),
+            visit["predicted_hours"].alias("predicted_hours"),
+        )
+
+    return F.transform(F.slice(F.sort_array(F.transform(visits, weighed)), 1, STEPS), step)
+
+
 def _scores(held_out: DataFrame, plans: DataFrame, training: DataFrame) -> tuple[float | None, float | None]:
     intakes = training.groupBy("property_type", "station_id").count()
     leaders = top_per_key(intakes, ["property_type"], [F.desc("count"), "station_id"], STEPS)

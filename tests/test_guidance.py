@@ -9,8 +9,10 @@ from statistics import fmean
 import pytest
 
 from claimdesk.domain import OBJECT_KEY
+from claimdesk.models import guidance
 from claimdesk.models.desks import rank_search_desks
 from claimdesk.models.guidance import guide_owner_search
+from claimdesk.operators.frames import top_per_key
 from claimdesk.sources.landing import Landing
 from tests.support.awkward import awkward_tables
 from tests.support.comparison import in_order, records_of, rows_of
@@ -105,6 +107,26 @@ def test_quiet_desks_that_return_objects_beat_any_number_of_busy_ones_that_do_no
     assert [row["desk_id"] for row in advice] == ["quiet 0", "quiet 1", "quiet 2"]
 
 
+def test_desks_are_ranked_once_for_all_stations(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    def counted(rows, key, *more):
+        sizes.append(rows.select(key).distinct().count())
+        return top_per_key(rows, key, *more)
+
+    monkeypatch.setattr(guidance, "top_per_key", counted)
+    data_dir = deliver(
+        tmp_path,
+        found_objects=[found("2018-01-08", f"2018-01-1{n}", code) for code in "abcde" for n in range(5)],
+        loss_reports=[loss("2018-01-08", code) for code in "abcde"],
+        station_records=map(station, "abcde"),
+        county_temperatures=[],
+    )
+    first_steps = guide_owner_search(spark, data_dir).where("step = 1").select("station_id", "desk_id")
+    assert rows_of(first_steps) == [(code, code) for code in "abcde"]
+    assert set(sizes) == {1}
+
+
 def test_every_loss_gets_three_steps(spark, awkward):
     advice = records_of(guide_owner_search(spark, awkward))
     losses = [tuple(map(row.get, OBJECT_KEY)) for row in awkward_tables()["loss_reports"]]
