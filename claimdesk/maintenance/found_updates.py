@@ -30,7 +30,7 @@ def updated_objects(objects: DataFrame, updates: DataFrame) -> DataFrame:
 
     An update sets or withdraws the recovery time of every row of its natural key, or is inserted if there is
     none. ``change`` tells what the last update to reach a row did to it. Rows remember that update's ``version``,
-    so merging it again, or an older one, changes nothing.
+    so merging it again, or an older one, changes nothing. Each task gets one stretch of time.
     """
     version = F.struct("published_at", "update_id").alias("version")
     latest = materialize(latest_updates(updates).select(*FOUND_FEED.columns, version))
@@ -58,7 +58,7 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame, snapshot: DataFrame,
     if earlier:
         months = updates.select(local_month("date_and_time").alias("month"))
         snapshot = store.read(earlier).where(in_partitions_of(months, ["month"]))
-    written = store.write(updated_objects(snapshot, updates), ["month"], spread_by=[SALT])
+    written = store.write(updated_objects(snapshot, updates).drop(SALT), ["month"], rebalance=False)
     return store.publish({MERGED_TABLE: written.over(earlier) if earlier else written}, after=number)[MERGED_TABLE]
 
 

@@ -29,6 +29,12 @@ def packed_minutes(rows: DataFrame, column: str, *by: str) -> DataFrame:
     return rows.groupBy(minute_of(column).alias("minute"), *by).agg(seconds, F.count("*").alias("rows"))
 
 
+def with_values_at(rows: DataFrame, members: DataFrame, column: str, *values: str) -> DataFrame:
+    """Left join the ``values`` of members whose instants are unique. Only the members' minutes are shuffled."""
+    is_member = (minute_of(column) == F.col("minute")) & (F.getbit("seconds", second_of(column)) == 1)
+    return rows.join(packed_minutes(members, column, *values), is_member, "left").select(*rows.columns, *values)
+
+
 def distinct_instants(rows: DataFrame, column: str, tasks: int) -> DataFrame:
     """Each instant of a column once, null included, dealt over ``tasks`` stretches of time."""
     minutes = packed_minutes(rows, column).repartitionByRange(tasks, "minute").sortWithinPartitions("minute")

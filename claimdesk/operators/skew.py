@@ -6,10 +6,10 @@ cannot split a full outer join at all.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimdesk.functions.numbers import row_hash
+from claimdesk.operators.frames import join_null_safe, union_all
 from claimdesk.operators.keys import with_unique_id
 from claimdesk.scratch import checkpoint
 from claimdesk.session import task_count
@@ -26,27 +26,27 @@ def salted_outer_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) ->
 
     A hot key's rows are dealt over as many salts as their number calls for, and its lookup row is copied to
     each. A sample steers this, but the result is exact. It keeps the column ``salt``, which is 0 for all other
-    keys, so that a later shuffle can keep the hot rows apart too.
+    keys. The sides meet in ranges of key and salt, so the result can be stored in key order without another shuffle.
 
     ``rows`` must come straight from a file scan, so that a task that is run again deals them in the same way.
     """
     n_rows = rows.count()
-    tasks = task_count(rows.sparkSession, n_rows)
-    # Structs compare null as equal to null. The hash in front lets the sort compare numbers instead of them.
-    packed = {"_hash": row_hash(*key), "_key": F.struct(*key)}
-    rows, lookup = (side.withColumns(packed).drop(*key) for side in (rows, lookup))
-    on_key = list(packed)
-
-    sample = rows.select(on_key).sample(min(1.0, tasks * _SAMPLE_PER_TASK / max(n_rows, 1)), seed=0)
-    hot = sample.groupBy(on_key).agg(F.floor(F.count("*") / _SAMPLE_PER_SALT).alias("_salts")).where("_salts > 1")
+    tasks = task_count(rows.sparkSession, n_rows + lookup.count())
+
+    sample = rows.select(*key).sample(min(1.0, tasks * _SAMPLE_PER_TASK / max(n_rows, 1)), seed=0)
+    hot = sample.groupBy(*key).agg(F.floor(F.count("*") / _SAMPLE_PER_SALT).alias("_salts")).where("_salts > 1")
     # Each hot key fills half a task's share of the sample, so there are about two per task at the very most.
     hot = F.broadcast(checkpoint(hot))
 
     salts = F.coalesce("_salts", F.lit(1))
-    dealt = with_unique_id(rows, "_row").join(hot, on_key, "left")
-    dealt = dealt.withColumn(SALT, F.pmod(F.xxhash64("_row"), salts)).drop("_salts")
-    copied = lookup.join(hot, on_key, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = dealt.join(copied, [*on_key, SALT], "full")
+    dealt = join_null_safe(with_unique_id(rows, "_row"), hot, key, "left")
+    dealt = dealt.select(*rows.columns, F.pmod(F.xxhash64("_row"), salts).alias(SALT))
+    packed = lookup.select(*key, F.struct(*lookup.drop(*key).columns).alias("_lookup"))
+    copied = join_null_safe(packed, hot, key, "left").withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+
+    group = Window.partitionBy(*key, SALT)
+    shared = {"_met": F.first("_lookup", ignorenulls=True).over(group), "_alone": F.count("*").over(group) == 1}
+    joined = union_all([dealt, copied]).repartitionByRange(tasks, *key, SALT).withColumns(shared)
     # A hot key has rows, so a copy of its lookup row that met none of them is not a row of the result.
-    whole = joined.where(F.isnotnull("_row") | F.isnull("_salts"))
-    return whole.select("_key.*", "*").drop(*on_key, "_row", "_salts")
+    whole = joined.where(F.isnull("_lookup") | (F.col("_alone") & F.isnull("_salts")))
+    return whole.select(*key, SALT, *rows.drop(*key).columns, "_met.*")

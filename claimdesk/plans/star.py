@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimdesk.domain import READING_KEY
 from claimdesk.filesystem import FileSystem
 from claimdesk.operators.frames import literal_frame, union_labelled, where_filled
+from claimdesk.operators.instants import with_values_at
 from claimdesk.operators.quality import QualityError, enforce, unique_key
 from claimdesk.plans.facts import prepare_found_facts, prepare_loss_facts
 from claimdesk.plans.stations import station_checks, stations_dimension
@@ -152,9 +153,10 @@ def facts_with_dimensions(warehouse: Warehouse) -> DataFrame:
     stations, time = STATIONS.within(warehouse).read(), TIME.within(warehouse).read()
     facts = {s.name: s.within(warehouse).read().withColumnRenamed(s.key, "fact_id") for s in (FOUND_FACT, LOSS_FACT)}
     both = union_labelled(facts, "table_name")
+    # The stations come last, so that their names are not shuffled with every fact.
     return (
-        both.join(stations.select(STATIONS.key, "station_name"), STATIONS.key, "left")
-        .join(time.select(TIME.key, "year"), TIME.key, "left")
+        with_values_at(both, time, TIME.key, "year")
+        .join(stations.select(STATIONS.key, "station_name"), STATIONS.key, "left")
         .select(*both.columns, "station_name", "year")
     )
 

@@ -62,12 +62,12 @@ class VersionStore:
         tables = {name: Contents(**contents) for name, contents in self._files.read_json(path).items()}
         return Version(self, number, tables)
 
-    def write(self, rows: DataFrame, partition_by: Sequence[str] = (), spread_by: Sequence[str] = ()) -> Contents:
-        """Write rows for a coming version. No reader sees them until they are published."""
+    def write(self, rows: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = True) -> Contents:
+        """Write rows for a coming version, as ``Table.stage`` does. No reader sees them until they are published."""
         # Named like a partition, so that folders of several writes can be read in one scan.
         write = f"write={unique_name()}"
         folder = f"{self.data_folder}/{write}"
-        schema = write_files(rows, folder, partition_by, spread_by=spread_by)
+        schema = write_files(rows, folder, partition_by, rebalance)
         partitions = [f"{write}/{name}" for name in self._files.names(folder) if "=" in name]
         return Contents(schema.jsonValue(), sorted(partitions) if partition_by else [write])
 

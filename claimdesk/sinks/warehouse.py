@@ -146,15 +146,14 @@ class Table:
         self.commit(staged, mode, notes)
         return observed
 
-    def stage(self, rows: DataFrame, rebalance: bool = True, spread_by: Sequence[str] = ()) -> Staged:
+    def stage(self, rows: DataFrame, rebalance: bool = True) -> Staged:
         """Write rows aside in the table's layout.
 
         Rebalancing gathers each partition's rows so that it gets few files, and splits a hot partition
         over many tasks. Turn it off if the rows are already distributed as the files should be.
-        ``spread_by`` names helper columns, such as a salt, that split partitions further and are not stored.
         """
         folder, base_version = f"{self._commits}/{unique_name()}", self._version()
-        schema = write_files(rows, f"{folder}/new", self.partition_by, rebalance, spread_by)
+        schema = write_files(rows, f"{folder}/new", self.partition_by, rebalance)
         return Staged(self.spark, self.name, folder, schema, base_version)
 
     def commit(
@@ -250,13 +249,10 @@ class Warehouse:
         return Table(self.spark, self.folder, name, partition_by)
 
 
-def write_files(
-    rows: DataFrame, folder: str, partition_by: Sequence[str], rebalance: bool = True, spread_by: Sequence[str] = ()
-) -> StructType:
+def write_files(rows: DataFrame, folder: str, partition_by: Sequence[str], rebalance: bool = True) -> StructType:
     """Write rows to a new Parquet folder as ``Table.stage`` describes, and return their stored schema."""
     if rebalance and partition_by:
-        rows = as_partitioned(rows, partition_by).hint("rebalance", *partition_by, *spread_by)
-    rows = rows.drop(*spread_by)
+        rows = as_partitioned(rows, partition_by).hint("rebalance", *partition_by)
     with session_settings(rows.sparkSession, _PARTITIONED_WRITE_SETTINGS if partition_by else _WRITE_SETTINGS):
         rows.write.options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(folder)
     return rows.schema

@@ -13,6 +13,7 @@ from claimdesk.functions.geo import EARTH_RADIUS_KM
 from claimdesk.operators.components import connected_components
 from claimdesk.operators.dimensions import with_default_member
 from claimdesk.operators.frames import literal_frame, not_yet_stored, repeat_rows
+from claimdesk.operators.instants import with_values_at
 from claimdesk.operators.keys import with_row_number
 from claimdesk.operators.quantiles import exact_percentiles
 from claimdesk.operators.reconcile import compare_groups
@@ -148,6 +149,23 @@ def test_a_salted_join_is_exact_and_spreads_a_group_of_copies(spark):
     assert len({task for *_, label, task in result if label == "a"}) > 1
 
 
+def test_a_salted_join_leaves_each_task_one_range_of_keys(spark):
+    rows, lookup = (frame(spark, [(n, n) for n in range(0, 600, step)], "x", f"by_{step}") for step in (2, 3))
+    joined = salted_outer_join(rows, lookup, ["x"])
+    tasks = [task for _, task in rows_of(joined.select("x", F.spark_partition_id()))]
+    assert tasks == sorted(tasks) and len(set(tasks)) == spark.sparkContext.defaultParallelism
+
+
+def test_values_are_looked_up_at_the_exact_instant(spark):
+    def timed(rows, name):
+        return frame(spark, rows, "t", name).withColumn("t", F.timestamp_micros("t"))
+
+    members = {-1: "a", 0: "b", 1_000_000: "c", 2_000_000: "c"}
+    rows = timed([(micros, micros) for micros in [*members, 1, 3_000_000, None]], "micros")
+    looked_up = with_values_at(rows, timed([*members.items(), (None, "d")], "label"), "t", "label")
+    assert rows_of(looked_up.drop("t")) == in_order([*members.items(), (1, None), (3_000_000, None), (None, None)])
+
+
 def test_stored_keys_match_null_safely(spark):
     arrivals = frame(spark, [(1, None), (None, 1), (2, 2), (2, 2)], "a", "b")
     stored = frame(spark, [(1, None), (1, None), (3, 3)], "a", "b")
