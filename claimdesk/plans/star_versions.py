@@ -29,7 +29,8 @@ def publish_star(sources: Sources, store: VersionStore) -> Version:
     check_readings(sources.readings)
 
     def written_and_checked(spec: TableSpec, rows: DataFrame) -> Contents:
-        contents = store.write(rows, spec.partition_by)
+        # The instants already come in stretches of time, and so by month.
+        contents = store.write(rows, spec.partition_by, rebalance=spec is not TIME)
         spec.enforce(store.read(contents))
         return contents
 

@@ -4,6 +4,7 @@ import json
 import os
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from claimdesk.domain import NO_STATION
@@ -18,7 +19,7 @@ from claimdesk.plans.facts import build_found_fact
 from claimdesk.plans.numbering import number_loss_exports
 from claimdesk.plans.star import facts_with_dimensions
 from claimdesk.plans.star_versions import STAR_STORE, open_star, publish_star_version, star_summary
-from claimdesk.plans.tables import FOUND_FACT, LOSS_FACT
+from claimdesk.plans.tables import FOUND_FACT, LOSS_FACT, TIME
 from claimdesk.reports.headline import stored_rankings
 from claimdesk.sinks.versions import VersionStore
 from claimdesk.streaming.losses import MONITOR_TABLE, stream_export_monitor
@@ -164,3 +165,13 @@ def test_the_monitor_touches_only_the_months_of_its_batch(spark, warehouse, tmp_
     january.write_bytes(b"no longer Parquet")
     monitor = stream_export_monitor(spark, deliver(tmp_path, loss_reports=exports[1:]), warehouse.folder)
     assert rows_of(monitor.where("month = '2020-02-01'")) == [(date(2020, 2, 2), 2, 0, 0, 2, 2, 32)]
+
+
+def test_a_version_stores_time_in_the_stretches_that_it_was_built_in(spark, warehouse, tmp_path):
+    losses = [loss(f"2020-01-01T{n % 24:02}:{n // 24:02}") for n in range(1440)]
+    tables = {"found_objects": [found("2020-01-01")], "station_records": [station("001")], "county_temperatures": []}
+    publish_star_version(spark, deliver(tmp_path, loss_reports=losses, **tables), warehouse.folder)
+    [year] = [folder for folder in open_star(warehouse).folders(TIME.name) if folder.endswith("year=2020")]
+    stretches = sorted(pq.ParquetFile(file).read()[TIME.key].to_pylist() for file in data_files(year))
+    assert len(stretches) == spark.sparkContext.defaultParallelism
+    assert [time for stretch in stretches for time in stretch] == sorted(row["date_and_time"] for row in losses)
