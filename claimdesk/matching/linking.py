@@ -28,16 +28,18 @@ from pyspark.sql import functions as F
 
 from claimdesk.domain import LOSS_KEY
 from claimdesk.functions.clock import micros
-from claimdesk.functions.numbers import floor_divide, raised_to
+from claimdesk.functions.numbers import floor_divide, raised_to, sum_or_zero
 from claimdesk.matching.candidates import FOUND_AFTER, FOUND_BEFORE
 from claimdesk.operators.frames import repeat_rows, union_all, where_filled
 from claimdesk.scratch import materialize
+from claimdesk.session import task_count
 from claimdesk.sinks.warehouse import Warehouse
 from claimdesk.sources.landing import Landing
 
 LINKED_TABLE = "lost_found_recovered"
 
 PART_EVENTS = 250_000
+_TASK_EVENTS = 2 * PART_EVENTS
 
 _KEY = ["station_id", "property_nature"]
 _BLOCK = ["block", *_KEY]
@@ -53,7 +55,9 @@ def counted_links(losses: DataFrame, found: DataFrame, part_events: int = PART_E
 
     Equal losses that take equal objects, or none, share rows that count their ``copies``.
     """
-    counted = _with_counts(events_in_parts(losses, found, part_events))
+    # No key is null. Saying so gives both sides of the join the same plan, and they then share one shuffle.
+    events = where_filled(events_in_parts(losses, found, part_events), *_PART)
+    counted = _with_counts(events.repartition(task_count(events.sparkSession, events.count(), _TASK_EVENTS), *_PART))
     ranges = materialize(_ranges(counted.join(_part_starts(counted), _PART)))
     unserved = F.col("n") - (F.col("end") - F.col("start"))
     left_out = ranges.where("is_loss").select(*LOSS_KEY, unserved.alias("copies"))
@@ -62,11 +66,16 @@ def counted_links(losses: DataFrame, found: DataFrame, part_events: int = PART_E
 
 
 def events_in_parts(losses: DataFrame, found: DataFrame, part_events: int = PART_EVENTS) -> DataFrame:
-    """The timeline of losses and objects, sorted into a ``part`` for about every ``part_events`` of them."""
+    """The timeline of losses and objects, in which a busy block has a ``part`` for about every ``part_events``.
+
+    Any other block is one part, so only the events of busy blocks are sorted and written again.
+    """
     events = materialize(_events(losses, found))
-    tasks = max(events.count() // part_events, losses.sparkSession.sparkContext.defaultParallelism)
-    in_ranges = events.repartitionByRange(tasks, *_BLOCK, *_loop_order())
-    return materialize(in_ranges.withColumn("part", F.spark_partition_id()))
+    busy = materialize(events.groupBy(*_BLOCK).count().where(F.col("count") > part_events))
+    tasks = max(busy.agg(sum_or_zero("count")).first()[0] // part_events, 1)
+    in_ranges = events.join(busy, _BLOCK, "left_semi").repartitionByRange(tasks, *_BLOCK, *_loop_order())
+    cut = materialize(in_ranges.withColumn("part", F.spark_partition_id()))
+    return union_all([events.join(busy, _BLOCK, "left_anti").withColumn("part", F.lit(0)), cut])
 
 
 def link(losses: DataFrame, found: DataFrame, part_events: int = PART_EVENTS) -> DataFrame:
@@ -147,28 +156,39 @@ def _pointer(served: Column, entry: Column, floor: Column, ceiling: Column) -> C
 
 
 def _part_starts(counted: DataFrame) -> DataFrame:
-    """Per part: how many of its block's objects have arrived and expired before it, and the pointer at its start."""
+    """Per part: how many of its block's objects have arrived and expired before it, and the pointer at its start.
+
+    ``block_entry`` and ``block_exit`` are the pointer at the ends of its block. Blocks without a loss are left out.
+    """
     totals = [F.max(name).alias(name) for name in ("arrived", "expired", "served", "floor")]
     parts = counted.groupBy(*_PART).agg(*totals, F.min("ceiling").alias("ceiling"))
     in_block = Window.partitionBy(*_BLOCK).orderBy("part")
     earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = F.sum("expired").over(in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    carried_in = F.sum("expired").over(whole)
     arrived, expired, served = (F.zeroifnull(F.sum(name).over(earlier)) for name in ("arrived", "expired", "served"))
-    shifted = materialize(
-        parts.select(
-            *_PART,
-            carried_in.alias("carried_in"),
-            (carried_in + arrived).alias("arrived_before"),
-            expired.alias("expired_before"),
-            served.alias("served_before"),
-            (F.col("served") + served).alias("served"),
-            (F.col("floor") + expired - served).alias("floor"),
-            (F.col("ceiling") + carried_in + arrived - served).alias("ceiling"),
-        )
+    shifted = parts.select(
+        *_PART,
+        carried_in.alias("carried_in"),
+        (carried_in + arrived).alias("arrived_before"),
+        expired.alias("expired_before"),
+        served.alias("served_before"),
+        (F.col("served") + served).alias("served"),
+        (F.col("floor") + expired - served).alias("floor"),
+        (F.col("ceiling") + carried_in + arrived - served).alias("ceiling"),
     )
     bounds = F.max("floor").over(earlier), F.min("ceiling").over(earlier)
-    entry = _pointer(F.col("served_before"), F.zeroifnull("entry"), *bounds).alias("entry")
-    return shifted.join(_entries(shifted), _BLOCK, "left").select(*_PART, "arrived_before", "expired_before", entry)
+    block_entry, n_losses = F.zeroifnull("entry"), F.max("served").over(whole)
+    block_exit = _pointer(n_losses, block_entry, F.max("floor").over(whole), F.min("ceiling").over(whole))
+    starts = shifted.join(_entries(shifted), _BLOCK, "left").select(
+        *_PART,
+        "arrived_before",
+        "expired_before",
+        _pointer(F.col("served_before"), block_entry, *bounds).alias("entry"),
+        block_entry.alias("block_entry"),
+        F.when(n_losses > 0, block_exit).alias("block_exit"),
+    )
+    return where_filled(starts, "block_exit")
 
 
 def _entries(parts: DataFrame) -> DataFrame:
@@ -198,14 +218,17 @@ def _entries(parts: DataFrame) -> DataFrame:
 
 
 def _ranges(entered: DataFrame) -> DataFrame:
-    """Give each event a range ``[start, end)`` of object numbers: those that it takes, or those that it is."""
+    """Give each event a range ``[start, end)`` of object numbers: those that it takes, or those that it is.
+
+    Objects that the pointer doesn't pass within a block can't be taken there, and are left out.
+    """
     kind, n, served, entry = F.col("kind"), F.col("n"), F.col("served"), F.col("entry")
     arrived, expired = F.col("arrived_before"), F.col("expired_before")
     floor = expired + F.max("floor").over(_in_turn(0))
     first_free = _pointer(served - n, entry, floor, arrived + F.min("ceiling").over(_in_turn(-1)))
     pointer = _pointer(served, entry, floor, arrived + F.min("ceiling").over(_in_turn(0)))
     own_end = F.when(kind == _ARRIVAL, arrived + F.col("arrived")).otherwise(expired + F.col("expired"))
-    return entered.select(
+    ranges = entered.select(
         *_BLOCK,
         n,
         (kind == _LOSS).alias("is_loss"),
@@ -213,7 +236,9 @@ def _ranges(entered: DataFrame) -> DataFrame:
         "recovery_date",
         F.when(kind == _LOSS, first_free).otherwise(own_end - n).alias("start"),
         F.when(kind == _LOSS, pointer).otherwise(own_end).alias("end"),
+        ((own_end > F.col("block_entry")) & (own_end - n < F.col("block_exit"))).alias("is_passed"),
     )
+    return ranges.where("is_loss OR is_passed").drop("is_passed")
 
 
 def _pairs(ranges: DataFrame, shelf_size: int) -> DataFrame:

@@ -90,6 +90,18 @@ def test_one_hot_block_of_distinct_rows_is_linked_in_many_parts(spark):
     assert rows_of(link(*frames, part_events=100)) == linked_one_by_one(losses, objects)
 
 
+def test_only_busy_blocks_are_cut_into_parts(spark):
+    times = [at("2020-01-01") + timedelta(minutes=n) for n in [*range(400), *range(-24_000, 24_000, 300)]]
+    losses, objects = list(map(loss, times)), [found(time + timedelta(hours=30)) for time in times[::2]]
+    frames = as_frame(spark, "loss_reports", losses), as_frame(spark, "found_objects", objects)
+    parts = defaultdict(list)
+    for block, part in rows_of(events_in_parts(*frames, part_events=100).select("block", "part")):
+        parts[block].append(part)
+    assert {part for events in parts.values() if len(events) <= 100 for part in events} == {0}
+    assert len(set(max(parts.values(), key=len))) > 3
+    assert rows_of(link(*frames, part_events=100)) == linked_one_by_one(losses, objects)
+
+
 def test_large_groups_of_copies_are_split_between_objects(spark):
     losses = [loss("2020-01-10")] * 125_000 + [loss("2020-01-11")] * 10
     objects = [found("2020-01-09")] * 12_000 + [found("2020-01-13", "2020-01-12")] * 11_000 + [found("2020-01-14")] * 4
